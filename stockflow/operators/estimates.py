@@ -3,17 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.arithmetic import total
 from stockflow.functions.dates import DateSpan, week_of
 from stockflow.functions.windows import whole
 from stockflow.operators.joins import null_safe_join, with_sku_attributes
 from stockflow.operators.ordered import top_k
 from stockflow.operators.requests import is_request
+from stockflow.sources.workspace import checkpoint
 
 COVER_PERCENTILES = (10, 50, 90, 99)
 QUANTILE_ACCURACY = 2000
 HLL_BITS = 14
 TRACKED_SKUS = 10_000
-SKETCH_MERGERS = 256
+SKETCH_GROUPS = 256
 DRAW_BUCKET_BITS = 12
 
 
@@ -65,21 +67,21 @@ def reach_in_span(sketches: DataFrame, span: DateSpan) -> DataFrame:
 def approx_heavy_skus(events: DataFrame, k: int = 20, tracked: int = TRACKED_SKUS) -> DataFrame:
     """The ``k`` SKUs with the most event rows, from frequent-items sketches of bounded size.
 
-    Counts are off by at most ``3.5 / tracked`` of all rows. Sketches are merged in two steps, so
-    no task reads them all. Where traffic is so even that fewer than ``k`` SKUs stand out from
-    that error, the SKUs are counted exactly instead.
+    Counts are off by less than ``7 / tracked`` of all rows. The tasks' sketches are merged in
+    groups whose estimates are then added, so no task reads them all. Where traffic is so even
+    that fewer than ``k`` SKUs stand out from the error, the SKUs are counted exactly instead.
     """
     ids = events.where(F.col("sku_id").isNotNull()).select("sku_id")
-    sketches = ids.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
-        F.call_function("approx_top_k_accumulate", F.col("sku_id"), F.lit(tracked)).alias("sketch"),
-        F.count("*").alias("rows"),
+    frequent = F.call_function("approx_top_k", F.col("sku_id"), F.lit(tracked), F.lit(tracked))
+    summaries = checkpoint(
+        ids.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
+            frequent.alias("frequent"), F.count("*").alias("rows")
+        )
     )
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    leaders, total_rows = sketches.agg(
-        F.call_function("approx_top_k_estimate", merged, F.lit(k)), F.sum("rows")
-    ).first()
-    if len(leaders) == k:
-        counts = events.sparkSession.createDataFrame(leaders, "sku_id string, count long")
+    total_rows, found = summaries.agg(total("rows"), F.max(F.size("frequent"))).first()
+    if found and found >= k:
+        estimates = summaries.select(F.inline("frequent").alias("sku_id", "count"))
+        counts = estimates.groupBy("sku_id").agg(F.sum("count").alias("count"))
     else:
         counts = ids.groupBy("sku_id").count()
     return top_k(counts, "count", k, "sku_id").select(
