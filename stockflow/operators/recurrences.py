@@ -58,7 +58,10 @@ def play(runs: Runs) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
     """An (s, S) policy with lost sales and one open order: each day's positions and FLOWS."""
     levels = runs.rows["levels"]
     level_runs = levels.value_parent_indices().to_numpy()
-    level_days, points, tops = (field.to_numpy() for field in levels.flatten().flatten())
+    level_days, points, tops = (
+        levels.flatten().field(name).to_numpy()
+        for name in ("day", "reorder_point", "order_up_to_level")
+    )
     revision_days = set(np.unique(level_days))
     point, top = np.zeros((2, len(runs.lengths)))
     stock, on_order, due, delay, whole = map(

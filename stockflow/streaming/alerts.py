@@ -13,7 +13,8 @@ from stockflow.operators.actions import latest_state
 from stockflow.operators.joins import salt, salted_join
 from stockflow.operators.ordered import OrderedBlocks
 from stockflow.schemas import TOTAL, Table, fields
-from stockflow.sources.warehouse import read_table, table_path
+from stockflow.sources.stored_table import StoredTable
+from stockflow.sources.warehouse import table_path
 from stockflow.streaming.feeds import for_each_batch
 
 ALERTS = Table(
@@ -81,7 +82,7 @@ def raise_reorder_alerts(
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """All alerts raised so far."""
-    return read_table(spark, output_dir, ALERTS).drop("batch")
+    return StoredTable(spark, output_dir, ALERTS).read().drop("batch")
 
 
 def _new_alerts(requests: DataFrame, balances: DataFrame) -> DataFrame:

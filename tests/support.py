@@ -74,6 +74,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(listed(result, *columns), key=_nulls_first)
 
 
+def files_in(folder: Path) -> dict[str, int]:
+    """The files under a folder, with the times they were written."""
+    files = [path for path in folder.rglob("*") if path.is_file()]
+    assert files
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
 def query(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     connection = duckdb.connect()
