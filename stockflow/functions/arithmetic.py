@@ -51,11 +51,12 @@ def round_half_up(amount: Column) -> Column:
 
 
 def round_half_even(value: Column, places: int = 0) -> Column:
-    """A double as a count of steps of ``10**-places``, near-ties going to the even count."""
-    scaled = value * 10**places
-    tie = F.floor(scaled) + 0.5
-    on_tie = F.abs(scaled - tie) <= TOLERANCE * 10**places
-    return F.rint(F.when(on_tie, tie).otherwise(scaled)).cast("long")
+    """A double as a count of steps of ``10**-places``, near-ties going to the even count.
+
+    The value first snaps to a fine grid on which all ties lie, moving by at most the TOLERANCE.
+    """
+    grid = round(0.5 / TOLERANCE)
+    return F.rint(F.rint(value * grid) / (grid // 10**places)).cast("long")
 
 
 def to_decimal(value: Column | str, data_type: DecimalType) -> Column:

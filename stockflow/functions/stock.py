@@ -58,6 +58,11 @@ def date_if(condition: Column) -> Column:
     return F.when(condition, F.col("date"))
 
 
+def last_order_date() -> Column:
+    """An aggregate: the latest date on which an order was placed."""
+    return F.max(date_if(F.col("order_placed_units") > 0))
+
+
 def latest_known(name: str) -> Column:
     """An aggregate that takes a column from the newest row in which it is not null."""
     return F.max_by(name, date_if(F.col(name).isNotNull())).alias(name)

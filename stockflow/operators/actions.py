@@ -31,7 +31,7 @@ def latest_state(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("sku_id").agg(
         F.max("date").alias("as_of"),
         *latest(*STATE_COLUMNS),
-        F.sum("lost_sales_value").alias("lost_sales_to_date"),
+        F.sum("lost_sales_value").cast(TOTAL).alias("lost_sales_to_date"),
     )
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.arithmetic import TOLERANCE, percent, to_decimal, total
 from stockflow.functions.dates import DateSpan
-from stockflow.functions.stock import date_if, latest, reorder_levels, unit_margin
+from stockflow.functions.stock import last_order_date, latest, reorder_levels, unit_margin
 from stockflow.operators.actions import by_impact, latest_state, needs_action, with_impact
 from stockflow.operators.joins import with_sku_attributes
 from stockflow.operators.ledger import status_flag, with_cover, with_values
+from stockflow.operators.partitioning import spread_skus
 from stockflow.operators.policy import orderable
 from stockflow.operators.replay import (
     MOVEMENTS,
@@ -78,7 +79,7 @@ def build_ledger(
 ) -> DataFrame:
     """The full ledger that a policy set from early demand, and never revised, would have left."""
     stored_levels = F.struct(*(to_decimal(name, UNITS).alias(name) for name in LEVELS))
-    series = _frozen_policy(demand, skus, settings).withColumn("policy", stored_levels)
+    series = spread_skus(_frozen_policy(demand, skus, settings)).withColumn("policy", stored_levels)
     carried = ("policy", "lead_time_days", "unit_cost", "unit_price")
     days = Replay(fixed_levels()).days(series, *carried, recent_window=settings.recent_window)
     rounded = (
@@ -226,7 +227,11 @@ def closing_state(ledger: DataFrame, skus: DataFrame, span: DateSpan) -> DataFra
         ledger.where(F.col("date") <= eve)
         .where((F.col("date") == eve) | (F.col("order_placed_units") > 0))
         .groupBy("sku_id")
-        .agg(F.max("date").alias("as_of"), *latest(*needed, "in_transit_units"), _last_order())
+        .agg(
+            F.max("date").alias("as_of"),
+            *latest(*needed, "in_transit_units"),
+            last_order_date().alias("last_order_date"),
+        )
         .where(F.col("as_of") == eve)
         .dropna(subset=needed)
     )
@@ -257,7 +262,7 @@ def state_after(state: DataFrame, movements: DataFrame) -> DataFrame:
     """The closing state once the result of :func:`continue_ledger` is booked."""
     balances = ["on_hand_units", "in_transit_units"]
     closing = movements.groupBy("sku_id").agg(
-        F.max("date").alias("as_of"), *latest(*balances), _last_order().alias("new_order_date")
+        F.max("date").alias("as_of"), *latest(*balances), last_order_date().alias("new_order_date")
     )
     return (
         state.drop("as_of", *balances)
@@ -274,7 +279,3 @@ def _frozen_policy(demand: DataFrame, skus: DataFrame, settings: PolicySettings)
 
 def _moments(sums: Column) -> tuple[Column, Column]:
     return policy_moments(sums["days"], sums["units"], sums["squares"])
-
-
-def _last_order() -> Column:
-    return F.max(date_if(F.col("order_placed_units") > 0)).alias("last_order_date")

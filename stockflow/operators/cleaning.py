@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.arithmetic import at_least
 from stockflow.functions.parsing import is_filled, parse, parse_day
-from stockflow.operators.joins import distinct_skus, null_safe_join, salt
+from stockflow.operators.joins import distinct_skus, null_safe_join
+from stockflow.operators.partitioning import salt
 from stockflow.schemas import DEMAND, LEDGER, SKUS, StarTable
 
 NULL_SKU = "null_sku"
@@ -45,17 +46,17 @@ def normalize_dates(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
 def judge_keys(lines: DataFrame, table: StarTable, skus: DataFrame | None = None) -> DataFrame:
     """One row per key of the lines, incomplete keys included.
 
-    It has the key (``sku_id``, and ``day`` for facts), its ``first_line`` and that line's typed
-    values, the ``line_count``, and the ``fault`` that keeps the key out of the table, if any.
-    Facts also say whether the SKU is ``known`` to ``skus``. As an aggregation this shrinks a much
-    repeated key before the shuffle; ``salts`` lets :func:`rejected_lines` split that key again.
+    It has the key (``sku_id``, and ``day`` for facts), the typed values of its first line, the
+    ``line_count``, and the ``fault`` that keeps the key out of the table, if any. Facts also say
+    whether the SKU is ``known`` to ``skus``. Keys that lose a line keep their ``first_line`` as
+    text. As an aggregation this shrinks a much repeated key before the shuffle; ``salts`` lets
+    :func:`rejected_lines` split that key again.
     """
-    first_line = F.min_by(F.struct("line_no", *_measures(table)), "line_no")
     keys = (
         _keyed(lines, table)
         .groupBy(*_key(table))
         .agg(
-            first_line.alias("first_line"),
+            F.min_by(F.struct("line_no", *_measures(table)), "line_no").alias("first_line"),
             F.count("*").alias("line_count"),
             F.collect_set("salt").alias("salts"),
         )
@@ -68,7 +69,12 @@ def judge_keys(lines: DataFrame, table: StarTable, skus: DataFrame | None = None
     for name in table.not_null:
         fault = fault.when(F.col(name).isNull(), BAD_DEMAND)
     typed = {name: typed_measure(table, name, "first_line") for name in _measures(table)}
-    return keys.withColumns(typed).withColumn("fault", fault)
+    loses_a_line = F.col("fault").isNotNull() | (F.col("line_count") > 1)
+    return (
+        keys.withColumns(typed)
+        .withColumn("fault", fault)
+        .withColumn("first_line", F.when(loses_a_line, F.col("first_line")))
+    )
 
 
 def accepted_rows(keys: DataFrame, table: StarTable) -> DataFrame:
@@ -81,7 +87,7 @@ def rejected_lines(lines: DataFrame, keys: DataFrame, table: StarTable) -> DataF
 
     A duplicate also names the ``first_line_no`` of its key and whether it ``conflicts`` with it.
     """
-    troubled = keys.where(F.col("fault").isNotNull() | (F.col("line_count") > 1)).select(
+    troubled = keys.where(F.col("first_line").isNotNull()).select(
         *_key(table), "first_line", "fault", F.explode("salts").alias("salt")
     )
     reason = (

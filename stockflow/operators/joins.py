@@ -6,9 +6,11 @@ only while it is below the session's size threshold.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.partitioning import one_partition_each
+
 _KEY = "_join_key"
 
 
@@ -48,12 +50,6 @@ def null_safe_join(
     return joined.drop(_KEY)
 
 
-def salt(rows: DataFrame, row_id: str) -> Column:
-    """A repeatable number that spreads the rows of one key over all shuffle partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(row_id), F.lit(partitions)).cast("int")
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_column: str
 ) -> DataFrame:
@@ -63,4 +59,6 @@ def salted_join(
     """
     salted_keys = [*keys, salt_column]
     copies = rows.select(*salted_keys).distinct().join(lookup, list(keys))
-    return rows.join(copies, salted_keys)
+    return one_partition_each(rows, salt_column).join(
+        one_partition_each(copies, salt_column), salted_keys
+    )

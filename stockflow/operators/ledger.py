@@ -9,7 +9,7 @@ from stockflow.functions.dates import days_spanned
 from stockflow.functions.stock import MIN_COVER_DEMAND, date_if, unit_margin
 from stockflow.functions.windows import by_day_number, trailing_sum, whole
 from stockflow.operators.joins import lookup_prices, with_sku_attributes
-from stockflow.schemas import COVER, TOTAL, UNITS
+from stockflow.schemas import COVER, LEDGER, TOTAL, UNITS, VALUE
 from stockflow.settings import DEFAULT_POLICY, PolicySettings
 
 VALUES = ("lost_sales_value", "on_hand_value", "overstock_value")
@@ -54,6 +54,24 @@ def revalue_ledger(ledger: DataFrame, skus: DataFrame) -> DataFrame:
     return with_values(lookup_prices(ledger, skus)).select("sku_id", "date", *VALUES)
 
 
+def restate_ledger(
+    ledger: DataFrame, skus: DataFrame, settings: PolicySettings = DEFAULT_POLICY
+) -> DataFrame:
+    """Booked movements with the cover, overstock, flags and values that a backtest would give them.
+
+    This makes hand-kept books comparable with a backtest. Recent demand is the ledger's own, with
+    missing days, nulls and negatives as 0. Rows of unknown SKUs drop out.
+    """
+    days = settings.recent_window
+    age = days_spanned(F.first("date").over(by_day_number()), "date")
+    recent = trailing_sum(at_least("demand_units", 0), days) / F.least(age, F.lit(days))
+    stock = with_sku_attributes(
+        ledger.withColumn("recent_demand", recent), skus, "lead_time_days", "unit_cost", "unit_price"
+    )
+    flagged = stock.withColumn("is_stockout", status_flag(F.col("stockout_units")))
+    return with_values(with_cover(flagged, settings), VALUE).select(*LEDGER.columns)
+
+
 def counted_stock_cover(
     counts: DataFrame, demand: DataFrame, skus: DataFrame, settings: PolicySettings = DEFAULT_POLICY
 ) -> DataFrame:

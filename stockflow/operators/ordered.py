@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.windows import before, so_far
-from stockflow.operators.joins import null_safe_join
+from stockflow.operators.joins import null_safe_join, salted_join
+from stockflow.operators.partitioning import one_partition_each
 from stockflow.sources.workspace import checkpoint
 
 BLOCK = "block"
@@ -36,8 +37,14 @@ class OrderedBlocks:
         ranges = rows.repartitionByRange(*by, *order)
         return cls(checkpoint(ranges.withColumn(BLOCK, F.spark_partition_id())), order, by)
 
-    def running_total(self, amount: Column | str, name: str) -> DataFrame:
-        """Add the sum of a non-null ``amount`` over the group up to and including each row."""
+    def running_total(
+        self, amount: Column | str, name: str, per_group: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the sum of a non-null ``amount`` over the group up to and including each row.
+
+        A table ``per_group`` is joined in block by block, sharing the window's shuffle; groups
+        that it lacks drop out.
+        """
         piece = [*self.by, BLOCK]
         earlier_blocks = before(Window.partitionBy(*self.by).orderBy(BLOCK))
         carried = (
@@ -46,10 +53,14 @@ class OrderedBlocks:
             .select(*piece, F.sum("_amount").over(earlier_blocks).alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
+        if per_group is None:
+            rows = one_partition_each(self.rows, BLOCK)
+        else:
+            rows = salted_join(self.rows, per_group, self.by, BLOCK)
         in_block = so_far(Window.partitionBy(*piece).orderBy(*self.order))
         # Only a block's first group can have begun earlier: at most one row per block is broadcast.
         return (
-            null_safe_join(self.rows, F.broadcast(carried), piece, "left")
+            null_safe_join(rows, F.broadcast(carried), piece, "left")
             .withColumn(name, F.sum(amount).over(in_block) + F.coalesce("_carried", F.lit(0)))
             .drop("_carried")
         )

@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.arithmetic import TOLERANCE, priced, safe_ratio, to_decimal
-from stockflow.functions.stock import is_serialised, latest_known, reorder_levels
+from stockflow.functions.arithmetic import TOLERANCE, percent, priced, safe_ratio, to_decimal
+from stockflow.functions.stock import (
+    date_if,
+    is_serialised,
+    last_order_date,
+    latest,
+    latest_known,
+    reorder_levels,
+    stocked_out,
+    unit_margin,
+)
 from stockflow.functions.windows import by_day, reaches_share, whole
 from stockflow.operators.actions import latest_state
+from stockflow.operators.joins import with_sku_attributes
 from stockflow.operators.series import demand_moments
 from stockflow.schemas import UNITS
 from stockflow.settings import DEFAULT_POLICY, PolicySettings
@@ -37,7 +47,7 @@ def reorder_policy(
 ) -> DataFrame:
     """Each SKU's levels and cover limits, set from the first days of its demand."""
     target = F.col("lead_time_days").cast("long") + settings.review_period
-    return _levels(demand, skus, settings, latest=False).select(
+    return _levels(demand, skus, settings, from_end=False).select(
         *POLICY_COLUMNS,
         target.alias("target_cover_days"),
         (target + settings.buffer_days).alias("overstock_days"),
@@ -52,7 +62,7 @@ def refreshed_reorder_points(
         latest_known("reorder_point").alias("current_reorder_point")
     )
     return (
-        _levels(demand, skus, settings, latest=True)
+        _levels(demand, skus, settings, from_end=True)
         .join(in_force, "sku_id", "left")
         .select(
             *POLICY_COLUMNS,
@@ -77,7 +87,7 @@ def reorder_proposals(
     gap = F.col("order_up_to_level") - on_hand
     order = F.when(~is_due, 0).when(is_serialised(), F.ceil(gap - TOLERANCE)).otherwise(gap)
     return (
-        _levels(demand, orderable(skus), settings, latest=True)
+        _levels(demand, orderable(skus), settings, from_end=True)
         .join(stock, "sku_id")
         .select("sku_id", "supplier", "on_hand_units", "unit_cost", order.alias("order_units"))
         .withColumn("order_units", to_decimal("order_units", UNITS))
@@ -131,12 +141,67 @@ def empirical_reorder_points(demand: DataFrame, skus: DataFrame, cover_pct: int
     )
 
 
-def _levels(demand: DataFrame, skus: DataFrame, settings: PolicySettings, latest: bool) -> DataFrame:
+def policy_periods(ledger: DataFrame) -> DataFrame:
+    """One row per stretch of a SKU's ledger with the same levels, and how the SKU fared in it.
+
+    Rows that lack a level are skipped and do not end a stretch.
+    """
+    names = ["reorder_point", "order_up_to_level"]
+    levels = F.struct(*names)
+    revised = ~levels.eqNullSafe(F.lag(levels).over(by_day()))
+    return (
+        ledger.dropna(subset=names)
+        .withColumn("revised_on", date_if(revised))
+        .withColumn("valid_from", F.max("revised_on").over(by_day()))
+        .groupBy("sku_id", *names, "valid_from")
+        .agg(
+            F.max("date").alias("valid_to"),
+            percent(F.sum("units_sold"), F.sum("demand_units")).alias("service_level_pct"),
+            F.count_if(stocked_out()).alias("stockout_days"),
+            safe_ratio(F.sum("on_hand_units"), F.count("on_hand_units")).alias("mean_stock"),
+        )
+    )
+
+
+def projected_stockouts(
+    demand: DataFrame, ledger: DataFrame, skus: DataFrame, days: int = DEFAULT_POLICY.recent_window
+) -> DataFrame:
+    """SKUs whose latest stock, at the demand of their last ``days``, will not last until supply.
+
+    Goods next arrive when the open order is due, the next day at the earliest, or else one lead
+    time from now. The units short are those that the days before then would leave unmet.
+    """
+    states = ledger.groupBy("sku_id").agg(
+        F.max("date").alias("as_of"),
+        *latest("on_hand_units", "in_transit_units"),
+        F.datediff(F.max("date"), last_order_date()).alias("since_order"),
+    )
+    waited = F.when(F.col("in_transit_units") > 0, F.col("since_order")).otherwise(0)
+    wait = F.greatest(F.col("lead_time_days") - waited, F.lit(1))
+    recent, window = F.col("window_demand"), F.col("window_days")
+    shortfall = recent * (wait - 1) - F.col("on_hand_units") * window
+    return (
+        with_sku_attributes(states, orderable(skus), "lead_time_days", "unit_cost", "unit_price")
+        .join(demand_moments(demand, days, from_end=True), "sku_id")
+        .where(shortfall > 0)
+        .select(
+            "sku_id",
+            "as_of",
+            "on_hand_units",
+            safe_ratio(F.col("on_hand_units") * window, recent).alias("days_of_stock"),
+            wait.alias("days_to_supply"),
+            safe_ratio(shortfall, window).alias("units_short"),
+            (safe_ratio(shortfall, window) * unit_margin()).alias("margin_at_risk"),
+        )
+    )
+
+
+def _levels(demand: DataFrame, skus: DataFrame, settings: PolicySettings, from_end: bool) -> DataFrame:
     levels = reorder_levels(
         F.col("mean_demand"), F.col("sd_demand"), settings.safety_factor, settings.review_period
     )
     return (
-        demand_moments(demand, settings.policy_window, latest)
+        demand_moments(demand, settings.policy_window, from_end)
         .join(skus.where(F.col("lead_time_days").isNotNull()), "sku_id")
         .withColumns(levels)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.arithmetic import decimal_total, percent, safe_ratio, total
-from stockflow.functions.stock import date_if, stocked_out
+from stockflow.functions.stock import date_if, last_order_date, stocked_out
 from stockflow.functions.windows import before, by_day, reaches_share
 from stockflow.operators.joins import null_safe_join, with_sku_attributes
 
@@ -13,8 +13,7 @@ def purchase_orders(ledger: DataFrame) -> DataFrame:
     """Each order with the receipts that follow it, up to and including the next order's day."""
     is_order = F.col("order_placed_units") > 0
     is_receipt = F.col("received_units") > 0
-    earlier_days = before(by_day())
-    open_order = F.max(date_if(is_order)).over(earlier_days)
+    open_order = last_order_date().over(before(by_day()))
     # A day may receive one order and place the next, and then counts towards both.
     concerns = F.array(date_if(is_order), F.when(is_receipt, open_order))
     places = F.col("date") == F.col("order_date")
@@ -94,6 +93,38 @@ def supplier_scorecard(ledger: DataFrame, skus: DataFrame, terms: DataFrame) ->
     )
 
 
+def stockout_causes(ledger: DataFrame, skus: DataFrame) -> DataFrame:
+    """Each SKU's stockout days and lost sales by what would have prevented them.
+
+    Going by the last order before the day, the ``cause`` is ``no_order`` if none was open,
+    ``late_delivery`` if it was open beyond the lead time, and ``levels_too_low`` if it was on
+    schedule. It is ``unknown`` where the books or the lead time do not tell.
+    """
+    ordered_today = F.greatest("order_placed_units", F.lit(0))
+    is_open = F.col("in_transit_units") > ordered_today
+    is_late = F.datediff("date", "last_order_date") >= F.col("lead_time_days")
+    cause = (
+        F.when(~is_open, "no_order")
+        .when(is_open & is_late, "late_delivery")
+        .when(is_open & ~is_late, "levels_too_low")
+        .otherwise("unknown")
+    )
+    stockouts = (
+        ledger.where(stocked_out() | (F.col("order_placed_units") > 0))
+        .withColumn("last_order_date", last_order_date().over(before(by_day())))
+        .where(stocked_out())
+    )
+    return (
+        with_sku_attributes(stockouts, skus, "lead_time_days")
+        .groupBy("sku_id", cause.alias("cause"))
+        .agg(
+            F.count("*").alias("stockout_days"),
+            decimal_total("stockout_units").alias("lost_units"),
+            decimal_total("lost_sales_value").alias("lost_sales_value"),
+        )
+    )
+
+
 def cycle_service_level(ledger: DataFrame, target_pct: int = 95) -> DataFrame:
     """Per SKU, the share of cycles from one receipt to the next that had no stockout."""
     is_receipt = F.col("received_units") > 0

@@ -7,8 +7,7 @@ from stockflow.functions.arithmetic import total
 from stockflow.functions.dates import DateSpan
 from stockflow.functions.windows import reaches_share
 from stockflow.operators.actions import latest_state
-from stockflow.operators.joins import salted_join
-from stockflow.operators.ordered import BLOCK, OrderedBlocks
+from stockflow.operators.ordered import OrderedBlocks
 from stockflow.operators.series import sku_calendar
 from stockflow.schemas import UNITS
 
@@ -95,7 +94,7 @@ def allocate_stock(events: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     requests = distinct_requests(events, "requested_at").drop("date")
     queue = OrderedBlocks.of(requests, ["requested_at", "event_id"], by=["sku_id"])
-    queued = salted_join(queue.running_total("demand_units", "asked"), supply, ["sku_id"], BLOCK)
+    queued = queue.running_total("demand_units", "asked", per_group=supply)
     wanted = F.col("demand_units")
 
     def served_by(units: Column) -> Column:

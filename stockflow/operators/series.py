@@ -7,6 +7,7 @@ from stockflow.functions.arithmetic import WIDE_INTEGER, deviation, square
 from stockflow.functions.dates import DateSpan, days_spanned
 from stockflow.functions.stock import MIN_POLICY_DEMAND
 from stockflow.functions.windows import by_day, by_day_number, trailing_sum
+from stockflow.operators.partitioning import spread_skus
 from stockflow.settings import DEFAULT_POLICY
 
 
@@ -17,7 +18,7 @@ def series_days() -> Column:
 
 def sku_calendar(skus: DataFrame, span: DateSpan) -> DataFrame:
     """Every SKU on every day of the span."""
-    return skus.withColumn("date", F.explode(span.days()))
+    return spread_skus(skus).withColumn("date", F.explode(span.days()))
 
 
 def fill_gaps(demand: DataFrame) -> DataFrame:
@@ -46,13 +47,13 @@ def recent_demand(demand: DataFrame, days: int = DEFAULT_POLICY.recent_window) -
 
 
 def demand_moments(
-    demand: DataFrame, days: int = DEFAULT_POLICY.policy_window, latest: bool = False
+    demand: DataFrame, days: int = DEFAULT_POLICY.policy_window, from_end: bool = False
 ) -> DataFrame:
-    """Per SKU, the length, total, mean and deviation of its first (or latest) ``days``.
+    """Per SKU, the length, total, mean and deviation of its first (or last) ``days``.
 
     Those days lie among as many rows, and Spark applies that row limit before the shuffle.
     """
-    inward = Window.partitionBy("sku_id").orderBy(F.desc("date") if latest else F.asc("date"))
+    inward = Window.partitionBy("sku_id").orderBy(F.desc("date") if from_end else F.asc("date"))
     outer_rows = demand.withColumn("place", F.row_number().over(inward)).where(F.col("place") <= days)
     in_window = F.abs(F.datediff("date", F.first("date").over(inward))) < days
     length = F.least(series_days(), F.lit(days))

@@ -18,6 +18,7 @@ from stockflow.functions.dates import month_of
 from stockflow.functions.stock import is_serialised, overstocked, stock_class, stocked_out
 from stockflow.operators.joins import lookup_prices, with_sku_attributes
 from stockflow.operators.ordered import bottom_k, top_k
+from stockflow.schemas import TOTAL
 from stockflow.sources.warehouse import Star
 
 
@@ -76,20 +77,20 @@ def trading_totals() -> list[Column]:
     ]
 
 
-def class_breakdown(ledger: DataFrame, skus: DataFrame) -> DataFrame:
-    """Service level, lost sales and overstock of serialised equipment and of bulk items."""
+def class_breakdown(ledger: DataFrame, skus: DataFrame, by: str = "stock_class") -> DataFrame:
+    """Service level, lost sales and overstock of serialised and bulk items, or by an attribute."""
     measures = ["demand_units", "units_sold", "lost_sales_value", "overstock_value"]
     per_sku = ledger.groupBy("sku_id").agg(*_sums(*measures))
     return (
-        with_sku_attributes(per_sku, skus, "tracking_type")
-        .groupBy(stock_class().alias("stock_class"))
+        with_sku_attributes(per_sku, skus.withColumn("stock_class", stock_class()), by)
+        .groupBy(by)
         .agg(
             F.count("*").alias("sku_count"),
             *trading_totals(),
             decimal_total("overstock_value").alias("overstock_value"),
         )
         .select(
-            "stock_class",
+            by,
             "sku_count",
             "total_demand",
             "total_sold",
@@ -154,7 +155,7 @@ def load_sanity_check(star: Star) -> DataFrame:
         star.ledger.agg(
             F.count("*").alias("ledger_rows"),
             F.sum("demand_units").alias("total_demand"),
-            F.sum("units_sold").cast("decimal(38,2)").alias("total_sold"),
+            F.sum("units_sold").cast(TOTAL).alias("total_sold"),
         ),
     )
     return totals.withColumn("service_level", safe_ratio("total_sold", "total_demand"))

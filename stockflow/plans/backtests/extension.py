@@ -1,7 +1,6 @@
 """Carrying the ledger forward through new demand, a month at a time, from saved state."""
 
-from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,16 +9,17 @@ from stockflow.functions.dates import DateSpan
 from stockflow.operators import backtests
 from stockflow.operators.replay import MOVEMENTS
 from stockflow.operators.requests import requested_per_day
-from stockflow.schemas import LEDGER
+from stockflow.schemas import LEDGER, Table
 from stockflow.sources.paths import Location
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse
-from stockflow.sources.workspace import checkpoint, new_folder
+from stockflow.sources.workspace import new_folder, stage
 
-EXTENSION = replace(
-    LEDGER,
+EXTENSION = Table(
     name="extended_ledger",
     schema=StructType([LEDGER.schema[name] for name in (*LEDGER.key, "demand_units", *MOVEMENTS)]),
+    key=LEDGER.key,
+    dated_by="date",
 )
 
 
@@ -39,17 +39,21 @@ def extend_ledger(
     output_dir = output_dir or new_folder(spark, "extended-ledger")
     tables = Warehouse(spark, data_dir)
     extension = StoredTable(spark, output_dir, EXTENSION)
+    states = Location(spark, f"{output_dir}/closing_state")
+    saved = [name for name in states.names() if (states / name / "_SUCCESS").exists()]
+    finished_until = max(map(date.fromisoformat, saved), default=date.min)
+    months = [month for month in span.by_month() if month.end > finished_until]
+    if not months:
+        return extension.read_slice(span)
+
+    demand = stage(requested_per_day(tables.events, DateSpan(months[0].start, end)), "new-demand")
     state = backtests.closing_state(tables.ledger, tables.skus, span)
-    demand = None
-    for month in span.by_month():
-        saved = Location(spark, f"{output_dir}/closing_state/{month.end}")
-        if not (saved / "_SUCCESS").exists():
-            if demand is None:
-                demand = checkpoint(requested_per_day(tables.events, DateSpan(month.start, end)))
-            movements = backtests.continue_ledger(state, demand, month)
-            folder = extension.period_folder(month.start.replace(day=1))
-            movements.write.mode("overwrite").parquet(folder.path)
-            closing = backtests.state_after(state, extension.read_slice(month))
-            closing.write.mode("overwrite").parquet(saved.path)
-        state = spark.read.schema(state.schema).parquet(saved.path)
+    for month in months:
+        if month.start > start:
+            eve = month.start - timedelta(days=1)
+            state = spark.read.schema(state.schema).parquet(f"{states.path}/{eve}")
+        folder = extension.period_folder(month.start.replace(day=1))
+        backtests.continue_ledger(state, demand, month).write.mode("overwrite").parquet(folder.path)
+        closing = backtests.state_after(state, extension.read_slice(month))
+        closing.write.mode("overwrite").parquet(f"{states.path}/{month.end}")
     return extension.read_slice(span)

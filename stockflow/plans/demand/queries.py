@@ -38,6 +38,13 @@ def plan_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_profiles.plan_accuracy(tables.demand, tables.skus)
 
 
+def demand_moments(
+    spark: SparkSession, data_dir: str, days: int = DEFAULT_POLICY.policy_window
+) -> DataFrame:
+    """The mean and deviation of each SKU's early demand, from which its policy is set."""
+    return series.demand_moments(Warehouse(spark, data_dir).demand, days)
+
+
 def recent_demand(
     spark: SparkSession, data_dir: str, days: int = DEFAULT_POLICY.recent_window
 ) -> DataFrame:

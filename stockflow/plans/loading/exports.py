@@ -38,5 +38,5 @@ def read_fact_slice(
     span = DateSpan(start, end)
     source = Warehouse(spark, data_dir)
     stored = StoredTable(spark, output_dir or new_folder(spark, "ledger-by-month"), LEDGER)
-    stored.replace(source.ledger)
+    stored.copy_from(source)
     return stored.read_slice(span, skus_of_class(source.skus, tracking_type))

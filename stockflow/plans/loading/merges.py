@@ -1,25 +1,26 @@
 """Merging a delivery into the stored tables.
 
-The tables of ``data_dir`` are only read. The first merge into an ``output_dir`` copies the table
-there; later ones build on that copy and rewrite only the months that they deliver.
+The first merge into an ``output_dir`` copies the table of ``data_dir`` there. Later ones build on
+that copy and rewrite only the months that they deliver.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from stockflow.operators import cleaning, merging
 from stockflow.operators.joins import distinct_skus
 from stockflow.plans.loading.full_load import require_constraints
-from stockflow.schemas import DEMAND, LEDGER, SKUS, StarTable
+from stockflow.schemas import DEMAND, LEDGER, SKUS, StarTable, Table, fields
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse, write_report
 from stockflow.sources.workspace import checkpoint, new_folder
 
-STAGED_DEMAND = replace(
-    DEMAND, name="staged_demand", schema=StructType(list(DEMAND.schema)).add("appended", "boolean")
+STAGED_DEMAND = Table(
+    name="staged_demand",
+    schema=StructType([*DEMAND.schema, *fields(appended=BooleanType())]),
+    key=DEMAND.key,
+    dated_by="date",
 )
 
 
@@ -75,7 +76,7 @@ def merge(stored: StoredTable, delivered: DataFrame) -> DataFrame:
 def _working_copy(source: Warehouse, table: StarTable, output_dir: str) -> StoredTable:
     stored = StoredTable(source.spark, output_dir, table)
     if not stored.is_written():
-        stored.replace(source.read(table))
+        stored.copy_from(source)
     return stored
 
 

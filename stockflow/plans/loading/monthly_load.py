@@ -11,7 +11,7 @@ from stockflow.operators import cleaning, merging
 from stockflow.schemas import LEDGER
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse
-from stockflow.sources.workspace import new_folder
+from stockflow.sources.workspace import new_folder, stage
 
 FINISHED_MARKER = "_FINISHED"
 
@@ -62,18 +62,23 @@ def load_ledger_by_month(
     spark: SparkSession, data_dir: str, output_dir: str, until: date | None = None
 ) -> DataFrame:
     """Start or continue loading the delivered ledger, and report the months finished so far."""
-    tables = Warehouse(spark, data_dir)
     load = MonthlyLoad(spark, output_dir)
-    load.run(cleaning.clean_ledger(tables.ledger_lines, tables.sku_lines), until)
+    load.run(_cleaned_ledger(spark, data_dir), until)
     return merging.ledger_months(load.read())
 
 
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A restart drill: load the earliest month, stop, and let a second run finish the ledger."""
+    """A restart drill: load the earliest month, stop, and let a new load finish the ledger."""
     output_dir = output_dir or new_folder(spark, "monthly-load")
+    ledger = _cleaned_ledger(spark, data_dir)
+    MonthlyLoad(spark, output_dir).run(ledger, until=ledger.agg(F.min("date")).first()[0])
+    restarted = MonthlyLoad(spark, output_dir)
+    restarted.run(ledger)
+    return merging.ledger_months(restarted.read())
+
+
+def _cleaned_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
-    first_day = cleaning.clean_ledger(tables.ledger_lines, tables.sku_lines).agg(F.min("date")).first()[0]
-    load_ledger_by_month(spark, data_dir, output_dir, until=first_day)
-    return load_ledger_by_month(spark, data_dir, output_dir)
+    return stage(cleaning.clean_ledger(tables.ledger_lines, tables.sku_lines), "cleaned-ledger")

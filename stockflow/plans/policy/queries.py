@@ -61,6 +61,27 @@ def counted_stock_cover(
     return ledger.counted_stock_cover(tables.counts, tables.demand, tables.skus, settings)
 
 
+def policy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of each SKU's reorder levels, with the service and stock under each setting."""
+    return policy.policy_periods(Warehouse(spark, data_dir).ledger)
+
+
+def projected_stockouts(
+    spark: SparkSession, data_dir: str, days: int = DEFAULT_POLICY.recent_window
+) -> DataFrame:
+    """The SKUs that, at their recent rate of demand, run out before goods can next arrive."""
+    tables = Warehouse(spark, data_dir)
+    return policy.projected_stockouts(tables.demand, tables.ledger, tables.skus, days)
+
+
+def restate_ledger(
+    spark: SparkSession, data_dir: str, settings: PolicySettings = DEFAULT_POLICY
+) -> DataFrame:
+    """The booked ledger with cover, overstock, flags and values worked out by one rule."""
+    tables = Warehouse(spark, data_dir)
+    return ledger.restate_ledger(tables.ledger, tables.skus, settings)
+
+
 def revalue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger at the costs and prices of the newly delivered item file."""
     tables = Warehouse(spark, data_dir)

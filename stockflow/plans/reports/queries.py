@@ -33,6 +33,22 @@ def month_end_action_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.month_end_action_lists(tables.ledger, tables.skus)
 
 
+def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's stock, levels and flags on its own last day, and its lost sales until then."""
+    return actions.latest_state(Warehouse(spark, data_dir).ledger)
+
+
+def needs_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger row that is stocked out or overstocked."""
+    return actions.needs_action(Warehouse(spark, data_dir).ledger)
+
+
+def stockout_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's lost sales by cause: no order placed, a late delivery, or levels set too low."""
+    tables = Warehouse(spark, data_dir)
+    return purchasing.stockout_causes(tables.ledger, tables.skus)
+
+
 def top_stockout_days(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The stockout days that lost the most margin."""
     return actions.top_stockout_days(Warehouse(spark, data_dir).ledger, k)
@@ -53,6 +69,22 @@ def service_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.service_level(Warehouse(spark, data_dir).ledger)
 
 
+def service_level_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU's service level and total demand."""
+    return service.service_level_by_sku(Warehouse(spark, data_dir).ledger)
+
+
+def lost_sales_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margin that each SKU has lost to stockouts."""
+    return service.lost_sales_by_sku(Warehouse(spark, data_dir).ledger)
+
+
+def revenue_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's units sold at its list price."""
+    tables = Warehouse(spark, data_dir)
+    return revenue_classes.revenue_by_sku(tables.ledger, tables.skus)
+
+
 def worst_served_skus(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The SKUs with the lowest service level, and their demand."""
     return service.worst_served_skus(Warehouse(spark, data_dir).ledger, k)
@@ -69,10 +101,10 @@ def sku_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.sku_scorecard(tables.ledger, tables.skus)
 
 
-def class_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serialised equipment against bulk spares on service, lost sales and overstock."""
+def class_breakdown(spark: SparkSession, data_dir: str, by: str = "stock_class") -> DataFrame:
+    """Service, lost sales and overstock by stock class, or by a column of the item master."""
     tables = Warehouse(spark, data_dir)
-    return service.class_breakdown(tables.ledger, tables.skus)
+    return service.class_breakdown(tables.ledger, tables.skus, by)
 
 
 def monthly_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

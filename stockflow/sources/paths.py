@@ -15,6 +15,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full path, the same however it was spelt."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from stockflow.functions.dates import DateSpan
 from stockflow.schemas import Table
 from stockflow.sources.paths import Location
-from stockflow.sources.warehouse import table_path
+from stockflow.sources.warehouse import Warehouse, table_path
 
 _KEEP = "_keep"
 _PENDING = "pending"
@@ -77,6 +77,13 @@ class StoredTable:
         self.recover()
         return (self.location / "_SUCCESS").exists()
 
+    def copy_from(self, source: Warehouse) -> None:
+        """Replace the table with the one of the same name in another data folder."""
+        original = Location(self.spark, table_path(source.root, self.table.name))
+        if original.uri() == self.location.uri():
+            raise ValueError(f"{original.path} cannot be copied onto itself")
+        self.replace(source.read(self.table))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not come from the table, the whole table."""
         self.recover()
@@ -113,22 +120,22 @@ class StoredTable:
         They are staged in full before the table is touched, so no crash can lose the old rows
         without leaving the new ones. Rows for which ``keep`` is not true are left out.
         """
-        keep = F.lit(True) if keep is None else keep.eqNullSafe(True)
-        staged = rows.select(*self._typed_columns(), keep.alias(_KEEP))
+        kept = F.lit(True) if keep is None else keep.eqNullSafe(True)
+        staged = rows.select(*self._typed_columns(), kept.alias(_KEEP))
         staged.write.mode("overwrite").parquet(self._staged_rows)
         self._status.write_text(_PENDING)
-        self._publish()
+        self._publish(may_remove=keep is not None)
 
     def recover(self) -> None:
         """Finish a merge that stopped while it was rewriting the table."""
         if self._status.exists() and self._status.read_text() == _PENDING:
-            self._publish()
+            self._publish(may_remove=True)
 
-    def _publish(self) -> None:
+    def _publish(self, may_remove: bool) -> None:
         schema = StructType(list(self.table.schema)).add(_KEEP, "boolean")
         staged = self.spark.read.schema(schema).parquet(self._staged_rows)
         self.replace_periods(staged.where(_KEEP))
-        if self.table.dated_by:
+        if may_remove and self.table.dated_by:
             self._clear_emptied_periods(staged)
         self._status.write_text(_PUBLISHED)
 
@@ -148,8 +155,8 @@ class StoredTable:
             folders = [self.table.period]
             rows = rows.withColumn(self.table.period, self._period_of(F.col(self.table.dated_by)))
         order = [*folders, *self.table.key]
-        laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return laid_out.write.format("parquet").partitionBy(folders).option("path", self.location.path)
+        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+        return writer.format("parquet").partitionBy(folders).option("path", self.location.path)
 
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.table.schema]

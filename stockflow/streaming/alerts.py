@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
 
 from stockflow.operators.actions import latest_state
-from stockflow.operators.joins import salt, salted_join
+from stockflow.operators.joins import salted_join
 from stockflow.operators.ordered import OrderedBlocks
+from stockflow.operators.partitioning import salt
 from stockflow.schemas import TOTAL, Table, fields
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import table_path

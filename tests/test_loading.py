@@ -216,6 +216,14 @@ def test_merging_again_changes_nothing_and_touches_only_delivered_months(spark,
     assert files_in(output_dir / "fact_daily_demand.parquet" / "month=2024-01-01") == january
 
 
+def test_a_table_is_never_copied_onto_itself(spark, tmp_path):
+    store(tmp_path, SKUS, [("A",)])
+    store(tmp_path, SKUS.raw, [(1, "B")])
+    with pytest.raises(ValueError, match="onto itself"):
+        merges.upsert_skus(spark, str(tmp_path), f"file://{tmp_path}/")
+    assert listed(Warehouse(spark, str(tmp_path)).skus, "sku_id") == [("A",)]
+
+
 def test_a_merge_that_dies_while_rewriting_a_month_loses_nothing(spark, tmp_path, monkeypatch):
     stored = StoredTable(spark, str(tmp_path), DEMAND)
     stored.replace(frame(spark, DEMAND, [("A", day(1), 1), ("B", day(1), 2)]))

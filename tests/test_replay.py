@@ -135,5 +135,6 @@ def test_monthly_extensions_equal_one_and_leave_finished_months_alone(spark, awk
     assert rows_of(extension.extend_ledger(spark, awkward, str(tmp_path))) == at_once
     assert files_in(april) == april_files
     all_files = files_in(tmp_path)
+    extension.extend_ledger(spark, awkward, str(tmp_path), end=date(2026, 5, 5))
     assert rows_of(extension.extend_ledger(spark, awkward, str(tmp_path))) == at_once
     assert files_in(tmp_path) == all_files

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from stockflow.cli import jobs
 from stockflow.operators import cleaning, requests
+from stockflow.operators.backtests import build_ledger
 from stockflow.operators.ordered import OrderedBlocks
 from stockflow.schemas import DEMAND, LEDGER
+from stockflow.sources.warehouse import Warehouse
 from stockflow.sources.workspace import shared_folder
 from tests.support import day, frame, plan_of, rows_of
 
@@ -23,7 +25,7 @@ PLAN_BUDGETS = {
     "sku_scorecard": (2, 2),
     "ledger_audit": (1, 1),
     "order_lead_times": (2, 2),
-    "expected_demand": (1, 0),
+    "expected_demand": (1, 1),
     "recent_demand": (1, 1),
     "fit_demand_shape": (1, 1),
     "reorder_policy": (2, 2),
@@ -51,6 +53,17 @@ def test_filters_and_columns_reach_the_scan(spark, sample):
     assert columns in plan_of(jobs()["service_level"](spark, sample))
 
 
+@pytest.mark.parametrize("name", ["build_ledger", "restate_ledger", "clean_ledger"])
+def test_generated_code_for_wide_rows_is_small_enough_for_the_jit(
+    spark, sample, configure, capsys, name
+):
+    configure("spark.sql.adaptive.enabled", False)
+    skus, demand, _ = Warehouse(spark, sample).star
+    rows = build_ledger(demand, skus) if name == "build_ledger" else jobs()[name](spark, sample)
+    rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_abc_classes_scan_the_ledger_once(spark, sample, as_on_a_cluster):
     classes = jobs()["abc_classes"](spark, sample)
     classes.collect()
