@@ -52,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
                     _add_argument(command, field.name, field.type, field.default)
             else:
                 _add_argument(command, parameter.name, parameter.annotation, parameter.default)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+        command.add_argument("--save", metavar="PATH", help="write the result as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
     return parser
 

@@ -31,6 +31,11 @@ def unit_margin() -> Column:
     return F.col("unit_price") - F.col("unit_cost")
 
 
+def target_cover_days(review_period: int) -> Column:
+    """The days that stock should last: one lead time and one review period."""
+    return F.col("lead_time_days").cast("long") + review_period
+
+
 def stocked_out() -> Column:
     return F.col("is_stockout") == 1
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.arithmetic import round_half_up
 from stockflow.functions.dates import month_of
-from stockflow.functions.stock import direction, latest, overstocked, stocked_out
+from stockflow.functions.stock import direction, latest, overstocked, stocked_out, target_cover_days
 from stockflow.operators.joins import drop_orphans, with_sku_attributes
 from stockflow.operators.ordered import OrderedBlocks, sort_by_value, top_k
 from stockflow.schemas import TOTAL
@@ -75,7 +75,7 @@ def sku_status(
     ledger: DataFrame, skus: DataFrame, settings: PolicySettings = DEFAULT_POLICY
 ) -> DataFrame:
     """Each SKU's current cover against its target, and the direction in which it is off."""
-    target = F.col("lead_time_days").cast("long") + settings.review_period
+    target = target_cover_days(settings.review_period)
     return with_sku_attributes(latest_state(ledger), skus, "lead_time_days").select(
         "sku_id",
         F.col("as_of").alias("date"),

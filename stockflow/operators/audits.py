@@ -82,7 +82,10 @@ def book_stock_as_of(days: DataFrame, ledger: DataFrame) -> DataFrame:
     The as-of match is a union and one pass over each SKU's days, not a range join.
     """
     books = ledger.where(F.col("on_hand_units").isNotNull()).select(
-        "sku_id", "date", F.col("date").alias("book_date"), F.col("on_hand_units").alias("book_units")
+        "sku_id",
+        "date",
+        F.col("date").alias("book_date"),
+        F.col("on_hand_units").alias("book_units"),
     )
     through_the_day = by_day().rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (

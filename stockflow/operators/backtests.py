@@ -205,7 +205,7 @@ def slow_supplier_backtest(
         return total(lost).alias(f"{pace}_lost_value")
 
     return (
-        Replay(fixed_levels(), delivery_days=F.col("days_to_deliver"))
+        Replay(fixed_levels(), delivery_days="days_to_deliver")
         .totals(scenarios, "supplier", "pace", "margin")
         .groupBy("supplier")
         .agg(
@@ -245,7 +245,8 @@ def continue_ledger(state: DataFrame, demand: DataFrame, span: DateSpan) -> Data
     )
     start = F.lit(span.start)
     no_demand = F.array_repeat(F.lit(0), span.length)
-    padded = F.concat(F.array_repeat(F.lit(0), F.datediff("first_date", start)), "demand", no_demand)
+    quiet_start = F.array_repeat(F.lit(0), F.datediff("first_date", start))
+    padded = F.concat(quiet_start, "demand", no_demand)
     series = state.join(demand_series(asked), "sku_id", "left").withColumns(
         {"first_date": start, "demand": F.coalesce(F.slice(padded, 1, span.length), no_demand)}
     )

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.arithmetic import percent, priced, total
+from stockflow.functions.arithmetic import percent, priced, safe_ratio, total
 from stockflow.functions.stock import is_serialised, reorder_levels, unit_margin
 from stockflow.operators.actions import latest_state
 from stockflow.operators.backtests import fixed_levels, with_moments
@@ -138,8 +138,8 @@ def policy_options(
             F.lit(is_standard).alias("is_standard"),
         )
 
-    def sized(safety_factor: Column | float, review_period: Column | int, is_standard: bool = False) -> Column:
-        levels = reorder_levels(F.col("mean_demand"), F.col("sd_demand"), safety_factor, review_period)
+    def sized(z: Column | float, days: Column | int, is_standard: bool = False) -> Column:
+        levels = reorder_levels(F.col("mean_demand"), F.col("sd_demand"), z, days)
         return option(levels["reorder_point"], levels["order_up_to_level"], is_standard)
 
     grid = F.flatten(
@@ -206,32 +206,11 @@ def choose_within_cap(options: DataFrame, cap: Decimal, passes: int = 3) -> Data
 def _take_best_steps(frontiers: DataFrame, spare: Decimal) -> DataFrame:
     """Spend up to ``spare``. A frontier's first option is the SKU's choice; passed ones go."""
     held = F.col("frontier")[0]["stock_value"]
-    reachable, hull = F.col("reachable"), F.col("hull")
-
-    def gain(lower: Column, higher: Column) -> Column:
-        saved = (lower["lost_margin"] - higher["lost_margin"]).cast("double")
-        return saved / (higher["stock_value"] - lower["stock_value"]).cast("double")
-
-    def on_hull(option: Column, index: Column) -> Column:
-        lower, higher = F.slice(reachable, 1, index), F.slice(reachable, index + 2, F.size(reachable))
-        gain_to_here = F.array_min(F.transform(lower, lambda other: gain(other, option)))
-        gain_from_here = F.array_max(F.transform(higher, lambda other: gain(option, other)))
-        return F.coalesce(gain_to_here > gain_from_here, F.lit(True))
-
-    def step(lower: Column, higher: Column) -> Column:
-        return F.struct(
-            gain(lower, higher).alias("gain"),
-            (higher["stock_value"] - lower["stock_value"]).alias("price"),
-            higher["stock_value"].alias("reached"),
-        )
-
-    pairs = F.size(hull) - 1
+    reachable = F.filter("frontier", lambda option: option["stock_value"] - held <= spare)
     steps = (
-        frontiers.withColumn(
-            "reachable", F.filter("frontier", lambda option: option["stock_value"] - held <= spare)
-        )
-        .withColumn("hull", F.filter(reachable, on_hull))
-        .select("sku_id", F.inline(F.zip_with(F.slice(hull, 1, pairs), F.slice(hull, 2, pairs), step)))
+        frontiers.withColumn("reachable", reachable)
+        .withColumn("hull", _convex_hull(F.col("reachable")))
+        .select("sku_id", F.inline(_steps_along(F.col("hull"))))
     )
     reached = (
         OrderedBlocks.of(steps, [F.desc("gain"), "sku_id", "reached"])
@@ -240,5 +219,36 @@ def _take_best_steps(frontiers: DataFrame, spare: Decimal) -> DataFrame:
         .groupBy("sku_id")
         .agg(F.max("reached").alias("reached"))
     )
-    ahead = F.filter("frontier", lambda option: option["stock_value"] >= F.coalesce("reached", held))
+    now_held = F.coalesce("reached", held)
+    ahead = F.filter("frontier", lambda option: option["stock_value"] >= now_held)
     return frontiers.join(reached, "sku_id", "left").select("sku_id", ahead.alias("frontier"))
+
+
+def _convex_hull(options: Column) -> Column:
+    """The options up to which capital pays better than it does beyond them."""
+
+    def is_corner(option: Column, index: Column) -> Column:
+        lower, higher = F.slice(options, 1, index), F.slice(options, index + 2, F.size(options))
+        gain_to_here = F.array_min(F.transform(lower, lambda other: _gain(other, option)))
+        gain_from_here = F.array_max(F.transform(higher, lambda other: _gain(option, other)))
+        return F.coalesce(gain_to_here > gain_from_here, F.lit(True))
+
+    return F.filter(options, is_corner)
+
+
+def _steps_along(hull: Column) -> Column:
+    def step(lower: Column, higher: Column) -> Column:
+        return F.struct(
+            _gain(lower, higher).alias("gain"),
+            (higher["stock_value"] - lower["stock_value"]).alias("price"),
+            higher["stock_value"].alias("reached"),
+        )
+
+    count = F.size(hull) - 1
+    return F.zip_with(F.slice(hull, 1, count), F.slice(hull, 2, count), step)
+
+
+def _gain(lower: Column, higher: Column) -> Column:
+    """The margin saved per unit of capital by moving from one option to a dearer one."""
+    saved = lower["lost_margin"] - higher["lost_margin"]
+    return safe_ratio(saved, higher["stock_value"] - lower["stock_value"])

@@ -24,17 +24,17 @@ BAD_DEMAND = "bad_demand"
 
 def clean_skus(lines: DataFrame) -> DataFrame:
     """The typed item master, with one row per id."""
-    return accepted_rows(judge_keys(lines, SKUS), SKUS)
+    return accepted_rows(assess_keys(lines, SKUS), SKUS)
 
 
 def clean_demand(lines: DataFrame, skus: DataFrame) -> DataFrame:
     """Typed daily demand of known SKUs, one row per SKU and day and never negative."""
-    return accepted_rows(judge_keys(lines, DEMAND, skus), DEMAND)
+    return accepted_rows(assess_keys(lines, DEMAND, skus), DEMAND)
 
 
 def clean_ledger(lines: DataFrame, skus: DataFrame) -> DataFrame:
     """The typed ledger of known SKUs, one row per SKU and day, without negative stock."""
-    return accepted_rows(judge_keys(lines, LEDGER, skus), LEDGER)
+    return accepted_rows(assess_keys(lines, LEDGER, skus), LEDGER)
 
 
 def normalize_dates(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
@@ -43,7 +43,7 @@ def normalize_dates(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
     return lines.withColumn("date", F.coalesce(*days, "date"))
 
 
-def judge_keys(lines: DataFrame, table: StarTable, skus: DataFrame | None = None) -> DataFrame:
+def assess_keys(lines: DataFrame, table: StarTable, skus: DataFrame | None = None) -> DataFrame:
     """One row per key of the lines, incomplete keys included.
 
     It has the key (``sku_id``, and ``day`` for facts), the typed values of its first line, the
@@ -78,8 +78,9 @@ def judge_keys(lines: DataFrame, table: StarTable, skus: DataFrame | None = None
 
 
 def accepted_rows(keys: DataFrame, table: StarTable) -> DataFrame:
-    """The typed rows of the keys in which :func:`judge_keys` found no fault."""
-    return keys.where(F.col("fault").isNull()).withColumnRenamed("day", "date").select(*table.columns)
+    """The typed rows of the keys in which :func:`assess_keys` found no fault."""
+    sound = keys.where(F.col("fault").isNull())
+    return sound.withColumnRenamed("day", "date").select(*table.columns)
 
 
 def rejected_lines(lines: DataFrame, keys: DataFrame, table: StarTable) -> DataFrame:

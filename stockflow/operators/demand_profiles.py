@@ -124,7 +124,7 @@ def demand_spikes(
     The deviation counts as at least 1. The test is made in integers, so it is exact.
     """
     units = F.col("demand_units")
-    judged = demand.withColumns(
+    with_history = demand.withColumns(
         {
             "age": F.datediff("date", F.first("date").over(by_day_number())),
             "units": trailing_sum(units, days + 1) - units,
@@ -132,7 +132,7 @@ def demand_spikes(
         }
     )
     excess = (units.cast("long") * days - F.col("units")).cast(WIDE_INTEGER)
-    spikes = judged.where(
+    spikes = with_history.where(
         (F.col("age") >= days)
         & (excess > score * days)
         & (excess * excess > spread(F.lit(days), "units", "squares") * score**2)

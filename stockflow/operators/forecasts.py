@@ -213,7 +213,8 @@ def _with_profile(cases: DataFrame) -> DataFrame:
 
     def weekday_mean(offset: Column) -> Column:
         same_weekday = F.sequence(offset, F.lit(HISTORY_DAYS - 1), F.lit(7))
-        return array_total(F.transform(same_weekday, lambda day: F.get("recent", day))) / HISTORY_WEEKS
+        units = F.transform(same_weekday, lambda day: F.get("recent", day))
+        return array_total(units) / HISTORY_WEEKS
 
     level, median = F.col("level"), F.col("median")
     return cases.withColumns(

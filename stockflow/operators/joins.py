@@ -1,10 +1,11 @@
-"""Joins to the item master, and joins on keys that may be null or hot.
+"""Joins to the item master, joins on keys that may be null or hot, and unions.
 
 None of them forces a broadcast. The item master grows with the catalogue, so Spark broadcasts it
 only while it is below the session's size threshold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,14 @@ def skus_of_class(skus: DataFrame, tracking_type: str) -> DataFrame:
     return skus.where(F.col("tracking_type") == tracking_type)
 
 
-def distinct_skus(first: DataFrame, *others: DataFrame) -> DataFrame:
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the parts, repeats kept. Columns match by name, and missing ones are null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+
+
+def distinct_skus(*tables: DataFrame) -> DataFrame:
     """Every id that occurs in any of the tables, once."""
-    ids = first.select("sku_id")
-    for other in others:
-        ids = ids.union(other.select("sku_id"))
-    return ids.distinct()
+    return stacked(table.select("sku_id") for table in tables).distinct()
 
 
 def null_safe_join(

@@ -6,7 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from stockflow.functions.arithmetic import TOLERANCE, at_least, priced, to_decimal
 from stockflow.functions.dates import days_spanned
-from stockflow.functions.stock import MIN_COVER_DEMAND, date_if, unit_margin
+from stockflow.functions.stock import MIN_COVER_DEMAND, date_if, target_cover_days, unit_margin
 from stockflow.functions.windows import by_day_number, trailing_sum, whole
 from stockflow.operators.joins import lookup_prices, with_sku_attributes
 from stockflow.schemas import COVER, LEDGER, TOTAL, UNITS, VALUE
@@ -22,7 +22,7 @@ def with_cover(stock: DataFrame, settings: PolicySettings = DEFAULT_POLICY) -> D
     """
     on_hand = F.col("on_hand_units").cast("double")
     rate = at_least("recent_demand", MIN_COVER_DEMAND)
-    limit_days = F.col("lead_time_days").cast("long") + settings.review_period + settings.buffer_days
+    limit_days = target_cover_days(settings.review_period) + settings.buffer_days
     excess = at_least(on_hand - limit_days * rate, 0)
     return stock.withColumns(
         {
@@ -65,9 +65,8 @@ def restate_ledger(
     days = settings.recent_window
     age = days_spanned(F.first("date").over(by_day_number()), "date")
     recent = trailing_sum(at_least("demand_units", 0), days) / F.least(age, F.lit(days))
-    stock = with_sku_attributes(
-        ledger.withColumn("recent_demand", recent), skus, "lead_time_days", "unit_cost", "unit_price"
-    )
+    booked = ledger.withColumn("recent_demand", recent)
+    stock = with_sku_attributes(booked, skus, "lead_time_days", "unit_cost", "unit_price")
     flagged = stock.withColumn("is_stockout", status_flag(F.col("stockout_units")))
     return with_values(with_cover(flagged, settings), VALUE).select(*LEDGER.columns)
 

@@ -13,7 +13,7 @@ KEPT = "kept"
 
 
 def merge_actions(stored: DataFrame, delivered: DataFrame, table: Table) -> DataFrame:
-    """The delivered rows with a ``merge_action``: inserted, updated or unchanged."""
+    """The delivered keys with a ``merge_action``: inserted, updated or unchanged."""
     row = F.struct(*table.columns)
     before = stored.select(*table.key, row.alias("before"))
     action = (
@@ -22,19 +22,18 @@ def merge_actions(stored: DataFrame, delivered: DataFrame, table: Table) -> Data
         .otherwise("updated")
     )
     return delivered.join(before, list(table.key), "left").select(
-        *table.columns, action.alias("merge_action")
+        *table.key, action.alias("merge_action")
     )
 
 
 def with_merge_actions(merged: DataFrame, actions: DataFrame, table: Table) -> DataFrame:
     """Merged rows with their ``merge_action``; those that were not delivered are kept."""
-    delivered = actions.select(*table.key, "merge_action")
-    return merged.join(delivered, list(table.key), "left").fillna({"merge_action": KEPT})
+    return merged.join(actions, list(table.key), "left").fillna({"merge_action": KEPT})
 
 
-def merged_ledger_totals(ledger: DataFrame, actions: DataFrame) -> DataFrame:
-    """Per SKU, the totals of a merged ledger and how many rows the merge added and replaced."""
-    totals = ledger.groupBy("sku_id").agg(
+def sku_month_totals(ledger: DataFrame) -> DataFrame:
+    """Per SKU and month, the sums from which :func:`merged_ledger_totals` are made."""
+    return ledger.groupBy("sku_id", month_of("date").alias("month")).agg(
         F.count("*").alias("row_count"),
         F.max("date").alias("last_date"),
         total("demand_units").alias("total_demand"),
@@ -42,6 +41,15 @@ def merged_ledger_totals(ledger: DataFrame, actions: DataFrame) -> DataFrame:
         decimal_total("on_hand_units").alias("total_on_hand"),
         decimal_total("lost_sales_value").alias("total_lost_sales"),
     )
+
+
+def merged_ledger_totals(months: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per SKU, the totals of a merged ledger and how many rows the merge added and replaced."""
+    totals = months.groupBy("sku_id").agg(
+        F.sum("row_count").alias("row_count"),
+        F.max("last_date").alias("last_date"),
+        *(F.sum(name).alias(name) for name in months.columns if name.startswith("total_")),
+    )
     inserted = F.col("merge_action") == INSERTED
     changes = actions.groupBy("sku_id").agg(
         F.count_if(inserted).alias("inserted_rows"), F.count_if(~inserted).alias("replaced_rows")

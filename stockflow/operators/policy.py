@@ -12,6 +12,7 @@ from stockflow.functions.stock import (
     latest_known,
     reorder_levels,
     stocked_out,
+    target_cover_days,
     unit_margin,
 )
 from stockflow.functions.windows import by_day, reaches_share, whole
@@ -46,7 +47,7 @@ def reorder_policy(
     demand: DataFrame, skus: DataFrame, settings: PolicySettings = DEFAULT_POLICY
 ) -> DataFrame:
     """Each SKU's levels and cover limits, set from the first days of its demand."""
-    target = F.col("lead_time_days").cast("long") + settings.review_period
+    target = target_cover_days(settings.review_period)
     return _levels(demand, skus, settings, from_end=False).select(
         *POLICY_COLUMNS,
         target.alias("target_cover_days"),
@@ -104,10 +105,11 @@ def empirical_reorder_points(demand: DataFrame, skus: DataFrame, cover_pct: int
     """
     day, lead_time = F.unix_date("date").cast("long"), F.col("lead_time_days")
     series = whole(by_day())
+    ends = {"first_day": F.min(day).over(series), "last_day": F.max(day).over(series)}
     enters = F.struct(day.alias("day"), F.col("demand_units").alias("change"))
     leaves = F.struct((day + lead_time).alias("day"), (-F.col("demand_units")).alias("change"))
     changes = (
-        demand.withColumns({"first_day": F.min(day).over(series), "last_day": F.max(day).over(series)})
+        demand.withColumns(ends)
         .where((F.col("demand_units") > 0) | (day == F.col("first_day")))
         .join(orderable(skus), "sku_id")
         .select(
@@ -118,9 +120,10 @@ def empirical_reorder_points(demand: DataFrame, skus: DataFrame, cover_pct: int
         )
     )
     in_time = Window.partitionBy("sku_id").orderBy("day")
-    lasts = F.least(F.lead("day").over(in_time), F.col("last_day") + 1) - F.greatest("day", "first_end")
+    next_change = F.least(F.lead("day").over(in_time), F.col("last_day") + 1)
+    lasts = next_change - F.greatest("day", "first_end")
     totals = (
-        changes.select("sku_id", F.sum("change").over(in_time).alias("units"), lasts.alias("windows"))
+        changes.withColumns({"units": F.sum("change").over(in_time), "windows": lasts})
         .where(F.col("windows") > 0)
         .groupBy("sku_id", "units")
         .agg(F.sum("windows").alias("windows"))
@@ -196,7 +199,9 @@ def projected_stockouts(
     )
 
 
-def _levels(demand: DataFrame, skus: DataFrame, settings: PolicySettings, from_end: bool) -> DataFrame:
+def _levels(
+    demand: DataFrame, skus: DataFrame, settings: PolicySettings, from_end: bool
+) -> DataFrame:
     levels = reorder_levels(
         F.col("mean_demand"), F.col("sd_demand"), settings.safety_factor, settings.review_period
     )

@@ -54,6 +54,8 @@ def supplier_scorecard(ledger: DataFrame, skus: DataFrame, terms: DataFrame) ->
     from a histogram, however many orders one supplier has.
     """
     received = F.when(F.col("lead_days").isNotNull(), F.col("orders"))
+    late = F.when(F.col("lead_days") > F.col("max_lead_days"), received)
+    mean_lead_days = safe_ratio(F.sum(received * F.col("lead_days")), F.sum(received))
     quickest_first = Window.partitionBy("supplier").orderBy("lead_days")
     deliveries = (
         with_sku_attributes(purchase_orders(ledger), skus, "supplier")
@@ -65,9 +67,9 @@ def supplier_scorecard(ledger: DataFrame, skus: DataFrame, terms: DataFrame) ->
         .agg(
             F.sum("orders").alias("order_count"),
             total(received).alias("received_orders"),
-            safe_ratio(F.sum(received * F.col("lead_days")), F.sum(received)).alias("mean_lead_days"),
+            mean_lead_days.alias("mean_lead_days"),
             F.min(F.when(F.col("reaches_p90"), F.col("lead_days"))).alias("p90_lead_days"),
-            total(F.when(F.col("lead_days") > F.col("max_lead_days"), received)).alias("late_orders"),
+            total(late).alias("late_orders"),
         )
     )
     lost = ledger.groupBy("sku_id").agg(F.sum("lost_sales_value").alias("lost"))

@@ -64,9 +64,8 @@ def play(runs: Runs) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
     )
     revision_days = set(np.unique(level_days))
     point, top = np.zeros((2, len(runs.lengths)))
-    stock, on_order, due, delay, whole = map(
-        runs.column, ("opening_stock", "opening_order", "opening_due", "delivery_days", "whole_units")
-    )
+    stock, on_order, due = map(runs.column, ("opening_stock", "opening_order", "opening_due"))
+    delay, whole = runs.column("delivery_days"), runs.column("whole_units")
     for day, positions in runs.days():
         if day in revision_days:
             revised = level_days == day
@@ -79,7 +78,8 @@ def play(runs: Runs) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
         gap = top[:n] - stock
         awaited = on_order[:n] - received
         placing = (awaited == 0) & (stock <= point[:n] + SLACK) & (gap > SLACK)
-        ordered = placing * np.where(whole[:n], np.ceil((gap - SLACK) / HUNDREDTHS) * HUNDREDTHS, gap)
+        rounded_up = np.ceil((gap - SLACK) / HUNDREDTHS) * HUNDREDTHS
+        ordered = placing * np.where(whole[:n], rounded_up, gap)
         on_order, due = awaited + ordered, np.where(placing, day + delay[:n], due[:n])
         yield positions, (stock - balance, stock, on_order, ordered, received)
 
@@ -106,7 +106,9 @@ def daily_flows(
         )
 
 
-def run_totals(batches: Iterable[pa.RecordBatch], carried: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def run_totals(
+    batches: Iterable[pa.RecordBatch], carried: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """One row per run, so that a sweep never materialises its days."""
     for runs in Runs.of(batches):
         sums = np.zeros((4, len(runs.lengths)))

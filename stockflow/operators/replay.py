@@ -69,12 +69,12 @@ class Replay:
 
     Attributes:
         levels: An array of :func:`levels_from`, beginning with day 0.
-        delivery_days: How long an order takes, if not the planned lead time.
+        delivery_days: The column that says how long an order takes.
         opening: Where to start, if not at the upper level with nothing on order.
     """
 
     levels: Column
-    delivery_days: Column | None = None
+    delivery_days: str = "lead_time_days"
     opening: OpeningState | None = None
 
     def days(
@@ -106,7 +106,6 @@ class Replay:
         else:
             stock = _hundredths(self.opening.stock)
             on_order, due = self.opening.on_order, self.opening.due
-        delivery_days = F.col("lead_time_days") if self.delivery_days is None else self.delivery_days
         runs = series.withColumn("levels", self.levels).select(
             *carried,
             "demand",
@@ -114,7 +113,7 @@ class Replay:
             stock.alias("opening_stock"),
             _hundredths(on_order).alias("opening_order"),
             due.cast("long").alias("opening_due"),
-            delivery_days.cast("long").alias("delivery_days"),
+            F.col(self.delivery_days).cast("long").alias("delivery_days"),
             is_serialised().alias("whole_units"),
         )
         return runs.mapInArrow(step, StructType([*runs.select(*carried).schema, *added]))

@@ -24,8 +24,7 @@ def is_request() -> Column:
 def distinct_requests(events: DataFrame, *columns: str) -> DataFrame:
     """Each request once: id, SKU, quantity, the ``date`` it was made, and ``columns``.
 
-    Copies of an event agree in all columns, so a plain ``distinct`` finds them. It also works
-    on a stream.
+    Copies of an event agree in all columns, so a plain ``distinct`` finds them.
     """
     day = F.to_date("requested_at").alias("date")
     return (

@@ -123,7 +123,8 @@ def abc_xyz_classes(ledger: DataFrame, skus: DataFrame, cuts: ClassCuts = PARETO
     """The revenue class beside the steadiness of demand: X up to a variation of 0.5, Y up to 1."""
     demand = F.sum("demand_units")
     scatter = spread(F.count("demand_units"), demand, F.sum(square("demand_units")))
-    moments = [F.when(demand > 0, demand).cast(WIDE_INTEGER).alias("demand"), scatter.alias("scatter")]
+    positive_demand = F.when(demand > 0, demand).cast(WIDE_INTEGER)
+    moments = [positive_demand.alias("demand"), scatter.alias("scatter")]
     per_sku = checkpoint(revenue_by_sku(ledger, skus, also=moments))
     demand_squared = F.col("demand") * F.col("demand")
     return with_abc_class(per_sku, cuts=cuts).select(
@@ -161,9 +162,8 @@ def approx_abc_classes(
     to be within ``max_error_pct`` are SKUs ranked exactly.
     """
     positive = F.when(F.col("revenue") > 0, F.col("revenue"))
-    binned = checkpoint(
-        revenue_by_sku(ledger, skus).withColumn("bin", F.floor(F.ln(positive) / math.log(BIN_GROWTH)))
-    )
+    number = F.floor(F.ln(positive) / math.log(BIN_GROWTH))
+    binned = checkpoint(revenue_by_sku(ledger, skus).withColumn("bin", number))
     bins_down = Window.orderBy(F.desc("bin"))
     histogram = (
         binned.where(F.col("bin").isNotNull())

@@ -47,8 +47,8 @@ def sku_segments(demand: DataFrame, skus: DataFrame, k: int = 5, seed: int = 0)
 
 
 def _standardised(features: DataFrame) -> list[Column]:
-    moments = features.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    moments = features.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES))
     return [
         (F.col(name) - mean) / sd if sd > 1e-12 else F.lit(0.0)
-        for name, (mean, sd) in zip(FEATURES, moments)
+        for name, (mean, sd) in zip(FEATURES, moments.first())
     ]

@@ -54,18 +54,19 @@ def demand_moments(
     Those days lie among as many rows, and Spark applies that row limit before the shuffle.
     """
     inward = Window.partitionBy("sku_id").orderBy(F.desc("date") if from_end else F.asc("date"))
-    outer_rows = demand.withColumn("place", F.row_number().over(inward)).where(F.col("place") <= days)
     in_window = F.abs(F.datediff("date", F.first("date").over(inward))) < days
     length = F.least(series_days(), F.lit(days))
-    moments = policy_moments(length, F.sum("units"), F.sum(square("units")))
+    mean, sd = policy_moments(length, F.sum("units"), F.sum(square("units")))
     return (
-        outer_rows.withColumn("units", F.when(in_window, F.col("demand_units")))
+        demand.withColumn("place", F.row_number().over(inward))
+        .where(F.col("place") <= days)
+        .withColumn("units", F.when(in_window, F.col("demand_units")))
         .groupBy("sku_id")
         .agg(
             length.alias("window_days"),
             F.sum("units").alias("window_demand"),
-            moments[0].alias("mean_demand"),
-            moments[1].alias("sd_demand"),
+            mean.alias("mean_demand"),
+            sd.alias("sd_demand"),
         )
     )
 

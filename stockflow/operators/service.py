@@ -16,7 +16,7 @@ from stockflow.functions.arithmetic import (
 )
 from stockflow.functions.dates import month_of
 from stockflow.functions.stock import is_serialised, overstocked, stock_class, stocked_out
-from stockflow.operators.joins import lookup_prices, with_sku_attributes
+from stockflow.operators.joins import lookup_prices, stacked, with_sku_attributes
 from stockflow.operators.ordered import bottom_k, top_k
 from stockflow.schemas import TOTAL
 from stockflow.sources.warehouse import Star
@@ -198,8 +198,7 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+def _side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row tables."""
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first.agg(*(F.max(name).alias(name) for name in first.columns))
+    rows = stacked(summaries)
+    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))

@@ -10,20 +10,20 @@ from pyspark.sql.types import StringType
 from stockflow.functions.arithmetic import decimal_total, total
 from stockflow.functions.parsing import is_filled
 from stockflow.operators.cleaning import BAD_DATE, BAD_DEMAND, NULL_SKU, UNKNOWN_SKU
-from stockflow.operators.joins import distinct_skus
+from stockflow.operators.joins import distinct_skus, stacked
 from stockflow.schemas import DEMAND, LEDGER, SKUS, TOTAL, StarTable
 from stockflow.sources.warehouse import Star
 
 DUPLICATE_KEY = "duplicate_key"
 
 
-def delivery_violations(judged: Star) -> DataFrame:
-    """Lines per table and broken rule, from a delivery's :func:`~cleaning.judge_keys`.
+def delivery_violations(assessed: dict[StarTable, DataFrame]) -> DataFrame:
+    """Lines per table and broken rule, from a delivery's :func:`~cleaning.assess_keys`.
 
     A rule ``blocks_load`` if cleaning could meet it only by losing a figure that belongs in
     the books. Repeated lines and strangers' lines do not.
     """
-    report = _union([_line_violations(keys, table) for table, keys in judged.by_table()])
+    report = stacked([_line_violations(keys, table) for table, keys in assessed.items()])
     beyond_repair = F.col("rule").isin(BAD_DATE, BAD_DEMAND) | (
         (F.col("rule") == NULL_SKU) & (F.col("table_name") == SKUS.raw.name)
     )
@@ -33,7 +33,7 @@ def delivery_violations(judged: Star) -> DataFrame:
 def constraint_violations(tables: dict[StarTable, DataFrame]) -> DataFrame:
     """Rows per typed table and broken rule. Parquet enforces none of them itself."""
     known = distinct_skus(tables[SKUS]).withColumn("known", F.lit(True))
-    return _union([_row_violations(rows, table, known) for table, rows in tables.items()])
+    return stacked([_row_violations(rows, table, known) for table, rows in tables.items()])
 
 
 def row_counts(star: Star) -> DataFrame:
@@ -43,7 +43,7 @@ def row_counts(star: Star) -> DataFrame:
         DEMAND: decimal_total("demand_units"),
         LEDGER: decimal_total("on_hand_units"),
     }
-    return _union(
+    return stacked(
         [
             rows.agg(
                 F.lit(table.name).alias("table_name"),
@@ -58,12 +58,12 @@ def row_counts(star: Star) -> DataFrame:
 
 def column_profiles(star: Star) -> DataFrame:
     """Rows, nulls, distinct values and length of text for every column of the star schema."""
-    return _union([_column_profile(rows, table) for table, rows in star.by_table()])
+    return stacked([_column_profile(rows, table) for table, rows in star.by_table()])
 
 
 def unknown_skus(skus: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
     """Ids that the item master lacks, with a row count per source and the id probably meant."""
-    sightings = _union(
+    sightings = stacked(
         [rows.select("sku_id", F.lit(name).alias("source")) for name, rows in sources.items()]
     )
     counts = (
@@ -127,8 +127,9 @@ def _totals_by_rule(rows: DataFrame, table_name: str, rules: dict[str, Column])
 def _column_profile(rows: DataFrame, table: StarTable) -> DataFrame:
     """Counts each column's values in one shuffle, however many columns there are."""
     cells = F.array(*(F.col(name).cast("string") for name in table.columns))
-    values = rows.select(F.posexplode(cells).alias("position", "value")).groupBy("position", "value")
-    seen = values.count().groupBy("position").agg(
+    values = rows.select(F.posexplode(cells).alias("position", "value"))
+    frequencies = values.groupBy("position", "value").count()
+    seen = frequencies.groupBy("position").agg(
         F.sum("count").alias("row_count"),
         total(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
         F.count("value").alias("distinct_count"),
@@ -155,7 +156,3 @@ def _column_profile(rows: DataFrame, table: StarTable) -> DataFrame:
             F.when(F.col("is_text"), F.col("text_length")).alias("text_length"),
         )
     )
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), parts)

@@ -1,6 +1,7 @@
 WITH RECURSIVE ${policy: day <= 120},
 scenarios AS (
-    SELECT z, unnest([7, 14, 28]) AS review_period FROM unnest([0.84, 1.28, 1.65, 2.33]) AS factors(z)
+    SELECT z, unnest([7, 14, 28]) AS review_period
+    FROM unnest([0.84, 1.28, 1.65, 2.33]) AS factors(z)
 ),
 ${scenario_runs},
 ${full_opening},

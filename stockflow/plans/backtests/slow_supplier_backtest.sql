@@ -3,7 +3,8 @@ runs AS MATERIALIZED (
     SELECT sku_id, scenario, day, demand_units, serialised, supplier,
         coalesce(unit_price - unit_cost, 0) AS margin, reorder_point AS point,
         order_up_to_level AS top,
-        if(scenario = 'slow' AND max_lead_days > lead_time_days, max_lead_days, lead_time_days) AS delay
+        if(scenario = 'slow' AND max_lead_days > lead_time_days, max_lead_days, lead_time_days)
+            AS delay
     FROM (SELECT *, unnest(['planned', 'slow']) AS scenario FROM policy)
     JOIN series USING (sku_id)
     LEFT JOIN supplier_terms USING (supplier)

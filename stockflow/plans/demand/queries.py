@@ -11,12 +11,16 @@ from stockflow.sources.warehouse import Warehouse
 
 
 def densify_demand(
-    spark: SparkSession, data_dir: str, start: date = date(2026, 4, 1), end: date = date(2026, 6, 30)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2026, 4, 1),
+    end: date = date(2026, 6, 30),
 ) -> DataFrame:
     """Requests rolled up to one row per SKU and day of a period, zero days included."""
     span = DateSpan(start, end)
     tables = Warehouse(spark, data_dir)
-    return requests.densify_demand(requests.requested_per_day(tables.events, span), tables.skus, span)
+    daily = requests.requested_per_day(tables.events, span)
+    return requests.densify_demand(daily, tables.skus, span)
 
 
 def late_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def demand_moments(
 def recent_demand(
     spark: SparkSession, data_dir: str, days: int = DEFAULT_POLICY.recent_window
 ) -> DataFrame:
-    """The trailing mean of demand for every SKU and day, against which cover is judged."""
+    """The trailing mean of demand for every SKU and day, against which cover is assessed."""
     return series.recent_demand(Warehouse(spark, data_dir).demand, days)
 
 

@@ -1,11 +1,10 @@
 """The raw tables of a delivery as typed, cleaned rows, and the lines that this leaves out."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import cleaning
+from stockflow.operators.joins import stacked
 from stockflow.schemas import StarTable
 from stockflow.sources.warehouse import Warehouse, write_report
 from stockflow.sources.workspace import concurrently, new_folder
@@ -36,7 +35,7 @@ def dropped_row_report(
     delivery = Warehouse(spark, data_dir).delivery
 
     def dropped(table: StarTable, lines: DataFrame) -> DataFrame:
-        keys = cleaning.judge_keys(lines, table, delivery.skus)
+        keys = cleaning.assess_keys(lines, table, delivery.skus)
         return quarantine(lines, keys, table, output_dir).select(
             F.lit(table.raw.name).alias("table_name"),
             "line_no",
@@ -46,7 +45,7 @@ def dropped_row_report(
             "conflicts",
         )
 
-    return reduce(lambda a, b: a.union(b), concurrently(dropped, delivery.by_table()))
+    return stacked(concurrently(dropped, delivery.by_table()))
 
 
 def quarantine(lines: DataFrame, keys: DataFrame, table: StarTable, output_dir: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """Loads that replace the star schema. Nothing is replaced until the delivery has passed."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.parsing import is_filled
 from stockflow.operators import actions, cleaning, validation
+from stockflow.operators.joins import stacked
 from stockflow.plans.loading.cleaning import quarantine
 from stockflow.schemas import LEDGER, SKUS, STAR_TABLES, StarTable
 from stockflow.sources.csv_files import DeliveryError, check_header, read_delivery, read_lines
 from stockflow.sources.stored_table import StoredTable
-from stockflow.sources.warehouse import Star, Warehouse, write_report
+from stockflow.sources.warehouse import Warehouse, write_report
 from stockflow.sources.workspace import concurrently, new_folder, stage
 
 
@@ -43,10 +43,11 @@ def strict_load_gate(
     """Report the raw tables' rule violations, and load them only if none blocks the load."""
     output_dir = output_dir or new_folder(spark, "strict-load")
     delivery = Warehouse(spark, data_dir).delivery
-    judged = Star(
-        *(cleaning.judge_keys(lines, table, delivery.skus) for table, lines in delivery.by_table())
-    )
-    report = write_report(validation.delivery_violations(judged), output_dir, "load_violations")
+    assessed = {
+        table: cleaning.assess_keys(lines, table, delivery.skus)
+        for table, lines in delivery.by_table()
+    }
+    report = write_report(validation.delivery_violations(assessed), output_dir, "load_violations")
     if report.where("blocks_load").isEmpty():
         load_lines(dict(delivery.by_table()), output_dir)
     return report
@@ -60,14 +61,14 @@ def load_lines(delivery: dict[StarTable, DataFrame], output_dir: str) -> None:
     spark = delivery[SKUS].sparkSession
 
     def clean(table: StarTable, lines: DataFrame) -> DataFrame:
-        return stage(cleaning.judge_keys(lines, table, delivery[SKUS]), f"judged-{table.name}")
+        return stage(cleaning.assess_keys(lines, table, delivery[SKUS]), f"assessed-{table.name}")
 
-    judged = dict(zip(delivery, concurrently(clean, delivery.items())))
-    cleaned = {table: cleaning.accepted_rows(keys, table) for table, keys in judged.items()}
+    assessed = dict(zip(delivery, concurrently(clean, delivery.items())))
+    cleaned = {table: cleaning.accepted_rows(keys, table) for table, keys in assessed.items()}
     require_constraints(cleaned)
 
     def store(table: StarTable, lines: DataFrame) -> None:
-        quarantine(lines, judged[table], table, output_dir)
+        quarantine(lines, assessed[table], table, output_dir)
         StoredTable(spark, output_dir, table).replace(cleaned[table])
 
     concurrently(store, delivery.items())
@@ -81,7 +82,7 @@ def require_constraints(tables: dict[StarTable, DataFrame]) -> None:
 
 
 def screen_ledger_files(spark: SparkSession, csv_dir: str, names: Sequence[str]) -> DataFrame:
-    """Judge each expected ledger file, ``<name>.csv``, by its header, and measure the fit ones."""
+    """Check each expected ledger file, ``<name>.csv``, by its header, and measure the fit ones."""
 
     def screen(name: str) -> DataFrame:
         file = check_header(spark, f"{csv_dir}/{name}.csv", LEDGER)
@@ -102,7 +103,7 @@ def screen_ledger_files(spark: SparkSession, csv_dir: str, names: Sequence[str])
 
     if not names:
         raise ValueError("name at least one file to screen")
-    return reduce(lambda a, b: a.union(b), concurrently(screen, zip(names)))
+    return stacked(concurrently(screen, zip(names)))
 
 
 def _read_files(

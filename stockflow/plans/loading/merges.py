@@ -14,7 +14,7 @@ from stockflow.plans.loading.full_load import require_constraints
 from stockflow.schemas import DEMAND, LEDGER, SKUS, StarTable, Table, fields
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse, write_report
-from stockflow.sources.workspace import checkpoint, new_folder
+from stockflow.sources.workspace import checkpoint, new_folder, stage
 
 STAGED_DEMAND = Table(
     name="staged_demand",
@@ -40,7 +40,8 @@ def upsert_demand(spark: SparkSession, data_dir: str, output_dir: str | None = N
     actions = merge(stored, cleaning.clean_demand(source.demand_lines, _known_skus(source)))
     delivered_months = stored.periods_of(actions)
     untouched = stored.read(~delivered_months).withColumn("merge_action", F.lit(merging.KEPT))
-    return merging.with_merge_actions(stored.read(delivered_months), actions, DEMAND).union(untouched)
+    touched = merging.with_merge_actions(stored.read(delivered_months), actions, DEMAND)
+    return touched.union(untouched)
 
 
 def upsert_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def upsert_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = N
     source = Warehouse(spark, data_dir)
     stored = _working_copy(source, LEDGER, output_dir)
     actions = merge(stored, cleaning.clean_ledger(source.ledger_lines, _known_skus(source)))
-    totals = merging.merged_ledger_totals(stored.read(), actions)
+    totals = merging.merged_ledger_totals(_refreshed_month_totals(stored, actions), actions)
     return write_report(totals, output_dir, "sku_totals")
 
 
@@ -64,9 +65,9 @@ def append_demand(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def merge(stored: StoredTable, delivered: DataFrame) -> DataFrame:
-    """Merge typed rows into a table, and return them with their ``merge_action``."""
+    """Merge typed rows into a table, and return their keys with their ``merge_action``."""
     stored.recover()
-    delivered = checkpoint(delivered)
+    delivered = stage(delivered, f"delivered-{stored.table.name}")
     before = stored.read(stored.periods_of(delivered))
     actions = checkpoint(merging.merge_actions(before, delivered, stored.table))
     stored.upsert(delivered)
@@ -80,5 +81,21 @@ def _working_copy(source: Warehouse, table: StarTable, output_dir: str) -> Store
     return stored
 
 
+def _refreshed_month_totals(ledger: StoredTable, delivered: DataFrame) -> DataFrame:
+    """Totals per SKU and month, of which only the delivered months are summed again.
+
+    They are kept in a hidden folder of the ledger, so that a full reload discards them.
+    """
+    all_months = merging.sku_month_totals(ledger.read())
+    table = Table("sku_months", all_months.schema, ("sku_id", "month"), "month", period="year")
+    stored = StoredTable(ledger.spark, f"{ledger.location.path}/_totals", table)
+    if stored.is_written():
+        changed = merging.sku_month_totals(ledger.read(ledger.periods_of(delivered)))
+        stored.upsert(checkpoint(changed))
+    else:
+        stored.replace(all_months)
+    return stored.read()
+
+
 def _known_skus(source: Warehouse) -> DataFrame:
     return distinct_skus(source.skus, source.sku_lines)

@@ -15,11 +15,12 @@ neighbours AS (
             PARTITION BY item.sku_id ORDER BY abs(item.unit_cost - peer.unit_cost), peer.sku_id
         ) AS place
     FROM items AS item
-    LEFT JOIN (SELECT * FROM items WHERE early_mean IS NOT NULL) AS peer USING (category, serialised)
+    LEFT JOIN (SELECT * FROM items WHERE early_mean IS NOT NULL) AS peer
+        USING (category, serialised)
     WHERE item.early_mean IS NULL
     QUALIFY place <= 5
 )
-SELECT sku_id, count(peer_id)::INTEGER AS neighbour_count, arg_min(peer_id, place) AS nearest_sku_id,
-    avg(early_mean) AS estimated_daily_demand
+SELECT sku_id, count(peer_id)::INTEGER AS neighbour_count,
+    arg_min(peer_id, place) AS nearest_sku_id, avg(early_mean) AS estimated_daily_demand
 FROM neighbours
 GROUP BY sku_id

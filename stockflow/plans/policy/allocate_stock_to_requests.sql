@@ -3,8 +3,8 @@ ${latest_rows},
 queue AS (
     SELECT event_id, sku_id, requests.demand_units,
         greatest(on_hand_units, 0) AS stock, greatest(in_transit_units, 0) AS transit,
-        (sum(requests.demand_units) OVER (PARTITION BY sku_id ORDER BY requested_at, event_id))::BIGINT
-            AS through
+        (sum(requests.demand_units) OVER (PARTITION BY sku_id ORDER BY requested_at, event_id))
+            ::BIGINT AS through
     FROM requests JOIN latest_rows USING (sku_id)
 )
 SELECT event_id, sku_id, demand_units,

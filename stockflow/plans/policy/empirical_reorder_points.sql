@@ -2,7 +2,8 @@ WITH ${series},
 windows AS (
     SELECT sku_id,
         sum(demand_units)
-            OVER (PARTITION BY sku_id ORDER BY day ROWS lead_time_days - 1 PRECEDING)::BIGINT AS units
+            OVER (PARTITION BY sku_id ORDER BY day ROWS lead_time_days - 1 PRECEDING)::BIGINT
+            AS units
     FROM series JOIN dim_sku USING (sku_id)
     WHERE lead_time_days >= 1
     QUALIFY day >= lead_time_days

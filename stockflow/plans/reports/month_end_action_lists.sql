@@ -11,7 +11,8 @@ WITH listed AS (
         AND (is_stockout = 1 OR is_overstock = 1)
 )
 SELECT *,
-    row_number() OVER (PARTITION BY month ORDER BY impact_value DESC NULLS LAST, sku_id) AS list_rank,
+    row_number() OVER (PARTITION BY month ORDER BY impact_value DESC NULLS LAST, sku_id)
+        AS list_rank,
     EXISTS (
         SELECT 1 FROM listed AS earlier
         WHERE earlier.sku_id = listed.sku_id AND earlier.month = listed.month - INTERVAL 1 MONTH

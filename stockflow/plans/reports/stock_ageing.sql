@@ -8,7 +8,8 @@ lots AS (
     SELECT sku_id, date AS receipt_date, as_of,
         least(
             received_units,
-            stock + received_units - sum(received_units) OVER (PARTITION BY sku_id ORDER BY date DESC)
+            stock + received_units
+                - sum(received_units) OVER (PARTITION BY sku_id ORDER BY date DESC)
         ) AS units
     FROM stock JOIN fact_inventory USING (sku_id)
     WHERE date <= as_of AND received_units > 0

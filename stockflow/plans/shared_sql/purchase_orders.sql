@@ -9,6 +9,7 @@ purchase_orders AS (
         WHERE order_placed_units > 0
     ) AS placed
     LEFT JOIN (SELECT * FROM fact_inventory WHERE received_units > 0) AS receipt
-        ON receipt.sku_id = placed.sku_id AND receipt.date > order_date AND receipt.date <= next_order
+        ON receipt.sku_id = placed.sku_id
+        AND receipt.date > order_date AND receipt.date <= next_order
     GROUP BY placed.sku_id, order_date, ordered_units
 )

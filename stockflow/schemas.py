@@ -1,5 +1,6 @@
 """The tables of a warehouse: a star schema, its CSV deliveries and three feeds."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -30,6 +31,10 @@ def fields(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def text_fields(names: Iterable[str]) -> StructType:
+    return fields(**dict.fromkeys(names, StringType()))
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. One with a ``dated_by`` column has a folder per ``period`` of it."""
@@ -65,7 +70,7 @@ class StarTable(Table):
     @property
     def raw(self) -> Table:
         """The delivered file as a table: every field as text, in the order of ``line_no``."""
-        schema = fields(line_no=LongType(), **dict.fromkeys(self.columns, StringType()))
+        schema = StructType([*fields(line_no=LongType()), *text_fields(self.columns)])
         return Table(f"raw_{self.file_stem}", schema, ("line_no",))
 
 

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from stockflow.schemas import StarTable, fields
+from stockflow.schemas import StarTable, text_fields
 from stockflow.sources.paths import Location
 
 # RFC 4180 quoting, with outer spaces kept. An empty field is null; "" is empty text.
@@ -53,7 +52,7 @@ def csv_path(folder: str, table: StarTable) -> str:
 
 
 def check_header(spark: SparkSession, path: str, table: StarTable) -> HeaderCheck:
-    """Judge a file by its header: all required columns must be there, and no unknown ones."""
+    """Check a file by its header: all required columns must be there, and no unknown ones."""
     if not Location(spark, path).exists():
         return HeaderCheck(path, "missing_file")
     header = tuple(spark.read.options(**DIALECT).csv(path).columns)
@@ -68,13 +67,13 @@ def read_lines(spark: SparkSession, file: HeaderCheck, table: StarTable) -> Data
     """The records of an accepted file as text, bound to the table's columns by header name.
 
     Columns that the file lacks are null. ``line_no`` says where a record stands (part, byte
-    offset of the split, sequence) and sorts in file order, however the read was split.
+    offset of the split, sequence) and sorts in file order, however the read was split. A record
+    with too many or too few fields fails the read, as its values may have shifted.
     """
-    schema = fields(**dict.fromkeys(file.header, StringType()))
     records = (
-        spark.read.schema(schema)
+        spark.read.schema(text_fields(file.header))
         .options(**READ_OPTIONS, multiLine=_read_parts_whole(spark, file.path))
-        .csv(file.path)
+        .csv(file.path, mode="FAILFAST")
     )
     position = F.struct(
         F.col("_metadata.file_name").alias("part"),
@@ -107,12 +106,16 @@ def export_table(rows: DataFrame, folder: str, table: StarTable) -> None:
 
 
 def read_export(spark: SparkSession, folder: str, table: StarTable) -> DataFrame:
-    """Read an export with the table's types. A damaged record fails the read."""
+    """Read an export with the table's types. A damaged record fails the read.
+
+    Fields are read as text and cast, which is much faster than the CSV reader's own decimals.
+    """
     path = csv_path(folder, table)
     return (
-        spark.read.schema(table.schema)
+        spark.read.schema(text_fields(table.columns))
         .options(**READ_OPTIONS, multiLine=_read_parts_whole(spark, path))
         .csv(path, lineSep="\n", mode="FAILFAST")
+        .select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
     )
 
 

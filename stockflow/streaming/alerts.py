@@ -38,9 +38,9 @@ def raise_reorder_alerts(
 ) -> StreamingQuery:
     """Append each of a SKU's two ALERTS once, counting down from its latest stock in ``ledger``.
 
-    Events must first arrive in order of ``received_at`` and ``event_id``; repeats may come at
-    any time. Balances alternate between two folders, so a batch that is run again starts from
-    the same figures and overwrites only its own alerts.
+    ``events`` are :func:`~events.first_deliveries`, whose batches must follow each other in order
+    of ``received_at`` and ``event_id``. Balances alternate between two folders, so a batch that
+    is run again starts from the same figures and overwrites only its own alerts.
     """
     spark = events.sparkSession
     opening = (
@@ -73,11 +73,7 @@ def raise_reorder_alerts(
         )
         after.write.mode("overwrite").parquet(balances_after(batch_id))
 
-    requests = (
-        events.where(F.col("sku_id").isNotNull() & (F.col("demand_units") > 0))
-        .select("event_id", "sku_id", "received_at", "demand_units")
-        .dropDuplicates(["event_id"])
-    )
+    requests = events.where(F.col("demand_units") > 0).drop("requested_at", "account_id")
     return for_each_batch(requests, handle, output_dir, ALERTS.name, interval)
 
 

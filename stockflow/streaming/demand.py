@@ -1,8 +1,4 @@
-"""Demand per day and per four-week window, from the stream of customer requests.
-
-A repeat may come at any time, so every event id stays in the state store. Use RocksDB for it,
-as :func:`stockflow.session.build_session` does.
-"""
+"""Demand per day and per four-week window, from a stream of :func:`~events.new_requests`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
 from stockflow.functions.dates import week_of
-from stockflow.operators.requests import distinct_requests
 from stockflow.schemas import Table, fields
 from stockflow.streaming.feeds import keep_current
 
@@ -46,25 +41,22 @@ DEMAND_WINDOWS = Table(
 
 
 def keep_daily_demand(
-    events: DataFrame, output_dir: str, interval: str | None = None
+    requests: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep DAILY_DEMAND: requests, units and the largest request per SKU and day."""
-    days = (
-        distinct_requests(events)
-        .groupBy("sku_id", "date")
-        .agg(*_request_totals(), F.max("demand_units").alias("largest_request"))
+    days = requests.groupBy("sku_id", "date").agg(
+        *_request_totals(), F.max("demand_units").alias("largest_request")
     )
     return keep_current(days, output_dir, DAILY_DEMAND, interval)
 
 
 def keep_demand_windows(
-    events: DataFrame, output_dir: str, interval: str | None = None
+    requests: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep DEMAND_WINDOWS: each SKU's demand in 28-day windows that start every Monday."""
     starts = F.array(*(F.date_sub(week_of("date"), 7 * week) for week in range(WINDOW_WEEKS)))
     windows = (
-        distinct_requests(events)
-        .withColumn("window_start", F.explode(starts))
+        requests.withColumn("window_start", F.explode(starts))
         .groupBy("sku_id", "window_start")
         .agg(*_request_totals())
         .withColumn("daily_rate", F.col("demand_units") / (7 * WINDOW_WEEKS))

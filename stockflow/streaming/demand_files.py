@@ -46,7 +46,8 @@ def load_demand_files(
     def handle(batch: DataFrame, _: int) -> None:
         quarantined.upsert(batch.where(F.col("reason").isNotNull()).distinct())
         claim = ["sku_id", F.col("day").alias("date"), "line_no"]
-        arrivals = batch.select(*claim, F.col("units").alias("demand_units")).dropna(subset=["date"])
+        dated = batch.where(F.col("day").isNotNull())
+        arrivals = dated.select(*claim, F.col("units").alias("demand_units"))
         months = loaded.periods_of(arrivals)
         loaded.recover()
         winners = (
@@ -58,6 +59,7 @@ def load_demand_files(
                 F.min("line_no").alias("line_no"),
             )
         )
-        loaded.rewrite_periods(with_sku_attributes(winners, skus), F.col("demand_units").isNotNull())
+        is_readable = F.col("demand_units").isNotNull()
+        loaded.rewrite_periods(with_sku_attributes(winners, skus), keep=is_readable)
 
     return for_each_batch(parsed, handle, output_dir, LOADED_DEMAND.name, interval)

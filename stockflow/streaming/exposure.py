@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType
 
 from stockflow.functions.parsing import parse_day
-from stockflow.operators.requests import distinct_requests
 from stockflow.schemas import Table, fields
 from stockflow.sources.stored_table import StoredTable
 from stockflow.streaming.feeds import for_each_batch
@@ -30,15 +29,15 @@ EXPOSURE = Table(
 
 
 def keep_stockout_exposure(
-    events: DataFrame, ledger_lines: DataFrame, output_dir: str, interval: str | None = None
+    requests: DataFrame, ledger_lines: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep EXPOSURE from requests and delivered ledger lines, whichever come first.
+    """Keep EXPOSURE from :func:`~events.new_requests` and ledger lines, whichever come first.
 
     The streams are joined on SKU, day and a salt that splits a busy day. Distinct accounts cannot
     be added up across batches, so each batch's matches are logged per account, and the weeks they
     fall in are counted again from that log.
     """
-    spark = events.sparkSession
+    spark = requests.sparkSession
     stockouts = (
         ledger_lines.where(F.trim("is_stockout") == "1")
         .select("sku_id", parse_day(F.col("date")).alias("date"))
@@ -46,10 +45,12 @@ def keep_stockout_exposure(
         .distinct()
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     )
-    requests = distinct_requests(events, "account_id").withColumn(
-        "salt", F.pmod(F.hash("event_id"), F.lit(SALTS))
+    key = ["sku_id", "date", "salt"]
+    matches = (
+        requests.withColumn("salt", F.pmod(F.hash("event_id"), F.lit(SALTS)))
+        .select(*key, "account_id", "demand_units")
+        .join(stockouts, key)
     )
-    matches = requests.drop("event_id").join(stockouts, ["sku_id", "date", "salt"])
     stored = StoredTable(spark, output_dir, EXPOSURE)
     log = f"{output_dir}/progress/{EXPOSURE.name}/matches"
 

@@ -3,9 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from stockflow.schemas import Table
+from stockflow.schemas import Table, text_fields
 from stockflow.sources.csv_files import READ_OPTIONS
 from stockflow.sources.stored_table import StoredTable
 
@@ -16,15 +18,23 @@ def parquet_feed(
     spark: SparkSession, folder: str, table: Table, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land in a folder, oldest first and ``batch_bytes`` at a time."""
-    return spark.readStream.schema(table.schema).options(maxBytesPerTrigger=batch_bytes).parquet(folder)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder)
 
 
 def csv_feed(
     spark: SparkSession, folder: str, table: Table, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The headed CSV files that land in a folder. One with another header stops the stream."""
+    """The headed CSV files of a raw table that land in a folder; another header stops the stream.
+
+    A record with too many or too few fields has its whole text in the last column, which makes
+    it unreadable rather than quietly wrong.
+    """
+    schema = StructType([*table.schema, *text_fields(["_corrupt_record"])])
     options = READ_OPTIONS | {"multiLine": True, "maxBytesPerTrigger": batch_bytes}
-    return spark.readStream.schema(table.schema).options(**options).csv(folder)
+    *leading, last = table.columns
+    records = spark.readStream.schema(schema).options(**options).csv(folder)
+    return records.select(*leading, F.coalesce("_corrupt_record", last).alias(last))
 
 
 def for_each_batch(
@@ -69,6 +79,8 @@ def keep_current(
     Rows carry totals, not increments, so a batch that is replayed after a crash does no harm.
     """
     stored = StoredTable(results.sparkSession, output_dir, table)
-    return for_each_batch(
-        results, lambda rows, _: stored.upsert(rows, keep), output_dir, table.name, interval, "update"
-    )
+
+    def merge(changes: DataFrame, _: int) -> None:
+        stored.upsert(changes, keep)
+
+    return for_each_batch(results, merge, output_dir, table.name, interval, "update")

@@ -1,7 +1,8 @@
 """The streaming jobs on landing folders.
 
 Each works off the files that have landed and returns its table. With an ``interval``, such as
-``"1 minute"``, it keeps running instead.
+``"1 minute"``, it keeps running instead. ``max_disorder`` bounds the event ids that are
+remembered; see :func:`stockflow.streaming.events.first_deliveries`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,24 +11,33 @@ from stockflow.schemas import DEMAND, EVENTS, LEDGER
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse
 from stockflow.streaming import alerts, demand, demand_files, exposure, ledger
+from stockflow.streaming.events import first_deliveries, new_requests
 from stockflow.streaming.feeds import csv_feed, parquet_feed
 
 
 def stream_daily_demand(
-    spark: SparkSession, events_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    events_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    max_disorder: str | None = None,
 ) -> DataFrame:
     """Keep daily demand per SKU current from requests, despite repeats and late arrivals."""
-    events = parquet_feed(spark, events_dir, EVENTS)
-    demand.keep_daily_demand(events, output_dir, interval).awaitTermination()
+    requests = new_requests(parquet_feed(spark, events_dir, EVENTS), max_disorder)
+    demand.keep_daily_demand(requests, output_dir, interval).awaitTermination()
     return StoredTable(spark, output_dir, demand.DAILY_DEMAND).read()
 
 
 def stream_recent_demand(
-    spark: SparkSession, events_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    events_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    max_disorder: str | None = None,
 ) -> DataFrame:
     """Keep each SKU's 28-day rate of demand current, in windows that advance weekly."""
-    events = parquet_feed(spark, events_dir, EVENTS)
-    demand.keep_demand_windows(events, output_dir, interval).awaitTermination()
+    requests = new_requests(parquet_feed(spark, events_dir, EVENTS), max_disorder)
+    demand.keep_demand_windows(requests, output_dir, interval).awaitTermination()
     return StoredTable(spark, output_dir, demand.DEMAND_WINDOWS).read()
 
 
@@ -64,9 +74,11 @@ def stream_reorder_alerts(
     data_dir: str,
     output_dir: str,
     interval: str | None = None,
+    max_disorder: str | None = None,
 ) -> DataFrame:
     """Alert at the requests that take a SKU's stock to its reorder point and below zero."""
-    events, booked = parquet_feed(spark, events_dir, EVENTS), Warehouse(spark, data_dir).ledger
+    events = first_deliveries(parquet_feed(spark, events_dir, EVENTS), max_disorder)
+    booked = Warehouse(spark, data_dir).ledger
     alerts.raise_reorder_alerts(events, booked, output_dir, interval).awaitTermination()
     return alerts.read_alerts(spark, output_dir)
 
@@ -77,9 +89,10 @@ def stream_stockout_exposure(
     lines_dir: str,
     output_dir: str,
     interval: str | None = None,
+    max_disorder: str | None = None,
 ) -> DataFrame:
     """Match requests with delivered ledger lines to show whom each stockout day touched."""
-    events = parquet_feed(spark, events_dir, EVENTS)
+    requests = new_requests(parquet_feed(spark, events_dir, EVENTS), max_disorder)
     lines = parquet_feed(spark, lines_dir, LEDGER.raw)
-    exposure.keep_stockout_exposure(events, lines, output_dir, interval).awaitTermination()
+    exposure.keep_stockout_exposure(requests, lines, output_dir, interval).awaitTermination()
     return StoredTable(spark, output_dir, exposure.EXPOSURE).read()

@@ -5,7 +5,7 @@ corrupted on purpose, and one SKU, one event and one delivered key are far more
 """
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from stockflow.schemas import COUNTS, DEMAND, EVENTS, LEDGER, SKUS, STAR_TABLES, SUPPLIER_TERMS
@@ -16,14 +16,22 @@ ALL_TABLES = (*STAR_TABLES, *(table.raw for table in STAR_TABLES), EVENTS, COUNT
 LAST_DAY = 821
 CLOSED_DAYS = range(600, 606)
 
-IDS = [f"S-{number:02}" for number in range(52)] + ["", " S-01", "s-02", "É-1", "Ａ", "🔧", 'a,"b"\nc']
+IDS = [
+    *(f"S-{number:02}" for number in range(52)),
+    *("", " S-01", "s-02", "É-1", "Ａ", "🔧", 'a,"b"\nc'),
+]
 STRANGERS = ["s-03", "S-04 ", "\tS-05", "é-1", "NEW-1", "NEW-2"]
-NAMES = [None, "", " ", "plain", ' 3/4", \\"x\\" ', "two\nlines", "a\r\nb\rc", "#1", '""', "\\", "耐熱 🔧"]
+NAMES = [
+    *(None, "", " ", "plain", ' 3/4", \\"x\\" '),
+    *("two\nlines", "a\r\nb\rc", "#1", '""', "\\", "耐熱 🔧"),
+]
 NUMBERS = [
-    *(None, "", " ", "n/a", "-", ".", "12 pcs", "1,250.00", "NaN", "inf", "1d", "0x1F", "1_0", "\t3", "٣"),
-    *("0", "1", "1", " 1 ", "+1", "1.", "-0.4", ".5", "2.9", "-7", "0.005", "-2.675", "1e2", "25E-1"),
-    *("2.99999999999999999999", "32768", "2147483648", "1e13", "007"),
+    *(None, "", " ", "n/a", "-", ".", "12 pcs", "1,250.00"),
+    *("NaN", "inf", "1d", "0x1F", "1_0", "\t3", "٣"),
+    *("0", "1", "1", " 1 ", "+1", "1.", "-0.4", ".5", "2.9", "-7", "0.005", "-2.675"),
+    *("1e2", "25E-1", "2.99999999999999999999", "32768", "2147483648", "1e13", "007"),
 ]
+TERMS = [("north", 1, 3), ("south", 2, None), ("", 5, 40), ("idle", 1, 2)]
 DATES = [None, "", "pending", "0000-00-00", "2026-02-30", "31.04.2026", "2026-4-7", " 2026-04-07"]
 
 
@@ -34,7 +42,7 @@ def build(folder: Path, seed: int = 0) -> None:
     store(folder, LEDGER, _ledger(pick))
     store(folder, EVENTS, _events(pick))
     store(folder, COUNTS, _counts(pick))
-    store(folder, SUPPLIER_TERMS, [("north", 1, 3), ("south", 2, None), ("", 5, 40), ("idle", 1, 2)])
+    store(folder, SUPPLIER_TERMS, TERMS)
     for table in STAR_TABLES:
         lines = _item_lines(pick) if table is SKUS else _fact_lines(pick, len(table.columns) - 2)
         numbers = pick.sample(range(-50, 10 * len(lines)), len(lines))
@@ -81,7 +89,8 @@ def _demand(pick: random.Random) -> list[tuple]:
         sizes = pick.choice([[0], [4], [0, 1], [0] * 9 + [1], [3, 17], [0, 0, 2, 90], [10**6, 0]])
         steady = pick.random() < 0.5
         for number in _days(pick):
-            rows.append((sku, day(number), sizes[number % len(sizes)] if steady else pick.choice(sizes)))
+            units = sizes[number % len(sizes)] if steady else pick.choice(sizes)
+            rows.append((sku, day(number), units))
     return pick.sample(rows, len(rows))
 
 
@@ -113,18 +122,23 @@ def _events(pick: random.Random) -> list[tuple]:
         received = made + timedelta(hours=pick.choice([0, 0, 0, 1, -36, 24, 7 * 24, 500]))
         units = pick.choice([None, 0, -2, 1, 1, 1, 2, 5, 1000])
         account = pick.choice([None, 1, 1, pick.randrange(300)])
-        rows.append((event_id, _any_id(pick), pick.choice([made] * 20 + [None]), units, account, received))
+        sku, requested = _any_id(pick), pick.choice([made] * 20 + [None])
+        rows.append((event_id, sku, requested, units, account, received))
     hot = next(row for row in rows if row[1] == "S-07" and row[2] and row[3] == 1)
     rows += pick.choices(rows, k=100) + [hot] * 700
     return pick.sample(rows, len(rows))
 
 
 def _counts(pick: random.Random) -> list[tuple]:
+    def count_day() -> date | None:
+        any_day, recent_day = day(pick.randrange(400, 830)), day(pick.randrange(790, 821))
+        return pick.choice([None, day(LAST_DAY), any_day] + [recent_day] * 5)
+
     rows = [
         (
             count_id,
             _any_id(pick),
-            pick.choice([None, day(LAST_DAY), day(pick.randrange(400, 830))] + [day(pick.randrange(790, 821))] * 5),
+            count_day(),
             pick.choice([None, -3, 0, 0.25, 2.9, 3.2, 10.65, 5000]),
             pick.choice(NAMES),
         )
@@ -142,7 +156,8 @@ def _item_lines(pick: random.Random) -> list[tuple]:
 def _fact_lines(pick: random.Random, measures: int) -> list[tuple]:
     def date_text() -> str | None:
         pattern = pick.choice(["%Y-%m-%d", "%d.%m.%Y", "%Y-%m-%d 06:45:00", "%Y-%m-%dT23:10:30"])
-        return pick.choice([day(pick.randrange(815, 860)).strftime(pattern)] * 9 + [pick.choice(DATES)])
+        readable = day(pick.randrange(815, 860)).strftime(pattern)
+        return pick.choice([readable] * 9 + [pick.choice(DATES)])
 
     keys = [(_any_id(pick), date_text()) for _ in range(1200)] + [("S-07", "2026-04-07")] * 500
     return [(*key, *pick.choices(NUMBERS, k=measures)) for key in keys]

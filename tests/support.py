@@ -43,7 +43,9 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict | tuple]) -> Da
     return spark.createDataFrame(arrow_table(table, rows), table.schema)
 
 
-def store(folder: Path, table: Table, rows: Iterable[dict | tuple], name: str | None = None) -> None:
+def store(
+    folder: Path, table: Table, rows: Iterable[dict | tuple], name: str | None = None
+) -> None:
     """Write rows as one Parquet file, named after the table unless ``name`` is given."""
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(table, rows), folder / f"{name or table.name}.parquet")
@@ -107,8 +109,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     for name in actual.schema.names:
         if actual[name].equals(expected[name]):
             continue
-        for row, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _same(*pair), f"{name} is {pair[0]}, not {pair[1]}, in {actual.take([row]).to_pylist()}"
+        for row, wanted in zip(actual.to_pylist(), expected[name].to_pylist()):
+            assert _same(row[name], wanted), f"{name} should be {wanted} in {row}"
     return actual.num_rows
 
 

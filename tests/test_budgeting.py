@@ -55,7 +55,8 @@ def test_funding_equals_going_through_the_queue(spark, as_on_a_cluster, needs, b
 def test_no_choice_within_the_cap_is_better_by_more_than_one_step(spark, cap):
     pick = random.Random(cap)
     menus = [
-        [(0, 100)] + [(pick.randrange(1, 100), pick.randrange(100)) for _ in range(3)] for _ in range(6)
+        [(0, 100)] + [(pick.randrange(1, 100), pick.randrange(100)) for _ in range(3)]
+        for _ in range(6)
     ]
     options = frame(spark, OPTIONS, [(f"S{n}", *o) for n, menu in enumerate(menus) for o in menu])
     chosen = rows_of(budgeting.choose_within_cap(options, Decimal(cap)))

@@ -19,11 +19,12 @@ def results(spark, function, inputs):
 
 def test_a_day_is_a_real_date_at_the_start_of_the_text(spark):
     # The malformed dates are made up for the test.
+    malformed = ["2023-02-29", "31.06.2026", "2026-4-7", " 2026-04-07", "0000-01-01", "2026", ""]
     expected = {
         "2024-02-29": date(2024, 2, 29),
         "2024-02-29T23:59:59": date(2024, 2, 29),
         "07.04.2026 06:45": date(2026, 4, 7),
-    } | dict.fromkeys(["2023-02-29", "31.06.2026", "2026-4-7", " 2026-04-07", "0000-01-01", "2026", ""])
+    } | dict.fromkeys(malformed)
     assert results(spark, parsing.parse_day, expected) == expected
 
 
@@ -48,7 +49,8 @@ def test_integers_truncate_or_are_null(spark):
         "2147483647.9": 2147483647,
     } | dict.fromkeys(["2147483648", "1e10", "n/a"])
     assert results(spark, lambda text: parsing.parse(text, IntegerType()), expected) == expected
-    assert results(spark, lambda text: parsing.parse(text, ShortType()), ["32768"]) == {"32768": None}
+    short = {"32767": 32767, "32768": None}
+    assert results(spark, lambda text: parsing.parse(text, ShortType()), short) == short
 
 
 def test_near_ties_round_to_even(spark):

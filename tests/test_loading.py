@@ -3,12 +3,13 @@
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import DateSpan
 from stockflow.operators import cleaning
 from stockflow.plans.loading import full_load, merges
-from stockflow.plans.loading.monthly_load import FINISHED_MARKER, MonthlyLoad
+from stockflow.plans.loading.monthly_load import FINISHED_MARKER, MonthlyLoad, load_ledger_by_month
 from stockflow.schemas import DEMAND, LEDGER, SKUS, STAR_TABLES
 from stockflow.sources import csv_files
 from stockflow.sources.csv_files import DeliveryError
@@ -58,7 +59,8 @@ def test_a_dirty_delivery_is_cleaned_loaded_and_quarantined(spark, tmp_path):
             ("fact_inventory", 2, 1, 0),
         ]
     skus, demand, ledger = Warehouse(spark, output_dir).star
-    assert listed(skus, "sku_name", "category", "unit_price") == [(None, 'Probe, "pH"\nand flow', 15)]
+    items = listed(skus, "sku_name", "category", "unit_price")
+    assert items == [(None, 'Probe, "pH"\nand flow', 15)]
     assert rows_of(demand) == [("A", day(1), 5), ("A", day(2), 0), ("A", day(3), 2)]
     stock = rows_of(ledger, "on_hand_units", "stockout_units", "on_hand_value", "units_sold")
     assert stock == [(None, 3, None, None), (0, 0, -20, None)]
@@ -97,6 +99,13 @@ def test_an_unfit_file_stops_the_load_before_any_write(spark, tmp_path, change,
     assert not (tmp_path / "star").exists()
 
 
+def test_a_record_with_a_surplus_field_stops_the_load_before_any_write(spark, tmp_path):
+    csv_dir = deliver(tmp_path / "csv", daily_demand="sku_id,date,demand_units\nA,2024-01-01,1,250")
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        full_load.clean_and_load(spark, csv_dir, str(tmp_path / "star"))
+    assert not (tmp_path / "star").exists()
+
+
 def test_broken_constraints_are_named(spark):
     tables = {
         SKUS: frame(spark, SKUS, [("A",), ("A",), (None,)]),
@@ -139,7 +148,8 @@ def test_every_value_survives_an_export(spark, awkward, tmp_path, table):
 @pytest.mark.parametrize("line_breaks", [[], ["\r", "\n", "\r\n", "a\n\n", '"\n"']])
 def test_odd_text_survives_an_export(spark, tmp_path, monkeypatch, line_breaks):
     monkeypatch.setattr(csv_files, "SINGLE_TASK_BYTES", 0)
-    texts = ["", " ", '"', '""', ",", "\\", '\\"', "\t", "\0", "a\0b", "#", "\ufeff", "\u2028", "null"]
+    texts = ["", " ", '"', '""', ",", "\\", '\\"', "#", "null"]
+    texts += ["\t", "\0", "a\0b", "\ufeff", "\u2028"]
     rows = frame(spark, SKUS, [(text, text, None, text) for text in texts + line_breaks])
     csv_files.export_table(rows.coalesce(1), str(tmp_path), SKUS)
     assert rows_of(csv_files.read_export(spark, str(tmp_path), SKUS)) == rows_of(rows)
@@ -151,15 +161,15 @@ def test_each_line_is_either_loaded_or_rejected_and_cleaning_twice_changes_nothi
 ):
     tables = Warehouse(spark, awkward)
     lines = tables.read(table.raw)
-    keys = cleaning.judge_keys(lines, table, tables.sku_lines)
+    keys = cleaning.assess_keys(lines, table, tables.sku_lines)
     once = frame(spark, table, map(tuple, cleaning.accepted_rows(keys, table).collect()))
     assert once.count() + cleaning.rejected_lines(lines, keys, table).count() == lines.count()
     again = once.select(F.monotonically_increasing_id().alias("line_no"), "*")
-    twice = cleaning.accepted_rows(cleaning.judge_keys(again, table, tables.sku_lines), table)
+    twice = cleaning.accepted_rows(cleaning.assess_keys(again, table, tables.sku_lines), table)
     assert rows_of(twice) == rows_of(once)
 
 
-def test_the_gate_loads_a_sound_delivery_and_leaves_it_alone_after_a_bad_one(spark, awkward, tmp_path):
+def test_the_gate_loads_a_sound_delivery_and_keeps_it_after_a_bad_one(spark, awkward, tmp_path):
     sound, output_dir = tmp_path / "sound", tmp_path / "star"
     store(sound, SKUS.raw, [(1, "A"), (2, "A")])
     store(sound, DEMAND.raw, [(1, "A", "2024-01-01", "4"), (2, "Z", "2024-01-01", "n/a")])
@@ -216,6 +226,31 @@ def test_merging_again_changes_nothing_and_touches_only_delivered_months(spark,
     assert files_in(output_dir / "fact_daily_demand.parquet" / "month=2024-01-01") == january
 
 
+def test_totals_follow_later_merges_and_a_reload(spark, tmp_path):
+    source, output_dir = tmp_path / "source", str(tmp_path / "merged")
+    store(source, SKUS, [("A",)])
+    store(source, SKUS.raw, [])
+    store(source, LEDGER, [("A", day(1), 1), ("A", day(40), 10)])
+
+    def merge(number, units):
+        store(source, LEDGER.raw, [(1, "A", str(day(number)), units)])
+        totals = merges.upsert_ledger(spark, str(source), output_dir)
+        return listed(totals, "row_count", "inserted_rows", "last_date", "total_demand")
+
+    assert merge(41, "100") == [(3, 1, day(41), 111)]
+    assert merge(40, None) == [(3, 0, day(41), 101)]
+    StoredTable(spark, output_dir, LEDGER).replace(frame(spark, LEDGER, [("A", day(2), 7)]))
+    assert merge(70, "1") == [(2, 1, day(70), 8)]
+
+
+def test_a_monthly_load_reports_the_months_finished_so_far(spark, awkward, tmp_path):
+    def months(until):
+        return rows_of(load_ledger_by_month(spark, awkward, str(tmp_path), until))
+
+    march, everything = months(date(2026, 3, 31)), months(None)
+    assert len(everything) == 3 and everything[:1] == march
+
+
 def test_a_table_is_never_copied_onto_itself(spark, tmp_path):
     store(tmp_path, SKUS, [("A",)])
     store(tmp_path, SKUS.raw, [(1, "B")])
@@ -242,9 +277,10 @@ def test_a_merge_that_dies_while_rewriting_a_month_loses_nothing(spark, tmp_path
 
 def test_a_slice_reads_only_its_months(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), DEMAND)
-    stored.replace(frame(spark, DEMAND, [(sku, day(n), n) for sku in "AB" for n in (1, 35, 40, 70)]))
+    rows = [(sku, day(number), number) for sku in "AB" for number in (1, 35, 40, 70)]
+    stored.replace(frame(spark, DEMAND, rows))
     for month in ("2024-01-01", "2024-03-01"):
-        (tmp_path / "fact_daily_demand.parquet" / f"month={month}" / "bad.parquet").write_text("junk")
+        (tmp_path / f"fact_daily_demand.parquet/month={month}/bad.parquet").write_text("junk")
     fetched = stored.read_slice(DateSpan(day(38), day(45)), ["B"])
     assert listed(fetched) == [("B", day(40), 40)]
     assert "PartitionFilters: [isnotnull(month" in plan_of(fetched)

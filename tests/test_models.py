@@ -52,14 +52,15 @@ def test_every_held_out_day_gets_a_forecast(spark, data_dir):
 
 
 def test_the_forecast_beats_the_flat_mean(spark, sample):
-    actual, flat, forecast = np.array([row[2:] for row in listed(queries.demand_forecast(spark, sample))]).T
+    result = queries.demand_forecast(spark, sample).drop("sku_id", "date")
+    actual, flat, forecast = np.array(listed(result)).T
     assert np.abs(actual - forecast).sum() <= 0.85 * np.abs(actual - flat).sum()
 
 
 def test_the_forecast_ignores_held_out_demand_and_partitioning(spark, sample, as_on_a_cluster):
     demand = Warehouse(spark, sample).demand
     is_held_out = F.datediff(F.lit(demand.agg(F.max("date")).first()[0]), "date") < 28
-    altered = demand.withColumn("demand_units", F.col("demand_units") + is_held_out.cast("int") * 99)
+    altered = demand.withColumn("demand_units", demand.demand_units + is_held_out.cast("int") * 99)
     columns = ("sku_id", "date", "forecast_units")
     assert rows_of(forecasts.demand_forecast(altered.repartition(5)), *columns) == rows_of(
         forecasts.demand_forecast(demand), *columns
@@ -112,7 +113,8 @@ def test_each_sku_is_nearest_to_its_own_segment(spark, request, folder):
 
 @pytest.mark.parametrize("costs", [[], [3], [3, 3, 3], [1, 2, 2], [1] * 40 + [2, 3, 4, 5]])
 def test_few_distinct_points_get_a_segment_each(spark, costs):
-    skus = frame(spark, SKUS, [{"sku_id": f"S{n}", "unit_cost": cost} for n, cost in enumerate(costs)])
+    items = [{"sku_id": f"S{n}", "unit_cost": cost} for n, cost in enumerate(costs)]
+    skus = frame(spark, SKUS, items)
     demand = demand_frame(spark, **{f"S{n}": [1, 0, 0] for n in range(len(costs))})
     result = listed(segments.sku_segments(demand, skus), "log_cost", "segment")
     assert len(result) == len(costs)

@@ -50,7 +50,8 @@ def by_hand(run):
 
 def as_batch(runs):
     def row(number, run):
-        levels = {"day": 0, "reorder_point": 1.0 * run["point"], "order_up_to_level": 1.0 * run["top"]}
+        point, top = float(run["point"]), float(run["top"])
+        levels = {"day": 0, "reorder_point": point, "order_up_to_level": top}
         return run | {"run": number, "levels": [levels]}
 
     return pa.RecordBatch.from_pylist([row(number, run) for number, run in enumerate(runs)])

@@ -12,7 +12,8 @@ from tests.support import day, demand_frame, frame, listed, rows_of
 
 def ledger_of(spark, *rows):
     """A ledger from ``(sku_id, day number, values)``."""
-    return frame(spark, LEDGER, [{"sku_id": sku, "date": day(n)} | values for sku, n, values in rows])
+    days = [{"sku_id": sku, "date": day(number)} | values for sku, number, values in rows]
+    return frame(spark, LEDGER, days)
 
 
 @pytest.mark.parametrize(
@@ -43,7 +44,8 @@ def test_a_sku_without_demand_heads_the_worst_served(spark):
 
 def test_a_stockout_outranks_an_overstock_on_the_same_day(spark):
     both = {"is_stockout": 1, "is_overstock": 1, "lost_sales_value": 1.25, "overstock_value": 99}
-    ledger = ledger_of(spark, ("A", 1, {"lost_sales_value": 1.25, "on_hand_units": 7}), ("A", 2, both))
+    earlier = {"lost_sales_value": 1.25, "on_hand_units": 7}
+    ledger = ledger_of(spark, ("A", 1, earlier), ("A", 2, both))
     listing = actions.action_list(ledger, frame(spark, SKUS, [("A",)]))
     assert listed(listing, "on_hand_units", "impact_value") == [(None, 3)]
 
@@ -91,11 +93,12 @@ def test_planned_demand_peaks_on_tuesday(spark):
 
 
 def test_a_score_of_exactly_three_is_no_spike(spark):
-    demand = demand_frame(spark, AT=[0, 4] * 14 + [8], OVER=[0, 4] * 14 + [9], EARLY=[0] * 27 + [50])
+    usual = [0, 4] * 14
+    demand = demand_frame(spark, AT=[*usual, 8], OVER=[*usual, 9], EARLY=[0] * 27 + [50])
     spikes = demand_profiles.demand_spikes(demand, ledger_of(spark))
     assert listed(spikes) == [("OVER", day(29), 9, 2.0, 3.5, False)]
 
 
 def test_a_straight_line_is_fitted_without_noise(spark):
-    fitted = demand_profiles.fit_demand_shape(demand_frame(spark, A=[73 + 2 * t for t in range(45)]))
+    fitted = demand_profiles.fit_demand_shape(demand_frame(spark, A=range(73, 163, 2)))
     assert listed(fitted) == [pytest.approx(("A", 45, 73, 10, 0, 0), abs=1e-6)]

@@ -102,7 +102,7 @@ def test_one_busy_sku_is_allocated_by_many_tasks(spark, as_on_a_cluster):
 
 def test_one_repeated_key_is_rejected_by_many_tasks(spark, as_on_a_cluster):
     lines = frame(spark, DEMAND.raw, [(number, "A", "2024-01-01", "1") for number in range(8000)])
-    rejected = cleaning.rejected_lines(lines, cleaning.judge_keys(lines, DEMAND, lines), DEMAND)
+    rejected = cleaning.rejected_lines(lines, cleaning.assess_keys(lines, DEMAND, lines), DEMAND)
     assert rejected.count() == 7999
     assert largest_partition_share(rejected) < 0.45
 

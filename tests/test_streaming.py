@@ -36,10 +36,11 @@ def crash_after_writing(monkeypatch):
         return start(stream, handle_and_fail, *arguments)
 
     def crash(job):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        with monkeypatch.context() as patch:
             for module in (feeds, alerts, demand_files, exposure):
                 patch.setattr(module, "for_each_batch", start_and_fail)
-            job()
+            with pytest.raises(StreamingQueryException, match="went away"):
+                job()
 
     return crash
 
@@ -64,6 +65,17 @@ def test_daily_demand_counts_late_requests_and_no_repeats(spark, folders, crash_
     assert run() == [("A", day(1), 2, 5, 3), ("A", day(400), 1, 1, 1)]
 
 
+def test_a_repeat_of_a_forgotten_event_still_counts_once(spark, folders):
+    landing, _, output = folders
+    for name, ids in {"a": [1, 1, 1], "b": [50], "c": [60], "d": [1, 50, 59, 60]}.items():
+        store(landing, EVENTS, [event(event_id, "A", 1, 2) for event_id in ids], name)
+        daily = jobs.stream_daily_demand(spark, str(landing), str(output), max_disorder="2 days")
+    assert rows_of(daily) == [("A", day(1), 4, 8, 2)]
+    progress = str(output / "progress" / "daily_requests" / "checkpoint")
+    remembered = spark.read.format("statestore").load(progress, operatorId=1)
+    assert rows_of(remembered, "key.event_id") == [(59,), (60,)]
+
+
 def test_a_request_lies_in_four_windows_that_start_on_mondays(spark, folders):
     landing, _, output = folders
     store(landing, EVENTS, [event(1, "A", 28, 14), event(2, "A", 29, 28)])
@@ -135,7 +147,8 @@ def test_exposure_matches_whichever_side_comes_first(spark, folders, crash_after
         return rows_of(jobs.stream_stockout_exposure(spark, str(landing), str(lines), str(output)))
 
     store(landing, EVENTS, [event(1, "A", 1, 3, 7), event(2, "A", 2, 1), event(3, "A", 3, 1)], "a")
-    store(lines, LEDGER.raw, [stockout(1, "2024-01-01", " 1 "), stockout(2, "2024-01-03", "1.0")], "a")
+    first_lines = [stockout(1, "2024-01-01", " 1 "), stockout(2, "2024-01-03", "1.0")]
+    store(lines, LEDGER.raw, first_lines, "a")
     assert run() == [("A", day(1), 1, 3, 1)]
     store(landing, EVENTS, [event(1, "A", 1, 3, 7), event(4, "A", 1, 2, 7)], "b")
     store(lines, LEDGER.raw, [stockout(3, "01.01.2024", "1"), stockout(4, "2024-01-02", "1")], "b")
@@ -143,7 +156,7 @@ def test_exposure_matches_whichever_side_comes_first(spark, folders, crash_after
     assert run() == [("A", day(1), 2, 5, 1), ("A", day(2), 1, 1, 0)]
 
 
-def test_the_lowest_line_wins_even_if_it_is_last_and_unreadable(spark, folders, crash_after_writing):
+def test_the_lowest_line_wins_even_if_last_and_unreadable(spark, folders, crash_after_writing):
     # The unreadable lines are made up for the test.
     def land(name, *lines):
         text = "\n".join(["line_no,sku_id,date,demand_units", *lines])
@@ -155,7 +168,7 @@ def test_the_lowest_line_wins_even_if_it_is_last_and_unreadable(spark, folders,
     early = ["10,A,2024-01-01,4", "11,A,2024-02-01,5", "12,Z,2024-01-01,1", "13,A,soon,1"]
     land("a", *early)
     assert run() == [("A", day(1), 4, 10), ("A", day(32), 5, 11)]
-    land("b", "9,A,01.01.2024,-2", "2,A,2024-02-01,n/a")
+    land("b", "9,A,01.01.2024,-2", "2,A,2024-02-01,1,250.00")
     crash_after_writing(run)
     land("a-again", *early)
     assert run() == [("A", day(1), 0, 9)]
