@@ -9,6 +9,7 @@ from datetime import date
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from stockflow.plans.backtests import extension
@@ -64,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments = {parameter.name: _value(parameter, options) for parameter in _parameters(job)}
         spark = build_session()
         result = job(spark, **arguments)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"stockflow: {error}", file=sys.stderr)
         return 1
     if options["save"]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.windows import before, so_far
 from stockflow.operators.joins import null_safe_join, salted_join
 from stockflow.operators.partitioning import one_partition_each
-from stockflow.sources.workspace import checkpoint
+from stockflow.sources.workspace import stage
 
 BLOCK = "block"
 
@@ -33,9 +33,9 @@ class OrderedBlocks:
     def of(
         cls, rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
     ) -> "OrderedBlocks":
-        """Cut rows into blocks. The borders are sampled, so a checkpoint fixes them."""
+        """Cut rows into blocks. The borders are sampled, so the result is written down."""
         ranges = rows.repartitionByRange(*by, *order)
-        return cls(checkpoint(ranges.withColumn(BLOCK, F.spark_partition_id())), order, by)
+        return cls(stage(ranges.withColumn(BLOCK, F.spark_partition_id()), "blocks"), order, by)
 
     def running_total(
         self, amount: Column | str, name: str, per_group: DataFrame | None = None

@@ -3,28 +3,29 @@
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.stock import date_if, is_serialised, stocked_out
 from stockflow.functions.windows import by_day_number, so_far, trailing_sum, whole
 from stockflow.settings import DEFAULT_POLICY
-from stockflow.sources.workspace import checkpoint
+from stockflow.sources.workspace import stage
 
+RECENT_DAYS = DEFAULT_POLICY.recent_window
 RIDGE = 1e-4
 MAX_ITERATIONS = 30
 
 
 def stockout_cases(ledger: DataFrame, skus: DataFrame, horizon: int = 7) -> DataFrame:
-    """Days without a stockout whose outcome is known: a ``label`` and an array of ``signals``.
+    """Days without a stockout whose outcome is known: a ``label`` and a column per signal.
 
     The label says whether a stockout followed within ``horizon`` days. The signals use the item
     master and the ledger up to the day itself, nothing later, and are never null.
     """
-    recent = DEFAULT_POLICY.recent_window
     past, coming = so_far(by_day_number()), by_day_number().rangeBetween(1, horizon)
     demand = F.greatest("demand_units", F.lit(0))
+    recent_rate = trailing_sum(demand, RECENT_DAYS) / trailing_sum(F.lit(1), RECENT_DAYS)
     short = stocked_out().cast("int")
 
     def known(name: str) -> Column:
@@ -42,17 +43,18 @@ def stockout_cases(ledger: DataFrame, skus: DataFrame, horizon: int = 7) -> Data
         known("on_hand_units").alias("stock"),
         known("reorder_point").alias("point"),
         (known("in_transit_units") > 0).alias("awaiting"),
-        (trailing_sum(demand, recent) / trailing_sum(F.lit(1), recent)).alias("recent_rate"),
+        recent_rate.alias("recent_rate"),
         F.avg(demand).over(past).alias("overall_rate"),
         F.avg(short).over(past).alias("stockout_rate"),
         days_since(F.col("order_placed_units") > 0).alias("since_order"),
         days_since(stocked_out()).alias("since_stockout"),
     )
     cases = days.where((F.col("is_stockout") == 0) & (F.col("days_left") >= horizon))
-    signals = [F.coalesce(signal.cast("double"), F.lit(0.0)) for signal in _signals(horizon)]
-    return cases.join(skus, "sku_id", "left").select(
-        "sku_id", "date", "label", F.array(*signals).alias("signals")
-    )
+    signals = [
+        F.coalesce(signal.cast("float"), F.lit(0).cast("float")).alias(name)
+        for name, signal in _signals(horizon).items()
+    ]
+    return cases.join(skus, "sku_id", "left").select("sku_id", "date", "label", *signals)
 
 
 def stockout_risk(
@@ -64,12 +66,12 @@ def stockout_risk(
     """
     last_date = ledger.agg(F.max("date")).first()[0]
     split = F.lit(last_date and last_date - timedelta(days=scored_days)).cast("date")
-    cases = checkpoint(stockout_cases(ledger, skus, horizon))
+    cases = stage(stockout_cases(ledger, skus, horizon), "stockout-cases")
     risk = _fit(cases.where(F.col("date") <= F.date_sub(split, horizon)))
     return cases.where(F.col("date") > split).select("sku_id", "date", "label", risk.alias("risk"))
 
 
-def _signals(horizon: int) -> list[Column]:
+def _signals(horizon: int) -> dict[str, Column]:
     stock, awaiting = F.col("stock"), F.col("awaiting")
     rate = 0.75 * F.col("recent_rate") + 0.25 * F.col("overall_rate") + 0.01
     due_in = F.greatest(F.col("lead_time_days").cast("long") - F.col("since_order"), F.lit(1))
@@ -80,19 +82,20 @@ def _signals(horizon: int) -> list[Column]:
         expected = rate * days
         return F.tanh((stock - expected) / (2 * F.sqrt(expected) + 0.4 * expected))
 
-    return [
-        headroom(unsupplied_days),
-        headroom(F.lit(horizon)),
-        F.log1p(stock / rate),
-        F.log(rate),
-        awaiting,
-        unsupplied_days / horizon,
-        F.log1p(F.greatest("lead_time_days", F.lit(0))),
-        F.tanh(F.col("point") / (rate * F.greatest("lead_time_days", F.lit(1)))),
-        F.sqrt("stockout_rate"),
-        F.exp(-F.col("since_stockout") / 28),
-        is_serialised(),
-    ]
+    lead_time = F.greatest("lead_time_days", F.lit(1))
+    return {
+        "headroom_until_supply": headroom(unsupplied_days),
+        "headroom_over_horizon": headroom(F.lit(horizon)),
+        "log_cover": F.log1p(stock / rate),
+        "log_rate": F.log(rate),
+        "awaiting_order": awaiting,
+        "unsupplied_share": unsupplied_days / horizon,
+        "log_lead_time": F.log(lead_time),
+        "reorder_point_cover": F.tanh(F.col("point") / (rate * lead_time)),
+        "stockout_habit": F.sqrt("stockout_rate"),
+        "stockout_recency": F.exp(-F.col("since_stockout") / RECENT_DAYS),
+        "serialised": is_serialised(),
+    }
 
 
 def _fit(training: DataFrame) -> Column:
@@ -100,8 +103,8 @@ def _fit(training: DataFrame) -> Column:
     rate = training.agg(F.avg("label")).first()[0] or 0.0
     if rate in (0.0, 1.0):
         return F.lit(rate)
-    model = LogisticRegression(regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(
-        training.select("label", array_to_vector("signals").alias("features"))
-    )
-    terms = (F.col("signals")[i] * float(weight) for i, weight in enumerate(model.coefficients))
+    signals = training.drop("sku_id", "date", "label").columns
+    vectors = VectorAssembler(inputCols=signals, outputCol="features").transform(training)
+    model = LogisticRegression(regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(vectors)
+    terms = (F.col(name) * float(weight) for name, weight in zip(signals, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

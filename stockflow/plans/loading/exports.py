@@ -1,4 +1,4 @@
-"""Copies of the stored tables: as CSV for other tools, or laid out for fast slices."""
+"""Copies of the stored tables: as CSV for other tools, or laid out for slices or for joins."""
 
 from datetime import date
 
@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.functions.dates import DateSpan
 from stockflow.functions.stock import SERIALISED
 from stockflow.operators.joins import skus_of_class
-from stockflow.operators.validation import column_profiles
+from stockflow.operators.validation import column_profiles, row_counts
 from stockflow.schemas import LEDGER, StarTable
 from stockflow.sources.csv_files import export_table, read_export
 from stockflow.sources.stored_table import StoredTable
-from stockflow.sources.warehouse import Star, Warehouse
+from stockflow.sources.warehouse import CATALOG_PREFIX, Star, Warehouse
 from stockflow.sources.workspace import concurrently, new_folder
 
 
@@ -40,3 +40,20 @@ def read_fact_slice(
     stored = StoredTable(spark, output_dir or new_folder(spark, "ledger-by-month"), LEDGER)
     stored.copy_from(source)
     return stored.read_slice(span, skus_of_class(source.skus, tracking_type))
+
+
+def bucket_by_sku(
+    spark: SparkSession, data_dir: str, database: str, buckets: int = 1024
+) -> DataFrame:
+    """Copy the star schema into an existing catalog database, bucketed by SKU.
+
+    Jobs that are given ``catalog:<database>`` as their data folder then join, group and walk
+    through each SKU's days without a shuffle. Choose ``buckets`` so that one task can sort one.
+    """
+
+    def store(table: StarTable, rows: DataFrame) -> None:
+        writer = rows.repartition(buckets, "sku_id").write.bucketBy(buckets, "sku_id")
+        writer.sortBy(*table.key).saveAsTable(f"{database}.{table.name}", "parquet", "overwrite")
+
+    concurrently(store, Warehouse(spark, data_dir).star.by_table())
+    return row_counts(Warehouse(spark, CATALOG_PREFIX + database).star)

@@ -10,7 +10,8 @@ from stockflow.operators import actions, cleaning, validation
 from stockflow.operators.joins import stacked
 from stockflow.plans.loading.cleaning import quarantine
 from stockflow.schemas import LEDGER, SKUS, STAR_TABLES, StarTable
-from stockflow.sources.csv_files import DeliveryError, check_header, read_delivery, read_lines
+from stockflow.sources import csv_files
+from stockflow.sources.csv_files import DeliveryError
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse, write_report
 from stockflow.sources.workspace import concurrently, new_folder, stage
@@ -37,6 +38,19 @@ def files_to_action_list(
     return actions.by_impact(write_report(listed, output_dir, "action_list"))
 
 
+def land_delivery(
+    spark: SparkSession, csv_dir: str, data_dir: str, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Store three CSV files as the raw tables of ``data_dir``, for checks and merges to work on."""
+
+    def land(table: StarTable, lines: DataFrame) -> DataFrame:
+        stored = write_report(csv_files.numbered(lines), data_dir, table.raw.name)
+        return stored.agg(F.lit(table.raw.name).alias("table_name"), F.count("*").alias("lines"))
+
+    delivery = _read_files(spark, csv_dir, STAR_TABLES, date_formats)
+    return stacked(concurrently(land, delivery.items()))
+
+
 def strict_load_gate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,7 +99,7 @@ def screen_ledger_files(spark: SparkSession, csv_dir: str, names: Sequence[str])
     """Check each expected ledger file, ``<name>.csv``, by its header, and measure the fit ones."""
 
     def screen(name: str) -> DataFrame:
-        file = check_header(spark, f"{csv_dir}/{name}.csv", LEDGER)
+        file = csv_files.check_header(spark, f"{csv_dir}/{name}.csv", LEDGER)
         finding = [
             F.lit(name).alias("file_name"),
             F.lit(file.verdict).alias("verdict"),
@@ -98,7 +112,7 @@ def screen_ledger_files(spark: SparkSession, csv_dir: str, names: Sequence[str])
         }
         if file.accepted:
             measured = (count.alias(column) for column, count in counts.items())
-            return read_lines(spark, file, LEDGER).agg(*finding, *measured)
+            return csv_files.read_lines(spark, file, LEDGER).agg(*finding, *measured)
         return spark.range(1).select(*finding, *(F.lit(None).cast("long").alias(c) for c in counts))
 
     if not names:
@@ -111,5 +125,5 @@ def _read_files(
 ) -> dict[StarTable, DataFrame]:
     return {
         table: cleaning.normalize_dates(lines, date_formats) if table.is_fact else lines
-        for table, lines in zip(tables, read_delivery(spark, csv_dir, *tables))
+        for table, lines in zip(tables, csv_files.read_delivery(spark, csv_dir, *tables))
     }

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import budgeting, cleaning, ledger, policy, requests
+from stockflow.schemas import SKUS
 from stockflow.settings import DEFAULT_POLICY, PolicySettings
 from stockflow.sources.warehouse import Warehouse
 
@@ -85,4 +86,4 @@ def restate_ledger(
 def revalue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger at the costs and prices of the newly delivered item file."""
     tables = Warehouse(spark, data_dir)
-    return ledger.revalue_ledger(tables.ledger, cleaning.clean_skus(tables.sku_lines))
+    return ledger.revalue_ledger(tables.ledger, cleaning.assess_keys(tables.sku_lines, SKUS))

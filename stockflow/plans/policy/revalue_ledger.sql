@@ -4,4 +4,4 @@ SELECT sku_id, date,
     (${exact_cents: on_hand_units * cost})::DECIMAL(38, 2) AS on_hand_value,
     (${exact_cents: overstock_units * cost})::DECIMAL(38, 2) AS overstock_value
 FROM fact_inventory
-LEFT JOIN (SELECT *, unit_cost::DECIMAL(20, 2) AS cost FROM delivered_skus) USING (sku_id)
+LEFT JOIN (SELECT *, unit_cost::DECIMAL(20, 2) AS cost FROM first_sku_lines) USING (sku_id)

@@ -3,11 +3,13 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.windows import before
 from stockflow.schemas import StarTable, text_fields
 from stockflow.sources.paths import Location
+from stockflow.sources.workspace import concurrently, stage
 
 # RFC 4180 quoting, with outer spaces kept. An empty field is null; "" is empty text.
 DIALECT = {
@@ -88,11 +90,38 @@ def read_lines(spark: SparkSession, file: HeaderCheck, table: StarTable) -> Data
 
 
 def read_delivery(spark: SparkSession, folder: str, *tables: StarTable) -> list[DataFrame]:
-    """The lines of the tables' files; a :class:`DeliveryError` names every unfit file."""
-    files = [check_header(spark, csv_path(folder, table), table) for table in tables]
+    """The lines of the tables' files; a :class:`DeliveryError` names every unfit file.
+
+    Each file is parsed once and staged. Splits depend on the executors at hand, so a second scan
+    could give a line another ``line_no``.
+    """
+    files = concurrently(check_header, [(spark, csv_path(folder, t), t) for t in tables])
     if unfit := [str(file) for file in files if not file.accepted]:
         raise DeliveryError("; ".join(unfit))
-    return [read_lines(spark, file, table) for file, table in zip(files, tables)]
+
+    def land(file: HeaderCheck, table: StarTable) -> DataFrame:
+        return stage(read_lines(spark, file, table), table.raw.name)
+
+    return concurrently(land, zip(files, tables))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """The lines of :func:`read_delivery` with ``line_no`` counting records from 1.
+
+    Only the splits are put in order, never the lines.
+    """
+    earlier_splits = before(Window.orderBy("part", "split"))
+    shifts = (
+        lines.groupBy("line_no.part", "line_no.split")
+        .agg(F.count("*").alias("records"), F.min("line_no.sequence").alias("first"))
+        .withColumn("earlier", F.coalesce(F.sum("records").over(earlier_splits), F.lit(0)))
+    )
+    return (
+        lines.select("*", "line_no.*")
+        .join(shifts, ["part", "split"])
+        .withColumn("line_no", F.col("earlier") + F.col("sequence") - F.col("first") + 1)
+        .select(*lines.columns)
+    )
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from stockflow.functions.dates import DateSpan
 from stockflow.schemas import Table
 from stockflow.sources.paths import Location
-from stockflow.sources.warehouse import Warehouse, table_path
+from stockflow.sources.warehouse import CATALOG_PREFIX, Warehouse, table_path
 
 _KEEP = "_keep"
 _PENDING = "pending"
@@ -79,9 +79,10 @@ class StoredTable:
 
     def copy_from(self, source: Warehouse) -> None:
         """Replace the table with the one of the same name in another data folder."""
-        original = Location(self.spark, table_path(source.root, self.table.name))
-        if original.uri() == self.location.uri():
-            raise ValueError(f"{original.path} cannot be copied onto itself")
+        if not source.root.startswith(CATALOG_PREFIX):
+            original = Location(self.spark, table_path(source.root, self.table.name))
+            if original.uri() == self.location.uri():
+                raise ValueError(f"{original.path} cannot be copied onto itself")
         self.replace(source.read(self.table))
 
     def replace(self, rows: DataFrame) -> None:
@@ -105,6 +106,9 @@ class StoredTable:
         pass it stored or checkpointed.
         """
         self.recover()
+        if not self.location.exists():
+            self.replace(changes if keep is None else changes.where(keep))
+            return
         key = F.struct(*self.table.key).alias("_key")
         others = (
             self.read(self.periods_of(changes))

@@ -1,4 +1,4 @@
-"""The Parquet tables of one data folder."""
+"""The tables of one data folder, or of a catalog database that stands in for it."""
 
 from typing import NamedTuple
 
@@ -16,6 +16,8 @@ from stockflow.schemas import (
     Table,
 )
 
+CATALOG_PREFIX = "catalog:"
+
 
 class Star(NamedTuple):
     """One DataFrame per table of the star schema: typed rows, or the lines of a delivery."""
@@ -46,13 +48,16 @@ def write_report(report: DataFrame, root: str, name: str) -> DataFrame:
 
 
 class Warehouse:
-    """A data folder. Tables are opened on use, so it needs only those that a job reads."""
+    """A data folder, or ``catalog:<database>``. It needs only the tables that a job reads."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root
+        self.root = str(root)
 
     def read(self, table: Table) -> DataFrame:
+        if self.root.startswith(CATALOG_PREFIX):
+            database = self.root.removeprefix(CATALOG_PREFIX)
+            return self.spark.table(f"{database}.{table.name}").select(*table.columns)
         return read_table(self.spark, self.root, table)
 
     @property

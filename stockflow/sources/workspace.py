@@ -38,7 +38,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for wide rows of which later steps read a part."""
+    """Like :func:`checkpoint`, but as Parquet: for many rows, or when later steps read a part."""
     spark = rows.sparkSession
     path = new_folder(spark, label)
     rows.write.parquet(path)

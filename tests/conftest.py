@@ -7,15 +7,18 @@ from pyspark.sql import SparkSession
 
 from stockflow.session import build_session
 from tests import awkward_warehouse
+from tests.support import CLUSTER_LIKE
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -40,8 +43,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def as_on_a_cluster(configure: Callable) -> None:
     """Keep small data spread over all partitions, and join it by shuffling."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in CLUSTER_LIKE.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

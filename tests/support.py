@@ -17,6 +17,10 @@ from pyspark.sql.types import DecimalType
 from stockflow.schemas import DEMAND, Table
 
 FIRST_DAY = date(2024, 1, 1)
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def day(number: int) -> date:

@@ -75,6 +75,16 @@ def test_a_dirty_delivery_is_cleaned_loaded_and_quarantined(spark, tmp_path):
     ]
 
 
+def test_a_landed_delivery_is_merged_into_a_loaded_warehouse_in_place(spark, tmp_path):
+    warehouse = str(tmp_path / "star")
+    full_load.clean_and_load(spark, deliver(tmp_path / "first"), warehouse)
+    corrections = "sku_id,date,demand_units\nA,2024-01-02,4\nA,2024-01-02,5\nA,2024-02-01,6\n"
+    full_load.land_delivery(spark, deliver(tmp_path / "next", daily_demand=corrections), warehouse)
+    merges.upsert_demand(spark, warehouse, warehouse)
+    merged = rows_of(Warehouse(spark, warehouse).demand, "date", "demand_units")
+    assert merged == [(day(1), 5), (day(2), 4), (day(3), 2), (day(32), 6)]
+
+
 def test_a_spreadsheet_export_with_its_own_date_format_loads(spark, tmp_path):
     ledger = "\ufeffsku_id,date,on_hand_units,stockout_units,is_stockout,lost_sales_value\r\n"
     ledger += "A,1/5/2024,0,2,1,10.5\r\nA,2024-01-04,3,0,0,1\r\n"
@@ -133,6 +143,8 @@ def test_the_first_line_wins_however_a_large_file_is_read(
     (read,) = csv_files.read_delivery(spark, deliver(tmp_path / "csv", daily_demand=text), DEMAND)
     splits = read.select("line_no.split").distinct().count()
     assert splits == 1 if "\n" in odd_id else splits > 20
+    numbered = rows_of(csv_files.numbered(read), "line_no", "demand_units")
+    assert numbered[:-1] == [(number + 1, str(number)) for number in range(6000)]
     expected = [("A", day(1 + number), number) for number in range(300)]
     assert rows_of(cleaning.clean_demand(read, read)) == [*expected, (odd_id.strip('"'), day(1), 1)]
 

@@ -85,8 +85,7 @@ def test_risk_signals_do_not_change_when_later_rows_are_removed(spark, awkward):
     tables = Warehouse(spark, awkward)
 
     def signals(ledger):
-        cases = listed(risk.stockout_cases(ledger, tables.skus), "sku_id", "date", "signals")
-        return {(sku, date, *values) for sku, date, values in cases}
+        return set(listed(risk.stockout_cases(ledger, tables.skus).drop("label")))
 
     earlier = signals(tables.ledger.where(F.col("date") < day(780)))
     assert earlier and earlier < signals(tables.ledger)

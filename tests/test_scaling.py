@@ -47,6 +47,15 @@ def test_plans_stay_within_their_scans_and_shuffles(spark, sample, as_on_a_clust
     assert not re.search("Broadcast|Cartesian|EvalPython", plan)
 
 
+def test_bucketed_tables_need_no_shuffle(spark, awkward, as_on_a_cluster, tmp_path):
+    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
+    jobs()["bucket_by_sku"](spark, awkward, "bucketed", buckets=4)
+    for name in ("sku_scorecard", "ledger_audit", "refreshed_reorder_points", "replay_policy"):
+        result = jobs()[name](spark, "catalog:bucketed")
+        assert "Exchange" not in plan_of(result)
+        assert rows_of(result) == rows_of(jobs()[name](spark, awkward))
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample):
     assert "EqualTo(is_stockout,1)" in plan_of(jobs()["top_stockout_days"](spark, sample))
     columns = "ReadSchema: struct<demand_units:int,units_sold:decimal(12,2)>"

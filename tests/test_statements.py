@@ -1,25 +1,41 @@
 """Every job against the DuckDB statement that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stockflow.cli import jobs
 from stockflow.plans.statements import PLANS, statements_in
-from tests.support import assert_matches_sql
+from tests.support import CLUSTER_LIKE, assert_matches_sql
 
 STATEMENTS = statements_in(PLANS)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_warehouse(spark, sample, name):
-    assert assert_matches_sql(jobs()[name](spark, sample), STATEMENTS[name], sample) > 0
+@pytest.fixture(scope="module")
+def warehouses(spark, sample, awkward, empty):
+    """Session and folder by name. The awkward rows stay spread out, and meet summer time."""
+    demanding = spark.newSession()
+    for name, value in (CLUSTER_LIKE | {"spark.sql.session.timeZone": "Europe/Berlin"}).items():
+        demanding.conf.set(name, value)
+    return {"sample": (spark, sample), "awkward": (demanding, awkward), "empty": (spark, empty)}
+
+
+@pytest.fixture(scope="module", params=STATEMENTS)
+def comparisons(request, warehouses):
+    """One job's comparisons on all warehouses, run at the same time."""
+    job, statement = jobs()[request.param], STATEMENTS[request.param]
+
+    def compare(session, data_dir):
+        return assert_matches_sql(job(session, data_dir), statement, data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(compare, *where) for name, where in warehouses.items()}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_spread_over_partitions(spark, awkward, as_on_a_cluster, configure, name):
-    configure("spark.sql.session.timeZone", "Europe/Berlin")
-    assert_matches_sql(jobs()[name](spark, awkward), STATEMENTS[name], awkward)
+def test_on_the_sample_warehouse(comparisons):
+    assert comparisons["sample"].result() > 0
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(jobs()[name](spark, empty), STATEMENTS[name], empty)
+@pytest.mark.parametrize("warehouse", ["awkward", "empty"])
+def test_on_unusual_tables(comparisons, warehouse):
+    comparisons[warehouse].result()
