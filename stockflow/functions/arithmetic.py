@@ -45,7 +45,7 @@ def rounded_percent(part: Column | str, whole: Column | str) -> Column:
     return F.when(whole != 0, tenths * sign / 10)
 
 
-def round_half_up(amount: Column) -> Column:
+def round_half_up(amount: Column | str) -> Column:
     """A decimal as a whole number, ties away from zero."""
     return F.round(amount).cast("long")
 
@@ -81,6 +81,16 @@ def decimal_total(value: Column | str) -> Column:
     return total(value).cast(TOTAL)
 
 
+def sum_over_days(amount: Column | str) -> Column:
+    """The exact sum of a two-decimal column over one SKU's days; null without values.
+
+    Adding hundredths as longs is much faster in a hash aggregation than adding wide decimals.
+    A long holds 250 years of the largest value that a ledger column can store.
+    """
+    hundredths = F.sum((as_column(amount) * 100).cast("long"))
+    return hundredths.cast(DecimalType(19, 0)) * F.lit(Decimal("0.01"))
+
+
 def square(value: Column | str) -> Column:
     """The square of an integer, in a type that is wide enough to be summed."""
     value = as_column(value).cast("long")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.arithmetic import round_half_up
+from stockflow.functions.arithmetic import round_half_up, sum_over_days
 from stockflow.functions.dates import month_of
 from stockflow.functions.stock import direction, latest, overstocked, stocked_out, target_cover_days
 from stockflow.operators.joins import drop_orphans, with_sku_attributes
@@ -31,7 +31,7 @@ def latest_state(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("sku_id").agg(
         F.max("date").alias("as_of"),
         *latest(*STATE_COLUMNS),
-        F.sum("lost_sales_value").cast(TOTAL).alias("lost_sales_to_date"),
+        sum_over_days("lost_sales_value").cast(TOTAL).alias("lost_sales_to_date"),
     )
 
 
@@ -99,7 +99,7 @@ def month_end_action_lists(ledger: DataFrame, skus: DataFrame) -> DataFrame:
     """The action list as it stood after each month, ranked within the month."""
     month_ends = ledger.groupBy("sku_id", month_of("date").alias("month")).agg(
         *latest("overstock_value", "is_stockout", "is_overstock"),
-        F.sum("lost_sales_value").alias("lost_in_month"),
+        sum_over_days("lost_sales_value").alias("lost_in_month"),
     )
     months = Window.partitionBy("sku_id").orderBy("month")
     previous_listing = F.lag(F.when(direction().isNotNull(), F.col("month"))).over(months)
@@ -127,7 +127,7 @@ def flag_episodes(ledger: DataFrame) -> DataFrame:
     flagged_days = needs_action(ledger).withColumn("direction", F.explode(directions))
     # Within a run, date and row number advance together, so their difference names the run.
     position = F.row_number().over(Window.partitionBy("sku_id").orderBy("direction", "date"))
-    value = F.when(F.col("direction") == "stockout", F.sum("lost_sales_value")).otherwise(
+    value = F.when(F.col("direction") == "stockout", sum_over_days("lost_sales_value")).otherwise(
         F.max("overstock_value")
     )
     episodes = (

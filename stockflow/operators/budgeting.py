@@ -19,6 +19,7 @@ from stockflow.sources.workspace import checkpoint
 
 MONEY = "decimal(26,2)"
 
+NEGLIGIBLE_SHARE = Decimal("0.001")
 CANDIDATE_SAFETY_FACTORS = (0.0, 0.84, 1.65, 2.5, 3.5, 5.0, 8.0)
 CANDIDATE_REVIEW_PERIODS = (3, 7, 14, 28, 56)
 
@@ -179,7 +180,8 @@ def choose_within_cap(options: DataFrame, cap: Decimal, passes: int = 3) -> Data
     This is marginal analysis, the greedy method for the multiple-choice knapsack. Every SKU
     starts at its cheapest option. The steps along each SKU's convex hull are ranked, across SKUs,
     by margin saved per unit of capital, and taken while the cap allows. No choice loses less with
-    the capital so used. Further passes spend what a step that was too large has left over.
+    the capital so used. Further passes spend what a step that was too large has left over,
+    unless that is a negligible share of the cap.
     """
     cheaper = (
         Window.partitionBy("sku_id")
@@ -199,6 +201,8 @@ def choose_within_cap(options: DataFrame, cap: Decimal, passes: int = 3) -> Data
         committed = frontiers.agg(total(F.col("frontier")[0]["stock_value"])).first()[0]
         if committed > cap:
             raise ValueError(f"the cheapest options hold {committed}, more than the cap of {cap}")
+        if cap - committed <= cap * NEGLIGIBLE_SHARE:
+            break
         frontiers = _take_best_steps(frontiers, cap - committed)
     return frontiers.select("sku_id", F.inline(F.slice("frontier", 1, 1)))
 

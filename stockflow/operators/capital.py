@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.arithmetic import priced, safe_ratio
+from stockflow.functions.arithmetic import priced, safe_ratio, sum_over_days
 from stockflow.functions.dates import DAYS_PER_YEAR
 from stockflow.functions.stock import date_if, latest_known, unit_margin
 from stockflow.functions.windows import before, by_day, so_far, whole
@@ -66,8 +66,8 @@ def inventory_turnover(ledger: DataFrame, skus: DataFrame) -> DataFrame:
         .groupBy("sku_id")
         .agg(
             F.count("*").alias("days"),
-            F.sum("units_sold").cast(TOTAL).alias("total_sold"),
-            F.sum("on_hand_units").alias("stock_days"),
+            sum_over_days("units_sold").cast(TOTAL).alias("total_sold"),
+            sum_over_days("on_hand_units").alias("stock_days"),
         )
     )
     turns = safe_ratio("total_sold", "stock_days") * DAYS_PER_YEAR

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.arithmetic import decimal_total, percent, safe_ratio, total
+from stockflow.functions.arithmetic import decimal_total, percent, safe_ratio, sum_over_days, total
 from stockflow.functions.stock import date_if, last_order_date, stocked_out
 from stockflow.functions.windows import before, by_day, reaches_share
 from stockflow.operators.joins import null_safe_join, with_sku_attributes
@@ -72,7 +72,7 @@ def supplier_scorecard(ledger: DataFrame, skus: DataFrame, terms: DataFrame) ->
             total(late).alias("late_orders"),
         )
     )
-    lost = ledger.groupBy("sku_id").agg(F.sum("lost_sales_value").alias("lost"))
+    lost = ledger.groupBy("sku_id").agg(sum_over_days("lost_sales_value").alias("lost"))
     suppliers = (
         skus.join(lost, "sku_id", "left")
         .groupBy("supplier")

@@ -14,6 +14,7 @@ from stockflow.functions.arithmetic import (
     rounded_percent,
     spread,
     square,
+    sum_over_days,
     total,
 )
 from stockflow.functions.windows import before, whole
@@ -43,7 +44,7 @@ def revenue_by_sku(
     ledger: DataFrame, skus: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
     """Units sold times list price, as a whole number, with any further aggregates ``also``."""
-    sold = ledger.groupBy("sku_id", *by).agg(F.sum("units_sold").alias("sold"), *also)
+    sold = ledger.groupBy("sku_id", *by).agg(sum_over_days("units_sold").alias("sold"), *also)
     return (
         with_sku_attributes(sold, skus, "unit_price")
         .withColumn("revenue", round_half_up(F.col("sold") * F.col("unit_price")))

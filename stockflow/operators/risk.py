@@ -14,7 +14,7 @@ from stockflow.sources.workspace import stage
 
 RECENT_DAYS = DEFAULT_POLICY.recent_window
 RIDGE = 1e-4
-MAX_ITERATIONS = 30
+CONVERGED_AT = 1e-3
 
 
 def stockout_cases(ledger: DataFrame, skus: DataFrame, horizon: int = 7) -> DataFrame:
@@ -105,6 +105,6 @@ def _fit(training: DataFrame) -> Column:
         return F.lit(rate)
     signals = training.drop("sku_id", "date", "label").columns
     vectors = VectorAssembler(inputCols=signals, outputCol="features").transform(training)
-    model = LogisticRegression(regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(vectors)
+    model = LogisticRegression(regParam=RIDGE, tol=CONVERGED_AT).fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(signals, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -12,6 +12,7 @@ from stockflow.functions.arithmetic import (
     round_half_up,
     rounded_percent,
     safe_ratio,
+    sum_over_days,
     total,
 )
 from stockflow.functions.dates import month_of
@@ -22,14 +23,34 @@ from stockflow.schemas import TOTAL
 from stockflow.sources.warehouse import Star
 
 
+def sku_totals(ledger: DataFrame, *by: Column) -> DataFrame:
+    """The ledger summed per SKU, under its own column names, with counts of rows and flags.
+
+    Reports start from this; Catalyst drops the sums, and the columns, that one does not use.
+    """
+    return ledger.groupBy("sku_id", *by).agg(
+        F.count("*").alias("ledger_rows"),
+        F.count_if(stocked_out()).alias("stockout_rows"),
+        F.count_if(overstocked()).alias("overstock_rows"),
+        *_sums("demand_units", "is_stockout", "is_overstock"),
+        *(
+            sum_over_days(name).alias(name)
+            for name in ("units_sold", "lost_sales_value", "overstock_value")
+        ),
+    )
+
+
 def service_level(ledger: DataFrame) -> DataFrame:
     """One row: the percentage of all demanded units that were sold from stock."""
-    return ledger.agg(_service_level_pct())
+    share = rounded_percent(F.sum("units_sold"), F.sum("demand_units"))
+    return ledger.agg(share.alias("service_level_pct"))
 
 
 def service_level_by_sku(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("sku_id").agg(
-        _service_level_pct(), F.sum("demand_units").alias("total_demand")
+    return sku_totals(ledger).select(
+        "sku_id",
+        rounded_percent("units_sold", "demand_units").alias("service_level_pct"),
+        F.col("demand_units").alias("total_demand"),
     )
 
 
@@ -39,7 +60,7 @@ def worst_served_skus(ledger: DataFrame, k: int = 10) -> DataFrame:
 
 
 def lost_sales_by_sku(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("sku_id").agg(round_half_up(F.sum("lost_sales_value")).alias("lost"))
+    return sku_totals(ledger).select("sku_id", round_half_up("lost_sales_value").alias("lost"))
 
 
 def top_lost_sales(ledger: DataFrame, k: int = 5) -> DataFrame:
@@ -48,23 +69,15 @@ def top_lost_sales(ledger: DataFrame, k: int = 5) -> DataFrame:
 
 def sku_scorecard(ledger: DataFrame, skus: DataFrame) -> DataFrame:
     """Per SKU of the ledger: demand, service level, revenue, lost sales and flagged days."""
-    totals = ledger.groupBy("sku_id").agg(
-        F.sum("demand_units").alias("total_demand"),
-        F.sum("units_sold").alias("total_sold"),
-        round_half_up(F.sum("lost_sales_value")).alias("total_lost_sales"),
-        F.count("*").alias("ledger_days"),
-        F.count_if(stocked_out()).alias("stockout_days"),
-        F.count_if(overstocked()).alias("overstock_days"),
-    )
-    return lookup_prices(totals, skus).select(
+    return lookup_prices(sku_totals(ledger), skus).select(
         "sku_id",
-        "total_demand",
-        rounded_percent("total_sold", "total_demand").alias("service_level_pct"),
-        round_half_up(F.col("total_sold") * F.col("unit_price")).alias("revenue"),
-        "total_lost_sales",
-        "ledger_days",
-        "stockout_days",
-        "overstock_days",
+        F.col("demand_units").alias("total_demand"),
+        rounded_percent("units_sold", "demand_units").alias("service_level_pct"),
+        round_half_up(F.col("units_sold") * F.col("unit_price")).alias("revenue"),
+        round_half_up("lost_sales_value").alias("total_lost_sales"),
+        F.col("ledger_rows").alias("ledger_days"),
+        F.col("stockout_rows").alias("stockout_days"),
+        F.col("overstock_rows").alias("overstock_days"),
     )
 
 
@@ -79,10 +92,8 @@ def trading_totals() -> list[Column]:
 
 def class_breakdown(ledger: DataFrame, skus: DataFrame, by: str = "stock_class") -> DataFrame:
     """Service level, lost sales and overstock of serialised and bulk items, or by an attribute."""
-    measures = ["demand_units", "units_sold", "lost_sales_value", "overstock_value"]
-    per_sku = ledger.groupBy("sku_id").agg(*_sums(*measures))
     return (
-        with_sku_attributes(per_sku, skus.withColumn("stock_class", stock_class()), by)
+        with_sku_attributes(sku_totals(ledger), skus.withColumn("stock_class", stock_class()), by)
         .groupBy(by)
         .agg(
             F.count("*").alias("sku_count"),
@@ -108,11 +119,7 @@ def monthly_kpi_rollup(ledger: DataFrame, skus: DataFrame) -> DataFrame:
     """
     measures = ["demand_units", "units_sold", "lost_sales_value"]
     flag_counts = ["stockout_rows", "overstock_rows"]
-    sku_months = ledger.groupBy("sku_id", month_of("date").alias("month")).agg(
-        *_sums(*measures),
-        F.count_if(stocked_out()).alias("stockout_rows"),
-        F.count_if(overstocked()).alias("overstock_rows"),
-    )
+    sku_months = sku_totals(ledger, month_of("date").alias("month"))
     cells = (
         with_sku_attributes(sku_months, skus, "category")
         .withColumn("is_first", F.col("month") == F.min("month").over(Window.partitionBy("sku_id")))
@@ -163,10 +170,7 @@ def load_sanity_check(star: Star) -> DataFrame:
 
 def ledger_summary(star: Star) -> DataFrame:
     """One row: SKUs by class, days, flag rates, money totals and who holds the overstock."""
-    per_sku = star.ledger.groupBy("sku_id").agg(
-        F.count("*").alias("ledger_rows"),
-        *_sums("is_stockout", "is_overstock", "lost_sales_value", "overstock_value"),
-    )
+    per_sku = sku_totals(star.ledger)
     ledger = per_sku.join(star.skus.select("sku_id", "tracking_type"), "sku_id", "left").agg(
         total("ledger_rows").alias("ledger_rows"),
         total("is_stockout").alias("stockout_rows"),
@@ -190,10 +194,6 @@ def ledger_summary(star: Star) -> DataFrame:
     return _side_by_side(skus, demand, ledger)
 
 
-def _service_level_pct() -> Column:
-    return rounded_percent(F.sum("units_sold"), F.sum("demand_units")).alias("service_level_pct")
-
-
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 

@@ -7,7 +7,7 @@ batch is summed per SKU, and only the SKUs that cross a limit in it have their r
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from stockflow.operators.actions import latest_state
 from stockflow.operators.joins import salted_join
@@ -30,8 +30,6 @@ ALERTS = Table(
     key=("sku_id", "alert"),
 )
 
-_BALANCE = DecimalType(24, 2)
-
 
 def raise_reorder_alerts(
     events: DataFrame, ledger: DataFrame, output_dir: str, interval: str | None = None
@@ -43,35 +41,34 @@ def raise_reorder_alerts(
     is run again starts from the same figures and overwrites only its own alerts.
     """
     spark = events.sparkSession
-    opening = (
+    watched = (
         latest_state(ledger)
+        .dropna(subset=["on_hand_units", "reorder_point"])
         .select(
             "sku_id",
-            F.col("on_hand_units").cast(_BALANCE).alias("balance"),
             "reorder_point",
-            F.lit(False).alias("requested"),
+            F.col("on_hand_units").alias("stock"),
+            F.lit(0).cast("long").alias("taken"),
         )
-        .dropna()
     )
 
-    def balances_after(batch_id: int) -> str:
-        return f"{output_dir}/progress/{ALERTS.name}/balances-{batch_id % 2}"
-
     def handle(requests: DataFrame, batch_id: int) -> None:
-        before = opening
+        def folder(batch: int) -> str:
+            return f"{output_dir}/progress/{ALERTS.name}/balances-{batch % 2}"
+
+        earlier = watched
         if batch_id > 0:
-            before = spark.read.schema(opening.schema).parquet(balances_after(batch_id - 1))
-        taken = requests.groupBy("sku_id").agg(F.sum("demand_units").alias("taken"))
-        balances = before.join(taken, "sku_id", "left")
-        alerts_folder = f"{table_path(output_dir, ALERTS.name)}/batch={batch_id}"
-        _new_alerts(requests, balances).write.mode("overwrite").parquet(alerts_folder)
-        after = balances.select(
-            "sku_id",
-            (F.col("balance") - F.coalesce("taken", F.lit(0))).cast(_BALANCE).alias("balance"),
-            "reorder_point",
-            (F.col("requested") | F.col("taken").isNotNull()).alias("requested"),
+            earlier = spark.read.schema(watched.schema).parquet(folder(batch_id - 1))
+        in_batch = requests.groupBy("sku_id").agg(F.sum("demand_units").alias("in_batch"))
+        balances = (
+            earlier.withColumnRenamed("taken", "taken_before")
+            .join(in_batch, "sku_id", "left")
+            .withColumn("taken", F.col("taken_before") + F.coalesce("in_batch", F.lit(0)))
+            .drop("in_batch")
         )
-        after.write.mode("overwrite").parquet(balances_after(batch_id))
+        balances.write.mode("overwrite").parquet(folder(batch_id))
+        raised = _new_alerts(requests, spark.read.schema(balances.schema).parquet(folder(batch_id)))
+        raised.write.parquet(f"{table_path(output_dir, ALERTS.name)}/batch={batch_id}", "overwrite")
 
     requests = events.where(F.col("demand_units") > 0).drop("requested_at", "account_id")
     return for_each_batch(requests, handle, output_dir, ALERTS.name, interval)
@@ -83,35 +80,33 @@ def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _new_alerts(requests: DataFrame, balances: DataFrame) -> DataFrame:
-    crossing = balances.where(F.size(_alerts_due(F.col("taken"))) > 0).drop("taken")
+    crossing = balances.where(F.size(_alerts_due()) > 0).drop("taken")
     salted = requests.withColumn("salt", salt(requests, "event_id"))
     queue = OrderedBlocks.of(
         salted_join(salted, crossing, ["sku_id"], "salt"), ["received_at", "event_id"], ["sku_id"]
     )
     return (
-        queue.running_total("demand_units", "taken")
-        .withColumn("alert", F.explode(_alerts_due(F.col("taken"))))
+        queue.running_total("demand_units", "in_batch")
+        .withColumn("taken", F.col("taken_before") + F.col("in_batch"))
+        .withColumn("alert", F.explode(_alerts_due()))
         .groupBy("sku_id", "alert")
         .agg(
             F.min_by("event_id", "taken").alias("event_id"),
             F.min_by("received_at", "taken").alias("received_at"),
-            F.max(F.col("balance") - F.col("taken")).cast(TOTAL).alias("balance_units"),
+            (F.max("stock") - F.min("taken")).cast(TOTAL).alias("balance_units"),
         )
     )
 
 
-def _alerts_due(taken: Column) -> Column:
-    """The alerts that hold once ``taken`` units are gone but were not raised in earlier batches.
+def _alerts_due() -> Column:
+    """The alerts that hold with ``taken`` units gone but did not with ``taken_before``.
 
-    A balance only falls, so an alert was raised if it held after any earlier request.
+    A balance only falls, so these are the alerts that no earlier batch has raised.
     """
-    limits = {
-        "reorder": lambda balance: balance <= F.col("reorder_point"),
-        "stockout": lambda balance: balance < 0,
-    }
-    before = F.col("balance")
-    due = [
-        F.when(reached(before - taken) & ~(F.col("requested") & reached(before)), alert)
-        for alert, reached in limits.items()
-    ]
-    return F.array_compact(F.array(*due))
+
+    def holding(taken: Column) -> Column:
+        balance = F.when(taken > 0, F.col("stock") - taken)
+        reorder = F.when(balance <= F.col("reorder_point"), "reorder")
+        return F.array_compact(F.array(reorder, F.when(balance < 0, "stockout")))
+
+    return F.array_except(holding(F.col("taken")), holding(F.col("taken_before")))
