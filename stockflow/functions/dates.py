@@ -1,6 +1,6 @@
 """Calendar periods and day counts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -45,6 +45,15 @@ class DateSpan:
             start = following
 
 
+def date_literal(day: date | None) -> Column:
+    """A date that came from the data. ``F.lit`` fails on years below 1000, which typos produce."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    return day.isin([date_literal(each) for each in days])
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

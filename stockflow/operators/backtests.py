@@ -1,47 +1,39 @@
 """What a reorder policy would have done with the demand that really came.
 
-Every backtest shuffles demand once, into one row per SKU, and multiplies those rows by its
-scenarios. SKUs without a lead time of at least one day cannot be replayed and are left out.
+Demand is shuffled once, into one row per SKU. SKUs without a lead time of at least one day cannot
+be replayed and are left out.
 """
 
-from collections.abc import Sequence
-from decimal import Decimal
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.arithmetic import TOLERANCE, percent, to_decimal, total
-from stockflow.functions.dates import DateSpan
-from stockflow.functions.stock import last_order_date, latest, reorder_levels, unit_margin
+from stockflow.functions.arithmetic import to_decimal
+from stockflow.functions.stock import latest, reorder_levels
 from stockflow.operators.actions import by_impact, latest_state, needs_action, with_impact
-from stockflow.operators.joins import with_sku_attributes
 from stockflow.operators.ledger import status_flag, with_cover, with_values
 from stockflow.operators.partitioning import spread_skus
-from stockflow.operators.policy import orderable
 from stockflow.operators.replay import (
     MOVEMENTS,
-    OpeningState,
     Replay,
-    levels_from,
+    fixed_levels,
     rounded_movements,
     sku_series,
 )
-from stockflow.operators.series import array_sums, demand_series, policy_moments
-from stockflow.schemas import FACTOR, LEDGER, UNITS, VALUE
+from stockflow.operators.series import array_sums, policy_moments
+from stockflow.schemas import LEDGER, UNITS, VALUE
 from stockflow.settings import DEFAULT_POLICY, PolicySettings
 
-# The normal quantiles for 80, 90, 95 and 99% of cycles without a stockout.
-SWEPT_SAFETY_FACTORS = tuple(map(Decimal, ("0.84", "1.28", "1.65", "2.33")))
-SWEPT_REVIEW_PERIODS = (7, 14, 28)
-SEARCHED_SAFETY_FACTORS = tuple(Decimal("0.15") * step for step in range(31))
-
 LEVELS = ("reorder_point", "order_up_to_level", "safety_stock")
 
 
+def moments_of(sums: Column) -> tuple[Column, Column]:
+    """Mean and deviation from the result of :func:`~series.array_sums`."""
+    return policy_moments(sums["days"], sums["units"], sums["squares"])
+
+
 def with_moments(series: DataFrame, days: int | Column) -> DataFrame:
     """Add the mean and deviation of each series' first ``days``."""
-    mean, sd = _moments(F.col("sums"))
+    mean, sd = moments_of(F.col("sums"))
     return (
         series.withColumn("sums", array_sums(F.slice("demand", 1, days)))
         .withColumns({"mean_demand": mean, "sd_demand": sd})
@@ -57,21 +49,10 @@ def with_levels(
     return series.withColumns(reorder_levels(mean, sd, safety_factor, review_period))
 
 
-def with_scenarios(
-    series: DataFrame, safety_factors: Sequence[Decimal], review_periods: Sequence[int]
-) -> DataFrame:
-    """One row per series, safety factor ``z`` and ``review_period``, with its LEVELS."""
-    grid = [
-        F.struct(F.lit(z).cast(FACTOR).alias("z"), F.lit(days).alias("review_period"))
-        for z, days in product(safety_factors, review_periods)
-    ]
-    scenarios = series.select("*", F.inline(F.array(*grid)))
-    return with_levels(scenarios, F.col("z").cast("double"), F.col("review_period"))
-
-
-def fixed_levels() -> Column:
-    """A row's ``reorder_point`` and ``order_up_to_level``, in force on all days."""
-    return F.array(levels_from(0, F.col("reorder_point"), F.col("order_up_to_level")))
+def frozen_policy(demand: DataFrame, skus: DataFrame, settings: PolicySettings) -> DataFrame:
+    """Each SKU's series with the LEVELS that its first days set."""
+    series = with_moments(sku_series(demand, skus), settings.policy_window)
+    return with_levels(series, settings.safety_factor, settings.review_period)
 
 
 def build_ledger(
@@ -79,7 +60,7 @@ def build_ledger(
 ) -> DataFrame:
     """The full ledger that a policy set from early demand, and never revised, would have left."""
     stored_levels = F.struct(*(to_decimal(name, UNITS).alias(name) for name in LEVELS))
-    series = spread_skus(_frozen_policy(demand, skus, settings)).withColumn("policy", stored_levels)
+    series = spread_skus(frozen_policy(demand, skus, settings)).withColumn("policy", stored_levels)
     carried = ("policy", "lead_time_days", "unit_cost", "unit_price")
     days = Replay(fixed_levels()).days(series, *carried, recent_window=settings.recent_window)
     rounded = (
@@ -104,179 +85,3 @@ def replay_policy(demand: DataFrame, ledger: DataFrame, skus: DataFrame) -> Data
     in_force = ledger.dropna(subset=names).groupBy("sku_id").agg(*latest(*names))
     series = sku_series(demand, skus).join(in_force, "sku_id")
     return rounded_movements(Replay(fixed_levels()).days(series))
-
-
-def policy_sweep(
-    demand: DataFrame,
-    skus: DataFrame,
-    safety_factors: Sequence[Decimal] = SWEPT_SAFETY_FACTORS,
-    review_periods: Sequence[int] = SWEPT_REVIEW_PERIODS,
-    settings: PolicySettings = DEFAULT_POLICY,
-) -> DataFrame:
-    """Service level against capital for each safety factor and review period."""
-    series = with_moments(sku_series(demand, skus), settings.policy_window)
-    scenarios = with_scenarios(series, safety_factors, review_periods)
-    demanded = F.sum("demand_units")
-    return (
-        Replay(fixed_levels())
-        .totals(scenarios, "z", "review_period", "unit_cost")
-        .groupBy("z", "review_period")
-        .agg(
-            F.sum("lost_units").alias("lost_units"),
-            percent(demanded - F.sum("lost_units"), demanded).alias("service_level_pct"),
-            F.sum("order_count").alias("order_count"),
-            total(F.col("mean_stock") * F.col("unit_cost")).alias("mean_stock_value"),
-        )
-    )
-
-
-def smallest_safety_factor(
-    demand: DataFrame,
-    skus: DataFrame,
-    target_pct: float = 95,
-    safety_factors: Sequence[Decimal] = SEARCHED_SAFETY_FACTORS,
-    settings: PolicySettings = DEFAULT_POLICY,
-) -> DataFrame:
-    """Per SKU with demand, the smallest safety factor that sells ``target_pct`` of it.
-
-    A higher factor can shift an order to a worse day, so all are tried rather than bisected.
-    """
-    series = with_moments(sku_series(demand, skus), settings.policy_window)
-    scenarios = with_scenarios(series, safety_factors, [settings.review_period])
-    sold = F.col("demand_units") - F.col("lost_units")
-    sufficient = F.when(sold >= F.col("demand_units") * target_pct / 100 - TOLERANCE, F.col("z"))
-    return (
-        Replay(fixed_levels())
-        .totals(scenarios, "z", "reorder_point")
-        .where(F.col("demand_units") > 0)
-        .groupBy("sku_id")
-        .agg(
-            F.min(sufficient).alias("z"),
-            F.min_by("reorder_point", sufficient).alias("reorder_point"),
-            F.min_by(percent(sold, "demand_units"), sufficient).alias("service_level_pct"),
-        )
-    )
-
-
-def rolling_policy_backtest(
-    demand: DataFrame,
-    skus: DataFrame,
-    revision_days: int = 28,
-    settings: PolicySettings = DEFAULT_POLICY,
-) -> DataFrame:
-    """Each SKU under a ``frozen`` policy and under a ``rolling`` one, reset every few weeks."""
-    window = settings.policy_window
-
-    def revision(sums: Column, number: Column) -> Column:
-        levels = reorder_levels(*_moments(sums), settings.safety_factor, settings.review_period)
-        day = F.when(number == 0, 0).otherwise(window + number * revision_days)
-        return levels_from(day, levels["reorder_point"], levels["order_up_to_level"])
-
-    last_start = F.greatest(F.size("demand") - window - 1, F.lit(0))
-    starts = F.sequence(F.lit(0), last_start, F.lit(revision_days))
-    windows = F.transform(starts, lambda start: array_sums(F.slice("demand", start + 1, window)))
-    policies = F.create_map(
-        F.lit("frozen"), F.slice("revisions", 1, 1), F.lit("rolling"), F.col("revisions")
-    )
-    scenarios = (
-        sku_series(demand, skus)
-        .withColumn("revisions", F.transform(windows, revision))
-        .select("*", F.explode(policies).alias("policy", "schedule"))
-    )
-    return Replay(F.col("schedule")).totals(scenarios, "policy").drop("demand_units")
-
-
-def slow_supplier_backtest(
-    demand: DataFrame, skus: DataFrame, terms: DataFrame, settings: PolicySettings = DEFAULT_POLICY
-) -> DataFrame:
-    """Per supplier, the margin lost with punctual deliveries and with the slowest it may make."""
-    lead_time = F.col("lead_time_days")
-    paces = F.create_map(
-        F.lit("planned"), lead_time, F.lit("slow"), F.greatest(lead_time, "max_lead_days")
-    )
-    scenarios = (
-        _frozen_policy(demand, skus.join(terms, "supplier", "left"), settings)
-        .withColumn("margin", unit_margin())
-        .select("*", F.explode(paces).alias("pace", "days_to_deliver"))
-    )
-
-    def lost_value(pace: str) -> Column:
-        lost = F.when(F.col("pace") == pace, F.col("lost_units") * F.col("margin"))
-        return total(lost).alias(f"{pace}_lost_value")
-
-    return (
-        Replay(fixed_levels(), delivery_days="days_to_deliver")
-        .totals(scenarios, "supplier", "pace", "margin")
-        .groupBy("supplier")
-        .agg(
-            F.count_if(F.col("pace") == "planned").alias("sku_count"),
-            lost_value("planned"),
-            lost_value("slow"),
-        )
-    )
-
-
-def closing_state(ledger: DataFrame, skus: DataFrame, span: DateSpan) -> DataFrame:
-    """What :func:`continue_ledger` needs of each SKU on the eve of the span.
-
-    SKUs without a row on that day, or without stock and levels in it, are left out.
-    """
-    eve = F.date_sub(F.lit(span.start), 1)
-    needed = ["on_hand_units", "reorder_point", "order_up_to_level"]
-    state = (
-        ledger.where(F.col("date") <= eve)
-        .where((F.col("date") == eve) | (F.col("order_placed_units") > 0))
-        .groupBy("sku_id")
-        .agg(
-            F.max("date").alias("as_of"),
-            *latest(*needed, "in_transit_units"),
-            last_order_date().alias("last_order_date"),
-        )
-        .where(F.col("as_of") == eve)
-        .dropna(subset=needed)
-    )
-    return with_sku_attributes(state, orderable(skus), "tracking_type", "lead_time_days")
-
-
-def continue_ledger(state: DataFrame, demand: DataFrame, span: DateSpan) -> DataFrame:
-    """The daily movements over the span from a closing state; an overdue order comes at once."""
-    asked = demand.where(span.holds(F.col("date"))).withColumn(
-        "demand_units", F.col("demand_units").cast("int")
-    )
-    start = F.lit(span.start)
-    no_demand = F.array_repeat(F.lit(0), span.length)
-    quiet_start = F.array_repeat(F.lit(0), F.datediff("first_date", start))
-    padded = F.concat(quiet_start, "demand", no_demand)
-    series = state.join(demand_series(asked), "sku_id", "left").withColumns(
-        {"first_date": start, "demand": F.coalesce(F.slice(padded, 1, span.length), no_demand)}
-    )
-    due = F.datediff("last_order_date", start).cast("long") + F.col("lead_time_days")
-    opening = OpeningState(
-        stock=F.col("on_hand_units"),
-        on_order=F.greatest("in_transit_units", F.lit(0)),
-        due=F.greatest(due, F.lit(0)),
-    )
-    return rounded_movements(Replay(fixed_levels(), opening=opening).days(series))
-
-
-def state_after(state: DataFrame, movements: DataFrame) -> DataFrame:
-    """The closing state once the result of :func:`continue_ledger` is booked."""
-    balances = ["on_hand_units", "in_transit_units"]
-    closing = movements.groupBy("sku_id").agg(
-        F.max("date").alias("as_of"), *latest(*balances), last_order_date().alias("new_order_date")
-    )
-    return (
-        state.drop("as_of", *balances)
-        .join(closing, "sku_id")
-        .withColumn("last_order_date", F.coalesce("new_order_date", "last_order_date"))
-        .select(*state.columns)
-    )
-
-
-def _frozen_policy(demand: DataFrame, skus: DataFrame, settings: PolicySettings) -> DataFrame:
-    series = with_moments(sku_series(demand, skus), settings.policy_window)
-    return with_levels(series, settings.safety_factor, settings.review_period)
-
-
-def _moments(sums: Column) -> tuple[Column, Column]:
-    return policy_moments(sums["days"], sums["units"], sums["squares"])

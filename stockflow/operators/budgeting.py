@@ -1,28 +1,18 @@
-"""Sharing out limited money: a purchasing budget today, or a cap on the capital held in stock."""
+"""Sharing out a purchasing budget that does not cover every need."""
 
-from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.arithmetic import percent, priced, safe_ratio, total
-from stockflow.functions.stock import is_serialised, reorder_levels, unit_margin
+from stockflow.functions.arithmetic import priced, total
+from stockflow.functions.stock import is_serialised
 from stockflow.operators.actions import latest_state
-from stockflow.operators.backtests import fixed_levels, with_moments
 from stockflow.operators.joins import with_sku_attributes
 from stockflow.operators.ordered import OrderedBlocks
-from stockflow.operators.replay import Replay, sku_series
-from stockflow.schemas import TOTAL, UNIT_DIFFERENCE
-from stockflow.settings import DEFAULT_POLICY, PolicySettings
+from stockflow.schemas import SUBTOTAL, TOTAL, UNIT_DIFFERENCE
 from stockflow.sources.workspace import checkpoint
 
-MONEY = "decimal(26,2)"
-
-NEGLIGIBLE_SHARE = Decimal("0.001")
-CANDIDATE_SAFETY_FACTORS = (0.0, 0.84, 1.65, 2.5, 3.5, 5.0, 8.0)
-CANDIDATE_REVIEW_PERIODS = (3, 7, 14, 28, 56)
-
 
 def budgeted_replenishment(
     ledger: DataFrame, skus: DataFrame, budget: Decimal | None = None
@@ -40,7 +30,7 @@ def budgeted_replenishment(
             "sku_id",
             F.coalesce("lost_sales_to_date", F.lit(0)).alias("lost"),
             need.alias("need_units"),
-            priced(need, "unit_cost").cast(MONEY).alias("need_value"),
+            priced(need, "unit_cost").cast(SUBTOTAL).alias("need_value"),
         )
     )
     queue = checkpoint(OrderedBlocks.of(needs, [F.desc("lost"), "sku_id"]).row_numbers("priority"))
@@ -86,173 +76,3 @@ def _first_fit(queue: DataFrame, budget: Decimal) -> Column:
         if turn.fits:
             funded |= priority == turn.priority
             left -= turn.need_value
-
-
-def capital_constrained_policy(
-    demand: DataFrame,
-    skus: DataFrame,
-    cap: Decimal | None = None,
-    settings: PolicySettings = DEFAULT_POLICY,
-) -> DataFrame:
-    """Levels for all SKUs that lose the least backtested margin within a cap on mean stock value.
-
-    Without a ``cap``, the capital that the standard policy holds is shared out afresh. Each row
-    shows the standard policy's figures beside those of the chosen levels.
-    """
-    options = checkpoint(policy_options(demand, skus, settings))
-    standard = options.where("is_standard").select(
-        "sku_id",
-        F.col("stock_value").alias("standard_stock_value"),
-        F.col("lost_margin").alias("standard_lost_margin"),
-    )
-    if cap is None:
-        cap = standard.agg(total("standard_stock_value")).first()[0]
-    chosen = choose_within_cap(options.drop("is_standard"), cap).join(standard, "sku_id")
-    money = ["stock_value", "lost_margin", "standard_stock_value", "standard_lost_margin"]
-    return chosen.select(
-        "sku_id",
-        "reorder_point",
-        "order_up_to_level",
-        "service_level_pct",
-        *(F.col(name).cast(TOTAL) for name in money),
-        F.lit(cap).cast(TOTAL).alias("capital_cap"),
-    )
-
-
-def policy_options(
-    demand: DataFrame,
-    skus: DataFrame,
-    settings: PolicySettings = DEFAULT_POLICY,
-    safety_factors: Sequence[float] = CANDIDATE_SAFETY_FACTORS,
-    review_periods: Sequence[int] = CANDIDATE_REVIEW_PERIODS,
-) -> DataFrame:
-    """Per SKU, backtests of the standard policy, of a grid of others and of holding no stock.
-
-    The grid is sized from the whole history. A SKU that lacks a positive cost or a price cannot
-    be weighed against others and has the standard policy as its only option.
-    """
-
-    def option(point: Column, top: Column, is_standard: bool = False) -> Column:
-        return F.struct(
-            point.alias("reorder_point"),
-            top.alias("order_up_to_level"),
-            F.lit(is_standard).alias("is_standard"),
-        )
-
-    def sized(z: Column | float, days: Column | int, is_standard: bool = False) -> Column:
-        levels = reorder_levels(F.col("mean_demand"), F.col("sd_demand"), z, days)
-        return option(levels["reorder_point"], levels["order_up_to_level"], is_standard)
-
-    grid = F.flatten(
-        F.transform(
-            F.lit(list(safety_factors)),
-            lambda z: F.transform(F.lit(list(review_periods)), lambda days: sized(z, days)),
-        )
-    )
-    alternatives = F.array_append(grid, option(F.lit(0.0), F.lit(0.0)))
-    is_priced = (F.col("unit_cost") > 0) & F.col("unit_price").isNotNull()
-    options = F.when(is_priced, F.array_append(alternatives, F.col("standard"))).otherwise(
-        F.array("standard")
-    )
-    series = with_moments(sku_series(demand, skus), settings.policy_window).withColumn(
-        "standard", sized(settings.safety_factor, settings.review_period, is_standard=True)
-    )
-    runs = with_moments(series, F.size("demand")).select("*", F.inline(options))
-    kept = ("reorder_point", "order_up_to_level", "is_standard")
-    return (
-        Replay(fixed_levels())
-        .totals(runs, *kept, "unit_cost", "unit_price")
-        .select(
-            "sku_id",
-            *kept,
-            (100 - percent("lost_units", "demand_units")).alias("service_level_pct"),
-            F.coalesce(F.col("mean_stock") * F.col("unit_cost"), F.lit(0))
-            .cast(MONEY)
-            .alias("stock_value"),
-            (F.col("lost_units") * unit_margin()).cast(MONEY).alias("lost_margin"),
-        )
-    )
-
-
-def choose_within_cap(options: DataFrame, cap: Decimal, passes: int = 3) -> DataFrame:
-    """One option per SKU, for a small sum of ``lost_margin`` with ``stock_value`` within ``cap``.
-
-    This is marginal analysis, the greedy method for the multiple-choice knapsack. Every SKU
-    starts at its cheapest option. The steps along each SKU's convex hull are ranked, across SKUs,
-    by margin saved per unit of capital, and taken while the cap allows. No choice loses less with
-    the capital so used. Further passes spend what a step that was too large has left over,
-    unless that is a negligible share of the cap.
-    """
-    cheaper = (
-        Window.partitionBy("sku_id")
-        .orderBy("stock_value", "lost_margin", "order_up_to_level", "reorder_point")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    improves = F.coalesce(F.col("lost_margin") < F.min("lost_margin").over(cheaper), F.lit(True))
-    details = [name for name in options.columns if name not in ("sku_id", "stock_value")]
-    frontiers = (
-        options.withColumn("improves", improves)
-        .where("improves")
-        .groupBy("sku_id")
-        .agg(F.sort_array(F.collect_list(F.struct("stock_value", *details))).alias("frontier"))
-    )
-    for _ in range(passes):
-        frontiers = checkpoint(frontiers)
-        committed = frontiers.agg(total(F.col("frontier")[0]["stock_value"])).first()[0]
-        if committed > cap:
-            raise ValueError(f"the cheapest options hold {committed}, more than the cap of {cap}")
-        if cap - committed <= cap * NEGLIGIBLE_SHARE:
-            break
-        frontiers = _take_best_steps(frontiers, cap - committed)
-    return frontiers.select("sku_id", F.inline(F.slice("frontier", 1, 1)))
-
-
-def _take_best_steps(frontiers: DataFrame, spare: Decimal) -> DataFrame:
-    """Spend up to ``spare``. A frontier's first option is the SKU's choice; passed ones go."""
-    held = F.col("frontier")[0]["stock_value"]
-    reachable = F.filter("frontier", lambda option: option["stock_value"] - held <= spare)
-    steps = (
-        frontiers.withColumn("reachable", reachable)
-        .withColumn("hull", _convex_hull(F.col("reachable")))
-        .select("sku_id", F.inline(_steps_along(F.col("hull"))))
-    )
-    reached = (
-        OrderedBlocks.of(steps, [F.desc("gain"), "sku_id", "reached"])
-        .running_total("price", "spent")
-        .where(F.col("spent") <= spare)
-        .groupBy("sku_id")
-        .agg(F.max("reached").alias("reached"))
-    )
-    now_held = F.coalesce("reached", held)
-    ahead = F.filter("frontier", lambda option: option["stock_value"] >= now_held)
-    return frontiers.join(reached, "sku_id", "left").select("sku_id", ahead.alias("frontier"))
-
-
-def _convex_hull(options: Column) -> Column:
-    """The options up to which capital pays better than it does beyond them."""
-
-    def is_corner(option: Column, index: Column) -> Column:
-        lower, higher = F.slice(options, 1, index), F.slice(options, index + 2, F.size(options))
-        gain_to_here = F.array_min(F.transform(lower, lambda other: _gain(other, option)))
-        gain_from_here = F.array_max(F.transform(higher, lambda other: _gain(option, other)))
-        return F.coalesce(gain_to_here > gain_from_here, F.lit(True))
-
-    return F.filter(options, is_corner)
-
-
-def _steps_along(hull: Column) -> Column:
-    def step(lower: Column, higher: Column) -> Column:
-        return F.struct(
-            _gain(lower, higher).alias("gain"),
-            (higher["stock_value"] - lower["stock_value"]).alias("price"),
-            higher["stock_value"].alias("reached"),
-        )
-
-    count = F.size(hull) - 1
-    return F.zip_with(F.slice(hull, 1, count), F.slice(hull, 2, count), step)
-
-
-def _gain(lower: Column, higher: Column) -> Column:
-    """The margin saved per unit of capital by moving from one option to a dearer one."""
-    saved = lower["lost_margin"] - higher["lost_margin"]
-    return safe_ratio(saved, higher["stock_value"] - lower["stock_value"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.arithmetic import (
     WIDE_INTEGER,
+    at_least,
     decimal_total,
     deviation,
     percent,
@@ -152,9 +153,37 @@ def demand_spikes(
 def fit_demand_shape(demand: DataFrame, min_days: int = 28) -> DataFrame:
     """Per SKU, the least-squares base rate, yearly trend and weekly amplitude, and the noise.
 
+    With time and the weekly wave centred, the normal equations are two by two.
+    """
+    time_time, time_wave, wave_wave, time_units, wave_units = map(
+        F.col, ("time_time", "time_wave", "wave_wave", "time_units", "wave_units")
+    )
+    determinant = time_time * wave_wave - time_wave * time_wave
+    fitted = _centred_products(demand, min_days).withColumns(
+        {
+            "slope": (time_units * wave_wave - wave_units * time_wave) / determinant,
+            "swing": (wave_units * time_time - time_units * time_wave) / determinant,
+        }
+    )
+    slope, swing = F.col("slope"), F.col("swing")
+    base = F.col("mean_units") - slope * F.col("mean_time") - swing * F.col("mean_wave")
+    usable_base = F.when(base > MIN_FITTED_BASE, base)
+    residual = at_least(F.col("units_units") - slope * time_units - swing * wave_units, 0)
+    return fitted.select(
+        "sku_id",
+        "days",
+        base.alias("base_daily_demand"),
+        (slope * DAYS_PER_YEAR / usable_base).alias("trend_per_year"),
+        (swing / usable_base).alias("weekly_amplitude"),
+        safe_ratio(F.sqrt(residual / F.col("days")), "mean_units").alias("noise_cv"),
+    )
+
+
+def _centred_products(demand: DataFrame, min_days: int) -> DataFrame:
+    """Per series, the means of time, wave and units, and the sums of their centred products.
+
     One aggregation gives the sums that involve demand. Those of the calendar alone have closed
-    forms, as a series has no gaps and the wave repeats weekly. The centred normal equations are
-    then two by two.
+    forms, as a series has no gaps and the wave repeats weekly.
     """
     units = F.col("demand_units")
     sums = (
@@ -164,51 +193,31 @@ def fit_demand_shape(demand: DataFrame, min_days: int = 28) -> DataFrame:
             series_days().cast("long").alias("days"),
             F.sum(units).cast(WIDE_INTEGER).alias("units"),
             F.sum(square(units)).alias("squares"),
-            F.sum((units.cast("long") * F.unix_date("date")).cast("decimal(20,0)")).alias("dated"),
+            F.sum((units.cast("long") * F.unix_date("date")).cast(WIDE_INTEGER)).alias("dated"),
             F.sum(units * weekly_wave("date")).alias("waved"),
         )
         .where(F.col("days") >= min_days)
     )
     days = F.col("days").cast("double")
-    mean = F.col("units") / days
-    middle = (days - 1) / 2
+    mean_time, mean_units = (days - 1) / 2, F.col("units") / days
     wave_sum = wave_squares = time_wave = F.lit(0.0)
     for offset in range(7):
         occurs = F.ceil((days - offset) / 7)
         wave = weekly_wave(F.date_add("first_date", offset))
         wave_sum += occurs * wave
         wave_squares += occurs * wave * wave
-        time_wave += occurs * wave * (offset + 7 * (occurs - 1) / 2 - middle)
+        time_wave += occurs * wave * (offset + 7 * (occurs - 1) / 2 - mean_time)
     twice_middle_day = F.unix_date("first_date") * 2 + F.col("days") - 1
-    products = sums.withColumns(
+    return sums.withColumns(
         {
-            "wave_mean": wave_sum / days,
+            "mean_time": mean_time,
+            "mean_wave": wave_sum / days,
+            "mean_units": mean_units,
             "time_time": days * (days * days - 1) / 12,
             "time_wave": time_wave,
-            "wave_wave": wave_squares - wave_sum * wave_sum / days,
             "time_units": (F.col("dated") * 2 - F.col("units") * twice_middle_day) * 0.5,
-            "wave_units": F.col("waved") - mean * wave_sum,
-        }
-    )
-    time_time, time_wave, wave_wave, time_units, wave_units = map(
-        F.col, ("time_time", "time_wave", "wave_wave", "time_units", "wave_units")
-    )
-    determinant = time_time * wave_wave - time_wave * time_wave
-    fitted = products.withColumns(
-        {
-            "slope": (time_units * wave_wave - wave_units * time_wave) / determinant,
-            "swing": (wave_units * time_time - time_units * time_wave) / determinant,
+            "wave_wave": wave_squares - wave_sum * wave_sum / days,
+            "wave_units": F.col("waved") - mean_units * wave_sum,
+            "units_units": spread("days", "units", "squares") / days,
         }
     )
-    slope, swing = F.col("slope"), F.col("swing")
-    base = mean - slope * middle - swing * F.col("wave_mean")
-    usable_base = F.when(base > MIN_FITTED_BASE, base)
-    residual = spread("days", "units", "squares") / days - slope * time_units - swing * wave_units
-    return fitted.select(
-        "sku_id",
-        "days",
-        base.alias("base_daily_demand"),
-        (slope * DAYS_PER_YEAR / usable_base).alias("trend_per_year"),
-        (swing / usable_base).alias("weekly_amplitude"),
-        safe_ratio(F.sqrt(F.greatest(residual, F.lit(0.0)) / days), mean).alias("noise_cv"),
-    )

@@ -1,34 +1,22 @@
-"""Forecasts of daily demand: for intermittent items, bulk items, new items and all together."""
+"""Forecasts from each SKU's own history, for intermittent and for bulk items."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 from decimal import Decimal
 from functools import partial
-from itertools import combinations_with_replacement
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.arithmetic import total
-from stockflow.functions.dates import days_spanned
 from stockflow.functions.stock import is_serialised
 from stockflow.functions.windows import by_day, whole
 from stockflow.operators import recurrences
 from stockflow.operators.joins import drop_orphans
-from stockflow.operators.ordered import OrderedBlocks
-from stockflow.operators.series import array_total, demand_moments, demand_series
+from stockflow.operators.series import array_total, demand_series
 from stockflow.schemas import FACTOR
-from stockflow.settings import DEFAULT_POLICY
-from stockflow.sources.workspace import checkpoint
 
 SMOOTHING_WEIGHTS = tuple(Decimal("0.01") * step for step in range(1, 51))
 EQUALLY_GOOD = 1e-9
 
-HISTORY_WEEKS = 16
-HISTORY_DAYS = HISTORY_WEEKS * 7
-SIGNALS = ("last_week", "last_quarter", "median", "weekday")
-
 
 def croston_forecast(demand: DataFrame, skus: DataFrame, weight: float = 0.1) -> DataFrame:
     """Croston's method for serialised SKUs: smoothed size over smoothed interval.
@@ -96,160 +84,3 @@ def smoothing_forecast(
             F.sqrt(F.element_at("squared_errors", best) / F.col("days")).alias("rmse"),
         )
     )
-
-
-def demand_forecast(
-    demand: DataFrame, horizon: int = 28, policy_window: int = DEFAULT_POLICY.policy_window
-) -> DataFrame:
-    """One model for all SKUs, tested on the last ``horizon`` days against the frozen mean.
-
-    The forecast is the mean of the last four weeks, corrected by a weighted sum of SIGNALS. The
-    weights are learnt by making the same forecast from every earlier starting point of every
-    SKU. An item that goes unasked for on most days is forecast as 0, its most likely demand.
-    """
-    last_date = demand.agg(F.max("date")).first()[0]
-    cutoff = F.lit(last_date and last_date - timedelta(days=horizon)).cast("date")
-    history = checkpoint(demand_series(demand.where(F.col("date") <= cutoff)))
-    weights = _fit_signals(_past_forecasts(history, horizon))
-
-    age = days_spanned("first_date", cutoff)
-    silence = F.array_repeat(F.lit(0), F.least(age - F.size("demand"), F.lit(HISTORY_DAYS)))
-    padded = F.concat(F.array_repeat(F.lit(0), HISTORY_DAYS), "demand", silence)
-    at_cutoff = history.where(age >= policy_window).select(
-        "sku_id",
-        (array_total(F.slice("demand", 1, policy_window)) / policy_window).alias("baseline_units"),
-        F.slice(padded, -HISTORY_DAYS, HISTORY_DAYS).alias("recent"),
-    )
-    held_out = demand.where(F.col("date") > cutoff).join(_with_profile(at_cutoff), "sku_id")
-    correction = sum(F.col(name) * weight for name, weight in zip(SIGNALS, weights))
-    forecast = F.when(F.col("is_regular"), F.greatest(F.col("level") + correction, F.lit(0.0)))
-    return _with_weekday(held_out, F.datediff("date", cutoff) - 1).select(
-        "sku_id",
-        "date",
-        F.col("demand_units").alias("actual_units"),
-        "baseline_units",
-        forecast.otherwise(0.0).alias("forecast_units"),
-    )
-
-
-def new_sku_demand_estimate(
-    demand: DataFrame, skus: DataFrame, k: int = 5, days: int = DEFAULT_POLICY.policy_window
-) -> DataFrame:
-    """For SKUs with less than ``days`` of history, the early demand of the ``k`` most alike.
-
-    Alike means of the same category and stock class, and nearest in cost. The distinct costs of
-    a group's established SKUs are numbered, each new SKU is placed among them, and only the ``k``
-    costs on either side are compared, each with its first ``k`` SKUs. No other can be nearer.
-    """
-    group = ["category", "serialised"]
-    items = checkpoint(
-        skus.dropna(subset=["category", "unit_cost"])
-        .join(demand_moments(demand, days), "sku_id", "left")
-        .select(
-            "sku_id",
-            "category",
-            is_serialised().alias("serialised"),
-            "unit_cost",
-            F.when(F.col("window_days") == days, F.col("window_demand")).alias("early_demand"),
-        )
-    )
-    is_new = F.col("early_demand").isNull()
-    at_same_cost = Window.partitionBy(*group, "unit_cost").orderBy("sku_id")
-    costs = (
-        items.where(~is_new)
-        .withColumn("place", F.row_number().over(at_same_cost))
-        .where(F.col("place") <= k)
-        .groupBy(*group, "unit_cost")
-        .agg(F.collect_list(F.struct(F.col("sku_id").alias("peer"), "early_demand")).alias("peers"))
-    )
-    lined_up = costs.unionByName(items.where(is_new).drop("early_demand"), allowMissingColumns=True)
-    is_cost = F.col("sku_id").isNull()
-    placed = OrderedBlocks.of(lined_up, ["unit_cost", "sku_id"], group).running_total(
-        is_cost.cast("int"), "position"
-    )
-    nearby = F.explode(F.sequence(F.col("position") - k + 1, F.col("position") + k))
-    peers = placed.where(is_cost).select(
-        *group, "position", F.col("unit_cost").alias("peer_cost"), F.inline("peers")
-    )
-    nearest_first = Window.partitionBy("sku_id").orderBy(
-        F.abs(F.col("unit_cost") - F.col("peer_cost")).asc_nulls_last(), "peer"
-    )
-    return (
-        placed.where(~is_cost)
-        .select("sku_id", *group, "unit_cost", nearby.alias("position"))
-        .join(peers, [*group, "position"], "left")
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= k)
-        .groupBy("sku_id")
-        .agg(
-            F.count("peer").cast("int").alias("neighbour_count"),
-            F.min_by("peer", "place").alias("nearest_sku_id"),
-            (F.avg("early_demand") / days).alias("estimated_daily_demand"),
-        )
-    )
-
-
-def _past_forecasts(history: DataFrame, horizon: int) -> DataFrame:
-    """Training rows: the signals at earlier starting points, and the demand that followed."""
-    last_start = F.size("demand") - horizon
-    starts = F.sequence(last_start, F.lit(HISTORY_DAYS), F.lit(-horizon))
-    cases = (
-        history.where(last_start >= HISTORY_DAYS)
-        .withColumn("start", F.explode(starts))
-        .select(
-            F.slice("demand", F.col("start") - HISTORY_DAYS + 1, HISTORY_DAYS).alias("recent"),
-            F.slice("demand", F.col("start") + 1, horizon).alias("following"),
-        )
-    )
-    days = _with_profile(cases).select("*", F.posexplode("following").alias("ahead", "actual"))
-    return _with_weekday(days, F.col("ahead"))
-
-
-def _with_profile(cases: DataFrame) -> DataFrame:
-    """From ``recent`` demand: its ``level``, and the signals as differences from that level."""
-
-    def mean_of_last(days: int) -> Column:
-        return array_total(F.slice("recent", -days, days)) / days
-
-    def weekday_mean(offset: Column) -> Column:
-        same_weekday = F.sequence(offset, F.lit(HISTORY_DAYS - 1), F.lit(7))
-        units = F.transform(same_weekday, lambda day: F.get("recent", day))
-        return array_total(units) / HISTORY_WEEKS
-
-    level, median = F.col("level"), F.col("median")
-    return cases.withColumns(
-        {
-            "level": mean_of_last(28),
-            "long_level": mean_of_last(HISTORY_DAYS),
-            "median": F.sort_array(F.slice("recent", -35, 35))[17],
-            "weekday_means": F.transform(F.sequence(F.lit(0), F.lit(6)), weekday_mean),
-        }
-    ).withColumns(
-        {
-            "is_regular": median > 0,
-            "last_week": mean_of_last(7) - level,
-            "last_quarter": F.col("long_level") - level,
-            "median": median - level,
-        }
-    )
-
-
-def _with_weekday(days: DataFrame, ahead: Column) -> DataFrame:
-    return days.withColumn("weekday", F.get("weekday_means", ahead % 7) - F.col("long_level"))
-
-
-def _fit_signals(cases: DataFrame) -> list[float]:
-    """Least-squares weights of the SIGNALS, from one pass that sums their products.
-
-    Rows are weighted down by their level, which brings squared error close to absolute error.
-    The sums are decimals, so the weights are the same however the rows are partitioned.
-    """
-    terms = [*map(F.col, SIGNALS), F.col("actual") - F.col("level")]
-    importance = F.when(F.col("is_regular"), 1 / (1 + F.col("level")))
-    pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    thousandths = [F.floor(terms[i] * terms[j] * importance * 1000) for i, j in pairs]
-    sums = cases.agg(*(total(value.cast("decimal(20,0)")) for value in thousandths)).first()
-    products = np.zeros((len(terms), len(terms)))
-    for (i, j), value in zip(pairs, sums):
-        products[i, j] = products[j, i] = value
-    return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1])[0].tolist()

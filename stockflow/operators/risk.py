@@ -1,12 +1,11 @@
 """How likely a SKU is to run out soon, learnt from the ledger."""
 
-from datetime import timedelta
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.dates import date_literal
 from stockflow.functions.stock import date_if, is_serialised, stocked_out
 from stockflow.functions.windows import by_day_number, so_far, trailing_sum, whole
 from stockflow.settings import DEFAULT_POLICY
@@ -64,8 +63,7 @@ def stockout_risk(
 
     Training stops ``horizon`` days earlier, so no training label looks into the scored days.
     """
-    last_date = ledger.agg(F.max("date")).first()[0]
-    split = F.lit(last_date and last_date - timedelta(days=scored_days)).cast("date")
+    split = F.date_sub(date_literal(ledger.agg(F.max("date")).first()[0]), scored_days)
     cases = stage(stockout_cases(ledger, skus, horizon), "stockout-cases")
     risk = _fit(cases.where(F.col("date") <= F.date_sub(split, horizon)))
     return cases.where(F.col("date") > split).select("sku_id", "date", "label", risk.alias("risk"))

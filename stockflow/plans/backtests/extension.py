@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockflow.functions.dates import DateSpan
-from stockflow.operators import backtests
+from stockflow.operators import continuation
 from stockflow.operators.replay import MOVEMENTS
 from stockflow.operators.requests import requested_per_day
 from stockflow.schemas import LEDGER, Table
@@ -47,13 +47,14 @@ def extend_ledger(
         return extension.read_slice(span)
 
     demand = stage(requested_per_day(tables.events, DateSpan(months[0].start, end)), "new-demand")
-    state = backtests.closing_state(tables.ledger, tables.skus, span)
+    state = continuation.closing_state(tables.ledger, tables.skus, span)
     for month in months:
         if month.start > start:
             eve = month.start - timedelta(days=1)
             state = spark.read.schema(state.schema).parquet(f"{states.path}/{eve}")
         folder = extension.period_folder(month.start.replace(day=1))
-        backtests.continue_ledger(state, demand, month).write.mode("overwrite").parquet(folder.path)
-        closing = backtests.state_after(state, extension.read_slice(month))
+        movements = continuation.continue_ledger(state, demand, month)
+        movements.write.mode("overwrite").parquet(folder.path)
+        closing = continuation.state_after(state, extension.read_slice(month))
         closing.write.mode("overwrite").parquet(f"{states.path}/{month.end}")
     return extension.read_slice(span)

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import backtests, budgeting
+from stockflow.operators import backtests, capital_policy, scenarios
 from stockflow.operators.actions import by_impact
 from stockflow.operators.policy import not_orderable
 from stockflow.schemas import LEDGER
@@ -54,13 +54,13 @@ def replay_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service level against capital held, over a grid of safety factors and review periods."""
     tables = Warehouse(spark, data_dir)
-    return backtests.policy_sweep(tables.demand, tables.skus)
+    return scenarios.policy_sweep(tables.demand, tables.skus)
 
 
 def smallest_safety_factor(spark: SparkSession, data_dir: str, target_pct: float = 95) -> DataFrame:
     """Per SKU, the smallest safety factor whose backtest meets a target share of demand."""
     tables = Warehouse(spark, data_dir)
-    return backtests.smallest_safety_factor(tables.demand, tables.skus, target_pct)
+    return scenarios.smallest_safety_factor(tables.demand, tables.skus, target_pct)
 
 
 def rolling_policy_backtest(
@@ -71,7 +71,7 @@ def rolling_policy_backtest(
 ) -> DataFrame:
     """What never revising the policy costs, against resetting it every four weeks."""
     tables = Warehouse(spark, data_dir)
-    return backtests.rolling_policy_backtest(tables.demand, tables.skus, revision_days, settings)
+    return scenarios.rolling_policy_backtest(tables.demand, tables.skus, revision_days, settings)
 
 
 def slow_supplier_backtest(
@@ -79,7 +79,7 @@ def slow_supplier_backtest(
 ) -> DataFrame:
     """The margin lost per supplier if every delivery took as long as its terms allow."""
     tables = Warehouse(spark, data_dir)
-    return backtests.slow_supplier_backtest(
+    return scenarios.slow_supplier_backtest(
         tables.demand, tables.skus, tables.supplier_terms, settings
     )
 
@@ -89,4 +89,4 @@ def capital_constrained_policy(
 ) -> DataFrame:
     """Levels for all SKUs together that lose the least margin under one cap on stock value."""
     tables = Warehouse(spark, data_dir)
-    return budgeting.capital_constrained_policy(tables.demand, tables.skus, cap)
+    return capital_policy.capital_constrained_policy(tables.demand, tables.skus, cap)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.dates import month_of
+from stockflow.functions.dates import date_literal, is_among, month_of
 from stockflow.operators import cleaning, merging
 from stockflow.schemas import LEDGER
 from stockflow.sources.stored_table import StoredTable
@@ -39,7 +39,9 @@ class MonthlyLoad:
     def run(self, ledger: DataFrame, until: date | None = None) -> list[date]:
         """Store the unfinished months that begin by ``until``, and return them."""
         month = month_of("date")
-        pending = ledger.where(~month.isin(self.finished_months()) & (month <= (until or date.max)))
+        pending = ledger.where(~is_among(month, self.finished_months()))
+        if until:
+            pending = pending.where(month <= date_literal(until))
         incoming = StoredTable(self._spark, f"{self._output_dir}/incoming/{uuid.uuid4()}", LEDGER)
         incoming.replace(pending)
         months = incoming.stored_periods()
@@ -55,7 +57,7 @@ class MonthlyLoad:
 
     def read(self) -> DataFrame:
         """The rows of the finished months."""
-        return self._table.read(F.col(LEDGER.period).isin(self.finished_months()))
+        return self._table.read(is_among(F.col(LEDGER.period), self.finished_months()))
 
 
 def load_ledger_by_month(

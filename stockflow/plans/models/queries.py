@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import demand_profiles, forecasts, risk, segments
+from stockflow.operators import (
+    demand_profiles,
+    forecasts,
+    lookalikes,
+    pooled_forecast,
+    risk,
+    segments,
+)
 from stockflow.sources.warehouse import Warehouse
 
 
@@ -25,13 +32,13 @@ def smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
     """A daily forecast learnt across all SKUs, tested on the last weeks against a flat mean."""
-    return forecasts.demand_forecast(Warehouse(spark, data_dir).demand, horizon)
+    return pooled_forecast.demand_forecast(Warehouse(spark, data_dir).demand, horizon)
 
 
 def new_sku_demand_estimate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Demand for SKUs with little history, from the most similar established ones."""
     tables = Warehouse(spark, data_dir)
-    return forecasts.new_sku_demand_estimate(tables.demand, tables.skus, k)
+    return lookalikes.new_sku_demand_estimate(tables.demand, tables.skus, k)
 
 
 def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

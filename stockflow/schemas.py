@@ -22,6 +22,7 @@ UNITS = DecimalType(12, 2)
 UNIT_DIFFERENCE = DecimalType(14, 2)
 COVER = DecimalType(12, 1)
 VALUE = DecimalType(14, 2)
+SUBTOTAL = DecimalType(26, 2)
 TOTAL = DecimalType(38, 2)
 FACTOR = DecimalType(3, 2)
 

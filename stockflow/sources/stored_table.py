@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from stockflow.functions.dates import DateSpan
+from stockflow.functions.dates import DateSpan, is_among
 from stockflow.schemas import Table
 from stockflow.sources.paths import Location
 from stockflow.sources.warehouse import CATALOG_PREFIX, Warehouse, table_path
@@ -60,7 +60,7 @@ class StoredTable:
             return F.lit(True)
         periods = self._distinct_periods(rows)
         period = F.col(self.table.period)
-        dated = period.isin([start for start in periods if start])
+        dated = is_among(period, periods - {None})
         return F.when(period.isNull(), None in periods).otherwise(dated)
 
     def period_folder(self, start: date) -> Location:

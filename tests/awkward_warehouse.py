@@ -32,7 +32,10 @@ NUMBERS = [
     *("1e2", "25E-1", "2.99999999999999999999", "32768", "2147483648", "1e13", "007"),
 ]
 TERMS = [("north", 1, 3), ("south", 2, None), ("", 5, 40), ("idle", 1, 2)]
-DATES = [None, "", "pending", "0000-00-00", "2026-02-30", "31.04.2026", "2026-4-7", " 2026-04-07"]
+DATES = [
+    *(None, "", "pending", "0000-00-00", "2026-02-30", "31.04.2026"),
+    *("2026-4-7", " 2026-04-07", "0026-04-07", "31.12.9999"),
+]
 
 
 def build(folder: Path, seed: int = 0) -> None:

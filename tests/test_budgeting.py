@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from stockflow.operators import backtests, budgeting
-from stockflow.operators.replay import Replay, sku_series
+from stockflow.operators import budgeting, capital_policy
+from stockflow.operators.replay import Replay, fixed_levels, sku_series
 from stockflow.schemas import LEDGER, SKUS, VALUE, Table, fields
 from stockflow.sources.warehouse import Warehouse
 from stockflow.sources.workspace import checkpoint
@@ -59,7 +59,7 @@ def test_no_choice_within_the_cap_is_better_by_more_than_one_step(spark, cap):
         for _ in range(6)
     ]
     options = frame(spark, OPTIONS, [(f"S{n}", *o) for n, menu in enumerate(menus) for o in menu])
-    chosen = rows_of(budgeting.choose_within_cap(options, Decimal(cap)))
+    chosen = rows_of(capital_policy.choose_within_cap(options, Decimal(cap)))
     assert all(row[1:3] in menu for row, menu in zip(chosen, menus, strict=True))
     held, lost = (sum(row[column] for row in chosen) for column in (1, 2))
     outcomes = [tuple(map(sum, zip(*choice))) for choice in product(*menus)]
@@ -70,13 +70,13 @@ def test_no_choice_within_the_cap_is_better_by_more_than_one_step(spark, cap):
 
 def test_a_cap_below_the_cheapest_options_is_refused(spark):
     with pytest.raises(ValueError, match="more than the cap"):
-        budgeting.choose_within_cap(frame(spark, OPTIONS, [("A", 5, 0)]), Decimal(4))
+        capital_policy.choose_within_cap(frame(spark, OPTIONS, [("A", 5, 0)]), Decimal(4))
 
 
 @pytest.mark.parametrize("folder", ["sample", "awkward"])
 def test_the_same_capital_shared_out_afresh_loses_less(spark, request, folder):
     tables = Warehouse(spark, request.getfixturevalue(folder))
-    chosen = checkpoint(budgeting.capital_constrained_policy(tables.demand, tables.skus))
+    chosen = checkpoint(capital_policy.capital_constrained_policy(tables.demand, tables.skus))
     names = ("stock_value", "standard_stock_value", "lost_margin", "standard_lost_margin")
     held, standard_held, lost, standard_lost = chosen.agg(*map(F.sum, names)).first()
     assert held <= standard_held == chosen.first().capital_cap
@@ -84,7 +84,7 @@ def test_the_same_capital_shared_out_afresh_loses_less(spark, request, folder):
 
     series = sku_series(tables.demand, tables.skus)
     assert rows_of(chosen, "sku_id") == rows_of(series, "sku_id")
-    replayed = Replay(backtests.fixed_levels()).totals(
+    replayed = Replay(fixed_levels()).totals(
         series.join(chosen, "sku_id"), "unit_cost", "unit_price", "stock_value", "lost_margin"
     )
     errors = replayed.agg(
@@ -96,4 +96,4 @@ def test_the_same_capital_shared_out_afresh_loses_less(spark, request, folder):
 
 def test_an_empty_catalogue_needs_no_capital(spark, empty):
     tables = Warehouse(spark, empty)
-    assert budgeting.capital_constrained_policy(tables.demand, tables.skus).isEmpty()
+    assert capital_policy.capital_constrained_policy(tables.demand, tables.skus).isEmpty()

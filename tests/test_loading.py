@@ -259,8 +259,9 @@ def test_a_monthly_load_reports_the_months_finished_so_far(spark, awkward, tmp_p
     def months(until):
         return rows_of(load_ledger_by_month(spark, awkward, str(tmp_path), until))
 
-    march, everything = months(date(2026, 3, 31)), months(None)
-    assert len(everything) == 3 and everything[:1] == march
+    until_march, everything = months(date(2026, 3, 31)), months(None)
+    assert [row[0] for row in everything[1:3]] == [date(2026, 3, 1), date(2026, 4, 1)]
+    assert len(everything) == 5 and everything[:2] == until_march
 
 
 def test_a_table_is_never_copied_onto_itself(spark, tmp_path):

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.operators import forecasts, risk, segments
+from stockflow.operators import risk, segments
+from stockflow.operators.pooled_forecast import demand_forecast
 from stockflow.plans.models import queries
 from stockflow.schemas import LEDGER, SKUS
 from stockflow.sources.warehouse import Warehouse
@@ -62,8 +63,8 @@ def test_the_forecast_ignores_held_out_demand_and_partitioning(spark, sample, as
     is_held_out = F.datediff(F.lit(demand.agg(F.max("date")).first()[0]), "date") < 28
     altered = demand.withColumn("demand_units", demand.demand_units + is_held_out.cast("int") * 99)
     columns = ("sku_id", "date", "forecast_units")
-    assert rows_of(forecasts.demand_forecast(altered.repartition(5)), *columns) == rows_of(
-        forecasts.demand_forecast(demand), *columns
+    assert rows_of(demand_forecast(altered.repartition(5)), *columns) == rows_of(
+        demand_forecast(demand), *columns
     )
 
 
