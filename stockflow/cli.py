@@ -42,6 +42,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job."""
     parser = argparse.ArgumentParser("stockflow", description="Inventory analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -59,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a job and show or save its result; return the exit status."""
     options = vars(build_parser().parse_args(argv))
     job = jobs()[options["job"]]
     try:

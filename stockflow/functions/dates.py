@@ -51,6 +51,7 @@ def date_literal(day: date | None) -> Column:
 
 
 def is_among(day: Column, days: Iterable[date]) -> Column:
+    """``isin`` for dates that came from the data."""
     return day.isin([date_literal(each) for each in days])
 
 

@@ -24,10 +24,12 @@ def is_serialised() -> Column:
 
 
 def stock_class() -> Column:
+    """The tracking type, with every odd spelling read as bulk."""
     return F.when(is_serialised(), SERIALISED).otherwise(BULK)
 
 
 def unit_margin() -> Column:
+    """What one lost sale costs; negative for an item sold below cost."""
     return F.col("unit_price") - F.col("unit_cost")
 
 
@@ -37,10 +39,12 @@ def target_cover_days(review_period: int) -> Column:
 
 
 def stocked_out() -> Column:
+    """Whether the row is flagged as having lost demand."""
     return F.col("is_stockout") == 1
 
 
 def overstocked() -> Column:
+    """Whether the row is flagged as holding too much."""
     return F.col("is_overstock") == 1
 
 

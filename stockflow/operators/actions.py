@@ -68,6 +68,7 @@ def action_list(ledger: DataFrame, skus: DataFrame) -> DataFrame:
 
 
 def by_impact(listed: DataFrame) -> DataFrame:
+    """A list in its ranked order."""
     return sort_by_value(listed, "impact_value", "sku_id")
 
 
@@ -88,10 +89,12 @@ def sku_status(
 
 
 def top_stockout_days(ledger: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` stockout days that lost the most margin."""
     return _top_days(ledger, stocked_out(), "stockout_units", "lost_sales_value", k)
 
 
 def top_overstock_days(ledger: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` overstock days that tied up the most capital."""
     return _top_days(ledger, overstocked(), "overstock_units", "overstock_value", k)
 
 

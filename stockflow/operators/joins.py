@@ -31,6 +31,7 @@ def drop_orphans(rows: DataFrame, skus: DataFrame) -> DataFrame:
 
 
 def skus_of_class(skus: DataFrame, tracking_type: str) -> DataFrame:
+    """The SKUs with exactly this tracking type."""
     return skus.where(F.col("tracking_type") == tracking_type)
 
 

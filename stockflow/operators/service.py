@@ -47,6 +47,7 @@ def service_level(ledger: DataFrame) -> DataFrame:
 
 
 def service_level_by_sku(ledger: DataFrame) -> DataFrame:
+    """Per SKU, the percentage of demand that was sold from stock, and that demand."""
     return sku_totals(ledger).select(
         "sku_id",
         rounded_percent("units_sold", "demand_units").alias("service_level_pct"),
@@ -60,10 +61,12 @@ def worst_served_skus(ledger: DataFrame, k: int = 10) -> DataFrame:
 
 
 def lost_sales_by_sku(ledger: DataFrame) -> DataFrame:
+    """Per SKU, the margin ``lost`` over all its days, as a whole number."""
     return sku_totals(ledger).select("sku_id", round_half_up("lost_sales_value").alias("lost"))
 
 
 def top_lost_sales(ledger: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` SKUs that lost the most margin."""
     return top_k(lost_sales_by_sku(ledger), "lost", k, "sku_id")
 
 

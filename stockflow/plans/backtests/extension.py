@@ -13,7 +13,7 @@ from stockflow.schemas import LEDGER, Table
 from stockflow.sources.paths import Location
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse
-from stockflow.sources.workspace import new_folder, stage
+from stockflow.sources.workspace import discarding_stages, new_folder, stage
 
 EXTENSION = Table(
     name="extended_ledger",
@@ -23,6 +23,7 @@ EXTENSION = Table(
 )
 
 
+@discarding_stages()
 def extend_ledger(
     spark: SparkSession,
     data_dir: str,

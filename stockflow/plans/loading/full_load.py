@@ -14,9 +14,10 @@ from stockflow.sources import csv_files
 from stockflow.sources.csv_files import DeliveryError
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse, write_report
-from stockflow.sources.workspace import concurrently, new_folder, stage
+from stockflow.sources.workspace import concurrently, discarding_stages, new_folder, stage
 
 
+@discarding_stages()
 def clean_and_load(
     spark: SparkSession, csv_dir: str, output_dir: str, date_formats: Sequence[str] = ()
 ) -> DataFrame:
@@ -28,6 +29,7 @@ def clean_and_load(
     return validation.row_counts(Warehouse(spark, output_dir).star)
 
 
+@discarding_stages()
 def files_to_action_list(
     spark: SparkSession, csv_dir: str, output_dir: str, date_formats: Sequence[str] = ()
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def files_to_action_list(
     return actions.by_impact(write_report(listed, output_dir, "action_list"))
 
 
+@discarding_stages()
 def land_delivery(
     spark: SparkSession, csv_dir: str, data_dir: str, date_formats: Sequence[str] = ()
 ) -> DataFrame:
@@ -67,6 +70,7 @@ def strict_load_gate(
     return report
 
 
+@discarding_stages()
 def load_lines(delivery: dict[StarTable, DataFrame], output_dir: str) -> None:
     """Clean lines, check the result, and replace the tables and their quarantine.
 

@@ -14,7 +14,7 @@ from stockflow.plans.loading.full_load import require_constraints
 from stockflow.schemas import DEMAND, LEDGER, SKUS, StarTable, Table, fields
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse, write_report
-from stockflow.sources.workspace import checkpoint, new_folder, stage
+from stockflow.sources.workspace import checkpoint, discarding_stages, new_folder, stage
 
 STAGED_DEMAND = Table(
     name="staged_demand",
@@ -64,6 +64,7 @@ def append_demand(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return merging.staging_overlap(staging.read())
 
 
+@discarding_stages()
 def merge(stored: StoredTable, delivered: DataFrame) -> DataFrame:
     """Merge typed rows into a table, and return their keys with their ``merge_action``."""
     stored.recover()

@@ -11,7 +11,7 @@ from stockflow.operators import cleaning, merging
 from stockflow.schemas import LEDGER
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse
-from stockflow.sources.workspace import new_folder, stage
+from stockflow.sources.workspace import discarding_stages, new_folder, stage
 
 FINISHED_MARKER = "_FINISHED"
 
@@ -60,6 +60,7 @@ class MonthlyLoad:
         return self._table.read(is_among(F.col(LEDGER.period), self.finished_months()))
 
 
+@discarding_stages()
 def load_ledger_by_month(
     spark: SparkSession, data_dir: str, output_dir: str, until: date | None = None
 ) -> DataFrame:
@@ -69,6 +70,7 @@ def load_ledger_by_month(
     return merging.ledger_months(load.read())
 
 
+@discarding_stages()
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.sources.paths import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+_own_stages: ContextVar[list["_Stage"]] = ContextVar("own_stages")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without."""
@@ -39,15 +45,41 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for many rows, or when later steps read a part."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _Stage(rows.sparkSession, label)
+    _own_stages.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def discarding_stages() -> Iterator[None]:
+    """Afterwards remove the folders that :func:`stage` has made meanwhile, and no others.
+
+    For work that ends in written tables; a DataFrame over staged rows must not outlive it.
+    """
+    token = _own_stages.set([])
+    try:
+        yield
+    finally:
+        made = _own_stages.get()
+        _own_stages.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def concurrently(step: Callable, arguments: Iterable[tuple]) -> list:
     """``[step(*each) for each in arguments]``, the steps' Spark jobs sharing the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         in_thread = inheritable_thread_target(SparkSession.active())
-        running = [pool.submit(in_thread(step), *each) for each in arguments]
+        running = [pool.submit(copy_context().run, in_thread(step), *each) for each in arguments]
         return [job.result() for job in running]
+
+
+class _Stage(Location):
+    """A folder with a fresh random name, and so the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__(spark, new_folder(spark, label))
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)

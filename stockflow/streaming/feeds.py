@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from stockflow.schemas import Table, text_fields
 from stockflow.sources.csv_files import READ_OPTIONS
 from stockflow.sources.stored_table import StoredTable
+from stockflow.sources.workspace import discarding_stages
 
 BATCH_BYTES = 64 * 1024**3
 
@@ -53,6 +54,7 @@ def for_each_batch(
     spark = stream.sparkSession
     progress = f"{output_dir}/progress/{name}"
 
+    @discarding_stages()
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{progress}/batch")
         handle(spark.read.schema(batch.schema).parquet(f"{progress}/batch"), batch_id)

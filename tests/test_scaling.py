@@ -12,6 +12,7 @@ from stockflow.operators import cleaning, requests
 from stockflow.operators.backtests import build_ledger
 from stockflow.operators.ordered import OrderedBlocks
 from stockflow.schemas import DEMAND, LEDGER
+from stockflow.sources import workspace
 from stockflow.sources.warehouse import Warehouse
 from stockflow.sources.workspace import shared_folder
 from tests.support import day, frame, plan_of, rows_of
@@ -116,6 +117,16 @@ def test_one_repeated_key_is_rejected_by_many_tasks(spark, as_on_a_cluster):
     assert largest_partition_share(rejected) < 0.45
 
 
+def test_only_what_was_staged_within_the_scope_is_discarded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    earlier = workspace.stage(spark.range(3), "earlier")
+    with pytest.raises(OSError), workspace.discarding_stages():
+        workspace.concurrently(workspace.stage, [(earlier, "a"), (earlier, "b")])
+        assert len(list(tmp_path.iterdir())) == 3
+        raise OSError("the job failed")
+    assert len(list(tmp_path.iterdir())) == 1 and earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stockflow.schemas import EVENTS, LEDGER, SKUS
-from stockflow.streaming import alerts, demand_files, exposure, feeds, jobs
+from stockflow.sources.stored_table import StoredTable
+from stockflow.streaming import alerts, demand, demand_files, exposure, feeds, jobs
+from stockflow.streaming.events import new_requests
 from tests.support import day, rows_of, store
 
 
@@ -65,6 +67,21 @@ def test_daily_demand_counts_late_requests_and_no_repeats(spark, folders, crash_
     assert run() == [("A", day(1), 2, 5, 3), ("A", day(400), 1, 1, 1)]
 
 
+def test_a_stream_with_an_interval_picks_up_files_as_they_land(spark, folders):
+    landing, data, output = folders
+    requests = new_requests(feeds.parquet_feed(spark, str(landing), EVENTS))
+    running = demand.keep_daily_demand(requests, str(output), interval="1 second")
+    try:
+        for number in (1, 2):
+            store(data, EVENTS, [event(number, "A", 1, 2)], "next")
+            (data / "next.parquet").rename(landing / f"{number}.parquet")
+            running.processAllAvailable()
+            daily = StoredTable(spark, str(output), demand.DAILY_DEMAND).read()
+            assert rows_of(daily, "request_count") == [(number,)]
+    finally:
+        running.stop()
+
+
 def test_a_repeat_of_a_forgotten_event_still_counts_once(spark, folders):
     landing, _, output = folders
     for name, ids in {"a": [1, 1, 1], "b": [50], "c": [60], "d": [1, 50, 59, 60]}.items():
