@@ -14,6 +14,7 @@ from stockflow.sources.paths import Location
 from stockflow.sources.warehouse import CATALOG_PREFIX, Warehouse, table_path
 
 _KEEP = "_keep"
+_REPLACING = "replacing"
 _PENDING = "pending"
 _PUBLISHED = "published"
 
@@ -22,15 +23,16 @@ class StoredTable:
     """A table under ``root`` that has one writer at a time.
 
     A dated table has a folder per month or week, so reads and merges skip other periods.
-    Files hold sorted, disjoint key ranges, so Parquet statistics skip other SKUs.
+    Files hold sorted, disjoint key ranges, so Parquet statistics skip other SKUs. A ``journal``
+    folder beside the table records whether its last write ran to the end.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: Table) -> None:
         self.spark = spark
         self.table = table
         self.location = Location(spark, table_path(root, table.name))
-        self._staged_rows = f"{root}/merges/{table.name}/rows"
-        self._status = Location(spark, f"{root}/merges/{table.name}/status")
+        self._staged_rows = f"{root}/journal/{table.name}/rows"
+        self._status = Location(spark, f"{root}/journal/{table.name}/status")
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The stored rows; none before the first write. ``where`` may use the period column."""
@@ -73,9 +75,9 @@ class StoredTable:
         return [date.fromisoformat(match[1]) for match in matches]
 
     def is_written(self) -> bool:
-        """Whether the table was written to the end, after finishing any interrupted merge."""
+        """Whether the table is there in full, after finishing any interrupted merge."""
         self.recover()
-        return (self.location / "_SUCCESS").exists()
+        return self.location.exists() and not self._is_in_state(_REPLACING)
 
     def copy_from(self, source: Warehouse) -> None:
         """Replace the table with the one of the same name in another data folder."""
@@ -87,8 +89,10 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not come from the table, the whole table."""
-        self.recover()
-        self._writer(rows).save(mode="overwrite", partitionOverwriteMode="static")
+        writer = self._writer(rows)
+        self._status.write_text(_REPLACING)
+        writer.save(mode="overwrite", partitionOverwriteMode="static")
+        self._status.write_text(_PUBLISHED)
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not come from the table, the whole of their periods."""
@@ -105,10 +109,11 @@ class StoredTable:
         Rows for which ``keep`` is not true are removed. ``changes`` is read more than once, so
         pass it stored or checkpointed.
         """
-        self.recover()
-        if not self.location.exists():
+        if not self.is_written():
             self.replace(changes if keep is None else changes.where(keep))
             return
+        if self.table.dated_by and any(name.endswith(".parquet") for name in self.location.names()):
+            raise ValueError(f"{self.location.path} is not laid out by period: merge into a copy")
         key = F.struct(*self.table.key).alias("_key")
         others = (
             self.read(self.periods_of(changes))
@@ -132,9 +137,12 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a merge that stopped while it was rewriting the table."""
-        if self._status.exists() and self._status.read_text() == _PENDING:
+        if self._is_in_state(_PENDING):
             self._publish(may_remove=True)
 
+    def _is_in_state(self, state: str) -> bool:
+        return self._status.exists() and self._status.read_text() == state
+
     def _publish(self, may_remove: bool) -> None:
         schema = StructType(list(self.table.schema)).add(_KEEP, "boolean")
         staged = self.spark.read.schema(schema).parquet(self._staged_rows)

@@ -6,9 +6,10 @@ from tests.support import rows_of
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_the_help_lists_every_job():
-    listing = build_parser().format_help()
-    assert all(name in listing for name in jobs())
+def test_the_help_says_what_every_job_does():
+    listing = "".join(build_parser().format_help().split())
+    for name, job in jobs().items():
+        assert name + "".join(job.__doc__.splitlines()[0].split()) in listing
 
 
 def test_policy_constants_become_options(spark, sample, tmp_path):

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import DateSpan
@@ -264,12 +265,25 @@ def test_a_monthly_load_reports_the_months_finished_so_far(spark, awkward, tmp_p
     assert len(everything) == 5 and everything[:2] == until_march
 
 
-def test_a_table_is_never_copied_onto_itself(spark, tmp_path):
-    store(tmp_path, SKUS, [("A",)])
-    store(tmp_path, SKUS.raw, [(1, "B")])
+def test_a_table_in_another_layout_is_not_changed_in_place(spark, tmp_path):
+    store(tmp_path, DEMAND, [("A", day(1), 1)])
+    original = files_in(tmp_path)
+    stored = StoredTable(spark, f"file://{tmp_path}/", DEMAND)
     with pytest.raises(ValueError, match="onto itself"):
-        merges.upsert_skus(spark, str(tmp_path), f"file://{tmp_path}/")
-    assert listed(Warehouse(spark, str(tmp_path)).skus, "sku_id") == [("A",)]
+        stored.copy_from(Warehouse(spark, str(tmp_path)))
+    with pytest.raises(ValueError, match="not laid out by period"):
+        stored.upsert(frame(spark, DEMAND, [("A", day(1), 2)]))
+    assert files_in(tmp_path) == original
+
+
+def test_a_copy_that_failed_does_not_count_as_written(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), DEMAND)
+    rows = frame(spark, DEMAND, [("A", day(1), 1)])
+    stored.replace(rows)
+    assert stored.is_written()
+    with pytest.raises(SparkRuntimeException, match="the disk went away"):
+        stored.replace(rows.repartition(2).withColumn("date", F.raise_error("the disk went away")))
+    assert not stored.is_written()
 
 
 def test_a_merge_that_dies_while_rewriting_a_month_loses_nothing(spark, tmp_path, monkeypatch):
