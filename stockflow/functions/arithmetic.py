@@ -91,6 +91,20 @@ def sum_over_days(amount: Column | str) -> Column:
     return hundredths.cast(DecimalType(19, 0)) * F.lit(Decimal("0.01"))
 
 
+def sum_of_products(left: Column | str, right: Column | str) -> Column:
+    """The exact sum of the products of two int columns, which may not fit a long.
+
+    The upper and lower halves of the products are summed apart, again to avoid wide decimals.
+    """
+    product = as_column(left).cast("long") * as_column(right)
+    upper, lower = F.sum(F.shiftright(product, 32)), F.sum(product.bitwiseAND(2**32 - 1))
+    return upper.cast(DecimalType(19, 0)) * 2**32 + lower
+
+
+def sum_of_squares(value: Column | str) -> Column:
+    return sum_of_products(value, value)
+
+
 def square(value: Column | str) -> Column:
     """The square of an integer, in a type that is wide enough to be summed."""
     value = as_column(value).cast("long")

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAYS_PER_YEAR = 365
+BLOCK_DAYS = 64
 
 
 @dataclass(frozen=True)
@@ -68,3 +69,17 @@ def week_of(day: Column | str) -> Column:
 def days_spanned(first: Column | str, last: Column | str) -> Column:
     """The number of days from ``first`` to ``last``, both included."""
     return F.datediff(last, first) + 1
+
+
+def day_block(day: Column | str) -> Column:
+    """The first of the BLOCK_DAYS days, counted from 1970, among which a day falls."""
+    return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS)))
+
+
+def days_present(day: Column | str) -> Column:
+    """An aggregate over one :func:`day_block`: a long with a bit for each day that occurs.
+
+    It answers which days a SKU has while shuffling one row per block instead of one per day.
+    """
+    position = F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS))
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), position))

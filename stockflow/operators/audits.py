@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.arithmetic import priced
+from stockflow.functions.dates import BLOCK_DAYS, day_block, days_present
 from stockflow.functions.windows import by_day
 from stockflow.operators.joins import with_sku_attributes
 from stockflow.schemas import UNIT_DIFFERENCE
@@ -67,8 +68,22 @@ def reconcile_demand(demand: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def series_gaps(facts: DataFrame) -> DataFrame:
     """The runs of missing days between two rows of a SKU."""
-    following = F.lead("date").over(by_day())
-    return facts.select(
+    present, offsets = F.col("present"), F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))
+
+    def days_of(bits: Column) -> Column:
+        positions = F.filter(offsets, lambda day: F.getbit(bits, day) == 1)
+        return F.transform(positions, lambda day: F.date_add("block", day))
+
+    # A stretch of days begins where the day before is absent, and ends where the next one is.
+    firsts = days_of(present.bitwiseAND(F.bitwise_not(F.shiftleft(present, 1))))
+    lasts = days_of(present.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(present, 1))))
+    stretches = (
+        facts.groupBy("sku_id", day_block("date").alias("block"))
+        .agg(days_present("date").alias("present"))
+        .select("sku_id", F.inline(F.arrays_zip(firsts, lasts)).alias("first_date", "date"))
+    )
+    following = F.lead("first_date").over(by_day())
+    return stretches.select(
         "sku_id",
         F.date_add("date", 1).alias("gap_start"),
         F.date_sub(following, 1).alias("gap_end"),

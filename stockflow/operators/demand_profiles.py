@@ -17,6 +17,8 @@ from stockflow.functions.arithmetic import (
     safe_ratio,
     spread,
     square,
+    sum_of_products,
+    sum_of_squares,
 )
 from stockflow.functions.dates import DAYS_PER_YEAR, DateSpan
 from stockflow.functions.stock import overstocked, planned_demand, stocked_out, weekly_wave
@@ -61,7 +63,7 @@ def demand_pattern_classes(demand: DataFrame) -> DataFrame:
         series_days().cast("long").alias("days"),
         F.count_if(F.col("demand_units") > 0).alias("demand_days"),
         F.sum("demand_units").cast(WIDE_INTEGER).alias("units"),
-        F.sum(square("demand_units")).alias("squares"),
+        sum_of_squares("demand_units").alias("squares"),
     )
     scatter = spread("demand_days", "units", "squares")
     units_squared = F.col("units") * F.col("units")
@@ -192,8 +194,8 @@ def _centred_products(demand: DataFrame, min_days: int) -> DataFrame:
             F.min("date").alias("first_date"),
             series_days().cast("long").alias("days"),
             F.sum(units).cast(WIDE_INTEGER).alias("units"),
-            F.sum(square(units)).alias("squares"),
-            F.sum((units.cast("long") * F.unix_date("date")).cast(WIDE_INTEGER)).alias("dated"),
+            sum_of_squares(units).alias("squares"),
+            sum_of_products(units, F.unix_date("date")).alias("dated"),
             F.sum(units * weekly_wave("date")).alias("waved"),
         )
         .where(F.col("days") >= min_days)

@@ -13,7 +13,7 @@ from stockflow.functions.arithmetic import (
     round_half_up,
     rounded_percent,
     spread,
-    square,
+    sum_of_squares,
     sum_over_days,
     total,
 )
@@ -123,7 +123,7 @@ def abc_summary(ledger: DataFrame, skus: DataFrame, cuts: ClassCuts = PARETO_CUT
 def abc_xyz_classes(ledger: DataFrame, skus: DataFrame, cuts: ClassCuts = PARETO_CUTS) -> DataFrame:
     """The revenue class beside the steadiness of demand: X up to a variation of 0.5, Y up to 1."""
     demand = F.sum("demand_units")
-    scatter = spread(F.count("demand_units"), demand, F.sum(square("demand_units")))
+    scatter = spread(F.count("demand_units"), demand, sum_of_squares("demand_units"))
     positive_demand = F.when(demand > 0, demand).cast(WIDE_INTEGER)
     moments = [positive_demand.alias("demand"), scatter.alias("scatter")]
     per_sku = checkpoint(revenue_by_sku(ledger, skus, also=moments))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.arithmetic import WIDE_INTEGER, deviation, square
+from stockflow.functions.arithmetic import WIDE_INTEGER, deviation, square, sum_of_squares
 from stockflow.functions.dates import DateSpan, days_spanned
 from stockflow.functions.stock import MIN_POLICY_DEMAND
 from stockflow.functions.windows import by_day, by_day_number, trailing_sum
@@ -56,7 +56,7 @@ def demand_moments(
     inward = Window.partitionBy("sku_id").orderBy(F.desc("date") if from_end else F.asc("date"))
     in_window = F.abs(F.datediff("date", F.first("date").over(inward))) < days
     length = F.least(series_days(), F.lit(days))
-    mean, sd = policy_moments(length, F.sum("units"), F.sum(square("units")))
+    mean, sd = policy_moments(length, F.sum("units"), sum_of_squares("units"))
     return (
         demand.withColumn("place", F.row_number().over(inward))
         .where(F.col("place") <= days)

@@ -1,13 +1,13 @@
 """Key, not-null and foreign key rules, and profiles that show whether a copy is faithful."""
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stockflow.functions.arithmetic import decimal_total, total
+from stockflow.functions.dates import day_block, days_present
 from stockflow.functions.parsing import is_filled
 from stockflow.operators.cleaning import BAD_DATE, BAD_DEMAND, NULL_SKU, UNKNOWN_SKU
 from stockflow.operators.joins import distinct_skus, stacked
@@ -97,23 +97,24 @@ def _line_violations(keys: DataFrame, table: StarTable) -> DataFrame:
 
 
 def _row_violations(rows: DataFrame, table: StarTable, known: DataFrame) -> DataFrame:
-    mandatory = [*table.key, *table.not_null]
-    keys = rows.groupBy(*table.key).agg(
+    nulls = {f"null_{name}": F.col(name).isNull() for name in (*table.key, *table.not_null)}
+    if table.is_fact:
+        groups = rows.groupBy("sku_id", day_block("date"))
+        repeats = F.count("date") - F.bit_count(days_present("date"))
+    else:
+        groups, repeats = rows.groupBy("sku_id"), F.count("*") - 1
+    counts = groups.agg(
         F.count("*").alias("row_count"),
-        *(F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in mandatory),
-    )
-    has_key = reduce(Column.__and__, (F.col(name).isNotNull() for name in table.key))
-    rules = {f"null_{name}": F.col(f"null_{name}") for name in mandatory}
-    rules[DUPLICATE_KEY] = F.when(has_key, F.col("row_count") - 1)
-    if not table.is_fact:
-        return _totals_by_rule(keys, table.name, rules)
-    per_sku = keys.groupBy("sku_id").agg(
-        F.sum("row_count").alias("row_count"),
-        *(F.sum(count).alias(rule) for rule, count in rules.items()),
+        repeats.alias("repeats"),
+        *(F.count_if(is_null).alias(rule) for rule, is_null in nulls.items()),
     )
-    orphans = F.when(F.col("sku_id").isNotNull() & F.col("known").isNull(), F.col("row_count"))
-    rules = {rule: F.col(rule) for rule in rules} | {UNKNOWN_SKU: orphans}
-    return _totals_by_rule(per_sku.join(known, "sku_id", "left"), table.name, rules)
+    has_id = F.col("sku_id").isNotNull()
+    rules = {rule: F.col(rule) for rule in nulls}
+    rules[DUPLICATE_KEY] = F.when(has_id, F.col("repeats"))
+    if table.is_fact:
+        counts = counts.join(known, "sku_id", "left")
+        rules[UNKNOWN_SKU] = F.when(has_id & F.col("known").isNull(), F.col("row_count"))
+    return _totals_by_rule(counts, table.name, rules)
 
 
 def _totals_by_rule(rows: DataFrame, table_name: str, rules: dict[str, Column]) -> DataFrame:

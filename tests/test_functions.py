@@ -89,6 +89,12 @@ def test_deviation_survives_the_largest_demand(spark):
     assert spark.range(1000).agg(sd).first()[0] == (2**31 - 1) / 2
 
 
+def test_sums_of_products_are_exact_beyond_a_long(spark):
+    lowest, highest = F.lit(-(2**31)), F.lit(2**31 - 1)
+    sums = arithmetic.sum_of_squares(lowest), arithmetic.sum_of_products(lowest + 3, highest)
+    assert spark.range(9).agg(*sums).first() == (9 * 2**62, 9 * (3 - 2**31) * (2**31 - 1))
+
+
 def test_two_years_are_731_days():
     span = DateSpan.years_until(date(2026, 6, 1), 2)
     assert (span.start, span.length) == (date(2024, 6, 1), 731)

@@ -118,15 +118,17 @@ def test_a_record_with_a_surplus_field_stops_the_load_before_any_write(spark, tm
 
 
 def test_broken_constraints_are_named(spark):
+    days = [("A", day(number), 1) for number in (*range(200), *range(200), 7)]
     tables = {
         SKUS: frame(spark, SKUS, [("A",), ("A",), (None,)]),
-        DEMAND: frame(spark, DEMAND, [("A", None, 1), ("Z", day(1), None)]),
+        DEMAND: frame(spark, DEMAND, [("A", None, 1), ("Z", day(1), None), *days]),
     }
     with pytest.raises(DeliveryError) as refusal:
         full_load.require_constraints(tables)
     assert sorted(str(refusal.value).split("; ")) == [
         "dim_sku: duplicate_key in 1 rows",
         "dim_sku: null_sku_id in 1 rows",
+        "fact_daily_demand: duplicate_key in 201 rows",
         "fact_daily_demand: null_date in 1 rows",
         "fact_daily_demand: null_demand_units in 1 rows",
         "fact_daily_demand: unknown_sku in 1 rows",

@@ -1,12 +1,14 @@
 """Edge cases of the reports."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import DateSpan
-from stockflow.operators import actions, capital, demand_profiles, purchasing, service
+from stockflow.operators import actions, audits, capital, demand_profiles, purchasing, service
 from stockflow.operators.revenue_classes import with_abc_class
-from stockflow.schemas import LEDGER, SKUS
+from stockflow.schemas import DEMAND, LEDGER, SKUS
 from tests.support import day, demand_frame, frame, listed, rows_of
 
 
@@ -85,6 +87,18 @@ def test_a_receipt_on_an_order_day_belongs_to_the_order_before(spark):
     ]
 
 
+def test_gaps_are_found_across_blocks_of_days_and_before_1970(spark):
+    def on(number):
+        return date(1970, 1, 1) + timedelta(days=number)
+
+    rows = [("A", on(number), 0) for number in (-65, *range(-63, 63), *range(64, 128), 300)]
+    assert rows_of(audits.series_gaps(frame(spark, DEMAND, rows))) == [
+        ("A", on(-64), on(-64), 1),
+        ("A", on(63), on(63), 1),
+        ("A", on(128), on(299), 172),
+    ]
+
+
 def test_planned_demand_peaks_on_tuesday(spark):
     plan = {"sku_id": "A", "base_daily_demand": 10, "trend_per_year": 0, "weekly_amplitude": 0.2}
     week = demand_profiles.expected_demand(frame(spark, SKUS, [plan]), DateSpan(day(1), day(7)))
