@@ -1,12 +1,10 @@
 """Each event of a stream once, however often and however late it is delivered again."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.requests import is_request
+from stockflow.streaming.feeds import thinned
 
 
 def first_deliveries(events: DataFrame, max_disorder: str | None = None) -> DataFrame:
@@ -16,14 +14,7 @@ def first_deliveries(events: DataFrame, max_disorder: str | None = None) -> Data
     deliveries are known to trail the newest ``received_at`` by less than ``max_disorder``, such as
     ``"2 days"``, anything older must be a repeat, and only the ids of that span are kept.
     """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
-
-    # A stream is not aggregated before its shuffle, so a flood of one event would hit one task.
-    events = events.mapInArrow(thin_out, events.schema)
+    events = thinned(events)
     if max_disorder is None:
         return events.dropDuplicates(["event_id"])
     since_epoch = F.timestamp_diff("second", F.to_timestamp_ntz(F.lit("1970-01-01")), "received_at")

@@ -8,10 +8,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 from stockflow.functions.parsing import parse_day
 from stockflow.schemas import Table, fields
 from stockflow.sources.stored_table import StoredTable
-from stockflow.streaming.feeds import for_each_batch
-
-# Part of the join's saved state: it must not change between runs on one output folder.
-SALTS = 16
+from stockflow.streaming.feeds import for_each_batch, thinned
 
 EXPOSURE = Table(
     name="stockout_exposure",
@@ -29,25 +26,28 @@ EXPOSURE = Table(
 
 
 def keep_stockout_exposure(
-    requests: DataFrame, ledger_lines: DataFrame, output_dir: str, interval: str | None = None
+    requests: DataFrame,
+    ledger_lines: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    salts: int = 16,
 ) -> StreamingQuery:
     """Keep EXPOSURE from :func:`~events.new_requests` and ledger lines, whichever come first.
 
-    The streams are joined on SKU, day and a salt that splits a busy day. Distinct accounts cannot
-    be added up across batches, so each batch's matches are logged per account, and the weeks they
-    fall in are counted again from that log.
+    The join splits each SKU's day ``salts`` ways; that number is part of the saved state and must
+    not change between runs. Distinct accounts cannot be added up across batches, so each batch's
+    matches are logged per account, and the weeks they fall in are counted again from that log.
     """
     spark = requests.sparkSession
+    flagged = ledger_lines.where(F.trim("is_stockout") == "1")
     stockouts = (
-        ledger_lines.where(F.trim("is_stockout") == "1")
-        .select("sku_id", parse_day(F.col("date")).alias("date"))
-        .dropna()
+        thinned(flagged.select("sku_id", parse_day(F.col("date")).alias("date")).dropna())
         .distinct()
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     key = ["sku_id", "date", "salt"]
     matches = (
-        requests.withColumn("salt", F.pmod(F.hash("event_id"), F.lit(SALTS)))
+        requests.withColumn("salt", F.pmod(F.hash("event_id"), F.lit(salts)))
         .select(*key, "account_id", "demand_units")
         .join(stockouts, key)
     )

@@ -1,7 +1,8 @@
 """Landing folders as streams, and streams as a series of restartable batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +39,21 @@ def csv_feed(
     return records.select(*leading, F.coalesce("_corrupt_record", last).alias(last))
 
 
+def thinned(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie near each other, ahead of an exact deduplication.
+
+    Spark does not combine a stream's rows before that shuffle, so a flood of copies of one row
+    would all reach one task.
+    """
+
+    def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_per_batch, stream.schema)
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -1,10 +1,11 @@
 """The streaming jobs on landing folders.
 
-Each works off the files that have landed and returns its table. With an ``interval``, such as
-``"1 minute"``, it keeps running instead. ``max_disorder`` bounds the event ids that are
-remembered; see :func:`stockflow.streaming.events.first_deliveries`.
+Each works off the files that have landed and returns its table. ``max_disorder`` bounds the event
+ids that are remembered; see :func:`stockflow.streaming.events.first_deliveries`.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.schemas import DEMAND, EVENTS, LEDGER
@@ -12,19 +13,36 @@ from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse
 from stockflow.streaming import alerts, demand, demand_files, exposure, ledger
 from stockflow.streaming.events import first_deliveries, new_requests
-from stockflow.streaming.feeds import csv_feed, parquet_feed
+from stockflow.streaming.feeds import BATCH_BYTES, csv_feed, parquet_feed
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in its files.
+
+    Attributes:
+        interval: Keep running, with a batch this often, such as ``"1 minute"``.
+        batch_bytes: The most input that one batch takes on.
+    """
+
+    interval: str | None = None
+    batch_bytes: int = BATCH_BYTES
+
+
+CATCH_UP = Pace()
 
 
 def stream_daily_demand(
     spark: SparkSession,
     events_dir: str,
     output_dir: str,
-    interval: str | None = None,
+    pace: Pace = CATCH_UP,
     max_disorder: str | None = None,
 ) -> DataFrame:
     """Keep daily demand per SKU current from requests, despite repeats and late arrivals."""
-    requests = new_requests(parquet_feed(spark, events_dir, EVENTS), max_disorder)
-    demand.keep_daily_demand(requests, output_dir, interval).awaitTermination()
+    deliveries = parquet_feed(spark, events_dir, EVENTS, pace.batch_bytes)
+    requests = new_requests(deliveries, max_disorder)
+    demand.keep_daily_demand(requests, output_dir, pace.interval).awaitTermination()
     return StoredTable(spark, output_dir, demand.DAILY_DEMAND).read()
 
 
@@ -32,39 +50,43 @@ def stream_recent_demand(
     spark: SparkSession,
     events_dir: str,
     output_dir: str,
-    interval: str | None = None,
+    pace: Pace = CATCH_UP,
     max_disorder: str | None = None,
 ) -> DataFrame:
     """Keep each SKU's 28-day rate of demand current, in windows that advance weekly."""
-    requests = new_requests(parquet_feed(spark, events_dir, EVENTS), max_disorder)
-    demand.keep_demand_windows(requests, output_dir, interval).awaitTermination()
+    deliveries = parquet_feed(spark, events_dir, EVENTS, pace.batch_bytes)
+    requests = new_requests(deliveries, max_disorder)
+    demand.keep_demand_windows(requests, output_dir, pace.interval).awaitTermination()
     return StoredTable(spark, output_dir, demand.DEMAND_WINDOWS).read()
 
 
 def stream_load_demand(
-    spark: SparkSession, csv_dir: str, data_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession, csv_dir: str, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load demand CSV files as they land, against the item master in ``data_dir``."""
-    lines, skus = csv_feed(spark, csv_dir, DEMAND.raw), Warehouse(spark, data_dir).skus
-    demand_files.load_demand_files(lines, skus, output_dir, interval).awaitTermination()
+    lines = csv_feed(spark, csv_dir, DEMAND.raw, pace.batch_bytes)
+    skus = Warehouse(spark, data_dir).skus
+    demand_files.load_demand_files(lines, skus, output_dir, pace.interval).awaitTermination()
     return StoredTable(spark, output_dir, demand_files.LOADED_DEMAND).read()
 
 
 def stream_action_list(
-    spark: SparkSession, rows_dir: str, data_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession, rows_dir: str, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the action list current as ledger rows arrive, without rescanning the history."""
-    rows, skus = parquet_feed(spark, rows_dir, LEDGER), Warehouse(spark, data_dir).skus
-    ledger.keep_action_list(rows, skus, output_dir, interval).awaitTermination()
+    rows = parquet_feed(spark, rows_dir, LEDGER, pace.batch_bytes)
+    skus = Warehouse(spark, data_dir).skus
+    ledger.keep_action_list(rows, skus, output_dir, pace.interval).awaitTermination()
     return StoredTable(spark, output_dir, ledger.ACTION_LIST).read()
 
 
 def stream_service_level(
-    spark: SparkSession, rows_dir: str, data_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession, rows_dir: str, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep weekly service level and lost sales per category current as ledger rows arrive."""
-    rows, skus = parquet_feed(spark, rows_dir, LEDGER), Warehouse(spark, data_dir).skus
-    ledger.keep_weekly_service(rows, skus, output_dir, interval).awaitTermination()
+    rows = parquet_feed(spark, rows_dir, LEDGER, pace.batch_bytes)
+    skus = Warehouse(spark, data_dir).skus
+    ledger.keep_weekly_service(rows, skus, output_dir, pace.interval).awaitTermination()
     return StoredTable(spark, output_dir, ledger.WEEKLY_SERVICE).read()
 
 
@@ -73,13 +95,14 @@ def stream_reorder_alerts(
     events_dir: str,
     data_dir: str,
     output_dir: str,
-    interval: str | None = None,
+    pace: Pace = CATCH_UP,
     max_disorder: str | None = None,
 ) -> DataFrame:
     """Alert at the requests that take a SKU's stock to its reorder point and below zero."""
-    events = first_deliveries(parquet_feed(spark, events_dir, EVENTS), max_disorder)
+    deliveries = parquet_feed(spark, events_dir, EVENTS, pace.batch_bytes)
+    events = first_deliveries(deliveries, max_disorder)
     booked = Warehouse(spark, data_dir).ledger
-    alerts.raise_reorder_alerts(events, booked, output_dir, interval).awaitTermination()
+    alerts.raise_reorder_alerts(events, booked, output_dir, pace.interval).awaitTermination()
     return alerts.read_alerts(spark, output_dir)
 
 
@@ -88,11 +111,12 @@ def stream_stockout_exposure(
     events_dir: str,
     lines_dir: str,
     output_dir: str,
-    interval: str | None = None,
+    pace: Pace = CATCH_UP,
     max_disorder: str | None = None,
 ) -> DataFrame:
     """Match requests with delivered ledger lines to show whom each stockout day touched."""
-    requests = new_requests(parquet_feed(spark, events_dir, EVENTS), max_disorder)
-    lines = parquet_feed(spark, lines_dir, LEDGER.raw)
-    exposure.keep_stockout_exposure(requests, lines, output_dir, interval).awaitTermination()
+    deliveries = parquet_feed(spark, events_dir, EVENTS, pace.batch_bytes)
+    requests = new_requests(deliveries, max_disorder)
+    lines = parquet_feed(spark, lines_dir, LEDGER.raw, pace.batch_bytes)
+    exposure.keep_stockout_exposure(requests, lines, output_dir, pace.interval).awaitTermination()
     return StoredTable(spark, output_dir, exposure.EXPOSURE).read()

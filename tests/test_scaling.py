@@ -15,6 +15,7 @@ from stockflow.schemas import DEMAND, LEDGER
 from stockflow.sources import workspace
 from stockflow.sources.warehouse import Warehouse
 from stockflow.sources.workspace import shared_folder
+from stockflow.streaming.feeds import thinned
 from tests.support import day, frame, plan_of, rows_of
 
 # Table scans and shuffles that each job may use when nothing is small enough to broadcast.
@@ -117,6 +118,13 @@ def test_one_repeated_key_is_rejected_by_many_tasks(spark, as_on_a_cluster):
     assert largest_partition_share(rejected) < 0.45
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    mostly_null = F.when(F.col("id") < 3, F.col("id")).alias("number")
+    flood = spark.range(50_000, numPartitions=2).select(mostly_null)
+    remaining = rows_of(thinned(flood))
+    assert set(remaining) == {(None,), (0,), (1,), (2,)} and len(remaining) < 12
+
+
 def test_only_what_was_staged_within_the_scope_is_discarded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     earlier = workspace.stage(spark.range(3), "earlier")
