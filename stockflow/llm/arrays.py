@@ -27,7 +27,8 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
 def text_parts(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
     """Non-null texts in runs of at most PART_BYTES; a longer text is a run of its own."""
     for part in slices(pc.binary_length(texts).to_numpy(), PART_BYTES):
-        yield texts[part].cast(pa.large_string())
+        # A copy, because Arrow's ascii_lower returns garbage for a slice that starts past 0.
+        yield pa.concat_arrays([texts[part]]).cast(pa.large_string())
 
 
 def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:

@@ -1,10 +1,20 @@
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from stockflow.llm import arrays
+
+
+@pytest.fixture(autouse=True, scope="package")
+def small_parts() -> Iterator[None]:
+    """Have tasks cut even small batches into several parts, as they do with real ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(arrays, "PART_BYTES", 100_000)
+        yield
+
 
 @pytest.fixture
 def folder_with(tmp_path: Path) -> Callable[..., str]:

@@ -19,6 +19,12 @@ def test_bytes_of_a_sliced_array_round_trip():
     assert arrays.from_bytes(*arrays.to_bytes(values)).to_pylist() == [b"ab", b"", b"c"]
 
 
+def test_later_parts_of_a_batch_survive_arrows_string_functions():
+    texts = [f"Text {number} " * 5000 for number in range(9)]
+    parts = [pc.ascii_lower(part).to_pylist() for part in arrays.text_parts(pa.array(texts))]
+    assert len(parts) > 2 and sum(parts, []) == [text.lower() for text in texts]
+
+
 def test_memo_computes_a_word_once_and_stays_right_when_it_forgets(monkeypatch):
     computed = []
 
