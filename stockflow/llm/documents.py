@@ -28,7 +28,9 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def document_key() -> Column:
     """A join key that is never null and differs for different texts under one ``doc_id``."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # Both fields are nullable, as they are once stored; a cast would cost joins another shuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

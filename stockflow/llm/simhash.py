@@ -79,7 +79,7 @@ def drop_near_duplicates(
     key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
     rank = F.struct(F.col("document.doc_id").isNull(), "document")
     keepers = _with_components(docs, settings).groupBy("component").agg(F.min(rank).alias("first"))
-    repeats = Window.partitionBy(key).orderBy(F.col("text").isNull())
+    repeats = Window.partitionBy(key).orderBy("doc_id")
     return (
         docs.withColumn(key, document_key())
         .withColumn(copy, F.row_number().over(repeats))

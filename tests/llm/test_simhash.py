@@ -10,6 +10,7 @@ from stockflow.llm.components import connected_components
 from stockflow.llm.queries import duplicate_report
 from stockflow.llm.simhash import SimHashSettings, drop_near_duplicates, link_fingerprints
 from tests.llm.support import ODD_ROWS, assert_passes_rows_on, bag, documents, prose
+from tests.support import plan_of
 
 
 def plain_fingerprint(text):
@@ -88,10 +89,12 @@ def test_the_report_equals_brute_force(spark, folder_with, sample_rows):
     assert bag(duplicate_report(spark, folder_with(documents=documents(spark, rows)))) == expected
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, as_on_a_cluster):
     original = prose(1, 2000)
     copies = [(None, original), (2, original.upper()), (3, original + " more"), (1, original)]
     docs = documents(spark, [*ODD_ROWS, *copies * 3])
     with_words = dict.fromkeys(row for row in ODD_ROWS if (row[1] or "").strip())
     kept = [*with_words, (901, None), (1, original)]
-    assert_passes_rows_on(drop_near_duplicates(docs), docs, kept)
+    result = drop_near_duplicates(docs)
+    assert_passes_rows_on(result, docs, kept)
+    assert plan_of(result).count("Exchange hashpartitioning(document") == 2
