@@ -4,11 +4,8 @@ A posting list is a run of 64-bit maps, one per block of 64 consecutive ``doc_id
 same or a null id share a bit, which can only add candidates.
 """
 
-import re
 from collections.abc import Collection, Sequence
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +13,22 @@ from pyspark.sql import functions as F
 from stockflow.llm.trigram_queries import AND, Query
 from stockflow.sources.workspace import stage
 
+STRIP_BYTES = 4096
+
 
 def postings(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
     """The posting lists of some trigrams: ``trigram``, ``block`` and a bitmap ``members``."""
-    found = F.regexp_extract_all("text", F.lit(f"(?i)(?=({_any_of(sorted(trigrams))}))"), 1)
+    data = F.col("data")
+    # Texts are cut into overlapping strips first, so that no array of positions is huge.
     return (
-        docs.select("doc_id", F.explode(F.array_distinct(found)).alias("found"))
-        .groupBy(F.lower("found").alias("trigram"), _block().alias("block"))
+        docs.where(F.octet_length("text") >= 3)
+        .select("doc_id", F.lower("text").cast("binary").alias("data"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(data), F.lit(STRIP_BYTES))))
+        .select("doc_id", F.substring(data, F.col("start"), STRIP_BYTES + 2).alias("data"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(data))))
+        .select("doc_id", F.substring(data, F.col("start"), 3).cast("string").alias("trigram"))
+        .where(F.col("trigram").isin(sorted(trigrams)))
+        .groupBy("trigram", _block().alias("block"))
         .agg(F.bit_or(_own_bit()).alias("members"))
     )
 
@@ -57,14 +63,6 @@ def _members(query: Query | str) -> Column:
     return reduce(lambda left, right: getattr(left, combine)(right), map(_members, query.terms))
 
 
-def _any_of(strings: Sequence[str]) -> str:
-    """A pattern for sorted strings of one length that tests each shared beginning once."""
-    branches = []
-    for first, group in groupby(filter(None, strings), itemgetter(0)):
-        branches.append(re.escape(first) + _any_of([string[1:] for string in group]))
-    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
-
-
 def _block() -> Column:
     return F.expr("shiftright(coalesce(doc_id, 0L), 6)")
 

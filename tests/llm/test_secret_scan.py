@@ -58,6 +58,7 @@ def test_the_report_equals_a_full_scan_and_runs_no_python(
     made = [(draw.choice(ids), "".join(draw.choices(FRAGMENTS, k=25))) for _ in range(500)]
     rows = [*sample_rows, *ODD_ROWS, *made, *made[:20], (5, f"é {HEX} " * 20_000)]
     rows.append((6, "token:token: abcdefg"))
+    rows += [(2000 + n, " " * (trigram_index.STRIP_BYTES - n) + ACCESS) for n in range(6)]
     report = secret_report(spark, folder_with(documents=documents(spark, rows)))
     assert bag(report) == Counter(scanned_in_full(*row) for row in rows)
     assert not re.search("Python|Pandas|Arrow", plan_of(report))
