@@ -38,16 +38,17 @@ class LanguageModel:
     log_priors: np.ndarray
 
     def predict(self, text: Column | str) -> Column:
-        """A struct of the likeliest language, ``lang_pred``, and its posterior, ``score``.
+        """The likeliest ``lang_pred``, its posterior ``score``, and the ``bits_per_byte`` it needs.
 
         Ties go to the first name in the alphabet. A text that is null or has no letter is ``und``
-        with score 0, as is any text if no language was learnt.
+        with score 0 and null bits, as is any text if no language was learnt.
         """
         predict = partial(self._predict, WordMemo(self._word_scores))
-        return map_texts(text, predict, "lang_pred string, score double")
+        return map_texts(text, predict, "lang_pred string, score double, bits_per_byte double")
 
     def _predict(self, memo: WordMemo, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        bits = np.full(len(texts), np.nan)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.languages and has_letter.any():
             words = _words(texts.filter(has_letter))
@@ -58,8 +59,11 @@ class LanguageModel:
             totals += self.log_priors[:, None]
             names[has_letter] = np.array(self.languages, object)[totals.argmax(axis=0)]
             scores[has_letter] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        columns = [pa.array(names, pa.string()), pa.array(scores.round(6))]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+            sizes = pc.binary_length(texts).to_numpy()[has_letter] + 1
+            bits[has_letter] = -totals.max(axis=0) / np.log(2) / sizes
+        figures = (pa.array(values.round(6), from_pandas=True) for values in (scores, bits))
+        columns = [pa.array(names, pa.string()), *figures]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 
     def _word_scores(self, words: pa.Array) -> pa.Array:
         width = max(len(self.languages), 1)
@@ -110,12 +114,17 @@ def keep_languages(
     model: LanguageModel,
     wanted: Collection[str] | None = None,
     min_score: float = 0.65,
+    max_bits_per_byte: float = 5.0,
 ) -> DataFrame:
-    """The rows that are clearly in a ``wanted`` language, by default in any that was learnt."""
+    """The rows that are clearly in a ``wanted`` language, by default in any that was learnt.
+
+    Some language is likeliest even for gibberish or an unknown script, so a text must also be one
+    that this language's model compresses. Rows without a letter, null ones included, go.
+    """
     name = unused_name(docs, "prediction")
     is_wanted = F.col(name).lang_pred.isin(list(model.languages if wanted is None else wanted))
-    predicted = docs.withColumn(name, model.predict("text"))
-    return predicted.where(is_wanted & (F.col(name).score >= min_score)).drop(name)
+    is_clear = (F.col(name).score >= min_score) & (F.col(name).bits_per_byte <= max_bits_per_byte)
+    return docs.withColumn(name, model.predict("text")).where(is_wanted & is_clear).drop(name)
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:

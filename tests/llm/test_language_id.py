@@ -82,25 +82,27 @@ def test_odd_rows(spark, model):
     undetermined = Counter((row.doc_id, row.score) for row in rows if row.lang_pred == "und")
     assert undetermined == Counter((doc_id, 0.0) for doc_id in (901, 902, 903, None, 1))
     assert len(rows) == len(ODD_ROWS) + 2 and all(0 <= row.score <= 1 for row in rows)
-    assert {(906, "aa", 1.0), (2, "bb", 1.0)} <= set(rows)
+    assert {(906, "aa", 1.0), (2, "bb", 1.0)} <= {row[:3] for row in rows}
 
 
 def test_only_wanted_languages_are_kept(spark, model):
     wanted = [(1, prose(1, 40, "cc")), (1, prose(1, 40, "cc")), (None, prose(2, 40, "bb"))]
-    docs = documents(spark, [*wanted, (1, prose(3, 40, "aa")), (4, None), (5, "...")])
+    other, unknown = (1, prose(3, 40, "aa")), [(6, "这是一个中文句子。" * 9), (7, "zxq wjf " * 30)]
+    docs = documents(spark, [*wanted, other, *unknown, (4, None), (5, "...")])
     assert_passes_rows_on(keep_languages(docs, model, ["bb", "cc"]), docs, wanted)
+    assert_passes_rows_on(keep_languages(docs, model), docs, [*wanted, other])
 
 
 def test_a_tie_goes_to_the_first_name_and_is_too_unsure_to_keep(spark):
     twins = train_language_model(labelled(spark, [(1, "abab", "y"), (2, "abab", "x")]), TINY)
     docs = documents(spark, [(1, "ab ba")])
-    assert identify_languages(docs, twins).collect() == [(1, "x", 0.5)]
+    assert identify_languages(docs, twins).first()[:3] == (1, "x", 0.5)
     assert keep_languages(docs, twins).isEmpty()
 
 
 def test_no_labels_and_too_many(spark, monkeypatch):
     blank = train_language_model(labelled(spark, [(1, "abc", None)]), TINY)
-    assert identify_languages(documents(spark, [(1, "abc")]), blank).collect() == [(1, "und", 0.0)]
+    assert identify_languages(documents(spark, [(1, "abc")]), blank).first() == (1, "und", 0, None)
     monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
     with pytest.raises(ValueError, match="languages"):
         train_language_model(labelled(spark, LABELLED), TINY)
