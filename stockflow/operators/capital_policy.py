@@ -18,7 +18,6 @@ from stockflow.sources.workspace import checkpoint
 
 CANDIDATE_SAFETY_FACTORS = (0.0, 0.84, 1.65, 2.5, 3.5, 5.0, 8.0)
 CANDIDATE_REVIEW_PERIODS = (3, 7, 14, 28, 56)
-NEGLIGIBLE_SHARE = Decimal("0.001")
 
 
 def capital_constrained_policy(
@@ -107,14 +106,14 @@ def policy_options(
     )
 
 
-def choose_within_cap(options: DataFrame, cap: Decimal, passes: int = 3) -> DataFrame:
+def choose_within_cap(options: DataFrame, cap: Decimal) -> DataFrame:
     """One option per SKU, for a small sum of ``lost_margin`` with ``stock_value`` within ``cap``.
 
     This is marginal analysis, the greedy method for the multiple-choice knapsack. Every SKU
     starts at its cheapest option. The steps along each SKU's convex hull are ranked, across SKUs,
     by margin saved per unit of capital, and taken while the cap allows. No choice loses less with
     the capital used up to there. Further passes spend what a step that was too large has left
-    over, unless that is a negligible share of the cap.
+    over, until no SKU can afford its next option.
     """
     order = ("stock_value", "lost_margin", "order_up_to_level", "reorder_point")
     cheaper = before(Window.partitionBy("sku_id").orderBy(*order))
@@ -126,15 +125,15 @@ def choose_within_cap(options: DataFrame, cap: Decimal, passes: int = 3) -> Data
         .groupBy("sku_id")
         .agg(F.sort_array(F.collect_list(F.struct("stock_value", *details))).alias("frontier"))
     )
-    for _ in range(passes):
+    held, next_held = (F.get("frontier", place)["stock_value"] for place in (0, 1))
+    while True:
         frontiers = checkpoint(frontiers)
-        committed = frontiers.agg(total(F.col("frontier")[0]["stock_value"])).first()[0]
+        committed, cheapest_step = frontiers.agg(total(held), F.min(next_held - held)).first()
         if committed > cap:
             raise ValueError(f"the cheapest options hold {committed}, more than the cap of {cap}")
-        if cap - committed <= cap * NEGLIGIBLE_SHARE:
-            break
+        if cheapest_step is None or committed + cheapest_step > cap:
+            return frontiers.select("sku_id", F.inline(F.slice("frontier", 1, 1)))
         frontiers = _take_best_steps(frontiers, cap - committed)
-    return frontiers.select("sku_id", F.inline(F.slice("frontier", 1, 1)))
 
 
 def _take_best_steps(frontiers: DataFrame, spare: Decimal) -> DataFrame:

@@ -14,8 +14,6 @@ from stockflow.sources.workspace import checkpoint
 COVER_PERCENTILES = (10, 50, 90, 99)
 QUANTILE_ACCURACY = 2000
 HLL_BITS = 14
-TRACKED_SKUS = 10_000
-SKETCH_GROUPS = 256
 DRAW_BUCKET_BITS = 12
 
 
@@ -64,26 +62,13 @@ def reach_in_span(sketches: DataFrame, span: DateSpan) -> DataFrame:
     return sketches.where(span.holds(F.col("week_start"))).groupBy("category").agg(*_reach())
 
 
-def approx_heavy_skus(events: DataFrame, k: int = 20, tracked: int = TRACKED_SKUS) -> DataFrame:
-    """The ``k`` SKUs with the most event rows, from frequent-items sketches of bounded size.
+def heavy_skus(events: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` SKUs with the most event rows.
 
-    Counts are off by less than ``7 / tracked`` of all rows. The tasks' sketches are merged in
-    groups whose estimates are then added, so no task reads them all. Where traffic is so even
-    that fewer than ``k`` SKUs stand out from the error, the SKUs are counted exactly instead.
+    The counts are exact. Tasks add them up before the shuffle, so a sketch would save little.
     """
-    ids = events.where(F.col("sku_id").isNotNull()).select("sku_id")
-    frequent = F.call_function("approx_top_k", F.col("sku_id"), F.lit(tracked), F.lit(tracked))
-    summaries = checkpoint(
-        ids.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
-            frequent.alias("frequent"), F.count("*").alias("rows")
-        )
-    )
-    total_rows, found = summaries.agg(total("rows"), F.max(F.size("frequent"))).first()
-    if found and found >= k:
-        estimates = summaries.select(F.inline("frequent").alias("sku_id", "count"))
-        counts = estimates.groupBy("sku_id").agg(F.sum("count").alias("count"))
-    else:
-        counts = ids.groupBy("sku_id").count()
+    counts = checkpoint(events.where(F.col("sku_id").isNotNull()).groupBy("sku_id").count())
+    total_rows = counts.agg(total("count")).first()[0]
     return top_k(counts, "count", k, "sku_id").select(
         F.row_number().over(Window.orderBy(F.desc("count"), "sku_id")).alias("place"),
         "sku_id",

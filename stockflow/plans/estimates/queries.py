@@ -25,7 +25,7 @@ def approx_demand_reach(
 
 def approx_heavy_skus(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The SKUs that draw the most request traffic."""
-    return estimates.approx_heavy_skus(Warehouse(spark, data_dir).events, k)
+    return estimates.heavy_skus(Warehouse(spark, data_dir).events, k)
 
 
 def approx_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,8 @@ def test_no_choice_within_the_cap_is_better_by_more_than_one_step(spark, cap):
     held, lost = (sum(row[column] for row in chosen) for column in (1, 2))
     outcomes = [tuple(map(sum, zip(*choice))) for choice in product(*menus)]
     assert held <= cap
+    for (_, own, own_loss, *_), menu in zip(chosen, menus):
+        assert all(held - own + capital > cap for capital, loss in menu if loss < own_loss)
     assert lost <= 1.05 * min(loss for capital, loss in outcomes if capital <= held)
     assert lost <= min(loss for capital, loss in outcomes if capital <= cap - 100)
 

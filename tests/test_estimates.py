@@ -77,11 +77,13 @@ def test_heavy_skus(spark, data_dir):
 
 
 @pytest.mark.parametrize("busy_skus", [3, 40])
-def test_heavy_skus_among_far_more_than_the_sketch_tracks(spark, busy_skus):
+def test_heavy_skus_are_counted_exactly_however_even_the_traffic(spark, busy_skus):
     number = F.when(F.col("id") % 7 == 0, F.col("id") % busy_skus).otherwise(F.col("id"))
     events = spark.range(200_000, numPartitions=2).select(number.cast("string").alias("sku_id"))
     counts = Counter(str(n % busy_skus if n % 7 == 0 else n) for n in range(200_000))
-    assert_heavy(listed(estimates.approx_heavy_skus(events)), counts)
+    result = listed(estimates.heavy_skus(events))
+    assert_heavy(result, counts)
+    assert all(rows == counts[sku] for _, sku, rows, _ in result)
 
 
 def assert_shares(result):
