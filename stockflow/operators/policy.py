@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.arithmetic import TOLERANCE, percent, priced, safe_ratio, to_decimal
+from stockflow.functions.dates import date_literal
 from stockflow.functions.stock import (
     date_if,
     is_serialised,
@@ -171,16 +172,29 @@ def projected_stockouts(
 ) -> DataFrame:
     """SKUs whose latest stock, at the demand of their last ``days``, will not last until supply.
 
-    Goods next arrive when the open order is due, the next day at the earliest, or else one lead
-    time from now. The units short are those that the days before then would leave unmet.
+    Goods next arrive when an order that is ``on_schedule`` is due, or with ``no_order`` one lead
+    time from now. An ``overdue`` or ``undated`` order is not counted on: it is given a whole lead
+    time again, and two days at least. The units short are those that the days before then would
+    leave unmet. A SKU ``is_stale`` if its books end over ``days`` before the ledger does.
     """
     states = ledger.groupBy("sku_id").agg(
         F.max("date").alias("as_of"),
         *latest("on_hand_units", "in_transit_units"),
         F.datediff(F.max("date"), last_order_date()).alias("since_order"),
     )
-    waited = F.when(F.col("in_transit_units") > 0, F.col("since_order")).otherwise(0)
-    wait = F.greatest(F.col("lead_time_days") - waited, F.lit(1))
+    today = date_literal(ledger.agg(F.max("date")).first()[0])
+    lead_time, waited = F.col("lead_time_days"), F.col("since_order")
+    status = (
+        F.when(~(F.col("in_transit_units") > 0).eqNullSafe(True), "no_order")
+        .when(waited < lead_time, "on_schedule")
+        .when(waited.isNull(), "undated")
+        .otherwise("overdue")
+    )
+    wait = (
+        F.when(status == "no_order", lead_time)
+        .when(status == "on_schedule", lead_time - waited)
+        .otherwise(F.greatest(lead_time, F.lit(2)))
+    )
     recent, window = F.col("window_demand"), F.col("window_days")
     shortfall = recent * (wait - 1) - F.col("on_hand_units") * window
     return (
@@ -195,6 +209,8 @@ def projected_stockouts(
             wait.alias("days_to_supply"),
             safe_ratio(shortfall, window).alias("units_short"),
             (safe_ratio(shortfall, window) * unit_margin()).alias("margin_at_risk"),
+            status.alias("supply_status"),
+            (F.datediff(today, "as_of") > days).alias("is_stale"),
         )
     )
 
