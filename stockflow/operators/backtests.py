@@ -56,13 +56,21 @@ def frozen_policy(demand: DataFrame, skus: DataFrame, settings: PolicySettings)
 
 
 def build_ledger(
-    demand: DataFrame, skus: DataFrame, settings: PolicySettings = DEFAULT_POLICY
+    demand: DataFrame,
+    skus: DataFrame,
+    settings: PolicySettings = DEFAULT_POLICY,
+    every_day: bool = True,
 ) -> DataFrame:
-    """The full ledger that a policy set from early demand, and never revised, would have left."""
+    """The ledger that a policy set from early demand, and never revised, would have left.
+
+    Without ``every_day``, it has only the stockout days and each SKU's last day.
+    """
     stored_levels = F.struct(*(to_decimal(name, UNITS).alias(name) for name in LEVELS))
-    series = spread_skus(frozen_policy(demand, skus, settings)).withColumn("policy", stored_levels)
+    series = frozen_policy(spread_skus(demand), skus, settings).withColumn("policy", stored_levels)
     carried = ("policy", "lead_time_days", "unit_cost", "unit_price")
-    days = Replay(fixed_levels()).days(series, *carried, recent_window=settings.recent_window)
+    days = Replay(fixed_levels()).days(
+        series, *carried, recent_window=settings.recent_window, every_day=every_day
+    )
     rounded = (
         with_cover(days.select("*", "policy.*"), settings)
         .withColumn("is_stockout", status_flag(F.col("stockout_units")))
@@ -75,7 +83,8 @@ def backtest_action_list(
     demand: DataFrame, skus: DataFrame, settings: PolicySettings = DEFAULT_POLICY
 ) -> DataFrame:
     """The SKUs that :func:`build_ledger` leaves stocked out or overstocked, ranked by money."""
-    flagged = with_impact(needs_action(latest_state(build_ledger(demand, skus, settings))))
+    ledger = build_ledger(demand, skus, settings, every_day=False)
+    flagged = with_impact(needs_action(latest_state(ledger)))
     return by_impact(flagged.select("sku_id", "direction", "impact_value"))
 
 

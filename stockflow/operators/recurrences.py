@@ -85,24 +85,29 @@ def play(runs: Runs) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
 
 
 def daily_flows(
-    batches: Iterable[pa.RecordBatch], carried: Sequence[str], recent_window: int
+    batches: Iterable[pa.RecordBatch], carried: Sequence[str], recent_window: int, every_day: bool
 ) -> Iterator[pa.RecordBatch]:
-    """One row per run and day, with the mean demand of the last ``recent_window`` days."""
+    """One row per run and day, with the mean demand of the last ``recent_window`` days.
+
+    Unless ``every_day`` is wanted, only days that lose demand and each run's last day have a row.
+    """
     for runs in Runs.of(batches):
         flows = np.empty((len(FLOWS), len(runs.demand)))
         for positions, today in play(runs):
             flows[:, positions] = today
         run = np.repeat(np.arange(len(runs.lengths)), runs.lengths)
-        position = np.arange(len(run))
+        wanted = (flows[0] > 0) | every_day
+        wanted[runs.starts + runs.lengths - 1] = True
+        position, run = np.flatnonzero(wanted), run[wanted]
         day = position - runs.starts[run]
         window = np.minimum(day + 1, recent_window)
         asked = np.concatenate([[0], np.cumsum(runs.demand)])
         yield _extended(
             runs.rows.select(carried).take(run),
             day=day.astype(np.int32),
-            demand_units=runs.demand,
+            demand_units=runs.demand[position],
             recent_demand=(asked[position + 1] - asked[position + 1 - window]) / window,
-            **dict(zip(FLOWS, flows / HUNDREDTHS)),
+            **dict(zip(FLOWS, flows.take(position, axis=1) / HUNDREDTHS)),
         )
 
 

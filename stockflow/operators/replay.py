@@ -83,11 +83,20 @@ class Replay:
     opening: OpeningState | None = None
 
     def days(
-        self, series: DataFrame, *carried: str, recent_window: int = DEFAULT_POLICY.recent_window
+        self,
+        series: DataFrame,
+        *carried: str,
+        recent_window: int = DEFAULT_POLICY.recent_window,
+        every_day: bool = True,
     ) -> DataFrame:
         """One row per run and date: demand, its recent mean and the unrounded MOVEMENTS."""
         carried = ("sku_id", "first_date", *carried)
-        step = partial(recurrences.daily_flows, carried=carried, recent_window=recent_window)
+        step = partial(
+            recurrences.daily_flows,
+            carried=carried,
+            recent_window=recent_window,
+            every_day=every_day,
+        )
         return (
             self._run(series, carried, step, _DAILY)
             .withColumn("date", F.date_add("first_date", "day"))

@@ -75,6 +75,14 @@ def test_generated_code_for_wide_rows_is_small_enough_for_the_jit(
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_a_replay_uses_all_partitions_and_can_leave_out_quiet_days(spark, sample):
+    skus, demand, _ = Warehouse(spark, sample).star
+    ledger = build_ledger(demand, skus)
+    assert ledger.select(F.spark_partition_id()).distinct().count() == 8
+    needed = ledger.where("is_stockout = 1").count() + skus.count()
+    assert build_ledger(demand, skus, every_day=False).count() <= needed < ledger.count() / 3
+
+
 def test_abc_classes_scan_the_ledger_once(spark, sample, as_on_a_cluster):
     classes = jobs()["abc_classes"](spark, sample)
     classes.collect()
