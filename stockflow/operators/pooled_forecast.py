@@ -1,4 +1,4 @@
-"""One daily demand forecast learnt across all SKUs."""
+"""A daily demand forecast learnt across all SKUs."""
 
 from itertools import combinations_with_replacement
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.arithmetic import total
 from stockflow.functions.dates import date_literal, days_spanned
+from stockflow.functions.stock import is_serialised
 from stockflow.operators.series import array_total, demand_series
 from stockflow.settings import DEFAULT_POLICY
 from stockflow.sources.workspace import checkpoint
@@ -16,105 +17,141 @@ HISTORY_WEEKS = 16
 HISTORY_DAYS = HISTORY_WEEKS * 7
 LEVEL_DAYS = 28
 MEDIAN_DAYS = 35
+GROUPS = 4
+WORTHWHILE_GAIN = 0.03
 
 # How far the last week, all HISTORY_WEEKS, the median and the weekday lie from the usual level.
 SIGNALS = ("last_week", "history", "median", "weekday")
 
 
 def demand_forecast(
-    demand: DataFrame, horizon: int = 28, policy_window: int = DEFAULT_POLICY.policy_window
+    demand: DataFrame,
+    skus: DataFrame,
+    horizon: int = 28,
+    policy_window: int = DEFAULT_POLICY.policy_window,
 ) -> DataFrame:
-    """One model for all SKUs, tested on the last ``horizon`` days against the frozen mean.
+    """Forecasts for the last ``horizon`` days, beside their demand and the policy's frozen mean.
 
-    The forecast is the mean of the last four weeks, corrected by a weighted sum of SIGNALS. The
-    weights are learnt by making the same forecast from every earlier starting point of every
-    SKU. An item that goes unasked for on most days is forecast as 0, its most likely demand.
+    SKUs fall into groups: serialised or bulk, asked for on most days or not. A group's forecast is
+    the mean of the last four weeks, corrected by a weighted sum of SIGNALS. The weights are learnt
+    by forecasting from earlier starting points of every SKU, however short its history. The median
+    or the frozen mean replaces that rate only where it was clearly better on those days.
     """
     cutoff = F.date_sub(date_literal(demand.agg(F.max("date")).first()[0]), horizon)
-    history = checkpoint(demand_series(demand.where(F.col("date") <= cutoff)))
-    weights = _fit_signals(_past_forecasts(history, horizon))
+    series = demand_series(demand.where(F.col("date") <= cutoff))
+    history = checkpoint(series.join(skus.select("sku_id", "tracking_type"), "sku_id", "left"))
+    past = _past_forecasts(history, horizon, policy_window)
+    methods = _methods(_fit_signals(past))
+    forecast = F.array(*methods)[F.lit(_choose_methods(past, methods))[F.col("group")]]
 
     age = days_spanned("first_date", cutoff)
     silence = F.array_repeat(F.lit(0), F.least(age - F.size("demand"), F.lit(HISTORY_DAYS)))
-    padded = F.concat(F.array_repeat(F.lit(0), HISTORY_DAYS), "demand", silence)
-    at_cutoff = history.where(age >= policy_window).select(
-        "sku_id",
-        (array_total(F.slice("demand", 1, policy_window)) / policy_window).alias("baseline_units"),
-        F.slice(padded, -HISTORY_DAYS, HISTORY_DAYS).alias("recent"),
+    at_cutoff = history.where(age >= policy_window).withColumns(
+        {"demand": F.concat("demand", silence), "age": age}
     )
-    held_out = demand.where(F.col("date") > cutoff).join(_with_profile(at_cutoff), "sku_id")
-    correction = sum(F.col(name) * weight for name, weight in zip(SIGNALS, weights))
-    forecast = F.when(F.col("is_regular"), F.greatest(F.col("level") + correction, F.lit(0.0)))
+    profiles = _profiles(at_cutoff, F.size("demand"), policy_window, "sku_id")
+    held_out = demand.where(F.col("date") > cutoff).join(profiles, "sku_id")
     return _with_weekday(held_out, F.datediff("date", cutoff) - 1).select(
         "sku_id",
         "date",
         F.col("demand_units").alias("actual_units"),
         "baseline_units",
-        forecast.otherwise(0.0).alias("forecast_units"),
+        forecast.alias("forecast_units"),
     )
 
 
-def _past_forecasts(history: DataFrame, horizon: int) -> DataFrame:
+def _past_forecasts(history: DataFrame, horizon: int, policy_window: int) -> DataFrame:
     """Training rows: the signals at earlier starting points, and the demand that followed."""
-    last_start = F.size("demand") - horizon
-    starts = F.sequence(last_start, F.lit(HISTORY_DAYS), F.lit(-horizon))
-    cases = (
-        history.where(last_start >= HISTORY_DAYS)
-        .withColumn("start", F.explode(starts))
-        .select(
-            F.slice("demand", F.col("start") - HISTORY_DAYS + 1, HISTORY_DAYS).alias("recent"),
-            F.slice("demand", F.col("start") + 1, horizon).alias("following"),
-        )
-    )
-    days = _with_profile(cases).select("*", F.posexplode("following").alias("ahead", "actual"))
-    return _with_weekday(days, F.col("ahead"))
+    days, age = F.size("demand"), F.col("age")
+    last_start = F.greatest(days - horizon, F.ceil(days / 2)).cast("int")
+    starts = history.withColumn("age", F.explode(F.sequence(last_start, F.lit(1), F.lit(-horizon))))
+    starts = starts.withColumn("following", F.slice("demand", age + 1, horizon))
+    cases = checkpoint(_profiles(starts, age, policy_window, "following"))
+    days_ahead = cases.select("*", F.posexplode("following").alias("ahead", "actual"))
+    return _with_weekday(days_ahead, F.col("ahead"))
 
 
-def _with_profile(cases: DataFrame) -> DataFrame:
-    """From ``recent`` demand: its ``level``, and the signals as differences from that level."""
+def _profiles(series: DataFrame, end: Column, policy_window: int, carried: str) -> DataFrame:
+    """From the days up to ``end`` of series of some ``age``: group, level, signals and baseline."""
+
+    def known(days: int) -> Column:
+        return F.least("age", F.lit(days))
 
     def mean_of_last(days: int) -> Column:
-        return array_total(F.slice("recent", -days, days)) / days
+        return array_total(F.slice("recent", -days, days)) / known(days)
 
-    def weekday_mean(offset: Column) -> Column:
+    def weekday_effect(offset: Column) -> Column:
+        """The fewer weeks are known, the nearer this stays to 0."""
         same_weekday = F.sequence(offset, F.lit(HISTORY_DAYS - 1), F.lit(7))
-        units = F.transform(same_weekday, lambda day: F.get("recent", day))
-        return array_total(units) / HISTORY_WEEKS
+        units = array_total(F.transform(same_weekday, lambda day: F.get("recent", day)))
+        weeks = F.floor((known(HISTORY_DAYS) + offset) / 7)
+        return (units - weeks * F.col("long_level")) / HISTORY_WEEKS
 
+    padded = F.concat(F.array_repeat(F.lit(0), HISTORY_DAYS), "demand")
+    latest = F.sort_array(F.slice("recent", -known(MEDIAN_DAYS), MEDIAN_DAYS))
+    frozen_mean = array_total(F.slice("demand", 1, known(policy_window))) / known(policy_window)
     level, median = F.col("level"), F.col("median")
-    return cases.withColumns(
-        {
-            "level": mean_of_last(LEVEL_DAYS),
-            "long_level": mean_of_last(HISTORY_DAYS),
-            "median": F.sort_array(F.slice("recent", -MEDIAN_DAYS, MEDIAN_DAYS))[MEDIAN_DAYS // 2],
-            "weekday_means": F.transform(F.sequence(F.lit(0), F.lit(6)), weekday_mean),
-        }
-    ).withColumns(
-        {
-            "is_regular": median > 0,
-            "last_week": mean_of_last(7) - level,
-            "history": F.col("long_level") - level,
-            "median": median - level,
-        }
+    return (
+        series.withColumn("recent", F.slice(padded, end + 1, HISTORY_DAYS))
+        .withColumns(
+            {
+                "level": mean_of_last(LEVEL_DAYS),
+                "long_level": mean_of_last(HISTORY_DAYS),
+                "median": latest[F.shiftright(known(MEDIAN_DAYS), 1)],
+            }
+        )
+        .select(
+            carried,
+            "level",
+            (2 * is_serialised().cast("int") + (median > 0).cast("int")).alias("group"),
+            (mean_of_last(7) - level).alias("last_week"),
+            (F.col("long_level") - level).alias("history"),
+            (median - level).alias("median"),
+            F.transform(F.sequence(F.lit(0), F.lit(6)), weekday_effect).alias("weekdays"),
+            frozen_mean.alias("baseline_units"),
+        )
     )
 
 
 def _with_weekday(days: DataFrame, ahead: Column) -> DataFrame:
-    return days.withColumn("weekday", F.get("weekday_means", ahead % 7) - F.col("long_level"))
+    return days.withColumn("weekday", F.get("weekdays", ahead % 7))
 
 
-def _fit_signals(cases: DataFrame) -> list[float]:
-    """Least-squares weights of the SIGNALS, from one pass that sums their products.
+def _fit_signals(cases: DataFrame) -> np.ndarray:
+    """Each group's least-squares weights of the SIGNALS, from one pass that sums their products.
 
     Rows are weighted down by their level, which brings squared error close to absolute error.
-    The sums are decimals, so the weights are the same however the rows are partitioned.
     """
     terms = [*map(F.col, SIGNALS), F.col("actual") - F.col("level")]
-    importance = F.when(F.col("is_regular"), 1 / (1 + F.col("level")))
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    thousandths = [F.floor(terms[i] * terms[j] * importance * 1000) for i, j in pairs]
-    sums = cases.agg(*(total(value.cast("decimal(20,0)")) for value in thousandths)).first()
-    products = np.zeros((len(terms), len(terms)))
-    for (i, j), value in zip(pairs, sums):
-        products[i, j] = products[j, i] = value
-    return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1])[0].tolist()
+    sums = _group_sums(cases, [terms[i] * terms[j] / (1 + F.col("level")) for i, j in pairs])
+    products = np.zeros((GROUPS, len(terms), len(terms)))
+    for (i, j), values in zip(pairs, sums.T):
+        products[:, i, j] = products[:, j, i] = values
+    # The ridge keeps a group with few cases close to its plain level.
+    return np.linalg.solve(products[:, :-1, :-1] + np.eye(len(SIGNALS)), products[:, :-1, -1:])
+
+
+def _methods(weights: np.ndarray) -> list[Column]:
+    """The corrected rate, the recent median and the frozen mean."""
+    by_group = (F.lit(each)[F.col("group")] for each in weights[:, :, 0].T.tolist())
+    rate = F.col("level") + sum(F.col(name) * weight for name, weight in zip(SIGNALS, by_group))
+    median = F.rint(F.col("level") + F.col("median"))
+    return [F.greatest(rate, F.lit(0.0)), median, F.col("baseline_units")]
+
+
+def _choose_methods(cases: DataFrame, methods: list[Column]) -> list[int]:
+    """Each group's method. A rate can be ordered from and a median of 0 cannot, so another method
+    must save a WORTHWHILE_GAIN of the absolute error of all groups together."""
+    errors = _group_sums(cases, [F.abs(F.col("actual") - method) for method in methods])
+    errors[:, 1:] += WORTHWHILE_GAIN * errors[:, 0].sum()
+    return errors.argmin(axis=1).tolist()
+
+
+def _group_sums(cases: DataFrame, values: list[Column]) -> np.ndarray:
+    """Sums in whole thousandths, which are the same however the rows are partitioned."""
+    exact = (total(F.rint(value * 1000).cast("decimal(28,0)")) for value in values)
+    sums = np.zeros((GROUPS, len(values)))
+    for group, *thousandths in cases.groupBy("group").agg(*exact).collect():
+        sums[group] = np.array(thousandths, float) / 1000
+    return sums

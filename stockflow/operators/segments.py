@@ -31,7 +31,8 @@ def sku_features(demand: DataFrame, skus: DataFrame) -> DataFrame:
 def sku_segments(demand: DataFrame, skus: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Each SKU's features and its ``segment``, by k-means on the standardised features.
 
-    A start that leaves a segment empty is repeated with the next seed.
+    A start that leaves a segment empty or does not settle is repeated with the next seed, and a
+    ValueError is raised if none succeeds.
     """
     features = checkpoint(sku_features(demand, skus))
     k = features.select(*FEATURES).distinct().limit(k).count()
@@ -41,9 +42,10 @@ def sku_segments(demand: DataFrame, skus: DataFrame, k: int = 5, seed: int = 0)
     for start in range(MAX_STARTS):
         means = KMeans(k=k, seed=seed + start, maxIter=MAX_ITERATIONS, predictionCol="segment")
         model = means.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model.transform(points).drop("features")
+        is_filled = sum(size > 0 for size in model.summary.clusterSizes) == k
+        if is_filled and model.summary.numIter < MAX_ITERATIONS:
+            return model.transform(points).drop("features")
+    raise ValueError(f"none of {MAX_STARTS} starts settled on {k} segments that all have SKUs")
 
 
 def _standardised(features: DataFrame) -> list[Column]:

@@ -6,6 +6,7 @@ from stockflow.operators import (
     demand_profiles,
     forecasts,
     lookalikes,
+    lost_demand,
     pooled_forecast,
     risk,
     segments,
@@ -32,7 +33,13 @@ def smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
     """A daily forecast learnt across all SKUs, tested on the last weeks against a flat mean."""
-    return pooled_forecast.demand_forecast(Warehouse(spark, data_dir).demand, horizon)
+    tables = Warehouse(spark, data_dir)
+    return pooled_forecast.demand_forecast(tables.demand, tables.skus, horizon)
+
+
+def estimate_lost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers wanted on sold-out days, estimated from sales and stock alone."""
+    return lost_demand.estimate_lost_demand(Warehouse(spark, data_dir).ledger)
 
 
 def new_sku_demand_estimate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators import risk, segments
+from stockflow.operators.lost_demand import estimate_lost_demand
 from stockflow.operators.pooled_forecast import demand_forecast
 from stockflow.plans.models import queries
 from stockflow.schemas import LEDGER, SKUS
@@ -30,6 +31,12 @@ CASES = """
     FROM fact_inventory AS now
     QUALIFY is_stockout = 0 AND date <= max(date) OVER (PARTITION BY sku_id) - 7"""
 
+SOLD_OUT_DAYS = """
+    SELECT sku_id, date, units_sold, demand_units AS actual_demand, greatest(
+        units_sold, avg(units_sold) FILTER (on_hand_units > 0) OVER (PARTITION BY sku_id)
+    ) AS baseline_demand
+    FROM fact_inventory QUALIFY on_hand_units = 0 AND units_sold IS NOT NULL"""
+
 FEATURES = """
     SELECT sku_id, ln(1 + units / days) AS log_demand, 1 - busy_days / days AS zero_share,
         ln(unit_cost) AS log_cost
@@ -59,15 +66,54 @@ def test_the_forecast_beats_the_flat_mean(spark, sample):
 
 
 def test_the_forecast_ignores_held_out_demand_and_partitioning(spark, sample, as_on_a_cluster):
-    demand = Warehouse(spark, sample).demand
+    skus, demand, _ = Warehouse(spark, sample).star
     is_held_out = F.datediff(F.lit(demand.agg(F.max("date")).first()[0]), "date") < 28
     altered = demand.withColumn("demand_units", demand.demand_units + is_held_out.cast("int") * 99)
     columns = ("sku_id", "date", "forecast_units")
-    assert rows_of(demand_forecast(altered.repartition(5)), *columns) == rows_of(
-        demand_forecast(demand), *columns
+    assert rows_of(demand_forecast(altered.repartition(5), skus), *columns) == rows_of(
+        demand_forecast(demand, skus), *columns
     )
 
 
+@pytest.mark.parametrize("part", ["crc32(sku_id) % 5 = 0", "tracking_type = 'serialised'"])
+def test_the_forecast_beats_the_flat_mean_on_small_catalogues(spark, sample, part):
+    skus, demand, _ = Warehouse(spark, sample).star
+    result = demand_forecast(demand.join(skus.where(part), "sku_id", "left_semi"), skus)
+    actual, flat, forecast = np.array(listed(result.drop("sku_id", "date"))).T
+    assert len(actual) >= 100
+    assert np.abs(actual - forecast).sum() <= 0.95 * np.abs(actual - flat).sum()
+
+
+def test_short_series_teach_the_model_and_rare_demand_gets_a_rate(spark):
+    def forecasts(**series):
+        demand = demand_frame(spark, BULK=[90, 140, 70] * 60, RARE=[0, 0, 0, 0, 1] * 36, **series)
+        result = demand_forecast(demand, frame(spark, SKUS, []))
+        return dict(result.groupBy("sku_id").avg("forecast_units").collect())
+
+    alone = forecasts()
+    assert alone["RARE"] == pytest.approx(0.2, abs=0.05)
+    assert forecasts(SHORT=list(range(10, 200, 3)))["BULK"] != pytest.approx(alone["BULK"])
+
+
+def test_lost_demand_beats_the_in_stock_mean_without_seeing_demand(spark, sample):
+    ledger = Warehouse(spark, sample).ledger
+    result = estimate_lost_demand(ledger)
+    scored = result.where("actual_demand >= 0").drop("sku_id", "date")
+    sold, actual, baseline, estimate = np.array(listed(scored)).T
+    assert np.abs(actual - estimate).sum() < 0.97 * np.abs(actual - baseline).sum()
+    assert (estimate - sold).sum() == pytest.approx((actual - sold).sum(), rel=0.2)
+    blind = ledger.select("sku_id", "date", "units_sold", "on_hand_units").repartition(5)
+    columns = ("sku_id", "date", "estimated_demand")
+    again = estimate_lost_demand(blind.withColumn("demand_units", F.lit(0)))
+    assert rows_of(again, *columns) == rows_of(result, *columns)
+
+
+def test_every_sold_out_day_gets_an_estimate_of_at_least_its_sales(spark, data_dir):
+    result = queries.estimate_lost_demand(spark, data_dir)
+    assert_matches_sql(result.drop("estimated_demand"), SOLD_OUT_DAYS, data_dir)
+    assert all(sold <= e < np.inf for sold, e in listed(result, "units_sold", "estimated_demand"))
+
+
 def test_every_recent_case_gets_a_risk(spark, data_dir):
     scored = queries.stockout_risk_model(spark, data_dir)
     recent = f"SELECT sku_id, date, label FROM ({CASES}) WHERE age < 63"
@@ -119,3 +165,10 @@ def test_few_distinct_points_get_a_segment_each(spark, costs):
     result = listed(segments.sku_segments(demand, skus), "log_cost", "segment")
     assert len(result) == len(costs)
     assert sorted(segment for _, segment in set(result)) == list(range(len(set(costs))))
+
+
+def test_segments_that_do_not_settle_are_refused(spark, sample, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(segments, "MAX_STARTS", 2)
+    with pytest.raises(ValueError, match="none of 2 starts"):
+        queries.sku_segments(spark, sample)
