@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import actions, capital, purchasing, revenue_classes, service
+from stockflow.operators import actions, capital, purchasing, revenue_classes, rollforward, service
 from stockflow.operators.revenue_classes import PARETO_CUTS, ClassCuts
 from stockflow.settings import DEFAULT_POLICY, PolicySettings
 from stockflow.sources.sql_files import read_statement, run_sql
@@ -159,6 +159,12 @@ def dead_stock(spark: SparkSession, data_dir: str, idle_days: int = 90) -> DataF
     return capital.dead_stock(tables.ledger, tables.skus, idle_days)
 
 
+def stock_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's stock books closed month by month, with the value of what no booking explains."""
+    tables = Warehouse(spark, data_dir)
+    return rollforward.stock_rollforward(tables.ledger, tables.skus)
+
+
 def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stock by the receipt it came from, to show how long goods have lain."""
     return capital.stock_ageing(Warehouse(spark, data_dir).ledger)
