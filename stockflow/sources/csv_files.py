@@ -1,13 +1,16 @@
 """Headed CSV files of the star schema. A "file" may also be a folder of parts, in name order."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockflow.functions.windows import before
-from stockflow.schemas import StarTable, text_fields
+from stockflow.schemas import StarTable, Table, text_fields
+from stockflow.sources.csv_records import LINE_OPTIONS, DeliveryError, located, records
 from stockflow.sources.paths import Location
 from stockflow.sources.workspace import concurrently, stage
 
@@ -20,17 +23,11 @@ DIALECT = {
 }
 
 # Spark reads "" as null too, unless nullValue is a text that no file holds.
-READ_OPTIONS = DIALECT | {"nullValue": uuid.uuid4().hex, "enforceSchema": False}
-
-SINGLE_TASK_BYTES = 128 * 1024 * 1024
+READ_OPTIONS = DIALECT | {"nullValue": uuid.uuid4().hex}
 
 ACCEPTED = "accepted"
 
 
-class DeliveryError(ValueError):
-    """A delivery that must not be loaded."""
-
-
 @dataclass(frozen=True)
 class HeaderCheck:
     """Whether a file can be bound to a table, and which column names stand in the way."""
@@ -72,19 +69,10 @@ def read_lines(spark: SparkSession, file: HeaderCheck, table: StarTable) -> Data
     offset of the split, sequence) and sorts in file order, however the read was split. A record
     with too many or too few fields fails the read, as its values may have shifted.
     """
-    records = (
-        spark.read.schema(text_fields(file.header))
-        .options(**READ_OPTIONS, multiLine=_read_parts_whole(spark, file.path))
-        .csv(file.path, mode="FAILFAST")
-    )
-    position = F.struct(
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("sequence"),
-    )
+    parsed = _text_records(spark, file.path, file.header).select("line_no", "fields.*")
     absent = F.lit(None).cast("string")
-    return records.select(
-        position.alias("line_no"),
+    return parsed.select(
+        "line_no",
         *(F.col(name) if name in file.header else absent.alias(name) for name in table.columns),
     )
 
@@ -139,22 +127,27 @@ def read_export(spark: SparkSession, folder: str, table: StarTable) -> DataFrame
 
     Fields are read as text and cast, which is much faster than the CSV reader's own decimals.
     """
-    path = csv_path(folder, table)
-    return (
-        spark.read.schema(text_fields(table.columns))
-        .options(**READ_OPTIONS, multiLine=_read_parts_whole(spark, path))
-        .csv(path, lineSep="\n", mode="FAILFAST")
-        .select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
-    )
+    parsed = _text_records(spark, csv_path(folder, table), table.columns).select("fields.*")
+    return parsed.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
 
 
-def _read_parts_whole(spark: SparkSession, path: str) -> bool:
-    """Whether to give each part to one task, as quoted line breaks require.
+def lenient_rows(lines: DataFrame, table: Table) -> DataFrame:
+    """The typed rows in :func:`~csv_records.located` lines that are headed by a table's columns.
 
-    Small parts lose nothing by it. Large ones are first searched, in parallel, for a line that
-    leaves a quote open, and are split among tasks if there is none.
+    A record with too many or too few fields has its whole text in the last column, which makes
+    it unreadable rather than quietly wrong.
     """
-    if not Location(spark, path).has_file_over(SINGLE_TASK_BYTES):
-        return True
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    schema = StructType([*table.schema, *text_fields(["_corrupt_record"])])
+    *leading, last = table.columns
+    parsed = _fields(records(lines, table.columns), schema, "PERMISSIVE").select("fields.*")
+    return parsed.select(*leading, F.coalesce("_corrupt_record", last).alias(last))
+
+
+def _fields(texts: DataFrame, schema: StructType, mode: str) -> DataFrame:
+    parsed = F.from_csv("text", schema.toDDL(), READ_OPTIONS | {"mode": mode})
+    return texts.select("line_no", parsed.alias("fields"))
+
+
+def _text_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    lines = located(spark.read.options(**LINE_OPTIONS).text(path))
+    return _fields(records(lines, header), text_fields(header), "FAILFAST")

@@ -9,12 +9,16 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def uri(self) -> str:
         """The full path, the same however it was spelt."""
         return self._files.makeQualified(self._path).toString()
@@ -28,10 +32,6 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def has_file_over(self, size: int) -> bool:
-        """Whether this file, or one in this folder, has more than ``size`` bytes."""
-        return any(entry.getLen() > size for entry in self._files.listStatus(self._path))
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
