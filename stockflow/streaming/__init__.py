@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that keep Parquet tables current.
+"""Structured Streaming jobs that keep Parquet tables current, each as a ``ChangeLog``.
 
 Each takes streaming DataFrames and an ``output_dir`` and returns the started query. Without an
 ``interval`` the query works off what has arrived and stops; run again on the same folder, it

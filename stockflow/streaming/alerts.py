@@ -13,9 +13,12 @@ from stockflow.operators.actions import latest_state
 from stockflow.operators.joins import salted_join
 from stockflow.operators.ordered import OrderedBlocks
 from stockflow.operators.partitioning import salt
-from stockflow.schemas import TOTAL, Table, fields
+from stockflow.schemas import TOTAL, UNITS, Table, fields
+from stockflow.sources.change_log import ChangeLog
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import table_path
+from stockflow.sources.workspace import stage
+from stockflow.streaming.events import first_deliveries
 from stockflow.streaming.feeds import for_each_batch
 
 ALERTS = Table(
@@ -30,47 +33,62 @@ ALERTS = Table(
     key=("sku_id", "alert"),
 )
 
+BALANCES = Table(
+    name="alert_balances",
+    schema=fields(
+        sku_id=StringType(),
+        reorder_point=UNITS,
+        stock=UNITS,
+        taken=LongType(),
+        last=fields(received_at=TimestampNTZType(), event_id=LongType()),
+    ),
+    key=("sku_id",),
+)
+
+_ORDER = ["received_at", "event_id"]
+
 
 def raise_reorder_alerts(
     events: DataFrame, ledger: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each of a SKU's two ALERTS once, counting down from its latest stock in ``ledger``.
 
-    ``events`` are :func:`~events.first_deliveries`, whose batches must follow each other in order
-    of ``received_at`` and ``event_id``. Balances alternate between two folders, so a batch that
-    is run again starts from the same figures and overwrites only its own alerts.
+    An alert cannot be taken back, so a SKU's new events must come after those of earlier batches
+    by ``received_at`` and ``event_id``; otherwise the stream stops with an error. A batch that is
+    run again starts from the same BALANCES and overwrites only its own alerts.
     """
     spark = events.sparkSession
+    log = ChangeLog(spark, f"{output_dir}/progress", BALANCES)
     watched = (
         latest_state(ledger)
         .dropna(subset=["on_hand_units", "reorder_point"])
-        .select(
-            "sku_id",
-            "reorder_point",
-            F.col("on_hand_units").alias("stock"),
-            F.lit(0).cast("long").alias("taken"),
-        )
+        .withColumns({"stock": F.col("on_hand_units"), "taken": F.lit(0), "last": F.lit(None)})
+        .select(*(F.col(field.name).cast(field.dataType) for field in BALANCES.schema))
     )
 
     def handle(requests: DataFrame, batch_id: int) -> None:
-        def folder(batch: int) -> str:
-            return f"{output_dir}/progress/{ALERTS.name}/balances-{batch % 2}"
-
-        earlier = watched
-        if batch_id > 0:
-            earlier = spark.read.schema(watched.schema).parquet(folder(batch_id - 1))
-        in_batch = requests.groupBy("sku_id").agg(F.sum("demand_units").alias("in_batch"))
-        balances = (
-            earlier.withColumnRenamed("taken", "taken_before")
-            .join(in_batch, "sku_id", "left")
-            .withColumn("taken", F.col("taken_before") + F.coalesce("in_batch", F.lit(0)))
-            .drop("in_batch")
+        place = F.struct(*_ORDER)
+        in_batch = requests.groupBy("sku_id").agg(
+            F.sum("demand_units").alias("units"),
+            F.min(place).alias("from"),
+            F.max(place).alias("to"),
         )
-        balances.write.mode("overwrite").parquet(folder(batch_id))
-        raised = _new_alerts(requests, spark.read.schema(balances.schema).parquet(folder(batch_id)))
+        earlier = log.look_up(in_batch.select("sku_id"), batch_id) if batch_id else watched
+        updates = {
+            "taken_before": F.col("taken"),
+            "taken": F.col("taken") + F.coalesce("units", F.lit(0)),
+            "overtaken": F.col("from") < F.col("last"),
+            "last": F.coalesce("to", "last"),
+        }
+        balances = stage(earlier.join(in_batch, "sku_id", "left").withColumns(updates), "balances")
+        if late := balances.where("overtaken").first():
+            raise ValueError(f"event {late['from'].event_id} of {late.sku_id} came out of order")
+        raised = _new_alerts(requests, balances.select(*BALANCES.columns[:-1], "taken_before"))
         raised.write.parquet(f"{table_path(output_dir, ALERTS.name)}/batch={batch_id}", "overwrite")
+        log.append(balances, batch_id)
 
-    requests = events.where(F.col("demand_units") > 0).drop("requested_at", "account_id")
+    taking = events.where(F.col("demand_units") > 0)
+    requests = first_deliveries(taking, "sku_id", "demand_units", "received_at")
     return for_each_batch(requests, handle, output_dir, ALERTS.name, interval)
 
 
@@ -82,9 +100,7 @@ def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
 def _new_alerts(requests: DataFrame, balances: DataFrame) -> DataFrame:
     crossing = balances.where(F.size(_alerts_due()) > 0).drop("taken")
     salted = requests.withColumn("salt", salt(requests, "event_id"))
-    queue = OrderedBlocks.of(
-        salted_join(salted, crossing, ["sku_id"], "salt"), ["received_at", "event_id"], ["sku_id"]
-    )
+    queue = OrderedBlocks.of(salted_join(salted, crossing, ["sku_id"], "salt"), _ORDER, ["sku_id"])
     return (
         queue.running_total("demand_units", "in_batch")
         .withColumn("taken", F.col("taken_before") + F.col("in_batch"))

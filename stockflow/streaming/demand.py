@@ -22,7 +22,6 @@ DAILY_DEMAND = Table(
     ),
     key=("sku_id", "date"),
     dated_by="date",
-    period="week",
 )
 
 DEMAND_WINDOWS = Table(
@@ -36,7 +35,6 @@ DEMAND_WINDOWS = Table(
     ),
     key=("sku_id", "window_start"),
     dated_by="window_start",
-    period="week",
 )
 
 

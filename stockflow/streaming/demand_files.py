@@ -1,15 +1,16 @@
 """Loading demand CSV files as they land, the lowest ``line_no`` of a SKU and day winning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from stockflow.functions.parsing import parse_day
 from stockflow.operators.cleaning import BAD_DATE, BAD_DEMAND, typed_measure
-from stockflow.operators.joins import with_sku_attributes
+from stockflow.operators.joins import drop_orphans
 from stockflow.schemas import DEMAND, Table, fields
-from stockflow.sources.stored_table import StoredTable
+from stockflow.sources.change_log import ChangeLog
+from stockflow.sources.csv_files import lenient_rows
 from stockflow.streaming.feeds import for_each_batch
 
 LOADED_DEMAND = Table(
@@ -21,45 +22,41 @@ LOADED_DEMAND = Table(
 
 QUARANTINED_LINES = Table(
     name="quarantined_demand_lines",
-    schema=StructType([*DEMAND.raw.schema, *fields(day=DateType(), reason=StringType())]),
-    key=("line_no",),
-    dated_by="day",
+    schema=StructType([*DEMAND.raw.schema, *fields(reason=StringType())]),
+    key=tuple(DEMAND.raw.columns),
 )
 
 
 def load_demand_files(
     lines: DataFrame, skus: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep LOADED_DEMAND and QUARANTINED_LINES from files that arrive in any order, or twice.
+    """Keep LOADED_DEMAND and QUARANTINED_LINES from a :func:`~feeds.csv_feed`.
 
-    The two tables are the only state. A new line competes with the loaded one and with the
-    quarantined ones of its key, and if an unreadable line wins, the key loses its row.
+    Files may arrive in any order, or twice. An unreadable line competes for its key like any
+    other, and if it wins, the key has no row.
     """
     spark = lines.sparkSession
-    loaded = StoredTable(spark, output_dir, LOADED_DEMAND)
-    quarantined = StoredTable(spark, output_dir, QUARANTINED_LINES)
+    quarantined = ChangeLog(spark, output_dir, QUARANTINED_LINES)
     reason = F.when(F.col("day").isNull(), BAD_DATE).when(F.col("units").isNull(), BAD_DEMAND)
-    parsed = lines.withColumns(
-        {"day": parse_day(F.col("date")), "units": typed_measure(DEMAND, "demand_units")}
-    ).withColumn("reason", reason)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        quarantined.upsert(batch.where(F.col("reason").isNotNull()).distinct())
-        claim = ["sku_id", F.col("day").alias("date"), "line_no"]
-        dated = batch.where(F.col("day").isNotNull())
-        arrivals = dated.select(*claim, F.col("units").alias("demand_units"))
-        months = loaded.periods_of(arrivals)
-        loaded.recover()
-        winners = (
-            arrivals.unionByName(loaded.read(months))
-            .unionByName(quarantined.read(months).select(*claim), allowMissingColumns=True)
-            .groupBy("sku_id", "date")
-            .agg(
-                F.min_by("demand_units", "line_no").alias("demand_units"),
-                F.min("line_no").alias("line_no"),
-            )
+    def parse(batch: DataFrame) -> DataFrame:
+        typed = {"day": parse_day(F.col("date")), "units": typed_measure(DEMAND, "demand_units")}
+        return lenient_rows(batch, DEMAND.raw).withColumns(typed).withColumn("reason", reason)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        quarantined.append(batch.where(F.col("reason").isNotNull()), batch_id)
+        claims = batch.where(F.col("day").isNotNull()).select(
+            "sku_id", F.col("day").alias("date"), F.col("units").alias("demand_units"), "line_no"
         )
-        is_readable = F.col("demand_units").isNotNull()
-        loaded.rewrite_periods(with_sku_attributes(winners, skus), keep=is_readable)
+        _claims(spark, output_dir).append(drop_orphans(claims, skus), batch_id)
+
+    return for_each_batch(lines, handle, output_dir, LOADED_DEMAND.name, interval, prepare=parse)
+
+
+def read_loaded_demand(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The winning line of each SKU and day so far."""
+    return _claims(spark, output_dir).read().where(F.col("demand_units").isNotNull())
+
 
-    return for_each_batch(parsed, handle, output_dir, LOADED_DEMAND.name, interval)
+def _claims(spark: SparkSession, output_dir: str) -> ChangeLog:
+    return ChangeLog(spark, output_dir, LOADED_DEMAND, lambda column: F.min_by(column, "line_no"))

@@ -7,26 +7,15 @@ from stockflow.operators.requests import is_request
 from stockflow.streaming.feeds import thinned
 
 
-def first_deliveries(events: DataFrame, max_disorder: str | None = None) -> DataFrame:
-    """Drop the repeats of an ``event_id``.
+def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
+    """``event_id`` and the named columns, without repeats.
 
-    By default every id stays in the state store, so files may arrive in any order. If first
-    deliveries are known to trail the newest ``received_at`` by less than ``max_disorder``, such as
-    ``"2 days"``, anything older must be a repeat, and only the ids of that span are kept.
+    Every id stays in the state store, so files may arrive in any order.
     """
-    events = thinned(events)
-    if max_disorder is None:
-        return events.dropDuplicates(["event_id"])
-    since_epoch = F.timestamp_diff("second", F.to_timestamp_ntz(F.lit("1970-01-01")), "received_at")
-    return (
-        events.withColumn("arrival", F.timestamp_seconds(since_epoch))
-        .withWatermark("arrival", max_disorder)
-        .dropDuplicates(["event_id", "arrival"])
-        .drop("arrival")
-    )
+    return thinned(events.select("event_id", *columns)).dropDuplicates(["event_id"])
 
 
-def new_requests(events: DataFrame, max_disorder: str | None = None) -> DataFrame:
-    """The first deliveries that are requests, with the ``date`` on which each was made."""
-    requests = first_deliveries(events.where(is_request()), max_disorder)
-    return requests.withColumn("date", F.to_date("requested_at"))
+def new_requests(events: DataFrame, *also: str) -> DataFrame:
+    """The first deliveries that are requests: SKU, ``date``, units and any columns ``also``."""
+    requests = events.where(is_request()).withColumn("date", F.to_date("requested_at"))
+    return first_deliveries(requests, "sku_id", "date", "demand_units", *also)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType
 
+from stockflow.functions.dates import is_among
 from stockflow.functions.parsing import parse_day
+from stockflow.operators.joins import stacked
 from stockflow.schemas import Table, fields
-from stockflow.sources.stored_table import StoredTable
-from stockflow.streaming.feeds import for_each_batch, thinned
+from stockflow.sources.change_log import ChangeLog
+from stockflow.streaming.feeds import for_each_batch
 
 EXPOSURE = Table(
     name="stockout_exposure",
@@ -21,55 +23,51 @@ EXPOSURE = Table(
     ),
     key=("sku_id", "date"),
     dated_by="date",
-    period="week",
+)
+
+DAY_ACTIVITY = Table(
+    name="day_activity",
+    schema=fields(
+        sku_id=StringType(),
+        date=DateType(),
+        account_id=LongType(),
+        request_count=LongType(),
+        demand_units=LongType(),
+        stockout_lines=LongType(),
+    ),
+    key=("sku_id", "date", "account_id"),
+    dated_by="date",
 )
 
 
 def keep_stockout_exposure(
-    requests: DataFrame,
-    ledger_lines: DataFrame,
-    output_dir: str,
-    interval: str | None = None,
-    salts: int = 16,
+    requests: DataFrame, ledger_lines: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep EXPOSURE from :func:`~events.new_requests` and ledger lines, whichever come first.
 
-    The join splits each SKU's day ``salts`` ways; that number is part of the saved state and must
-    not change between runs. Distinct accounts cannot be added up across batches, so each batch's
-    matches are logged per account, and the weeks they fall in are counted again from that log.
+    The streams are not joined. Both add to stored totals per SKU, day and account, and the days
+    that a batch touches are counted again from those, as distinct accounts cannot be added up.
     """
     spark = requests.sparkSession
     flagged = ledger_lines.where(F.trim("is_stockout") == "1")
-    stockouts = (
-        thinned(flagged.select("sku_id", parse_day(F.col("date")).alias("date")).dropna())
-        .distinct()
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    key = ["sku_id", "date", "salt"]
-    matches = (
-        requests.withColumn("salt", F.pmod(F.hash("event_id"), F.lit(salts)))
-        .select(*key, "account_id", "demand_units")
-        .join(stockouts, key)
-    )
-    stored = StoredTable(spark, output_dir, EXPOSURE)
-    log = f"{output_dir}/progress/{EXPOSURE.name}/matches"
+    stockouts = flagged.select("sku_id", parse_day(F.col("date")).alias("date")).dropna()
+    arrivals = [
+        requests.drop("event_id").withColumn("request_count", F.lit(1)),
+        stockouts.withColumn("stockout_lines", F.lit(1)),
+    ]
+    activity = ChangeLog(spark, f"{output_dir}/progress", DAY_ACTIVITY, fold=F.sum)
+    exposure = ChangeLog(spark, output_dir, EXPOSURE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        per_account = (
-            batch.groupBy("sku_id", "date", "account_id")
-            .agg(F.count("*").alias("requests"), F.sum("demand_units").alias("units"))
-            .withColumn(EXPOSURE.period, F.trunc("date", EXPOSURE.period))
-        )
-        per_account.hint("rebalance", EXPOSURE.period).write.parquet(
-            f"{log}/batch={batch_id}", mode="overwrite", partitionBy=EXPOSURE.period
-        )
-        logged = spark.read.schema(per_account.schema).parquet(log).where(stored.periods_of(batch))
-        stored.replace_periods(
-            logged.groupBy("sku_id", "date").agg(
-                F.sum("requests").alias("request_count"),
-                F.sum("units").alias("demand_units"),
-                F.count_distinct("account_id").alias("account_count"),
-            )
+        activity.append(batch, batch_id)
+        days = [day for (day,) in batch.select("date").distinct().collect()]
+        touched = batch.select(*EXPOSURE.key).distinct()
+        totals = ("request_count", "demand_units", "stockout_lines")
+        counted = (
+            activity.look_up(touched, batch_id + 1, is_among(F.col("date"), days))
+            .groupBy(*EXPOSURE.key)
+            .agg(*(F.sum(n).alias(n) for n in totals), F.count("account_id").alias("account_count"))
         )
+        exposure.append(counted.dropna(), batch_id)
 
-    return for_each_batch(matches, handle, output_dir, EXPOSURE.name, interval)
+    return for_each_batch(stacked(arrivals), handle, output_dir, EXPOSURE.name, interval)

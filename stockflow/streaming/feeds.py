@@ -3,40 +3,30 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-
-from stockflow.schemas import Table, text_fields
-from stockflow.sources.csv_files import READ_OPTIONS
-from stockflow.sources.stored_table import StoredTable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+
+from stockflow.schemas import Table
+from stockflow.sources.change_log import ChangeLog
+from stockflow.sources.csv_records import LINE_OPTIONS, located
 from stockflow.sources.workspace import discarding_stages
 
 BATCH_BYTES = 64 * 1024**3
 
+# By default Spark passes over a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = "3650000d"
+
 
 def parquet_feed(
-    spark: SparkSession, folder: str, table: Table, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, folder: str, table: Table, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first and ``batch_bytes`` at a time."""
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
+    """The Parquet files that land in a folder, oldest first and up to ``batch_bytes`` at a time."""
+    return _file_reader(spark, batch_bytes).schema(table.schema).parquet(folder)
 
 
-def csv_feed(
-    spark: SparkSession, folder: str, table: Table, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """The headed CSV files of a raw table that land in a folder; another header stops the stream.
-
-    A record with too many or too few fields has its whole text in the last column, which makes
-    it unreadable rather than quietly wrong.
-    """
-    schema = StructType([*table.schema, *text_fields(["_corrupt_record"])])
-    options = READ_OPTIONS | {"multiLine": True, "maxBytesPerTrigger": batch_bytes}
-    *leading, last = table.columns
-    records = spark.readStream.schema(schema).options(**options).csv(folder)
-    return records.select(*leading, F.coalesce("_corrupt_record", last).alias(last))
+def csv_feed(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The :func:`~csv_records.located` lines of the CSV files that land in a folder."""
+    return located(_file_reader(spark, batch_bytes).options(**LINE_OPTIONS).text(folder))
 
 
 def thinned(stream: DataFrame) -> DataFrame:
@@ -61,17 +51,20 @@ def for_each_batch(
     name: str,
     interval: str | None = None,
     output_mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Start a query that calls ``handle(rows, batch_id)``, which must bear being repeated.
 
-    A batch is written out before it is handed on. So the stream's state is updated once however
-    often the rows are read, and ``handle`` gets adaptive execution, which streams switch off.
+    A batch goes through ``prepare`` and is written out before it is handed on. So the stream's
+    state is updated once however often the rows are read, and ``handle`` gets adaptive execution,
+    which streams switch off.
     """
     spark = stream.sparkSession
     progress = f"{output_dir}/progress/{name}"
 
     @discarding_stages()
     def run(batch: DataFrame, batch_id: int) -> None:
+        batch = prepare(batch)
         batch.write.mode("overwrite").parquet(f"{progress}/batch")
         handle(spark.read.schema(batch.schema).parquet(f"{progress}/batch"), batch_id)
 
@@ -86,19 +79,13 @@ def for_each_batch(
 
 
 def keep_current(
-    results: DataFrame,
-    output_dir: str,
-    table: Table,
-    interval: str | None = None,
-    keep: Column | None = None,
+    results: DataFrame, output_dir: str, table: Table, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge the changed rows of a streaming aggregation into a table after each batch.
-
-    Rows carry totals, not increments, so a batch that is replayed after a crash does no harm.
-    """
-    stored = StoredTable(results.sparkSession, output_dir, table)
+    """Log the changed rows of a streaming aggregation after each batch."""
+    log = ChangeLog(results.sparkSession, output_dir, table)
+    return for_each_batch(results, log.append, output_dir, table.name, interval, "update")
 
-    def merge(changes: DataFrame, _: int) -> None:
-        stored.upsert(changes, keep)
 
-    return for_each_batch(results, merge, output_dir, table.name, interval, "update")
+def _file_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)

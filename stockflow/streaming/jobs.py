@@ -1,18 +1,17 @@
 """The streaming jobs on landing folders.
 
-Each works off the files that have landed and returns its table. ``max_disorder`` bounds the event
-ids that are remembered; see :func:`stockflow.streaming.events.first_deliveries`.
+Each works off the files that have landed and returns its table.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.schemas import DEMAND, EVENTS, LEDGER
-from stockflow.sources.stored_table import StoredTable
+from stockflow.schemas import EVENTS, LEDGER
+from stockflow.sources.change_log import ChangeLog
 from stockflow.sources.warehouse import Warehouse
 from stockflow.streaming import alerts, demand, demand_files, exposure, ledger
-from stockflow.streaming.events import first_deliveries, new_requests
+from stockflow.streaming.events import new_requests
 from stockflow.streaming.feeds import BATCH_BYTES, csv_feed, parquet_feed
 
 
@@ -33,41 +32,31 @@ CATCH_UP = Pace()
 
 
 def stream_daily_demand(
-    spark: SparkSession,
-    events_dir: str,
-    output_dir: str,
-    pace: Pace = CATCH_UP,
-    max_disorder: str | None = None,
+    spark: SparkSession, events_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily demand per SKU current from requests, despite repeats and late arrivals."""
-    deliveries = parquet_feed(spark, events_dir, EVENTS, pace.batch_bytes)
-    requests = new_requests(deliveries, max_disorder)
+    requests = new_requests(parquet_feed(spark, events_dir, EVENTS, pace.batch_bytes))
     demand.keep_daily_demand(requests, output_dir, pace.interval).awaitTermination()
-    return StoredTable(spark, output_dir, demand.DAILY_DEMAND).read()
+    return ChangeLog(spark, output_dir, demand.DAILY_DEMAND).read()
 
 
 def stream_recent_demand(
-    spark: SparkSession,
-    events_dir: str,
-    output_dir: str,
-    pace: Pace = CATCH_UP,
-    max_disorder: str | None = None,
+    spark: SparkSession, events_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each SKU's 28-day rate of demand current, in windows that advance weekly."""
-    deliveries = parquet_feed(spark, events_dir, EVENTS, pace.batch_bytes)
-    requests = new_requests(deliveries, max_disorder)
+    requests = new_requests(parquet_feed(spark, events_dir, EVENTS, pace.batch_bytes))
     demand.keep_demand_windows(requests, output_dir, pace.interval).awaitTermination()
-    return StoredTable(spark, output_dir, demand.DEMAND_WINDOWS).read()
+    return ChangeLog(spark, output_dir, demand.DEMAND_WINDOWS).read()
 
 
 def stream_load_demand(
     spark: SparkSession, csv_dir: str, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load demand CSV files as they land, against the item master in ``data_dir``."""
-    lines = csv_feed(spark, csv_dir, DEMAND.raw, pace.batch_bytes)
+    lines = csv_feed(spark, csv_dir, pace.batch_bytes)
     skus = Warehouse(spark, data_dir).skus
     demand_files.load_demand_files(lines, skus, output_dir, pace.interval).awaitTermination()
-    return StoredTable(spark, output_dir, demand_files.LOADED_DEMAND).read()
+    return demand_files.read_loaded_demand(spark, output_dir)
 
 
 def stream_action_list(
@@ -77,7 +66,7 @@ def stream_action_list(
     rows = parquet_feed(spark, rows_dir, LEDGER, pace.batch_bytes)
     skus = Warehouse(spark, data_dir).skus
     ledger.keep_action_list(rows, skus, output_dir, pace.interval).awaitTermination()
-    return StoredTable(spark, output_dir, ledger.ACTION_LIST).read()
+    return ledger.read_action_list(spark, output_dir)
 
 
 def stream_service_level(
@@ -87,7 +76,7 @@ def stream_service_level(
     rows = parquet_feed(spark, rows_dir, LEDGER, pace.batch_bytes)
     skus = Warehouse(spark, data_dir).skus
     ledger.keep_weekly_service(rows, skus, output_dir, pace.interval).awaitTermination()
-    return StoredTable(spark, output_dir, ledger.WEEKLY_SERVICE).read()
+    return ChangeLog(spark, output_dir, ledger.WEEKLY_SERVICE).read()
 
 
 def stream_reorder_alerts(
@@ -95,28 +84,23 @@ def stream_reorder_alerts(
     events_dir: str,
     data_dir: str,
     output_dir: str,
-    pace: Pace = CATCH_UP,
-    max_disorder: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Alert at the requests that take a SKU's stock to its reorder point and below zero."""
-    deliveries = parquet_feed(spark, events_dir, EVENTS, pace.batch_bytes)
-    events = first_deliveries(deliveries, max_disorder)
+    """Alert at the requests that take a SKU's stock to its reorder point and below zero.
+
+    Files that land together are in no order among themselves, so they always make one batch.
+    """
+    events = parquet_feed(spark, events_dir, EVENTS, batch_bytes=None)
     booked = Warehouse(spark, data_dir).ledger
-    alerts.raise_reorder_alerts(events, booked, output_dir, pace.interval).awaitTermination()
+    alerts.raise_reorder_alerts(events, booked, output_dir, interval).awaitTermination()
     return alerts.read_alerts(spark, output_dir)
 
 
 def stream_stockout_exposure(
-    spark: SparkSession,
-    events_dir: str,
-    lines_dir: str,
-    output_dir: str,
-    pace: Pace = CATCH_UP,
-    max_disorder: str | None = None,
+    spark: SparkSession, events_dir: str, lines_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Match requests with delivered ledger lines to show whom each stockout day touched."""
-    deliveries = parquet_feed(spark, events_dir, EVENTS, pace.batch_bytes)
-    requests = new_requests(deliveries, max_disorder)
+    requests = new_requests(parquet_feed(spark, events_dir, EVENTS, pace.batch_bytes), "account_id")
     lines = parquet_feed(spark, lines_dir, LEDGER.raw, pace.batch_bytes)
     exposure.keep_stockout_exposure(requests, lines, output_dir, pace.interval).awaitTermination()
-    return StoredTable(spark, output_dir, exposure.EXPOSURE).read()
+    return ChangeLog(spark, output_dir, exposure.EXPOSURE).read()

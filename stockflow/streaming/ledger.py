@@ -1,6 +1,6 @@
 """The action list and weekly service levels, from ledger rows that arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
@@ -11,6 +11,7 @@ from stockflow.operators.actions import latest_state, with_impact
 from stockflow.operators.joins import with_sku_attributes
 from stockflow.operators.service import trading_totals
 from stockflow.schemas import TOTAL, UNITS, Table, fields
+from stockflow.sources.change_log import ChangeLog
 from stockflow.streaming.feeds import keep_current
 
 ACTION_LIST = Table(
@@ -40,7 +41,6 @@ WEEKLY_SERVICE = Table(
     ),
     key=("week_start", "category"),
     dated_by="week_start",
-    period="year",
 )
 
 
@@ -52,8 +52,12 @@ def keep_action_list(
     A row that arrives late adds to the lost sales but never replaces a newer state.
     """
     states = with_impact(with_sku_attributes(latest_state(ledger), skus))
-    changes = states.select(*ACTION_LIST.columns)
-    return keep_current(changes, output_dir, ACTION_LIST, interval, F.col("direction").isNotNull())
+    return keep_current(states.select(*ACTION_LIST.columns), output_dir, ACTION_LIST, interval)
+
+
+def read_action_list(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The SKUs whose newest state is flagged."""
+    return ChangeLog(spark, output_dir, ACTION_LIST).read().where(F.col("direction").isNotNull())
 
 
 def keep_weekly_service(

@@ -1,15 +1,19 @@
 """The streaming jobs, stopped and resumed between small batches of late and repeated rows."""
 
+import os
 from datetime import datetime, time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
-from stockflow.schemas import EVENTS, LEDGER, SKUS
-from stockflow.sources.stored_table import StoredTable
+from stockflow.schemas import EVENTS, LEDGER, SKUS, Table, fields
+from stockflow.sources import change_log
+from stockflow.sources.change_log import ChangeLog
 from stockflow.streaming import alerts, demand, demand_files, exposure, feeds, jobs
 from stockflow.streaming.events import new_requests
-from tests.support import day, rows_of, store
+from tests.support import day, files_in, frame, rows_of, store
 
 
 @pytest.fixture(autouse=True)
@@ -30,12 +34,12 @@ def crash_after_writing(monkeypatch):
     """Run a job so that it dies when a batch is written but its progress is not yet saved."""
     start = feeds.for_each_batch
 
-    def start_and_fail(stream, handle, *arguments):
+    def start_and_fail(stream, handle, *arguments, **options):
         def handle_and_fail(rows, batch_id):
             handle(rows, batch_id)
             raise OSError("the cluster went away")
 
-        return start(stream, handle_and_fail, *arguments)
+        return start(stream, handle_and_fail, *arguments, **options)
 
     def crash(job):
         with monkeypatch.context() as patch:
@@ -76,21 +80,35 @@ def test_a_stream_with_an_interval_picks_up_files_as_they_land(spark, folders):
             store(data, EVENTS, [event(number, "A", 1, 2)], "next")
             (data / "next.parquet").rename(landing / f"{number}.parquet")
             running.processAllAvailable()
-            daily = StoredTable(spark, str(output), demand.DAILY_DEMAND).read()
+            daily = ChangeLog(spark, str(output), demand.DAILY_DEMAND).read()
             assert rows_of(daily, "request_count") == [(number,)]
     finally:
         running.stop()
 
 
-def test_a_repeat_of_a_forgotten_event_still_counts_once(spark, folders):
-    landing, _, output = folders
-    for name, ids in {"a": [1, 1, 1], "b": [50], "c": [60], "d": [1, 50, 59, 60]}.items():
-        store(landing, EVENTS, [event(event_id, "A", 1, 2) for event_id in ids], name)
-        daily = jobs.stream_daily_demand(spark, str(landing), str(output), max_disorder="2 days")
-    assert rows_of(daily) == [("A", day(1), 4, 8, 2)]
-    progress = str(output / "progress" / "daily_requests" / "checkpoint")
-    remembered = spark.read.format("statestore").load(progress, operatorId=1)
-    assert rows_of(remembered, "key.event_id") == [(59,), (60,)]
+def test_files_count_however_old_their_dates_are(spark, folders):
+    landing, data, output = folders
+    (data / "csv").mkdir()
+    for number, modified in enumerate([2e9, 1e9], start=1):
+        store(landing, EVENTS, [event(number, "A", 1, 10**number)], str(number))
+        lines = data / "csv" / f"{number}.csv"
+        lines.write_text(f"line_no,sku_id,date,demand_units\n{number},A,{day(number)},1")
+        for file in (landing / f"{number}.parquet", lines):
+            os.utime(file, (modified, modified))
+        daily = jobs.stream_daily_demand(spark, str(landing), str(output))
+        loaded = jobs.stream_load_demand(spark, str(data / "csv"), str(data), str(output))
+    assert rows_of(daily, "demand_units") == [(110,)] and loaded.count() == 2
+
+
+def test_a_log_folds_its_batches_and_survives_repeating_any(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "FAN_IN", 2)
+    totals = Table("totals", fields(sku_id=StringType(), units=LongType()), ("sku_id",))
+    log = ChangeLog(spark, str(tmp_path), totals, fold=F.sum)
+    assert log.read().isEmpty()
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5):
+        log.append(frame(spark, totals, [("A", 1), (None, batch_id)]), batch_id)
+        assert rows_of(log.read()) == [(None, sum(range(batch_id + 1))), ("A", batch_id + 1)]
+    assert len(list((tmp_path / "totals.changes").iterdir())) == 3
 
 
 def test_a_request_lies_in_four_windows_that_start_on_mondays(spark, folders):
@@ -115,7 +133,11 @@ def test_the_action_list_follows_the_newest_row(spark, folders):
 
     assert arrive("a", ("A", 5, 1), ("B", 5, 0), ("Z", 5, 1)) == [("A", day(5), 1)]
     assert arrive("b", ("A", 2, 0), ("B", 2, 1)) == [("A", day(5), 3)]
+    changes = folders[2] / "current_action_list.changes"
+    written = files_in(changes)
     assert arrive("c", ("A", 6, 0)) == []
+    assert written.items() <= files_in(changes).items()
+    assert rows_of(spark.read.parquet(str(changes / "level0-02")), "sku_id") == [("A",)]
 
 
 def test_weekly_service_updates_the_null_category_in_place(spark, folders):
@@ -151,6 +173,9 @@ def test_each_alert_is_raised_once(spark, folders, crash_after_writing):
         ("B", "reorder", 5, -1),
         ("B", "stockout", 5, -1),
     ]
+    store(landing, EVENTS, [event(0, "A", 1, 1)], "c")
+    with pytest.raises(StreamingQueryException, match="event 0 of A came out of order"):
+        run()
 
 
 def test_exposure_matches_whichever_side_comes_first(spark, folders, crash_after_writing):
@@ -182,12 +207,12 @@ def test_the_lowest_line_wins_even_if_last_and_unreadable(spark, folders, crash_
     def run():
         return rows_of(jobs.stream_load_demand(spark, *map(str, folders)))
 
-    early = ["10,A,2024-01-01,4", "11,A,2024-02-01,5", "12,Z,2024-01-01,1", "13,A,soon,1"]
+    early = ["10,A,2024-01-01,4\r", " ", "11,A,2024-02-01,5", "12,Z,2024-01-01,1", '13,A,"a\nb",1']
     land("a", *early)
     assert run() == [("A", day(1), 4, 10), ("A", day(32), 5, 11)]
     land("b", "9,A,01.01.2024,-2", "2,A,2024-02-01,1,250.00")
     crash_after_writing(run)
     land("a-again", *early)
     assert run() == [("A", day(1), 0, 9)]
-    quarantined = spark.read.parquet(str(folders[2] / "quarantined_demand_lines.parquet"))
+    quarantined = ChangeLog(spark, str(folders[2]), demand_files.QUARANTINED_LINES).read()
     assert rows_of(quarantined, "line_no", "reason") == [(2, "bad_demand"), (13, "bad_date")]
