@@ -16,7 +16,7 @@ from stockflow.plans.backtests import extension
 from stockflow.plans.backtests import queries as backtests
 from stockflow.plans.demand import queries as demand
 from stockflow.plans.estimates import queries as estimates
-from stockflow.plans.loading import cleaning, exports, full_load, merges, monthly_load
+from stockflow.plans.loading import cleaning, exports, full_load, merges, monthly_load, refresh
 from stockflow.plans.models import queries as models
 from stockflow.plans.policy import queries as policy
 from stockflow.plans.quality import queries as quality
@@ -25,7 +25,7 @@ from stockflow.session import build_session
 from stockflow.streaming import jobs as streams
 
 JOB_MODULES = (
-    *(full_load, cleaning, monthly_load, merges, exports),
+    *(full_load, cleaning, monthly_load, merges, refresh, exports),
     *(reports, quality, demand, policy, backtests, extension, estimates, models, streams),
 )
 

@@ -35,7 +35,7 @@ class DateSpan:
         return F.sequence(F.lit(self.start), F.lit(self.end))
 
     def holds(self, day: Column) -> Column:
-        return day.between(self.start, self.end)
+        return day.between(date_literal(self.start), date_literal(self.end))
 
     def by_month(self) -> Iterator["DateSpan"]:
         """The span cut at the ends of calendar months."""

@@ -1,19 +1,24 @@
-"""Copies of the stored tables: as CSV for other tools, or laid out for slices or for joins."""
+"""Lookups in the stored tables, and copies of them: as CSV, or laid out for slices or joins."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.functions.dates import DateSpan
 from stockflow.functions.stock import SERIALISED
-from stockflow.operators.joins import skus_of_class
+from stockflow.operators.joins import skus_of_class, stacked
 from stockflow.operators.validation import column_profiles, row_counts
-from stockflow.schemas import LEDGER, StarTable
+from stockflow.schemas import DEMAND, LEDGER, StarTable
 from stockflow.sources.csv_files import export_table, read_export
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import CATALOG_PREFIX, Star, Warehouse
 from stockflow.sources.workspace import concurrently, new_folder
 
+FACTS = {table.name: table for table in (DEMAND, LEDGER)}
+EXAMPLE_SKU_IDS = ("ORG-1000", "CRT-1001", "BST-1002", "CRT-1001", "drv-1003", "REA-1004 ", "ZZZ-0")
+
 
 def export_star_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the star schema as CSV, and profile every column as it reads back."""
@@ -42,6 +47,30 @@ def read_fact_slice(
     return stored.read_slice(span, skus_of_class(source.skus, tracking_type))
 
 
+def lookup_sku_history(
+    spark: SparkSession,
+    data_dir: str,
+    sku_ids: Sequence[str] = EXAMPLE_SKU_IDS,
+    tables: Sequence[str] = tuple(FACTS),
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """The stored days of the named SKUs from either fact table or both, read where they lie.
+
+    Ids compare exactly, and ``start`` and ``end`` are included.
+    """
+    if not tables or not set(tables) <= set(FACTS):
+        raise ValueError(f"name one or both of the tables {' and '.join(FACTS)}")
+    span = DateSpan(start or date.min, end or date.max) if start or end else None
+
+    def fetch(name: str) -> DataFrame:
+        rows = Warehouse(spark, data_dir).read(FACTS[name], span)
+        named = rows.where(F.col("sku_id").isin(list(sku_ids)))
+        return named.select(F.lit(name).alias("table_name"), "*")
+
+    return stacked(map(fetch, dict.fromkeys(tables)))
+
+
 def bucket_by_sku(
     spark: SparkSession, data_dir: str, database: str, buckets: int = 1024
 ) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stockflow.functions.parsing import is_filled
 from stockflow.operators import actions, cleaning, validation
 from stockflow.operators.joins import stacked
+from stockflow.operators.load_check import post_load_check
 from stockflow.plans.loading.cleaning import quarantine
 from stockflow.schemas import LEDGER, SKUS, STAR_TABLES, StarTable
 from stockflow.sources import csv_files
-from stockflow.sources.csv_files import DeliveryError
+from stockflow.sources.csv_records import DeliveryError
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse, write_report
 from stockflow.sources.workspace import concurrently, discarding_stages, new_folder, stage
@@ -29,6 +30,16 @@ def clean_and_load(
     return validation.row_counts(Warehouse(spark, output_dir).star)
 
 
+@discarding_stages()
+def load_and_check(
+    spark: SparkSession, csv_dir: str, output_dir: str, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Load the three CSV files, then write counts, service level and costliest days beside them."""
+    load_lines(_read_files(spark, csv_dir, STAR_TABLES, date_formats), output_dir)
+    check = post_load_check(Warehouse(spark, output_dir).star)
+    return write_report(check, output_dir, "load_check")
+
+
 @discarding_stages()
 def files_to_action_list(
     spark: SparkSession, csv_dir: str, output_dir: str, date_formats: Sequence[str] = ()

@@ -4,6 +4,8 @@ The first merge into an ``output_dir`` copies the table of ``data_dir`` there. L
 that copy and rewrite only the months that they deliver.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
@@ -11,6 +13,7 @@ from pyspark.sql.types import BooleanType, StructType
 from stockflow.operators import cleaning, merging
 from stockflow.operators.joins import distinct_skus
 from stockflow.plans.loading.full_load import require_constraints
+from stockflow.plans.loading.month_totals import MonthTotals
 from stockflow.schemas import DEMAND, LEDGER, SKUS, StarTable, Table, fields
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse, write_report
@@ -27,7 +30,7 @@ STAGED_DEMAND = Table(
 def upsert_skus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered items; return the whole item master with what happened to each row."""
     source = Warehouse(spark, data_dir)
-    stored = _working_copy(source, SKUS, output_dir or new_folder(spark, "merged-skus"))
+    stored = working_copy(source, SKUS, output_dir or new_folder(spark, "merged-skus"))
     actions = merge(stored, cleaning.clean_skus(source.sku_lines))
     require_constraints({SKUS: stored.read()})
     return merging.with_merge_actions(stored.read(), actions, SKUS)
@@ -36,7 +39,7 @@ def upsert_skus(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def upsert_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and corrected days; return the whole history with what happened to each row."""
     source = Warehouse(spark, data_dir)
-    stored = _working_copy(source, DEMAND, output_dir or new_folder(spark, "merged-demand"))
+    stored = working_copy(source, DEMAND, output_dir or new_folder(spark, "merged-demand"))
     actions = merge(stored, cleaning.clean_demand(source.demand_lines, _known_skus(source)))
     delivered_months = stored.periods_of(actions)
     untouched = stored.read(~delivered_months).withColumn("merge_action", F.lit(merging.KEPT))
@@ -48,9 +51,11 @@ def upsert_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Merge the delivered ledger, then write and return the totals per SKU."""
     output_dir = output_dir or new_folder(spark, "merged-ledger")
     source = Warehouse(spark, data_dir)
-    stored = _working_copy(source, LEDGER, output_dir)
-    actions = merge(stored, cleaning.clean_ledger(source.ledger_lines, _known_skus(source)))
-    totals = merging.merged_ledger_totals(_refreshed_month_totals(stored, actions), actions)
+    stored = working_copy(source, LEDGER, output_dir)
+    months = MonthTotals(stored)
+    delivered = cleaning.clean_ledger(source.ledger_lines, _known_skus(source))
+    actions = merge(stored, delivered, announce=months.mark_stale)
+    totals = merging.merged_ledger_totals(months.refreshed(), actions)
     return write_report(totals, output_dir, "sku_totals")
 
 
@@ -65,38 +70,30 @@ def append_demand(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 @discarding_stages()
-def merge(stored: StoredTable, delivered: DataFrame) -> DataFrame:
-    """Merge typed rows into a table, and return their keys with their ``merge_action``."""
+def merge(
+    stored: StoredTable, delivered: DataFrame, announce: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Merge typed rows into a table, and return their keys with their ``merge_action``.
+
+    ``announce`` gets the rows before the table is touched.
+    """
     stored.recover()
     delivered = stage(delivered, f"delivered-{stored.table.name}")
     before = stored.read(stored.periods_of(delivered))
     actions = checkpoint(merging.merge_actions(before, delivered, stored.table))
+    if announce:
+        announce(delivered)
     stored.upsert(delivered)
     return actions
 
 
-def _working_copy(source: Warehouse, table: StarTable, output_dir: str) -> StoredTable:
+def working_copy(source: Warehouse, table: StarTable, output_dir: str) -> StoredTable:
+    """The table in ``output_dir``, copied from ``source`` unless it is already there in full."""
     stored = StoredTable(source.spark, output_dir, table)
     if not stored.is_written():
         stored.copy_from(source)
     return stored
 
 
-def _refreshed_month_totals(ledger: StoredTable, delivered: DataFrame) -> DataFrame:
-    """Totals per SKU and month, of which only the delivered months are summed again.
-
-    They are kept in a hidden folder of the ledger, so that a full reload discards them.
-    """
-    all_months = merging.sku_month_totals(ledger.read())
-    table = Table("sku_months", all_months.schema, ("sku_id", "month"), "month", period="year")
-    stored = StoredTable(ledger.spark, f"{ledger.location.path}/_totals", table)
-    if stored.is_written():
-        changed = merging.sku_month_totals(ledger.read(ledger.periods_of(delivered)))
-        stored.upsert(checkpoint(changed))
-    else:
-        stored.replace(all_months)
-    return stored.read()
-
-
 def _known_skus(source: Warehouse) -> DataFrame:
     return distinct_skus(source.skus, source.sku_lines)

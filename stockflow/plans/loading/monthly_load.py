@@ -9,19 +9,17 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import date_literal, is_among, month_of
 from stockflow.operators import cleaning, merging
 from stockflow.schemas import LEDGER
+from stockflow.sources.load_marks import finished_periods, hidden_until_done
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse
 from stockflow.sources.workspace import discarding_stages, new_folder, stage
 
-FINISHED_MARKER = "_FINISHED"
-
 
 class MonthlyLoad:
     """Loads one delivery's ledger into an empty folder, over any number of runs.
 
-    Months are written outside the table, moved into it whole, and then marked as finished. Where
-    a move is atomic, as on HDFS, no reader sees part of a month. Elsewhere :meth:`read`, which
-    goes by the marks, gives the same guarantee.
+    Months are written outside the table and then moved into it. A move need not be atomic: from
+    before it until after it, over any crash, the month is hidden from all readers of this library.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -30,11 +28,8 @@ class MonthlyLoad:
         self._table = StoredTable(spark, output_dir, LEDGER)
 
     def finished_months(self) -> list[date]:
-        return [
-            month
-            for month in self._table.stored_periods()
-            if (self._table.period_folder(month) / FINISHED_MARKER).exists()
-        ]
+        finished, folder_of = finished_periods(self._table.location), self._table.period_folder
+        return [day for day in self._table.stored_periods() if folder_of(day).name in finished]
 
     def run(self, ledger: DataFrame, until: date | None = None) -> list[date]:
         """Store the unfinished months that begin by ``until``, and return them."""
@@ -47,12 +42,12 @@ class MonthlyLoad:
         months = incoming.stored_periods()
         for start in months:
             written, target = incoming.period_folder(start), self._table.period_folder(start)
-            if target.exists():
-                # An earlier run died in this month's move, or before it could mark the month.
-                self._spark.read.parquet(written.path).write.mode("overwrite").parquet(target.path)
-            else:
-                written.move_to(target)
-            (target / FINISHED_MARKER).write_text("")
+            with hidden_until_done(self._table.location, target.name):
+                if target.exists():
+                    # An earlier run died in this month's move, or before it could mark the month.
+                    self._spark.read.parquet(written.path).write.parquet(target.path, "overwrite")
+                else:
+                    written.move_to(target)
         return months
 
     def read(self) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from stockflow.functions.dates import DateSpan, is_among
 from stockflow.schemas import Table
+from stockflow.sources.load_marks import read_finished, unfinished_periods
 from stockflow.sources.paths import Location
 from stockflow.sources.warehouse import CATALOG_PREFIX, Warehouse, table_path
 
-_KEEP = "_keep"
 _REPLACING = "replacing"
 _PENDING = "pending"
 _PUBLISHED = "published"
@@ -39,8 +39,8 @@ class StoredTable:
         schema = self.table.schema
         if self.table.dated_by:
             schema = StructType([*schema, StructField(self.table.period, DateType())])
-        paths = [self.location.path] if self.location.exists() else []
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema)
+        rows = read_finished(reader, self.location) if self.location.exists() else reader.parquet()
         return (rows if where is None else rows.where(where)).drop(self.table.period)
 
     def read_slice(
@@ -60,11 +60,16 @@ class StoredTable:
         """A filter for :meth:`read` that selects the periods in which ``rows`` fall."""
         if not self.table.dated_by:
             return F.lit(True)
-        periods = self._distinct_periods(rows)
+        periods = self.distinct_periods(rows)
         period = F.col(self.table.period)
         dated = is_among(period, periods - {None})
         return F.when(period.isNull(), None in periods).otherwise(dated)
 
+    def distinct_periods(self, rows: DataFrame) -> set[date | None]:
+        """The first days of the periods in which ``rows`` fall."""
+        periods = rows.select(self._period_of(F.col(self.table.dated_by))).distinct()
+        return {start for (start,) in periods.collect()}
+
     def period_folder(self, start: date) -> Location:
         return self.location / f"{self.table.period}={start}"
 
@@ -103,15 +108,18 @@ class StoredTable:
         self.recover()
         self._writer(rows).save(mode="append")
 
-    def upsert(self, changes: DataFrame, keep: Column | None = None) -> None:
+    def upsert(self, changes: DataFrame) -> None:
         """Add or replace rows by key, rewriting only the periods that ``changes`` fall in.
 
-        Rows for which ``keep`` is not true are removed. ``changes`` is read more than once, so
-        pass it stored or checkpointed.
+        The new periods are staged in full before the table is touched, so no crash can lose the
+        old rows without leaving the new ones. ``changes`` is read more than once, so pass it
+        stored or checkpointed.
         """
         if not self.is_written():
-            self.replace(changes if keep is None else changes.where(keep))
+            self.replace(changes)
             return
+        if unfinished_periods(self.location):
+            raise ValueError(f"{self.location.path} has an unfinished load: resume that first")
         if self.table.dated_by and any(name.endswith(".parquet") for name in self.location.names()):
             raise ValueError(f"{self.location.path} is not laid out by period: merge into a copy")
         key = F.struct(*self.table.key).alias("_key")
@@ -121,45 +129,23 @@ class StoredTable:
             .join(changes.select(key), "_key", "left_anti")
             .drop("_key")
         )
-        self.rewrite_periods(others.unionByName(changes.select(*self._typed_columns())), keep)
-
-    def rewrite_periods(self, rows: DataFrame, keep: Column | None = None) -> None:
-        """Like :meth:`replace_periods`, for rows computed from the recovered table itself.
-
-        They are staged in full before the table is touched, so no crash can lose the old rows
-        without leaving the new ones. Rows for which ``keep`` is not true are left out.
-        """
-        kept = F.lit(True) if keep is None else keep.eqNullSafe(True)
-        staged = rows.select(*self._typed_columns(), kept.alias(_KEEP))
-        staged.write.mode("overwrite").parquet(self._staged_rows)
+        merged = others.unionByName(changes.select(*self._typed_columns()))
+        merged.write.mode("overwrite").parquet(self._staged_rows)
         self._status.write_text(_PENDING)
-        self._publish(may_remove=keep is not None)
+        self._publish()
 
     def recover(self) -> None:
         """Finish a merge that stopped while it was rewriting the table."""
         if self._is_in_state(_PENDING):
-            self._publish(may_remove=True)
+            self._publish()
 
     def _is_in_state(self, state: str) -> bool:
         return self._status.exists() and self._status.read_text() == state
 
-    def _publish(self, may_remove: bool) -> None:
-        schema = StructType(list(self.table.schema)).add(_KEEP, "boolean")
-        staged = self.spark.read.schema(schema).parquet(self._staged_rows)
-        self.replace_periods(staged.where(_KEEP))
-        if may_remove and self.table.dated_by:
-            self._clear_emptied_periods(staged)
+    def _publish(self) -> None:
+        self.replace_periods(self.spark.read.schema(self.table.schema).parquet(self._staged_rows))
         self._status.write_text(_PUBLISHED)
 
-    def _clear_emptied_periods(self, staged: DataFrame) -> None:
-        """A dynamic overwrite leaves a period as it is when no row of it remains."""
-        reduced = self._distinct_periods(staged.where(~F.col(_KEEP)))
-        if not reduced:
-            return
-        nothing = staged.select(*self.table.columns).limit(0)
-        for start in reduced - self._distinct_periods(staged.where(_KEEP)):
-            nothing.write.mode("overwrite").parquet(self.period_folder(start).path)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self._typed_columns())
         folders = []
@@ -175,7 +161,3 @@ class StoredTable:
 
     def _period_of(self, day: Column) -> Column:
         return F.trunc(day, self.table.period)
-
-    def _distinct_periods(self, rows: DataFrame) -> set[date | None]:
-        periods = rows.select(self._period_of(F.col(self.table.dated_by))).distinct()
-        return {start for (start,) in periods.collect()}

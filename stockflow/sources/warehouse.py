@@ -3,7 +3,9 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockflow.functions.dates import DateSpan, date_literal
 from stockflow.schemas import (
     COUNTS,
     DEMAND,
@@ -15,6 +17,8 @@ from stockflow.schemas import (
     StarTable,
     Table,
 )
+from stockflow.sources.load_marks import read_finished
+from stockflow.sources.paths import Location
 
 CATALOG_PREFIX = "catalog:"
 
@@ -34,9 +38,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
-    """Scan a table with its declared schema, be it one file or a partitioned folder."""
-    rows = spark.read.schema(table.schema).parquet(table_path(root, table.name))
+def read_table(
+    spark: SparkSession, root: str, table: Table, span: DateSpan | None = None
+) -> DataFrame:
+    """Scan a table, be it one file or a folder per period; those outside ``span`` are skipped."""
+    reader, path = spark.read.schema(table.schema), table_path(root, table.name)
+    if not table.dated_by:
+        return reader.parquet(path)
+    rows = read_finished(reader, Location(spark, path))
+    if span and table.period in rows.columns:
+        first = F.trunc(date_literal(span.start), table.period)
+        rows = rows.where(F.col(table.period).between(first, date_literal(span.end)))
     return rows.drop(table.period)
 
 
@@ -54,11 +66,14 @@ class Warehouse:
         self.spark = spark
         self.root = str(root)
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, span: DateSpan | None = None) -> DataFrame:
+        """A table, or the days of a ``span`` from a dated one."""
         if self.root.startswith(CATALOG_PREFIX):
             database = self.root.removeprefix(CATALOG_PREFIX)
-            return self.spark.table(f"{database}.{table.name}").select(*table.columns)
-        return read_table(self.spark, self.root, table)
+            rows = self.spark.table(f"{database}.{table.name}").select(*table.columns)
+        else:
+            rows = read_table(self.spark, self.root, table, span)
+        return rows.where(span.holds(F.col(table.dated_by))) if span else rows
 
     @property
     def skus(self) -> DataFrame:

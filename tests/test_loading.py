@@ -1,5 +1,8 @@
 """CSV files, full loads, monthly loads and merges. All faulty input is made up for the tests."""
 
+import csv
+import io
+import random
 from datetime import date
 
 import pytest
@@ -9,11 +12,13 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.dates import DateSpan
 from stockflow.operators import cleaning
-from stockflow.plans.loading import full_load, merges
-from stockflow.plans.loading.monthly_load import FINISHED_MARKER, MonthlyLoad, load_ledger_by_month
+from stockflow.plans.loading import exports, full_load, merges, refresh
+from stockflow.plans.loading.month_totals import MonthTotals
+from stockflow.plans.loading.monthly_load import MonthlyLoad, load_ledger_by_month
+from stockflow.plans.reports import queries as reports
 from stockflow.schemas import DEMAND, LEDGER, SKUS, STAR_TABLES
 from stockflow.sources import csv_files
-from stockflow.sources.csv_files import DeliveryError
+from stockflow.sources.csv_records import DeliveryError
 from stockflow.sources.paths import Location
 from stockflow.sources.stored_table import StoredTable
 from stockflow.sources.warehouse import Warehouse
@@ -102,6 +107,7 @@ def test_a_spreadsheet_export_with_its_own_date_format_loads(spark, tmp_path):
         ({"daily_demand": "SKU_ID,date,demand_units\n"}, "missing columns sku_id"),
         ({"daily_demand": "sku_id,date,demand_units,bin\n"}, "unknown columns bin"),
         ({"skus": ""}, "missing columns"),
+        ({"daily_demand": 'sku_id,date,demand_units\nA,2024-01-01,"1\nA,2024-01-02,2'}, "quoted"),
     ],
 )
 def test_an_unfit_file_stops_the_load_before_any_write(spark, tmp_path, change, message):
@@ -135,23 +141,47 @@ def test_broken_constraints_are_named(spark):
     ]
 
 
-@pytest.mark.parametrize("odd_id", ['"one, line"', '"two\nlines"'])
-def test_the_first_line_wins_however_a_large_file_is_read(
-    spark, tmp_path, configure, monkeypatch, odd_id
-):
+@pytest.mark.parametrize("odd_id", ['"one, line"', '"two\nlines"', 'pipe 3/4" long'])
+def test_the_first_line_wins_however_a_large_file_is_read(spark, tmp_path, configure, odd_id):
     lines = [f"A,{day(1 + number % 300)},{number}" for number in range(6000)]
     text = "\n".join(["sku_id,date,demand_units", *lines, f"{odd_id},2024-01-01,1"])
-    monkeypatch.setattr(csv_files, "SINGLE_TASK_BYTES", 4096)
     configure("spark.sql.files.maxPartitionBytes", 4096)
     (read,) = csv_files.read_delivery(spark, deliver(tmp_path / "csv", daily_demand=text), DEMAND)
     splits = read.select("line_no.split").distinct().count()
-    assert splits == 1 if "\n" in odd_id else splits > 20
+    assert splits > 20
     numbered = rows_of(csv_files.numbered(read), "line_no", "demand_units")
     assert numbered[:-1] == [(number + 1, str(number)) for number in range(6000)]
     expected = [("A", day(1 + number), number) for number in range(300)]
     assert rows_of(cleaning.clean_demand(read, read)) == [*expected, (odd_id.strip('"'), day(1), 1)]
 
 
+@pytest.mark.parametrize("split_bytes", [97, 1000, 10**8])
+def test_records_are_the_same_at_any_split_size(spark, tmp_path, configure, split_bytes):
+    draw = random.Random(split_bytes)
+    plain = ["a", '3/4"', 'x"y"z', " b "]
+    quoted = ["a", ",", '""', "\n", "\r\n", "\n\n", " \n", "long\n" * 60]
+
+    def field():
+        inner = "".join(draw.choices(quoted, [9, 9, 9, 4, 4, 2, 2, 0.3], k=draw.randint(1, 4)))
+        return draw.choice([f'"{inner}"', draw.choice(plain)])
+
+    endings = draw.choices(["\n", "\r\n", "\n\n", "\r\n  \r\n"], k=300)
+    body = "".join(f"{field()},{field()},{field()}{ending}" for ending in endings)
+    expected = [tuple(row) for row in csv.reader(io.StringIO(body, newline="")) if len(row) == 3]
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    csv_dir = deliver(tmp_path / "csv", daily_demand=f"\nsku_id,date,demand_units\r\n{body}")
+    (read,) = csv_files.read_delivery(spark, csv_dir, DEMAND)
+    assert len(expected) == 300 and listed(read.orderBy("line_no").drop("line_no")) == expected
+
+
+def test_a_part_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "daily_demand.csv").mkdir()
+    (tmp_path / "daily_demand.csv/a.csv").write_text("sku_id,date,demand_units\nA,2024-01-01,100")
+    (tmp_path / "daily_demand.csv/b.csv").write_text("date,sku_id,demand_units\n2024-01-02,A,1")
+    with pytest.raises(DeliveryError, match="the header is not"):
+        csv_files.read_delivery(spark, str(tmp_path), DEMAND)
+
+
 @pytest.mark.parametrize("table", STAR_TABLES, ids=lambda table: table.name)
 def test_every_value_survives_an_export(spark, awkward, tmp_path, table):
     rows = Warehouse(spark, awkward).read(table)
@@ -161,8 +191,7 @@ def test_every_value_survives_an_export(spark, awkward, tmp_path, table):
 
 
 @pytest.mark.parametrize("line_breaks", [[], ["\r", "\n", "\r\n", "a\n\n", '"\n"']])
-def test_odd_text_survives_an_export(spark, tmp_path, monkeypatch, line_breaks):
-    monkeypatch.setattr(csv_files, "SINGLE_TASK_BYTES", 0)
+def test_odd_text_survives_an_export(spark, tmp_path, line_breaks):
     texts = ["", " ", '"', '""', ",", "\\", '\\"', "#", "null"]
     texts += ["\t", "\0", "a\0b", "\ufeff", "\u2028"]
     rows = frame(spark, SKUS, [(text, text, None, text) for text in texts + line_breaks])
@@ -205,7 +234,7 @@ def test_a_monthly_load_survives_a_crash_in_its_second_month(spark, tmp_path, mo
     working = getattr(Location, step)
 
     def failing(location, argument):
-        if "2024-02-01" in location.path:
+        if location.path.endswith(("2024-02-01", "2024-02-01.finished")):
             raise OSError("the file system went away")
         working(location, argument)
 
@@ -216,7 +245,6 @@ def test_a_monthly_load_survives_a_crash_in_its_second_month(spark, tmp_path, mo
     assert rows_of(restarted.read()) == rows_of(ledger.where(F.col("date") == day(1)))
     january = tmp_path / "fact_inventory.parquet" / "month=2024-01-01"
     finished = files_in(january)
-    assert FINISHED_MARKER in finished
 
     assert restarted.run(ledger) == [date(2024, 2, 1), date(2024, 3, 1)]
     assert restarted.run(ledger) == []
@@ -224,6 +252,37 @@ def test_a_monthly_load_survives_a_crash_in_its_second_month(spark, tmp_path, mo
     assert rows_of(Warehouse(spark, str(tmp_path)).ledger) == rows_of(ledger)
 
 
+def test_no_report_sees_a_half_moved_month(spark, tmp_path, monkeypatch):
+    ledger = frame(spark, LEDGER, [("A", day(1), 4, 4), ("A", day(40), 4, 0), ("B", day(40), 2, 1)])
+    store(tmp_path, SKUS, [])
+    store(tmp_path, DEMAND, [])
+    (tmp_path / "count.sql").write_text("SELECT count(*) FROM fact_inventory")
+    move, write = Location.move_to, Location.write_text
+
+    def seen():
+        count = reports.run_sql_file(spark, str(tmp_path), str(tmp_path / "count.sql"))
+        return count.first()[0], reports.service_level(spark, str(tmp_path)).first()[0]
+
+    def move_half(location, target):
+        if "2024-02-01" not in location.path:
+            return move(location, target)
+        store(tmp_path / target.path, LEDGER, [("A", day(40), 4, 0)], "half")
+        raise OSError("the file system went away")
+
+    def look_before_marking(location, text):
+        assert seen() == (1, 100)
+        write(location, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", move_half)
+        MonthlyLoad(spark, str(tmp_path)).run(ledger)
+    with pytest.raises(ValueError, match="unfinished load"):
+        StoredTable(spark, str(tmp_path), LEDGER).upsert(ledger)
+    monkeypatch.setattr(Location, "write_text", look_before_marking)
+    MonthlyLoad(spark, str(tmp_path)).run(ledger)
+    assert seen() == (3, 50)
+
+
 def test_merging_again_changes_nothing_and_touches_only_delivered_months(spark, tmp_path):
     source, output_dir = tmp_path / "source", tmp_path / "merged"
     store(source, SKUS, [("A",)])
@@ -241,7 +300,7 @@ def test_merging_again_changes_nothing_and_touches_only_delivered_months(spark,
     assert files_in(output_dir / "fact_daily_demand.parquet" / "month=2024-01-01") == january
 
 
-def test_totals_follow_later_merges_and_a_reload(spark, tmp_path):
+def test_totals_follow_later_merges_a_crash_and_a_reload(spark, tmp_path, monkeypatch):
     source, output_dir = tmp_path / "source", str(tmp_path / "merged")
     store(source, SKUS, [("A",)])
     store(source, SKUS.raw, [])
@@ -254,6 +313,14 @@ def test_totals_follow_later_merges_and_a_reload(spark, tmp_path):
 
     assert merge(41, "100") == [(3, 1, day(41), 111)]
     assert merge(40, None) == [(3, 0, day(41), 101)]
+
+    def die(_):
+        raise OSError("the cluster went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(MonthTotals, "refreshed", die)
+        merge(2, "1000")
+    assert merge(70, "2") == [(5, 1, day(70), 1103)]
     StoredTable(spark, output_dir, LEDGER).replace(frame(spark, LEDGER, [("A", day(2), 7)]))
     assert merge(70, "1") == [(2, 1, day(70), 8)]
 
@@ -313,3 +380,55 @@ def test_a_slice_reads_only_its_months(spark, tmp_path):
     fetched = stored.read_slice(DateSpan(day(38), day(45)), ["B"])
     assert listed(fetched) == [("B", day(40), 40)]
     assert "PartitionFilters: [isnotnull(month" in plan_of(fetched)
+    looked_up = exports.lookup_sku_history(
+        spark, str(tmp_path), ["B", "B", "a"], [DEMAND.name], day(35), day(40)
+    )
+    assert rows_of(looked_up) == [(DEMAND.name, "B", day(number), number) for number in (35, 40)]
+
+
+def test_a_lookup_reads_plain_files_where_they_lie(spark, tmp_path):
+    store(tmp_path, DEMAND, [("A", day(1), 1), ("A", day(2), 2), ("B", day(2), 3)])
+    store(tmp_path, LEDGER, [("A", day(2), 5, 4)])
+    stored = files_in(tmp_path)
+    found = exports.lookup_sku_history(spark, str(tmp_path), ["A", "B "], start=day(2))
+    assert rows_of(found, "table_name", "demand_units", "units_sold") == [
+        (DEMAND.name, 2, None),
+        (LEDGER.name, 5, 4),
+    ]
+    assert exports.lookup_sku_history(spark, str(tmp_path), [], end=day(2)).isEmpty()
+    assert files_in(tmp_path) == stored
+
+
+def test_a_failed_refresh_leaves_the_earlier_reports_current(spark, tmp_path, monkeypatch):
+    source, output_dir = tmp_path / "source", str(tmp_path / "published")
+    store(source, SKUS, [("A",)])
+    store(source, LEDGER, [("A", day(1), 4, 4)])
+    for table in (DEMAND, SKUS.raw, DEMAND.raw, LEDGER.raw):
+        store(source, table, [])
+
+    def service_level():
+        return refresh.published_report(spark, output_dir, "service_level").first()[0]
+
+    def fail_on_the_action_list(rows, root, name, write=refresh.write_report):
+        if name == "action_list":
+            raise OSError("the cluster went away")
+        return write(rows, root, name)
+
+    refresh.refresh_and_publish(spark, str(source), output_dir)
+    store(source, LEDGER.raw, [(1, "A", str(day(2)), "4", "0")])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(refresh, "write_report", fail_on_the_action_list)
+        refresh.refresh_and_publish(spark, str(source), output_dir)
+    assert service_level() == 100
+    refresh.refresh_and_publish(spark, str(source), output_dir)
+    assert service_level() == 50
+
+
+def test_ledger_files_are_screened_by_their_headers(spark, tmp_path):
+    names = ["inventory_ledger", "daily_demand", "x"]
+    screened = full_load.screen_ledger_files(spark, deliver(tmp_path / "csv"), names)
+    assert rows_of(screened) == [
+        ("daily_demand", "missing_columns", "on_hand_units,stockout_units", None, None, None),
+        ("inventory_ledger", "accepted", None, 2, 1, 0),
+        ("x", "missing_file", None, None, None, None),
+    ]
