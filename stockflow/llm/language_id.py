@@ -59,8 +59,8 @@ class LanguageModel:
             totals += self.log_priors[:, None]
             names[has_letter] = np.array(self.languages, object)[totals.argmax(axis=0)]
             scores[has_letter] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-            sizes = pc.binary_length(texts).to_numpy()[has_letter] + 1
-            bits[has_letter] = -totals.max(axis=0) / np.log(2) / sizes
+            chosen = np.repeat(totals.argmax(axis=0), words.value_lengths().to_numpy())
+            bits[has_letter] = _bits_per_byte(words, by_language[chosen, rows])
         figures = (pa.array(values.round(6), from_pandas=True) for values in (scores, bits))
         columns = [pa.array(names, pa.string()), *figures]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
@@ -166,6 +166,16 @@ def _words(texts: pa.Array) -> pa.LargeListArray:
     return cut_texts(data, offsets, cuts)
 
 
+def _bits_per_byte(texts: pa.LargeListArray, log_likelihoods: np.ndarray) -> np.ndarray:
+    """Over each text's words without digits, as no language compresses numbers; NaN if none."""
+    data, offsets = to_bytes(texts.values)
+    counts = np.logical_and.reduceat((data < ord("0")) | (data > ord("9")), offsets[:-1])
+    starts = texts.offsets.to_numpy()[:-1]
+    sizes = np.add.reduceat(np.diff(offsets) * counts, starts)
+    bits = np.add.reduceat(log_likelihoods * counts, starts) / -np.log(2)
+    return bits / np.where(sizes > 0, sizes, np.nan)
+
+
 def _expected_counts(
     vocabulary: Vocabulary,
     languages: tuple[str, ...],

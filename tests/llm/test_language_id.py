@@ -87,6 +87,7 @@ def test_odd_rows(spark, model):
 
 def test_only_wanted_languages_are_kept(spark, model):
     wanted = [(1, prose(1, 40, "cc")), (1, prose(1, 40, "cc")), (None, prose(2, 40, "bb"))]
+    wanted.append((8, f"{prose(8, 6, 'bb')} 4761598977407687 f3ef4d6b2755a36d"))
     other, unknown = (1, prose(3, 40, "aa")), [(6, "这是一个中文句子。" * 9), (7, "zxq wjf " * 30)]
     docs = documents(spark, [*wanted, other, *unknown, (4, None), (5, "...")])
     assert_passes_rows_on(keep_languages(docs, model, ["bb", "cc"]), docs, wanted)
