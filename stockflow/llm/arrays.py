@@ -102,11 +102,16 @@ class WordMemo:
             # Frequent words are met early, so the older half is the one worth keeping.
             half = len(self._words) // 2
             self._words, self._values = self._words[:half], self._values[:half]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.large_binary())]).dictionary_encode()
-        self._words = coded.dictionary
-        self._values = pa.concat_arrays([self._values, self._compute(self._words[known:])])
-        return self._values, coded.indices.to_numpy()[known:]
+        coded = words.cast(pa.large_binary()).dictionary_encode()
+        # The many known words probe the few present ones, whose hash table stays in the cache.
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(coded.dictionary), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_words = coded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._values = pa.concat_arrays([self._values, self._compute(new_words)])
+        return self._values, rows[coded.indices.to_numpy()]
 
     def concatenated(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For lists of words whose values are lists: all items in order, and each text's offset."""

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from stockflow.llm.arrays import WordMemo, cut_texts, offsets_of, slices, to_bytes
 
-CALL_BYTES = 16 << 10
+CALL_BYTES = 2 << 10
 
 # The first UTF-8 bytes of all characters that may be white space.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
