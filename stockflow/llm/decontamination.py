@@ -10,7 +10,7 @@ match is lost, and candidates are then verified on the shingles themselves.
 
 import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,7 +91,7 @@ def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
         words = _words(text)
         width = max(min(len(words), rule.shingle_words), 1)
         hashes = _shingle_hashes(np.array(_word_hashes(words), np.uint64), width)
-        return width, _shingles(words, [width]), np.unique(hashes.view(np.int64))
+        return width, _shingles(words, width, range(len(hashes))), np.unique(hashes.view(np.int64))
 
     def describe_all(texts: pa.Array) -> pa.Array:
         lists = {"shingles": pa.list_(pa.string()), "hashes": pa.list_(pa.int64())}
@@ -107,7 +107,6 @@ def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
         .where(size > 0)
         .withColumn("sketch", F.slice("hashes", 1, sketch_length))
         .withColumn("hits_needed", F.size("sketch") - rule.may_lack(size))
-        .drop("hashes")
     )
 
 
@@ -149,10 +148,18 @@ def _verified(
     rule: Containment,
 ) -> DataFrame:
     """Count shared shingles by a join, so that a text is cut up once however many items it has."""
+    in_some_item = BloomFilter.of(items.select(F.explode("hashes").alias("hash")))
+
+    def worth_joining(text: str) -> list[str]:
+        words = _words(text)
+        hashes, found = np.array(_word_hashes(words), np.uint64), set()
+        for width in widths:
+            places = in_some_item.find(_shingle_hashes(hashes, width)).tolist()
+            found.update(_shingles(words, width, places))
+        return sorted(found)
 
     def shingles(texts: pa.Array) -> pa.Array:
-        lists = [_shingles(_words(text), widths) for text in texts.to_pylist()]
-        return pa.array(lists, pa.list_(pa.string()))
+        return pa.array(map(worth_joining, texts.to_pylist()), pa.list_(pa.string()))
 
     present = (
         suspects.join(candidates, "suspect", "left_semi")
@@ -176,9 +183,8 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
 
 
-def _shingles(words: list[str], widths: Sequence[int]) -> list[str]:
-    runs = (words[at : at + width] for width in widths for at in range(len(words) - width + 1))
-    return list(dict.fromkeys(map(" ".join, runs)))
+def _shingles(words: list[str], width: int, places: Iterable[int]) -> list[str]:
+    return list(dict.fromkeys(" ".join(words[at : at + width]) for at in places))
 
 
 def _word_hashes(words: list[str]) -> list[int]:
