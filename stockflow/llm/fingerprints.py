@@ -74,7 +74,11 @@ class Digester:
 
 
 def fingerprint_documents(docs: DataFrame, digester: Digester | None = None) -> DataFrame:
-    """Per row: ``doc_id`` and ``digest``, by default with a ranking fitted on these documents."""
+    """Per row: ``doc_id`` and ``digest``, by default with a ranking fitted on these documents.
+
+    Equal texts have equal digests, null being empty. Each repeated row gets its own result, a null
+    id is carried along, and no rows give none.
+    """
     return docs.select("doc_id", (digester or Digester.fit(docs)).digest("text").alias("digest"))
 
 

@@ -29,7 +29,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     ``wrappers`` come from :func:`induce_wrappers`, by default on these same pages. A page that is
     alone on its host, or whose URL is null or has no host, is judged by its own markup and prose.
-    Null or empty HTML gives an empty text.
+    Null or empty HTML gives an empty text. Each repeated row gets its own result, a null id is
+    carried along, and no rows give none.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     return (

@@ -104,7 +104,10 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: ``doc_id`` and the fields of :meth:`LanguageModel.predict`, with no shuffle."""
+    """Per row: ``doc_id`` and the fields of :meth:`LanguageModel.predict`, with no shuffle.
+
+    Each repeated row gets its own result, a null id is carried along, and no rows give none.
+    """
     predicted = docs.select("doc_id", model.predict("text").alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 

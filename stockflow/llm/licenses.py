@@ -59,6 +59,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     A finding has a ``kind``, a licence family as its ``label``, the ``word`` it starts at, from 0,
     and its :class:`Terms`. ``score`` is the CONFIDENCE of the surest kind found. A malformed tag
     is no finding. A text without findings, such as a null or empty one, has null terms and score 0.
+    Each repeated row gets its own result, a null id is carried along, and no rows give none.
     """
     automaton = _automaton()
 

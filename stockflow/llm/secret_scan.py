@@ -65,6 +65,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Each rule finds its
     leftmost matches that do not overlap. Spans are ordered by start, then as the rules are listed.
+    Each repeated row gets its own result, a null id is carried along, and no rows give none.
     """
     kinds = F.lit([rule.kind for rule in rules])
 

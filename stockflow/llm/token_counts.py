@@ -35,6 +35,7 @@ def count_tokens(
 
     A text that fits one chunk needs no splice and is not shuffled. Where two chunks share no stable
     boundary, as within an endless word, the document is cut again with a wider overlap.
+    Each repeated row gets its own result, a null id is carried along, and no rows give none.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
