@@ -68,7 +68,8 @@ def near_duplicate_groups(
     """
     members = _with_components(docs, settings)
     smallest = members.groupBy("component").agg(F.min("document.doc_id").alias("component_id"))
-    grouped = members.join(smallest, "component")
+    # Spark splits a hot key only in a join whose other side is stored, not freshly aggregated.
+    grouped = members.join(stage(smallest, "smallest-ids"), "component")
     return grouped.select("document.doc_id", "fingerprint", "component_id")
 
 
@@ -102,7 +103,7 @@ def link_fingerprints(prints: DataFrame, settings: SimHashSettings) -> DataFrame
     own = F.pmod(F.xxhash64("fingerprint"), "tiles")
     cell = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
     return (
-        keyed.join(crowded, "bucket", "left")
+        keyed.join(stage(crowded, "crowded-buckets"), "bucket", "left")
         .fillna({"tiles": 1})
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(cell.alias("cell"), "fingerprint")
