@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.arrays import PART_BYTES
 from stockflow.llm.warc_files import RECORD_END, read_archive, write_archive
 from stockflow.sources.paths import Location
+from stockflow.sources.workspace import discarding_stages, stage
 
 RESPONSE, REVISIT = "response", "revisit"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -23,6 +24,7 @@ MANIFEST = "manifest"
 SUFFIX = ".warc.zst"
 
 
+@discarding_stages()
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -110,10 +112,13 @@ def _captures(pages: DataFrame) -> DataFrame:
         .withColumns(described | {"copy": F.lit(1)})
     )
     visits = hashed.withColumns(described).groupBy("content", "page", *described).count()
-    originals = (
+    # With both sides stored, Spark can split the join for a payload that very many pages share.
+    visits = stage(visits, "visits")
+    originals = stage(
         visits.groupBy("content")
         .agg(F.min("page").alias("original"), F.sum("count").alias("visits"))
-        .where(F.col("visits") > 1)
+        .where(F.col("visits") > 1),
+        "originals",
     )
     first = F.when(F.col("page") == F.col("original"), 2).otherwise(1).cast("long")
     revisits = _numbered(visits.join(originals, "content").where(first <= F.col("count")), first)
