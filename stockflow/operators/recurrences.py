@@ -85,7 +85,10 @@ def play(runs: Runs) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
 
 
 def daily_flows(
-    batches: Iterable[pa.RecordBatch], carried: Sequence[str], recent_window: int, every_day: bool
+    batches: Iterable[pa.RecordBatch],
+    carried: Sequence[str],
+    recent_window: int,
+    every_day: bool = True,
 ) -> Iterator[pa.RecordBatch]:
     """One row per run and day, with the mean demand of the last ``recent_window`` days.
 
