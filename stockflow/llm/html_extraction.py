@@ -2,7 +2,8 @@
 
 Every page is aligned with one seed page of its host. Blocks whose text is nearly always the seed's
 are template. Among the varying ones, the block in which prose gathers is the article's slot, which
-keeps out rotating adverts and teasers too. A host's pages never have to meet in one task.
+keeps out rotating adverts and teasers too. A host's pages never have to meet in one task, and
+wrappers are induced from the pages' shapes, so that no HTML is shuffled for them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockflow.llm.arrays import map_texts
 from stockflow.llm.documents import whole_text
-from stockflow.llm.templates import Template, outline, readable_tree
+from stockflow.llm.templates import Template, outline, readable_tree, shape_of, tree_of
 from stockflow.sources.workspace import stage
 
 CACHED_TEMPLATES = 256
@@ -36,7 +37,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return (
         pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
         .join(wrappers, "host", "left")
-        .fillna({"seed": outline("")})
+        .fillna({"seed": shape_of(readable_tree(""))})
         .mapInArrow(_extract, pages.select("page_id", "url", F.lit("").alias("text")).schema)
     )
 
@@ -47,20 +48,19 @@ def induce_wrappers(pages: DataFrame, agreement: float = 0.75, min_pages: int =
     A block is constant if it has the seed's text on ``agreement`` of the host's other pages, and on
     ``min_pages`` at least. The seed is a page of the host's most usual size, picked by a hash.
     """
-    hosted = pages.select(_host().alias("host"), whole_text("html").alias("html"))
-    hosted = hosted.where(F.col("host").isNotNull() & (F.col("html") != ""))
+    shapes = stage(page_shapes(pages), "page-shapes")
     seeds = stage(
-        hosted.groupBy("host", F.floor(F.log(4.0, F.octet_length("html"))).alias("size"))
-        .agg(F.count("*").alias("pages"), F.min_by("html", F.xxhash64("html")).alias("html"))
+        shapes.groupBy("host", "size")
+        .agg(F.count("*").alias("pages"), F.min_by("shape", "draw").alias("shape"))
         .groupBy("host")
-        .agg(F.max_by("html", F.struct("pages", "size")).alias("html"))
-        .select("host", map_texts("html", _outlines, "string").alias("seed")),
+        .agg(F.max_by("shape", F.struct("pages", "size")).alias("shape"))
+        .select("host", map_texts("shape", _outlines, "string").alias("seed")),
         "seed-pages",
     )
     counts = [F.sum(name).alias(name) for name in ("pages", "same", "varying")]
     needed = F.greatest(F.col("witnesses") * agreement, F.lit(min_pages))
     learnt = (
-        hosted.join(seeds, "host")
+        shapes.join(seeds, "host")
         .mapInArrow(_gather_evidence, from_arrow_schema(_EVIDENCE))
         .groupBy("host", "block")
         .agg(*counts)
@@ -78,13 +78,28 @@ def induce_wrappers(pages: DataFrame, agreement: float = 0.75, min_pages: int =
     return stage(seeds.join(learnt, "host", "left"), "wrappers")
 
 
+def page_shapes(pages: DataFrame) -> DataFrame:
+    """Per page that has a ``host`` and HTML: its ``size`` class, a hash ``draw`` and ``shape``."""
+    hosted = pages.select(_host().alias("host"), whole_text("html").alias("html"))
+    return hosted.where(F.col("host").isNotNull() & (F.col("html") != "")).select(
+        "host",
+        F.floor(F.log(4.0, F.octet_length("html"))).alias("size"),
+        F.xxhash64("html").alias("draw"),
+        map_texts("html", _shapes, "string").alias("shape"),
+    )
+
+
 def _host() -> Column:
     name = F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
     return F.when(name != "", F.xxhash64(F.lower(name)))
 
 
-def _outlines(pages: pa.Array) -> pa.Array:
-    return pa.array(map(outline, pages.to_pylist()), pa.string())
+def _shapes(pages: pa.Array) -> pa.Array:
+    return pa.array([shape_of(readable_tree(html)) for html in pages.to_pylist()], pa.string())
+
+
+def _outlines(shapes: pa.Array) -> pa.Array:
+    return pa.array(map(outline, shapes.to_pylist()), pa.string())
 
 
 def _gather_evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,9 +108,7 @@ def _gather_evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         rows = [
             (page["host"], block, 1, int(same), varying)
             for page in pages.to_pylist()
-            for block, same, varying in template_of(page["seed"]).evidence(
-                readable_tree(page["html"])
-            )
+            for block, same, varying in template_of(page["seed"]).evidence(tree_of(page["shape"]))
         ]
         if rows:
             yield pa.record_batch(list(zip(*rows)), _EVIDENCE)

@@ -40,34 +40,45 @@ def readable_tree(html: str) -> Block:
     return root
 
 
-def outline(html: str) -> str:
-    """A seed page's labels and text hashes, as JSON.
+def shape_of(root: Block) -> str:
+    """All that aligning a tree needs, as JSON: its labels, text hashes and prose, but no text."""
+
+    def nested(block: Block) -> list:
+        return [block.label, block.text_hash, block.prose, [*map(nested, block.children)]]
+
+    return json.dumps(nested(root), separators=(",", ":"))
+
+
+def tree_of(shape: str) -> Block:
+    """The tree that :func:`shape_of` was given, without its text."""
+
+    def block(label: str, text_hash: int, prose: int, children: list) -> Block:
+        return Block(label, [block(*child) for child in children], "", text_hash, prose)
+
+    return block(*json.loads(shape))
+
+
+def outline(shape: str) -> str:
+    """A page's shape, cut down to serve as the seed of its host.
 
     Long runs of like siblings keep only their ends, and only the upper levels of a vast page are
     kept, which bounds the cost of aligning a page. Blocks without a partner count as varying.
     """
-    root = readable_tree(html)
+    root = tree_of(shape)
     level, room = [root], MAX_SEED_BLOCKS
     while level:
         for block in level:
             block.children = list(_run_ends(block.children))[:room]
             room -= len(block.children)
         level = [child for block in level for child in block.children]
-
-    def nested(block: Block) -> list:
-        return [block.label, block.text_hash, block.prose, [*map(nested, block.children)]]
-
-    return json.dumps(nested(root))
+    return shape_of(root)
 
 
 class Template:
     """An :func:`outline`, whose blocks are numbered in page order."""
 
     def __init__(self, seed: str) -> None:
-        def block(label: str, text_hash: int, prose: int, children: list) -> Block:
-            return Block(label, [block(*child) for child in children], "", text_hash, prose)
-
-        self.root = block(*json.loads(seed))
+        self.root = tree_of(seed)
         self._numbers = {block: number for number, block in enumerate(self.root.walk())}
         own_slot = _content_slot(self.root, {block: block.prose for block in self._numbers})
         self._article = {block.text_hash: block.prose for block in own_slot.walk()}
@@ -82,7 +93,7 @@ class Template:
             return
         partners = {own: seed for seed, own in align(self.root, page)}
         for own, seed in partners.items():
-            same = bool(own.text) and own.text_hash == seed.text_hash
+            same = bool(own.text_hash) and own.text_hash == seed.text_hash
             extra = (child for child in own.children if child not in partners)
             varying = own.prose + sum(block.prose for child in extra for block in child.walk())
             yield self._numbers[seed], same, 0 if same else varying

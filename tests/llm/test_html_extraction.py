@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockflow.llm.dom import align, parse
-from stockflow.llm.html_extraction import extract_main_text, induce_wrappers
+from stockflow.llm.html_extraction import extract_main_text, induce_wrappers, page_shapes
 from stockflow.llm.queries import page_texts
-from stockflow.llm.templates import Template, outline, readable_tree
+from stockflow.llm.templates import Template, outline, readable_tree, shape_of, tree_of
 from tests.llm.support import bag, pages, prose
 
 # Made-up layouts. In the first, only comparing pages can tell fixed lines from the article.
@@ -41,8 +41,12 @@ def site(layout, host, count, first_id=0):
         yield (page_id, host and f"https://{host}/{page_id}", page), text
 
 
+def template_of(page):
+    return Template(outline(shape_of(readable_tree(page))))
+
+
 def alone(page):
-    template = Template(outline(""))
+    template = template_of("")
     return template.extract(readable_tree(page), (), template.slot({}))
 
 
@@ -79,6 +83,13 @@ def test_wrappers_apply_to_later_pages_and_other_layouts_fall_back(spark):
     assert_extracts(spark, [*later, *site(MARKED, "new.example", 1, 70)], wrappers)
 
 
+def test_shapes_do_not_grow_with_the_text(spark):
+    short, long = (f"<h1>Title</h1><p>{'word ' * count}" for count in (1, 10_000))
+    rows = [(1, "http://a.example", short), (2, "http://a.example", long), (3, None, long)]
+    shapes = [row.shape for row in page_shapes(pages(spark, rows)).collect()]
+    assert len(shapes) == 2 and all(len(shape) < 100 and "word" not in shape for shape in shapes)
+
+
 def test_odd_pages(spark):
     huge = "<article>" + "<p>word" * 30_000
     cases = [
@@ -123,7 +134,9 @@ SOUP = [*"<p> </p> <div> </div> <nav> </nav> <li> <h1> <article> <header> < x &"
 @settings(deadline=None)
 @given(*[st.lists(st.sampled_from([*SOUP, "<a href>"])).map("".join)] * 2)
 def test_any_tag_soup_aligns_with_any_other(seed, page):
-    template = Template(outline(seed))
-    varying = {number: chars for number, _, chars in template.evidence(readable_tree(page))}
+    template = template_of(seed)
+    evidence = list(template.evidence(readable_tree(page)))
+    assert list(template.evidence(tree_of(shape_of(readable_tree(page))))) == evidence
+    varying = {number: chars for number, _, chars in evidence}
     text = template.extract(readable_tree(page), (), template.slot(varying))
     assert text == " ".join(text.split()) and text.count("x") <= page.count("x")
