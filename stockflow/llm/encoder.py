@@ -1,15 +1,16 @@
 """Token ids as the ``tokenizers`` library gives them, without special tokens added."""
 
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from stockflow.llm.arrays import WordMemo, cut_texts, offsets_of, slices, to_bytes
+from stockflow.llm.arrays import WordMemo, cut_texts, from_bytes, offsets_of, slices, to_bytes
 
-CALL_BYTES = 2 << 10
+CALL_BYTES = 4 << 10
 
 # The first UTF-8 bytes of all characters that may be white space.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -32,27 +33,55 @@ class Encoder:
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.longest_added_token = max(map(len, added), default=0)
         self._memo = WordMemo(self._encode_segments)
-        probe = _PROBE + " a ".join(added)
-        whole = self.tokenizer.encode(probe, add_special_tokens=False)
-        if self.encode(pa.array([probe]))[0].tolist() != whole.ids:
+        if not self._survives_cutting(_PROBE + " a ".join(added)):
             raise ValueError(f"{path} does not encode a text word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and each text's offset among them."""
         data, offsets = to_bytes(texts)
-        cuts = np.zeros(len(data), bool)
-        cuts[:-1] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
-        folded = data[:-1] | 0x20
-        after_letter = (folded >= ord("a")) & (folded <= ord("z"))
-        cuts[1:] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
-        return self._memo.concatenated(cut_texts(data, offsets, cuts))
+        return self._memo.concatenated(cut_texts(data, offsets, _safe_cuts(data)))
+
+    def _survives_cutting(self, text: str) -> bool:
+        """Whether a text has the same ids whole, segment by segment, and by :meth:`encode`."""
+        data, offsets = to_bytes(pa.array([text]))
+        segments = cut_texts(data, offsets, _safe_cuts(data)).values.cast(pa.large_string())
+        apart = self._encode_apart(segments).ids
+        whole = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return whole == apart == self.encode(pa.array([text]))[0].tolist()
+
+    def _encode_apart(self, strings: pa.Array) -> Encoding:
+        words = strings.to_pylist()
+        return self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
 
     def _encode_segments(self, segments: pa.Array) -> pa.Array:
-        ids, counts = [], np.zeros(len(segments), np.int64)
-        strings = segments.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        for part in slices(pc.binary_length(segments).to_numpy(), CALL_BYTES):
-            words = strings[part].tolist()
-            encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.extend(encoding.ids)
-            counts[part] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(offsets_of(counts), np.array(ids, np.uint32))
+        """Each segment's ids.
+
+        The library spends more on taking up a string than on merging a word. So segments are run
+        together wherever their seam is a safe cut, and a token goes to the one in which it ends.
+        """
+        data, offsets = to_bytes(segments)
+        sizes = np.diff(offsets)
+        places = offsets_of(pc.utf8_length(segments.cast(pa.large_string())).to_numpy())
+        continues_run = _safe_cuts(data)[offsets[:-1]] & (sizes > 1)
+        ids, counts = [np.empty(0, np.uint32)], np.zeros(len(segments), np.int64)
+        for part in slices(sizes, CALL_BYTES):
+            continues_run[part.start] = False
+            firsts = part.start + np.flatnonzero(~continues_run[part])
+            runs = from_bytes(data, offsets[np.append(firsts, part.stop)]).cast(pa.large_string())
+            encoding = self._encode_apart(runs)
+            ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
+            ends += places[firsts][np.array(encoding.word_ids, np.int64)]
+            owners = np.searchsorted(places[1:][part], ends)
+            ids.append(np.array(encoding.ids, np.uint32))
+            counts[part] = np.bincount(owners, minlength=part.stop - part.start)
+        return pa.LargeListArray.from_arrays(offsets_of(counts), np.concatenate(ids))
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Mark each space that leads a word, and each comma or stop that follows an ASCII letter."""
+    cuts = np.zeros(len(data), bool)
+    cuts[:-1] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
+    folded = data[:-1] | 0x20
+    after_letter = (folded >= ord("a")) & (folded <= ord("z"))
+    cuts[1:] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return cuts

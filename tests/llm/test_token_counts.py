@@ -51,6 +51,17 @@ def test_encoding_by_segments_equals_the_library(name, texts):
     assert encoded == [whole_ids(name, text) for text in texts]
 
 
+@BOTH
+def test_many_new_segments_at_once_keep_their_own_tokens(name):
+    draw = random.Random(3)
+    letters = [chr(code) for code in (*range(0x250), *range(0x300, 0x400), *range(0xF40, 0xF90))]
+    alphabet = [*FRAGMENTS * 40, *letters, *"İ각\u1100\u1161\u11a8\ufb2c" * 20]
+    texts = ["".join(draw.choices(alphabet, k=draw.randint(0, 60))) for _ in range(4000)]
+    ids, offsets = Encoder(vocabulary_file(name)).encode(pa.array(texts))
+    encoded = [ids[start:end].tolist() for start, end in pairwise(offsets)]
+    assert encoded == [whole_ids(name, text) for text in texts]
+
+
 def test_a_tokenizer_that_cannot_be_cut_at_words_is_refused(tmp_path):
     tokenizer = Tokenizer.from_file(str(vocabulary_file(COUNTING_TOKENIZER)))
     tokenizer.normalizer = normalizers.Strip()
