@@ -27,7 +27,7 @@ def build_ledger(
     output_dir = output_dir or new_folder(spark, "backtest-ledger")
     tables = Warehouse(spark, data_dir)
     skipped = not_orderable(tables.skus).select("sku_id", "lead_time_days")
-    write_csv(skipped, f"{output_dir}/skipped_skus.csv")
+    write_csv(skipped, f"{output_dir}/skipped_skus.csv", "overwrite")
     export_table(backtests.build_ledger(tables.demand, tables.skus, settings), output_dir, LEDGER)
     return read_export(spark, output_dir, LEDGER)
 

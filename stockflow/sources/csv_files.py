@@ -112,14 +112,14 @@ def numbered(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write headed UTF-8 parts from which every value can be read back exactly."""
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write headed UTF-8 parts that read back exactly, by default only to an unused path."""
     rows.write.mode(mode).options(**DIALECT, lineSep="\n").csv(path)
 
 
 def export_table(rows: DataFrame, folder: str, table: StarTable) -> None:
     """Write a table in its stored column order, replacing an earlier export."""
-    write_csv(rows.select(*table.columns), csv_path(folder, table))
+    write_csv(rows.select(*table.columns), csv_path(folder, table), "overwrite")
 
 
 def read_export(spark: SparkSession, folder: str, table: StarTable) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import DateSpan
@@ -190,6 +190,13 @@ def test_every_value_survives_an_export(spark, awkward, tmp_path, table):
     assert rows_of(csv_files.read_export(spark, str(tmp_path), table)) == rows_of(rows)
 
 
+def test_writing_csv_leaves_an_existing_folder_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        csv_files.write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 @pytest.mark.parametrize("line_breaks", [[], ["\r", "\n", "\r\n", "a\n\n", '"\n"']])
 def test_odd_text_survives_an_export(spark, tmp_path, line_breaks):
     texts = ["", " ", '"', '""', ",", "\\", '\\"', "#", "null"]
