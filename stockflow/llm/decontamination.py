@@ -6,6 +6,9 @@ MinHash sketch, are looked up among the document's hashes: each is there with a
 the containment, however long the document is. Items are partitioned by size in powers of two, and a
 partition's sketches are longer than the number of shingles that its largest item may lack. So no
 match is lost, and candidates are then verified on the shingles themselves.
+
+That holds whichever shingles a sketch has. So stock phrases, such as a question template, are drawn
+last, lest every document with the phrase meet every item with it. Copies of a text count as one.
 """
 
 import re
@@ -17,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import WordMemo, map_texts, offsets_of, scramble
@@ -26,6 +29,7 @@ from stockflow.llm.documents import document_key, unused_name
 from stockflow.sources.workspace import stage
 
 SURE_HITS = 3
+STOCK_PHRASE_ITEMS = 8
 _WORD = re.compile(r"\w+")
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -67,25 +71,8 @@ def drop_contaminated(
     return docs.join(found, document_key() == F.col(key), "left_anti")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:
-    items = stage(_sketched_items(benchmark, rule), "benchmark-items")
-    sketches = items.select("item", "hits_needed", F.explode("sketch").alias("hash"))
-    widths = [width for (width,) in items.select("width").distinct().collect()]
-    suspects = stage(_suspects(docs, BloomFilter.of(sketches.select("hash")), widths), "suspects")
-    candidates = stage(
-        suspects.select("suspect", F.explode("hashes").alias("hash"))
-        .join(sketches, "hash")
-        .groupBy("suspect", "item", "hits_needed")
-        .count()
-        .where(F.col("count") >= F.col("hits_needed"))
-        .select("suspect", "item"),
-        "candidates",
-    )
-    return _verified(candidates, suspects, items, widths, rule)
-
-
-def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
-    """Each item's shingles, its partition's sketch, and the hits that any match must have."""
+def shingled_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
+    """Each item that has words: a number ``item``, and its ``shingles`` and their ``hashes``."""
 
     def describe(text: str) -> tuple:
         words = _words(text)
@@ -98,16 +85,52 @@ def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
         return pa.array(map(describe, texts.to_pylist()), pa.struct({"width": pa.int32(), **lists}))
 
     returns = "width int, shingles array<string>, hashes array<long>"
-    size = F.size("shingles")
-    largest_in_partition = F.pow(2, F.ceil(F.log2(size)))
-    sketch_length = (rule.may_lack(largest_in_partition) + SURE_HITS).cast("int")
     return (
         benchmark.select("item_id", map_texts("text", describe_all, returns).alias("described"))
         .select("item_id", "described.*", F.monotonically_increasing_id().alias("item"))
-        .where(size > 0)
-        .withColumn("sketch", F.slice("hashes", 1, sketch_length))
-        .withColumn("hits_needed", F.size("sketch") - rule.may_lack(size))
+        .where(F.size("shingles") > 0)
+    )
+
+
+def sketch_items(items: DataFrame, rule: Containment) -> DataFrame:
+    """Each ``hash`` in the sketch of a stored ``item``, and the ``hits_needed`` by any match."""
+    size = F.size("shingles")
+    largest_in_partition = F.pow(2, F.ceil(F.log2(size))).cast("long")
+    length = F.least(rule.may_lack(largest_in_partition) + SURE_HITS, F.size("hashes"))
+    hashes = items.select(
+        "item",
+        length.alias("length"),
+        (length - rule.may_lack(size)).alias("hits_needed"),
+        F.explode("hashes").alias("hash"),
+    )
+    stock = hashes.groupBy("hash").count().where(F.col("count") >= STOCK_PHRASE_ITEMS)
+    drawn = Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "hash")
+    return (
+        hashes.join(stage(stock, "stock-phrases"), "hash", "left")
+        .withColumn("place", F.row_number().over(drawn))
+        .where(F.col("place") <= F.col("length"))
+        .select("item", "hits_needed", "hash")
+    )
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:
+    items = stage(shingled_items(benchmark, rule), "benchmark-items")
+    sketches = stage(sketch_items(items, rule), "sketches")
+    widths = [width for (width,) in items.select("width").distinct().collect()]
+    suspects = stage(_suspects(docs, BloomFilter.of(sketches.select("hash")), widths), "suspects")
+    candidates = stage(
+        suspects.groupBy("content")
+        .agg(F.min("suspect").alias("suspect"), F.first("hashes").alias("hashes"))
+        .select("suspect", F.explode("hashes").alias("hash"))
+        .join(sketches, "hash")
+        .groupBy("suspect", "item", "hits_needed")
+        .count()
+        .where(F.col("count") >= F.col("hits_needed"))
+        .select("suspect", "item"),
+        "candidates",
     )
+    verified = stage(_verified(candidates, suspects, items, widths, rule), "verified")
+    return suspects.select("content", "document").join(verified, "content")
 
 
 def _suspects(docs: DataFrame, sketched: BloomFilter, widths: Sequence[int]) -> DataFrame:
@@ -136,6 +159,7 @@ def _suspects(docs: DataFrame, sketched: BloomFilter, widths: Sequence[int]) ->
     return (
         docs.select(document_key().alias("document"), "text", hashes.alias("hashes"))
         .where(F.size("hashes") > 0)
+        .withColumn("content", F.unhex(F.sha2("text", 256)))
         .withColumn("suspect", F.monotonically_increasing_id())
     )
 
@@ -174,8 +198,8 @@ def _verified(
         .groupBy(*pair, "size")
         .count()
         .where(F.col("size") - F.col("count") <= rule.may_lack(F.col("size")))
-        .join(suspects.select("suspect", "document"), "suspect")
-        .select("document", "item_id", (F.col("count") / F.col("size")).alias("containment"))
+        .join(suspects.select("suspect", "content"), "suspect")
+        .select("content", "item_id", (F.col("count") / F.col("size")).alias("containment"))
     )
 
 

@@ -8,8 +8,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stockflow.llm import bloom
-from stockflow.llm.decontamination import Containment, drop_contaminated, find_contamination
+from stockflow.llm.decontamination import (
+    STOCK_PHRASE_ITEMS,
+    Containment,
+    drop_contaminated,
+    find_contamination,
+    shingled_items,
+    sketch_items,
+)
 from stockflow.llm.queries import contamination_report
+from stockflow.sources.workspace import stage
 from tests.llm.support import ODD_ROWS, assert_passes_rows_on, bag, documents, prose, table
 
 ITEMS = [(number, prose(number, words)) for number, words in enumerate([9, 14, 20, 37, 70, 300])]
@@ -70,6 +78,24 @@ def test_an_overfull_filter_and_another_rule_lose_nothing(spark, monkeypatch):
     assert bag(found) == all_against_all(rows, ITEMS, rule)
 
 
+def test_a_template_that_all_items_share_is_in_no_sketch(spark):
+    items = [(n, f"{prose(500, 20)} {prose(n, 30)}") for n in range(60)]
+    shingled = stage(shingled_items(benchmark(spark, items), Containment()), "items")
+    sketches = sketch_items(shingled, Containment()).collect()
+    assert len({row.item for row in sketches}) == len(items)
+    assert max(Counter(row.hash for row in sketches).values()) < STOCK_PHRASE_ITEMS
+
+
+def test_templated_items_and_copied_documents_lose_no_match(spark, as_on_a_cluster):
+    template = prose(500, 40)
+    items = [(n, f"{template} {prose(n, n)}") for n in range(30)]
+    texts = [template, *(f"{prose(700 + n, 50)} {text}" for n, text in items[::7])]
+    rows = list(enumerate(texts * 20))
+    expected = all_against_all(rows, items)
+    assert {item for doc_id, item, _ in expected if doc_id == 0} == set(range(10))
+    assert bag(find_contamination(documents(spark, rows), benchmark(spark, items))) == expected
+
+
 def test_only_leaking_rows_are_dropped(spark):
     words = ITEMS[3][1].split()
     clean = [(1, " ".join(words[:18])), (2, " ".join(words[18:])), *ODD_ROWS]
