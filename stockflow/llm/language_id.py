@@ -1,7 +1,8 @@
 """Language identification by unigram models over one shared vocabulary of pieces.
 
-Each language has its own piece probabilities. A word's likelihood is the sum over all the ways of
-cutting it into pieces, so no language is held to a segmentation that suits another.
+Each language has its own piece probabilities. A text's likelihood is the sum over all the ways of
+cutting it into pieces, so no language is held to a segmentation that suits another. That sum is a
+product over the "words" between the seams that no piece spans, and each of those is scored once.
 """
 
 from collections.abc import Collection, Iterable, Iterator
@@ -14,14 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.arrays import WordMemo, cut_texts, expand, map_texts, slices, to_bytes
+from stockflow.llm.arrays import WordMemo, cut_texts, map_texts, slices, to_bytes
 from stockflow.llm.documents import unused_name
-from stockflow.llm.lattice import Lattice, Vocabulary
+from stockflow.llm.lattice import Lattice, Vocabulary, log_likelihood_in_blocks
 from stockflow.sources.workspace import discarding_stages, stage
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-WORD_BYTES = 1024
+TRAINING_WORD_BYTES = 1024
 LATTICE_CELLS = 1 << 19
 BACKGROUND_SHARE = 0.05
 PSEUDO_COUNT = 0.01
@@ -51,7 +52,7 @@ class LanguageModel:
         bits = np.full(len(texts), np.nan)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.languages and has_letter.any():
-            words = _words(texts.filter(has_letter))
+            words = _words(self.vocabulary, texts.filter(has_letter))
             table, rows = memo.look_up(words.values)
             by_language = table.flatten().to_numpy().reshape(-1, len(self.languages)).T
             starts = words.offsets.to_numpy()[:-1]
@@ -68,9 +69,15 @@ class LanguageModel:
     def _word_scores(self, words: pa.Array) -> pa.Array:
         width = max(len(self.languages), 1)
         scores = np.zeros((len(words), width))
-        for part in slices(pc.binary_length(words).to_numpy(), LATTICE_CELLS // width):
-            lattice = Lattice(self.vocabulary, words[part])
-            scores[part] = lattice.log_likelihoods(self.log_probabilities)
+        lengths, block_bytes = pc.binary_length(words).to_numpy(), LATTICE_CELLS // width
+        for part in slices(lengths, block_bytes):
+            if lengths[part.start] > block_bytes:
+                scores[part] = log_likelihood_in_blocks(
+                    self.vocabulary, words[part.start].as_py(), self.log_probabilities, block_bytes
+                )
+            else:
+                lattice = Lattice(self.vocabulary, words[part])
+                scores[part] = lattice.log_likelihoods(self.log_probabilities)
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), width)
 
 
@@ -81,14 +88,15 @@ def train_language_model(
     """Fit piece probabilities by expectation maximisation from ``text`` and ``lang``.
 
     At most ``docs_per_language`` distinct texts of each language are used, chosen by a hash. Rows
-    without a label or a letter are left out. Over MAX_LANGUAGES labels raise a ValueError, as
-    every task carries the model.
+    without a label or a letter are left out, as is padding that runs over TRAINING_WORD_BYTES
+    without a seam. Over MAX_LANGUAGES labels raise a ValueError, as every task carries the model.
     """
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
     sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    words = stage(_word_counts(_sample(labelled, sizes, docs_per_language)), "training-words")
+    sample = _sample(labelled, sizes, docs_per_language)
+    words = stage(_word_counts(vocabulary, sample), "training-words")
     languages = tuple(sorted(lang for (lang,) in words.select("lang").distinct().collect()))
     shape = (len(vocabulary.pieces), len(languages))
     log_probabilities = np.full(shape, -np.log(shape[0]), np.float32)
@@ -145,34 +153,33 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame
     )
 
 
-def _word_counts(sample: DataFrame) -> DataFrame:
+def _word_counts(vocabulary: Vocabulary, sample: DataFrame) -> DataFrame:
     def words(texts: pa.Array) -> pa.Array:
-        return _words(texts).cast(pa.list_(pa.binary()))
+        return _words(vocabulary, texts).cast(pa.list_(pa.binary()))
 
     return (
         sample.select("lang", map_texts("text", words, "array<binary>").alias("words"))
         .select("lang", F.explode("words").alias("word"))
+        .where(F.length("word") <= TRAINING_WORD_BYTES)
         .groupBy("lang", "word")
         .count()
     )
 
 
-def _words(texts: pa.Array) -> pa.LargeListArray:
-    """Each text in lower case as words with a leading space. A huge word counts as several."""
+def _words(vocabulary: Vocabulary, texts: pa.Array) -> pa.LargeListArray:
+    """Each text in lower case, led by a space and cut at the vocabulary's seams."""
     space, nothing = (pa.scalar(text, pa.large_string()) for text in (" ", ""))
     data, offsets = to_bytes(pc.binary_join_element_wise(space, pc.utf8_lower(texts), nothing))
     data = np.maximum(data, ord(" "))
-    cuts = data == ord(" ")
-    starts = np.flatnonzero(cuts)
-    word, part = expand((np.diff(starts, append=len(data)) - 1) // WORD_BYTES)
-    cuts[starts[word] + (part + 1) * WORD_BYTES] = True
-    return cut_texts(data, offsets, cuts)
+    return cut_texts(data, offsets, vocabulary.seams(data))
 
 
 def _bits_per_byte(texts: pa.LargeListArray, log_likelihoods: np.ndarray) -> np.ndarray:
-    """Over each text's words without digits, as no language compresses numbers; NaN if none."""
+    """Over what has no digit between spaces, as no language compresses numbers; NaN if nothing."""
     data, offsets = to_bytes(texts.values)
-    counts = np.logical_and.reduceat((data < ord("0")) | (data > ord("9")), offsets[:-1])
+    spaced = data[offsets[:-1]] == ord(" ")
+    no_digit = np.logical_and.reduceat((data < ord("0")) | (data > ord("9")), offsets[:-1][spaced])
+    counts = no_digit[np.cumsum(spaced) - 1]
     starts = texts.offsets.to_numpy()[:-1]
     sizes = np.add.reduceat(np.diff(offsets) * counts, starts)
     bits = np.add.reduceat(log_likelihoods * counts, starts) / -np.log(2)

@@ -27,6 +27,9 @@ class Vocabulary:
         self._steps = pd.Index(steps)
         self.piece_at = np.full(len(nodes), -1)
         self.piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
+        self.longest_piece = max(map(len, self.pieces))
+        joined = [first << 8 | second for piece in self.pieces for first, second in pairwise(piece)]
+        self._is_seam = ~np.isin(np.arange(1 << 16), joined)
 
     @classmethod
     def from_ranks(cls, path: str | Path) -> "Vocabulary":
@@ -38,6 +41,24 @@ class Vocabulary:
         """The trie nodes one byte further on; 0, the root, where no piece continues so."""
         return self._steps.get_indexer(nodes * 256 + next_bytes) + 1
 
+    def seams(self, data: np.ndarray) -> np.ndarray:
+        """Mark each byte that no piece joins to the one before, so that all spellings cut there."""
+        marks = np.ones(len(data), bool)
+        marks[1:] = self._is_seam[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return marks
+
+
+def log_likelihood_in_blocks(
+    vocabulary: Vocabulary, word: bytes, log_probabilities: np.ndarray, block_bytes: int
+) -> np.ndarray:
+    """The row of :meth:`Lattice.log_likelihoods` for a word too long to have one lattice."""
+    carried = np.zeros((1, log_probabilities.shape[1]))
+    for start in range(0, len(word), block_bytes):
+        block = pa.array([word[start + 1 - len(carried) : start + block_bytes]])
+        forward = Lattice(vocabulary, block).continued(carried, log_probabilities)
+        carried = forward[-vocabulary.longest_piece :]
+    return carried[-1]
+
 
 class Lattice:
     """For many words at once: a point between any two bytes, and an edge per piece that fits."""
@@ -65,6 +86,10 @@ class Lattice:
         forward = self._sweep(self._start, self._end, self._depth, log_probabilities)
         return forward[self._last_points]
 
+    def continued(self, known: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
+        """The forward sums at all points of a single word, given those at its first points."""
+        return self._sweep(self._start, self._end, self._depth, log_probabilities, known)
+
     def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, weighing every spelling by its share under one model."""
         remaining = self._last_points[self._word] - np.arange(len(self._word))
@@ -76,14 +101,22 @@ class Lattice:
         return np.bincount(self._piece, uses, len(log_probabilities))
 
     def _sweep(
-        self, source: np.ndarray, target: np.ndarray, depth: np.ndarray, weights: np.ndarray
+        self,
+        source: np.ndarray,
+        target: np.ndarray,
+        depth: np.ndarray,
+        weights: np.ndarray,
+        known: np.ndarray | None = None,
     ) -> np.ndarray:
         """The log of the sum over all paths to each point, filled in depth by depth."""
+        sums = np.zeros((len(depth), *weights.shape[1:]))
         order = np.argsort(depth[target] * len(depth) + target, kind="stable")
+        if known is not None:
+            sums[: len(known)] = known
+            order = order[target[order] >= len(known)]
         source, target, piece = source[order], target[order], self._piece[order]
         first_edges = run_starts(target)
         points, first_edges = target[first_edges], np.append(first_edges, len(target))
-        sums = np.zeros((len(depth), *weights.shape[1:]))
         for low, high in pairwise([*run_starts(depth[points]).tolist(), len(points)]):
             edges = slice(first_edges[low], first_edges[high])
             paths = sums.take(source[edges], axis=0) + weights.take(piece[edges], axis=0)

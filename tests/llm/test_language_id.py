@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from stockflow.llm import language_id
 from stockflow.llm.documents import vocabulary_file
 from stockflow.llm.language_id import identify_languages, keep_languages, train_language_model
-from stockflow.llm.lattice import Lattice, Vocabulary
+from stockflow.llm.lattice import Lattice, Vocabulary, log_likelihood_in_blocks
 from stockflow.llm.queries import LANGUAGE_VOCABULARY, language_report
 from tests.llm.support import ODD_ROWS, SYLLABLES, assert_passes_rows_on, documents, prose, table
 
@@ -52,6 +52,22 @@ def test_sums_over_the_lattice_equal_listing_every_segmentation(words):
     assert np.allclose(lattice.expected_counts(WEIGHTS[:, 0], np.arange(len(words))), uses)
 
 
+@settings(deadline=None)
+@given(st.text("abc", min_size=1, max_size=40).map(str.encode), st.integers(1, 9))
+def test_a_word_in_blocks_has_the_likelihood_of_the_whole(word, block_bytes):
+    (whole,) = Lattice(TINY, pa.array([word])).log_likelihoods(WEIGHTS)
+    assert np.allclose(log_likelihood_in_blocks(TINY, word, WEIGHTS, block_bytes), whole)
+
+
+def test_a_text_is_scored_as_by_one_lattice_over_all_of_it(spark):
+    model = language_id.LanguageModel(TINY, tuple("stuvwxyz"), np.tile(WEIGHTS, 4), np.zeros(8))
+    texts = ["abab cab, bbba", "cab" * 900 + " ba", "ab" * (language_id.LATTICE_CELLS // 16 + 9)]
+    whole = Lattice(TINY, pa.array([f" {text}" for text in texts])).log_likelihoods(WEIGHTS)
+    expected = [-best / math.log(2) / (len(text) + 1) for best, text in zip(whole.max(1), texts)]
+    rows = sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())
+    assert [row.bits_per_byte for row in rows] == pytest.approx(expected, abs=1e-6)
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample):
     stored = pq.read_table(f"{sample}/documents.parquet").to_pydict()
     truth = dict(zip(stored["doc_id"], stored["lang"]))
