@@ -91,8 +91,9 @@ def train_language_model(
     without a label or a letter are left out, as is padding that runs over TRAINING_WORD_BYTES
     without a seam. Over MAX_LANGUAGES labels raise a ValueError, as every task carries the model.
     """
-    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+    labelled = labelled.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(sorted(distinct_texts.take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     sample = _sample(labelled, sizes, docs_per_language)
@@ -146,7 +147,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame
     )
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
     return (
-        labelled.where((draw < shares[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+        labelled.where(draw < shares[F.col("lang")])
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")))
         .where(F.col("place") <= limit)

@@ -91,6 +91,12 @@ def test_each_language_is_a_distribution_and_needs_a_lettered_text(model):
     assert np.allclose(np.exp(model.log_probabilities, dtype=float).sum(axis=0), 1)
 
 
+def test_copies_and_blank_rows_do_not_crowd_a_language_out_of_the_sample(spark):
+    rows = [(1, "abab", "x")] * 3000 + [(2, "bbb", "y")] + [(n, str(n), "y") for n in range(3000)]
+    model = train_language_model(labelled(spark, rows), TINY, docs_per_language=2, passes=1)
+    assert model.languages == ("x", "y")
+
+
 def test_odd_rows(spark, model):
     junk = " %%% 1234567 ".join(prose(5, 30, "bb").upper().split())
     docs = documents(spark, [*ODD_ROWS, (1, "12 ?! 😀"), (2, junk)])
