@@ -68,7 +68,8 @@ def drop_contaminated(
     """The rows of ``docs`` in which :func:`find_contamination` finds nothing."""
     key = unused_name(docs, "document")
     found = _matches(docs, benchmark, rule).select(F.col("document").alias(key)).distinct()
-    return docs.join(found, document_key() == F.col(key), "left_anti")
+    # Once stored, their size is known, and Spark shuffles no text if they are few.
+    return docs.join(stage(found, "leaks"), document_key() == F.col(key), "left_anti")
 
 
 def shingled_items(benchmark: DataFrame, rule: Containment) -> DataFrame:

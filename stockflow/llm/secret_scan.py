@@ -16,6 +16,7 @@ from stockflow.llm import trigram_index
 from stockflow.llm.documents import document_key, unused_name, whole_text
 from stockflow.llm.trigram_queries import ANY_TEXT, trigram_query
 from stockflow.operators.joins import stacked
+from stockflow.sources.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def redact_secrets(
     )
     masked = F.array_join(_substrings(whole_text(), F.col(name)), mask)
     return (
-        docs.join(kept, document_key() == F.col(key), "left")
+        docs.join(stage(kept, "redactions"), document_key() == F.col(key), "left")
         .withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(masked))
         .drop(key, name)
     )
