@@ -1,6 +1,7 @@
 """Working on a task's texts as flat arrays, in parts of bounded size."""
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,33 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
     """The column that ``compute`` makes, a value per text, from :func:`text_parts`."""
 
     def in_parts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_parts(texts)])
+        results = pa.concat_arrays([compute(part) for part in text_parts(texts)])
+        release_memory()
+        return results
 
     # The results are repeatable; the mark only stops Spark from copying the call into filters.
     return F.arrow_udf(in_parts, returns).asNondeterministic()(whole_text(text))
 
 
+def release_memory() -> None:
+    """Give freed memory back, which a worker would otherwise hold while it waits to be reused."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing_memory(produce: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Have a generator of batches call :func:`release_memory` after each, and when it is done."""
+
+    @wraps(produce)
+    def releasing(*arguments: object) -> Iterator:
+        for batch in produce(*arguments):
+            yield batch
+            release_memory()
+        release_memory()
+
+    return releasing
+
+
 def text_parts(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
     """Non-null texts in runs of at most PART_BYTES; a longer text is a run of its own."""
     for part in slices(pc.binary_length(texts).to_numpy(), PART_BYTES):

@@ -19,6 +19,7 @@ from stockflow.llm.arrays import (
     from_bytes,
     map_texts,
     offsets_of,
+    releasing_memory,
     slices,
     text_parts,
     to_bytes,
@@ -92,6 +93,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.arrow_udf(_likeness, "double")(*digests)
 
 
+@releasing_memory
 def _count_levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(LEVELS + 1, np.int64)
     for texts in (part for batch in batches for part in text_parts(batch["text"])):

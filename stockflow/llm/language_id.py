@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.arrays import WordMemo, cut_texts, map_texts, slices, to_bytes
+from stockflow.llm.arrays import WordMemo, cut_texts, map_texts, releasing_memory, slices, to_bytes
 from stockflow.llm.documents import unused_name
 from stockflow.llm.lattice import Lattice, Vocabulary, log_likelihood_in_blocks
 from stockflow.sources.workspace import discarding_stages, stage
@@ -187,6 +187,7 @@ def _bits_per_byte(texts: pa.LargeListArray, log_likelihoods: np.ndarray) -> np.
     return bits / np.where(sizes > 0, sizes, np.nan)
 
 
+@releasing_memory
 def _expected_counts(
     vocabulary: Vocabulary,
     languages: tuple[str, ...],

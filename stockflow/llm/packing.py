@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stockflow.llm.arrays import text_parts
+from stockflow.llm.arrays import releasing_memory, text_parts
 from stockflow.llm.documents import whole_text
 from stockflow.llm.encoder import Encoder
 
@@ -125,6 +125,7 @@ def balance(lengths: Sequence[int], settings: PackingSettings) -> Iterator[Place
             heapq.heappush(queue, (length - wanted, document, start + length))
 
 
+@releasing_memory
 def _pack_pools(
     encoder: Encoder, settings: PackingSettings, pools: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.arrays import map_texts, run_starts
+from stockflow.llm.arrays import map_texts, releasing_memory, run_starts
 from stockflow.llm.bit_planes import close_pairs
 from stockflow.llm.components import connected_components, unite
 from stockflow.llm.documents import document_key, unused_name
@@ -137,6 +137,7 @@ def _bucket_masks(count: int, settings: SimHashSettings) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+@releasing_memory
 def _link_cells(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """At most one link per row, to the root of what it is connected with in this task."""
     for rows in _whole_cells(batches):
