@@ -34,13 +34,11 @@ def release_memory() -> None:
 
 
 def releasing_memory(produce: Callable[..., Iterator]) -> Callable[..., Iterator]:
-    """Have a generator of batches call :func:`release_memory` after each, and when it is done."""
+    """Have a generator of batches call :func:`release_memory` when it is done."""
 
     @wraps(produce)
     def releasing(*arguments: object) -> Iterator:
-        for batch in produce(*arguments):
-            yield batch
-            release_memory()
+        yield from produce(*arguments)
         release_memory()
 
     return releasing
