@@ -28,12 +28,14 @@ class SecretRule:
         pattern: A regular expression that Python and Java read alike, never matching empty text.
         group: The group that is the secret. It must end the match; look ahead for what follows.
         min_length: Matches with a shorter secret are dropped, but still use up their text.
+        whole_match: Report the whole match as the span. Still only the secret is masked.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def __post_init__(self) -> None:
         compiled = re.compile(self.pattern)
@@ -49,6 +51,7 @@ RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
@@ -69,12 +72,14 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     Each repeated row gets its own result, a null id is carried along, and no rows give none.
     """
     kinds = F.lit([rule.kind for rule in rules])
+    whole_match = F.lit([rule.whole_match for rule in rules])[F.col("rule")]
+    start = F.when(whole_match, F.col("match_start")).otherwise(F.col("start")).alias("start")
 
     def named(span: Column) -> Column:
         fields = {"kind": kinds[span.rule], "start": span.start, "end": span.end}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    in_order = F.sort_array(F.collect_list(F.struct("start", "rule", "end")))
+    in_order = F.sort_array(F.collect_list(F.struct(start, "rule", "end")))
     found = _spans(docs, rules).groupBy("document").agg(F.transform(in_order, named).alias("spans"))
     return (
         docs.select(document_key().alias("document"))
@@ -108,7 +113,10 @@ def redact_secrets(
 
 
 def _spans(docs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """``document``, ``rule`` number, ``start`` and ``end`` of each distinct document's secrets."""
+    """``document``, ``rule`` number, ``start`` and ``end`` of each distinct document's secrets.
+
+    ``match_start`` is where the match around a secret begins.
+    """
     if not rules:
         raise ValueError("give at least one rule")
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
@@ -121,15 +129,17 @@ def _spans(docs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         scans.append((docs, unindexed))
     matches = stacked([_matches(rows, rules, applies) for rows, applies in scans]).distinct()
     end = F.sum("advance").over(so_far(Window.partitionBy("document", "rule").orderBy("place")))
+    start = (F.col("end") - F.col("length")).alias("start")
+    match_start = (F.col("end") - F.col("matched")).alias("match_start")
     return (
         matches.withColumn("end", end)
         .where(F.col("length") >= F.lit([rule.min_length for rule in rules])[F.col("rule")])
-        .select("document", "rule", (F.col("end") - F.col("length")).alias("start"), "end")
+        .select("document", "rule", match_start, start, "end")
     )
 
 
 def _matches(rows: DataFrame, rules: Sequence[SecretRule], applies: dict[int, Column]) -> DataFrame:
-    """Each match's secret ``length``, and how far its end lies beyond that of the one before."""
+    """Per match: the length ``matched``, its secret's ``length``, and its end's ``advance``."""
     text = F.col("text")
 
     def measured(number: int) -> Column:
@@ -148,7 +158,8 @@ def _matches(rows: DataFrame, rules: Sequence[SecretRule], applies: dict[int, Co
     return (
         rows.select(document_key().alias("document"), F.inline(per_rule))
         .select("document", "rule", F.posexplode("lengths").alias("place", "of"))
-        .withColumns({"advance": advance, "length": F.col("of.secret")})
+        .withColumns({"advance": advance, "matched": F.col("of.match")})
+        .withColumn("length", F.col("of.secret"))
         .drop("of")
         .dropna(subset="advance")
     )

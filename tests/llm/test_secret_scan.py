@@ -32,7 +32,7 @@ BASE = {
 def scanned_in_full(doc_id, text):
     rules = [SecretRule(kind, *rule) for kind, rule in BASE.items()] + list(RULES[3:])
     spans = sorted(
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule.kind in BASE else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -64,6 +64,14 @@ def test_the_report_equals_a_full_scan_and_runs_no_python(
     assert not re.search("Python|Pandas|Arrow", plan_of(report))
 
 
+def test_an_assignment_is_reported_with_its_name_but_only_its_value_is_masked(spark, folder_with):
+    docs = documents(spark, [(1, f'😀 Token = "{HEX}" password=short')])
+    spans = "assign:2:43,hex:11:43"
+    report = secret_report(spark, folder_with(documents=docs))
+    assert bag(report) == {(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans): 1}
+    assert redact_secrets(docs, mask="#").first().text == '😀 Token = "#" password=short'
+
+
 def test_the_index_proposes_only_documents_with_all_mandatory_trigrams(spark):
     rows = [(1, "a TOKEN="), (2, "tok ken="), (3, "oke"), (64, "kia aki"), (65, None)]
     docs = documents(spark, rows)
