@@ -1,12 +1,14 @@
 """What customers wanted on sold-out days, for books that record sales but not unmet demand."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockflow.functions.arithmetic import safe_ratio
-from stockflow.functions.windows import by_day_number, whole
+from stockflow.functions.windows import whole
+from stockflow.operators.partitioning import spread_by_count
 
 NEARBY_DAYS = 56
 LEVEL_PRIOR_DAYS = 5
@@ -23,24 +25,26 @@ def estimate_lost_demand(ledger: DataFrame) -> DataFrame:
     the estimate is the median above them of a logistic spread around the usual demand.
     """
     seen = F.when(F.col("on_hand_units") > 0, F.col("units_sold"))
-    history = whole(by_day_number())
+    history = whole(_in_date_order())
 
-    def leaning_mean(window: WindowSpec, prior_days: int) -> Column:
-        units = F.coalesce(F.sum(seen).over(window), F.lit(0)) + prior_days * F.col("mean")
-        return units / (F.count(seen).over(window) + prior_days)
+    def leaning_mean(over: Callable[[Column], Column], prior_days: int) -> Column:
+        units = over(F.sum(seen)) + prior_days * F.col("mean")
+        return units / (over(F.count(seen)) + prior_days)
 
     mean, mean_square = (
         safe_ratio(F.sum(value).over(history), F.count(seen).over(history))
         for value in (seen, seen * seen)
     )
-    level = leaning_mean(by_day_number().rangeBetween(-NEARBY_DAYS, NEARBY_DAYS), LEVEL_PRIOR_DAYS)
-    weekday = leaning_mean(Window.partitionBy("sku_id", F.weekday("date")), WEEKDAY_PRIOR_DAYS)
+    level = leaning_mean(_over_nearby_days, LEVEL_PRIOR_DAYS)
+    weekday = leaning_mean(_over_same_weekday, WEEKDAY_PRIOR_DAYS)
     variation = safe_ratio(F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0))), mean)
     sold, usual = F.col("units_sold").cast("double"), F.col("usual")
     scale = usual * F.least("variation", F.lit(MAX_VARIATION)) * math.sqrt(3) / math.pi
     cut_short = F.when((sold > 0) & (scale > 0), _median_above(sold, usual, scale))
     return (
-        ledger.withColumns({"mean": mean, "variation": variation})
+        spread_by_count(ledger, "sku_id")
+        .withColumn("day", F.unix_date("date"))
+        .withColumns({"mean": mean, "variation": variation})
         .withColumn("usual", level * safe_ratio(weekday, "mean"))
         .where((F.col("on_hand_units") == 0) & F.col("units_sold").isNotNull())
         .select(
@@ -54,6 +58,25 @@ def estimate_lost_demand(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _in_date_order() -> WindowSpec:
+    """Ordered by a column, as windows that are ordered by an expression each sort afresh."""
+    return Window.partitionBy("sku_id").orderBy("day")
+
+
+def _over_nearby_days(total: Column) -> Column:
+    """A sum or count as the difference of two running ones; a sliding frame is summed per row."""
+
+    def until(offset: int) -> Column:
+        frame = _in_date_order().rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(total.over(frame), F.lit(0))
+
+    return until(NEARBY_DAYS) - until(-NEARBY_DAYS - 1)
+
+
+def _over_same_weekday(total: Column) -> Column:
+    return F.coalesce(total.over(Window.partitionBy("sku_id", F.weekday("date"))), F.lit(0))
+
+
 def _median_above(floor: Column, centre: Column, scale: Column) -> Column:
     """``floor + scale * ln(2 + exp((centre - floor) / scale))``, in a form that cannot overflow."""
     far_tail = floor + scale * math.log(2)

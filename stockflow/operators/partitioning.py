@@ -1,8 +1,12 @@
 """Spreading rows over tasks where Spark, going by their size or key alone, would not."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 500_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -13,6 +17,16 @@ def spread_skus(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), "sku_id")
 
 
+def spread_by_count(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into tasks of about ROWS_PER_TASK rows at most, however many that takes.
+
+    Spark sizes tasks by compressed bytes, and daily rows take many times as much once they are
+    sorted or hashed. The rows are counted first, so pass them stored or checkpointed.
+    """
+    needed = math.ceil(rows.count() / ROWS_PER_TASK)
+    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def salt(rows: DataFrame, row_id: str) -> Column:
     """A repeatable number that spreads the rows of one key over all partitions."""
     return F.pmod(F.xxhash64(row_id), F.lit(shuffle_partitions(rows))).cast("int")

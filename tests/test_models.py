@@ -4,13 +4,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.operators import risk, segments
+from stockflow.operators import partitioning, risk, segments
 from stockflow.operators.lost_demand import estimate_lost_demand
 from stockflow.operators.pooled_forecast import demand_forecast
 from stockflow.plans.models import queries
 from stockflow.schemas import LEDGER, SKUS
 from stockflow.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, day, demand_frame, frame, listed, query, rows_of
+from tests.support import (
+    assert_matches_sql,
+    day,
+    demand_frame,
+    frame,
+    listed,
+    plan_of,
+    query,
+    rows_of,
+)
 
 HELD_OUT_DEMAND = """
     WITH dated AS (
@@ -114,6 +123,27 @@ def test_every_sold_out_day_gets_an_estimate_of_at_least_its_sales(spark, data_d
     assert all(sold <= e < np.inf for sold, e in listed(result, "units_sold", "estimated_demand"))
 
 
+def test_a_longer_ledger_is_estimated_by_more_tasks_with_two_sorts(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    sold_out = {"date": day(1), "units_sold": 1, "on_hand_units": 0}
+    ledger = frame(spark, LEDGER, [{"sku_id": str(n), **sold_out} for n in range(10 * tasks)])
+    result = estimate_lost_demand(ledger)
+    assert plan_of(result).count("Sort [") == 2
+    assert result.rdd.getNumPartitions() == tasks
+    assert listed(result, "estimated_demand") == [(1,)] * 10 * tasks
+
+
+def test_the_usual_demand_looks_56_days_each_way(spark):
+    sales = {-57: 1, -56: 2, 0: 0, 56: 4, 57: 9}
+    ledger = [
+        {"sku_id": "A", "date": day(offset), "units_sold": units, "on_hand_units": units}
+        for offset, units in sales.items()
+    ]
+    (found,) = estimate_lost_demand(frame(spark, LEDGER, ledger)).collect()
+    assert found.estimated_demand == pytest.approx((6 + 5 * 4) / 7 * (6 + 10 * 4) / 12 / 4)
+
+
 def test_every_recent_case_gets_a_risk(spark, data_dir):
     scored = queries.stockout_risk_model(spark, data_dir)
     recent = f"SELECT sku_id, date, label FROM ({CASES}) WHERE age < 63"
