@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.arithmetic import decimal_total, total
 from stockflow.functions.dates import month_of
 from stockflow.functions.parsing import is_filled, parse
+from stockflow.operators.partitioning import spread_by_count
 from stockflow.schemas import DEMAND, Table
 
 INSERTED = "inserted"
@@ -68,15 +69,20 @@ def stageable_demand(lines: DataFrame) -> DataFrame:
 
 
 def staging_overlap(staged: DataFrame) -> DataFrame:
-    """Per month of a staging table: rows by origin, SKUs, and keys that occur more than once."""
+    """Per month of a staging table: rows by origin, SKUs, and keys that occur more than once.
+
+    Nearly all keys come once, so summing them before the shuffle would only fill a scan task's
+    memory. They are summed after it, where a task has a bounded number of keys.
+    """
     sums = ["stored_rows", "appended_rows", "total_demand"]
-    per_key = staged.groupBy("sku_id", "date").agg(
+    spread = spread_by_count(staged.withColumn("month", month_of("date")), "sku_id", "month")
+    per_key = spread.groupBy("sku_id", "month", "date").agg(
         F.count_if(~F.col("appended")).alias("stored_rows"),
         F.count_if("appended").alias("appended_rows"),
         total("demand_units").alias("total_demand"),
     )
     return (
-        per_key.groupBy(month_of("date").alias("month"))
+        per_key.groupBy("month")
         .agg(
             F.count_distinct("sku_id").alias("distinct_skus"),
             F.count_if(F.col("stored_rows") + F.col("appended_rows") > 1).alias("repeated_keys"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.cli import jobs
-from stockflow.operators import cleaning, requests
+from stockflow.operators import cleaning, merging, partitioning, requests
 from stockflow.operators.backtests import build_ledger
 from stockflow.operators.ordered import OrderedBlocks
 from stockflow.schemas import DEMAND, LEDGER
@@ -126,6 +126,18 @@ def test_one_repeated_key_is_rejected_by_many_tasks(spark, as_on_a_cluster):
     assert largest_partition_share(rejected) < 0.45
 
 
+def test_staged_keys_are_summed_only_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    skus = 5 * tasks
+    rows = frame(spark, DEMAND, [(str(n), day(2), units) for n in range(skus) for units in (1, 2)])
+    report = merging.staging_overlap(rows.withColumn("appended", F.col("demand_units") == 2))
+    from_first_shuffle_down = plan_of(report).rpartition("Exchange")[2]
+    assert f", {tasks}), REPARTITION_BY_NUM" in from_first_shuffle_down
+    assert "Aggregate" not in from_first_shuffle_down
+    assert rows_of(report) == [(day(1), skus, skus, skus, skus, 3 * skus)]
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     mostly_null = F.when(F.col("id") < 3, F.col("id")).alias("number")
     flood = spark.range(50_000, numPartitions=2).select(mostly_null)
