@@ -17,6 +17,7 @@ from stockflow.functions.arithmetic import TOLERANCE
 HUNDREDTHS = 100
 SLACK = TOLERANCE * HUNDREDTHS
 DAYS_IN_MEMORY = 2_000_000
+ROWS_PER_BATCH = 20_000
 FLOWS = (
     "stockout_units",
     "on_hand_units",
@@ -95,23 +96,7 @@ def daily_flows(
     Unless ``every_day`` is wanted, only days that lose demand and each run's last day have a row.
     """
     for runs in Runs.of(batches):
-        flows = np.empty((len(FLOWS), len(runs.demand)))
-        for positions, today in play(runs):
-            flows[:, positions] = today
-        run = np.repeat(np.arange(len(runs.lengths)), runs.lengths)
-        wanted = (flows[0] > 0) | every_day
-        wanted[runs.starts + runs.lengths - 1] = True
-        position, run = np.flatnonzero(wanted), run[wanted]
-        day = position - runs.starts[run]
-        window = np.minimum(day + 1, recent_window)
-        asked = np.concatenate([[0], np.cumsum(runs.demand)])
-        yield _extended(
-            runs.rows.select(carried).take(run),
-            day=day.astype(np.int32),
-            demand_units=runs.demand[position],
-            recent_demand=(asked[position + 1] - asked[position + 1 - window]) / window,
-            **dict(zip(FLOWS, flows.take(position, axis=1) / HUNDREDTHS)),
-        )
+        yield from _daily_rows(runs, carried, recent_window, every_day)
 
 
 def run_totals(
@@ -152,6 +137,31 @@ def smoothing_trials(
         )
 
 
+def _daily_rows(
+    runs: Runs, carried: Sequence[str], recent_window: int, every_day: bool
+) -> Iterator[pa.RecordBatch]:
+    """Play all runs at once, but build their rows, which are far wider, a batch at a time."""
+    flows = np.empty((len(FLOWS), len(runs.demand)))
+    for positions, today in play(runs):
+        flows[:, positions] = today
+    wanted = (flows[0] > 0) | every_day
+    wanted[runs.starts + runs.lengths - 1] = True
+    asked = np.zeros(len(runs.demand) + 1, np.int64)
+    np.cumsum(runs.demand, out=asked[1:])
+    for first in range(0, len(wanted), ROWS_PER_BATCH):
+        position = first + np.flatnonzero(wanted[first : first + ROWS_PER_BATCH])
+        run = np.searchsorted(runs.starts, position, side="right") - 1
+        day = position - runs.starts[run]
+        window = np.minimum(day + 1, recent_window)
+        yield _extended(
+            runs.rows.select(carried).take(run),
+            day=day.astype(np.int32),
+            demand_units=runs.demand[position],
+            recent_demand=(asked[position + 1] - asked[position + 1 - window]) / window,
+            **dict(zip(FLOWS, flows.take(position, axis=1) / HUNDREDTHS)),
+        )
+
+
 def _extended(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | columns)
 

@@ -2,9 +2,11 @@
 
 import math
 import pickletools
+import tracemalloc
 from datetime import date
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -84,6 +86,26 @@ def test_totals_sum_up_the_days_in_pieces_of_any_size(runs):
         assert total["mean_stock"] == pytest.approx(sum(stock) / len(stock))
 
 
+@pytest.mark.parametrize("every_day", [True, False])
+def test_daily_rows_take_little_more_memory_than_their_flows(every_day):
+    run = {"demand": [3, 0, 9] * 243, "point": 500, "top": 2000, "delivery_days": 2}
+    run |= {"opening_stock": 900, "opening_order": 0, "opening_due": 0, "whole_units": False}
+    expected = np.array(list(by_hand(run)))
+    batch, seen = as_batch([run] * 1000), np.zeros(len(expected), int)
+    tracemalloc.start()
+    try:
+        for rows in recurrences.daily_flows([batch], ["run"], 3, every_day):
+            days = rows["day"].to_numpy()
+            flows = np.column_stack([rows[name] for name in recurrences.FLOWS])
+            assert np.array_equal(flows, expected[days])
+            np.add.at(seen, days, 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(seen) == [*(1000 * ((expected[:-1, 0] > 0) | every_day)), 1000]
+    assert peak < 2 * 1000 * expected.nbytes
+
+
 def test_tasks_do_not_import_the_package():
     opcodes = list(pickletools.genops(cloudpickle.dumps(recurrences.daily_flows, protocol=2)))
     imports = [argument for opcode, argument, _ in opcodes if opcode.name == "GLOBAL"]
