@@ -1,12 +1,14 @@
 """Landing folders as streams, and streams as a series of restartable batches."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from stockflow.schemas import Table
+from stockflow.session import STATE_ON_DISK
 from stockflow.sources.change_log import ChangeLog
 from stockflow.sources.csv_records import LINE_OPTIONS, located
 from stockflow.sources.workspace import discarding_stages
@@ -57,7 +59,7 @@ def for_each_batch(
 
     A batch goes through ``prepare`` and is written out before it is handed on. So the stream's
     state is updated once however often the rows are read, and ``handle`` gets adaptive execution,
-    which streams switch off.
+    which streams switch off. State is kept in RocksDB, unless the session names another store.
     """
     spark = stream.sparkSession
     progress = f"{output_dir}/progress/{name}"
@@ -69,13 +71,14 @@ def for_each_batch(
         handle(spark.read.schema(batch.schema).parquet(f"{progress}/batch"), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(run)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{progress}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_on_disk(spark):
+        return (
+            stream.writeStream.foreachBatch(run)
+            .outputMode(output_mode)
+            .option("checkpointLocation", f"{progress}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def keep_current(
@@ -86,6 +89,23 @@ def keep_current(
     return for_each_batch(results, log.append, output_dir, table.name, interval, "update")
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open; a query copies them as it starts.
+
+    Spark's default store holds all state on the heap, copies it for each batch and reads it back
+    row by row after a restart. State that grows with the history, such as event ids, outgrows it.
+    """
+    left_open = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
+
 def _file_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)

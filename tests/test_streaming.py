@@ -71,6 +71,29 @@ def test_daily_demand_counts_late_requests_and_no_repeats(spark, folders, crash_
     assert run() == [("A", day(1), 2, 5, 3), ("A", day(400), 1, 1, 1)]
 
 
+@pytest.mark.parametrize("heap_chosen", [False, True])
+def test_state_stays_off_the_heap_unless_a_stream_began_there(
+    spark, folders, configure, heap_chosen
+):
+    landing, _, output = folders
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    configure(provider, spark.conf.get(provider).replace("RocksDB", "HDFSBacked"))
+    if not heap_chosen:
+        spark.conf.unset(provider)
+    for number in (1, 2):
+        store(landing, EVENTS, [event(1, "A", 1, 2), event(number, "A", 1, 2)], str(number))
+        chosen = spark.conf.get(provider, None)
+        requests = new_requests(feeds.parquet_feed(spark, str(landing), EVENTS))
+        finished = demand.keep_daily_demand(requests, str(output))
+        finished.awaitTermination()
+        states = finished.lastProgress.stateOperators
+        assert ["rocksdbPutCount" in each.customMetrics for each in states] == [not heap_chosen] * 2
+        assert spark.conf.get(provider, None) == chosen
+        spark.conf.unset(provider)
+    daily = ChangeLog(spark, str(output), demand.DAILY_DEMAND).read()
+    assert rows_of(daily) == [("A", day(1), 2, 4, 2)]
+
+
 def test_a_stream_with_an_interval_picks_up_files_as_they_land(spark, folders):
     landing, data, output = folders
     requests = new_requests(feeds.parquet_feed(spark, str(landing), EVENTS))
